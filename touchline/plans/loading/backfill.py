@@ -1,14 +1,22 @@
-"""Filling the gaps of matches that are stored already."""
+"""Adding what one table lacks, without running a whole load."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.feeds import FeedKind, read_cells
+from touchline.operators.keyed import absent_from
 from touchline.plans.loading import facts
+from touchline.schema import Table
 from touchline.sources.scratch import materialize, scratch_scope
 from touchline.sources.store import Store
 
 
+def insert_if_absent(store: Store, table: Table, rows: DataFrame) -> None:
+    """Append the rows, of distinct keys, whose key is not stored. Stored rows win."""
+    absent = absent_from(rows, store.read(table.name), table.natural_key)
+    store.commit(append={table.name: absent})
+
+
 def backfill_facts(store: Store, raw: DataFrame, kind: FeedKind) -> DataFrame:
     """Append the feed's facts that stored matches and metrics lack, and return them as stored.
 

@@ -15,6 +15,7 @@ PACKAGES = (
     "touchline.plans.maintenance",
     "touchline.plans.analytics",
     "touchline.plans.models",
+    "touchline.plans.inspection",
     "touchline.streaming",
 )
 

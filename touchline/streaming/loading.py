@@ -1,19 +1,33 @@
-"""The load as a stream: both feeds flow into the eight tables as they arrive."""
+"""The load as a stream: both feeds flow into the eight tables as they arrive.
+
+The store ends up with the rows of a batch load of everything, wherever batches end and whichever
+feed runs ahead. Two side tables make up for not seeing the feeds whole:
+
+- `waiting_player_rows` holds player rows whose match has not come yet, without time limit.
+- `provisional_cells` lists the stored cells that a later team row will settle: the side of a match
+  for which no row has come, and the name of a team that only the player feed has mentioned.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.feeds import FEEDS, PLAYER_FEED, read_cells
+from touchline.feeds import FEEDS, PLAYER_FEED, SIDES, read_cells
 from touchline.operators.frames import union_all
-from touchline.operators.keyed import absent_from
+from touchline.operators.keyed import absent_from, first_per_key
 from touchline.plans.loading.dimensions import Labels
 from touchline.plans.loading.facts import of_known_matches
-from touchline.plans.loading.loader import Intake, new_rows, write_new_rows
-from touchline.sources.scratch import materialize
+from touchline.plans.loading.loader import Intake, new_rows
+from touchline.schema import FACT_TABLES, MATCH, PARENT_TABLES, TEAM, Table
+from touchline.sources.scratch import materialize, materialize_measured
 from touchline.sources.store import Store
 from touchline.streaming.runner import Changes, StreamJob
+from touchline.warehouse import Warehouse
 
 WAITING_ROWS = "waiting_player_rows"
+PROVISIONAL_CELLS = "provisional_cells"
+
+_LATE_COLUMNS = {MATCH: ["home_team_id", "away_team_id"], TEAM: ["name"]}
+_CELL = ["column", "key"]
 
 
 def load_job(
@@ -21,9 +35,7 @@ def load_job(
 ) -> StreamJob:
     """Insert what each batch adds, parents first. Names and lengths are not checked.
 
-    A batch load drops the facts of a match it does not know. Here the match may still come, so
-    those player rows wait in `waiting_player_rows`, without time limit. Their teams and players
-    are stored at once. Inserting only absent keys makes a batch that failed half way safe to rerun.
+    Only absent keys are inserted, so a batch that stopped between parents and facts can run again.
     """
     store.create()
     both = union_all(
@@ -43,10 +55,56 @@ def load_job(
             pending = union_all([arrived, waiting])
 
         new = new_rows(stored, *map(Intake.from_rows, (team_rows, player_rows), FEEDS), labels)
-        write_new_rows(store, new, new.row_counts())
+        grown = [table for table, count in new.row_counts().items() if count]
+        _commit_parents(store, new, grown, _cells_stated(team_rows))
 
         keyed = pending.dropna(subset=list(PLAYER_FEED.key))
-        still_waiting = absent_from(keyed, store.warehouse().match, ["event_id"])
-        return Changes(replace={WAITING_ROWS: still_waiting})
+        return Changes(
+            append={table.name: new[table] for table in FACT_TABLES if table in grown},
+            replace={WAITING_ROWS: absent_from(keyed, store.read(MATCH.name), ["event_id"])},
+        )
 
     return StreamJob(store, "load", both, load)
+
+
+def _cells_stated(team_rows: DataFrame) -> DataFrame:
+    """The first `value` that a batch gives for each side of a match and each team's name."""
+    sides = team_rows.where(F.col("team_qualifier").isin(*SIDES)).select(
+        F.concat("team_qualifier", F.lit("_team_id")), "event_id", "team_id", "line_id"
+    )
+    names = team_rows.select(F.lit("name"), "team_id", "team_name", "line_id")
+    return first_per_key(sides.union(names).toDF(*_CELL, "value", "line_id"), _CELL, "line_id")
+
+
+def _commit_parents(store: Store, new: Warehouse, grown: list[Table], stated: DataFrame) -> None:
+    """Append new dimension rows, settle the cells that were provisional, and note the rest."""
+    append = {table.name: new[table] for table in PARENT_TABLES if table in grown}
+    replace = {}
+    cells = [
+        new[table].select(F.explode(F.lit(columns)), table.primary_key).toDF(*_CELL)
+        for table, columns in _LATE_COLUMNS.items()
+    ]
+    if PROVISIONAL_CELLS in store:
+        cells.append(store.read(PROVISIONAL_CELLS))
+        settled, counts = materialize_measured(
+            stated.join(cells[-1], _CELL, "left_semi"),
+            **{t.name: F.count_if(F.col("column").isin(c)) for t, c in _LATE_COLUMNS.items()},
+        )
+        for table in _LATE_COLUMNS:
+            if counts[table.name]:
+                append.pop(table.name, None)
+                patched = _patched(store.read(table.name), table, settled)
+                replace[table.name] = patched.unionByName(new[table])
+    replace[PROVISIONAL_CELLS] = absent_from(union_all(cells), stated, _CELL)
+    store.commit(append, replace)
+
+
+def _patched(rows: DataFrame, table: Table, settled: DataFrame) -> DataFrame:
+    for name in _LATE_COLUMNS[table]:
+        # The struct tells a cell that was settled as null from one that was not settled.
+        late = settled.where(F.col("column") == name).select(
+            F.col("key").alias(table.primary_key), F.struct("value").alias("late")
+        )
+        value = F.when(F.col("late").isNull(), F.col(name)).otherwise(F.col("late.value"))
+        rows = rows.join(late, table.primary_key, "left").withColumn(name, value).drop("late")
+    return rows
