@@ -110,7 +110,6 @@ def test_forecasts_beat_the_usual_shares(spark, folder):
     assert sorted(row[:2] for row in found) == sorted(zip(results.event_id[is_test], outcome[is_test]))
     assert all(min(row[2:]) > 0 and sum(row[2:]) == pytest.approx(1) for row in found)
     loss = -np.mean([np.log(row[f"p_{row.outcome}"]) for row in found])
-    print("RATIO forecast", loss / baseline)
     assert loss <= baseline * (0.97 if len(found) >= 2000 else 1.02)
 
 
@@ -136,7 +135,6 @@ def test_regressions_beat_the_mean_on_held_out_rows(spark, folder, query, truth,
     assert found.held_out.equals(found.event_id.str.endswith(("0", "5")))
     test = found[found.held_out]
     baseline = ((test[truth] - found[truth][~found.held_out].mean()) ** 2).mean()
-    print("RATIO", truth, ((test[truth] - test[estimate]) ** 2).mean() / baseline)
     assert ((test[truth] - test[estimate]) ** 2).mean() <= share * baseline
 
 
@@ -144,7 +142,6 @@ def test_positions_of_held_out_players(spark, folder):
     found = queries.player_position_model(spark, folder).toPandas()
     assert set(found.predicted) == {"GK", "DF", "MF", "FW"}
     test = found[found.held_out & found.label.notna()]
-    print("RATIO pos", (test.label == test.predicted).mean(), len(test))
     assert (test.label == test.predicted).mean() >= 0.85
 
 
@@ -173,7 +170,6 @@ def test_roles_are_tight_and_settled(spark, folder):
     means = points.groupby(found.cluster_id.to_numpy()).mean().to_numpy()
     distances = np.linalg.norm(points.to_numpy()[:, None] - means, axis=2)
     np.testing.assert_allclose(found.distance, distances[found.index, found.cluster_id], atol=1e-9)
-    print("RATIO km", (distances.argmin(axis=1) == found.cluster_id).mean(), (found.distance**2).sum() / (points**2).sum().sum())
     assert (distances.argmin(axis=1) == found.cluster_id).mean() >= 0.95
     assert (found.distance**2).sum() <= 0.36 * (points**2).sum().sum()
 
