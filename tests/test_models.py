@@ -102,12 +102,14 @@ def test_strength_ratings_are_near_the_exact_solution(spark, folder):
 
 def test_forecasts_beat_the_usual_shares(spark, folder):
     results = exact(folder, "SELECT * FROM results")
-    outcome = np.sign(results.home_goals - results.away_goals).map({1: "home", 0: "draw", -1: "away"})
+    margins = results.home_goals - results.away_goals
+    outcome = np.sign(margins).map({1: "home", 0: "draw", -1: "away"})
     is_test = results.event_id.str.endswith(("0", "5"))
     baseline = -np.log(outcome[is_test].map(outcome[~is_test].value_counts(normalize=True))).mean()
 
     found = queries.match_outcome_forecast(spark, folder).collect()
-    assert sorted(row[:2] for row in found) == sorted(zip(results.event_id[is_test], outcome[is_test]))
+    expected = zip(results.event_id[is_test], outcome[is_test])
+    assert sorted(row[:2] for row in found) == sorted(expected)
     assert all(min(row[2:]) > 0 and sum(row[2:]) == pytest.approx(1) for row in found)
     loss = -np.mean([np.log(row[f"p_{row.outcome}"]) for row in found])
     assert loss <= baseline * (0.97 if len(found) >= 2000 else 1.02)

@@ -168,7 +168,8 @@ def test_each_delivery_gets_the_first_verdict_that_applies(spark):
 def test_delivered_cells_stay_text_and_missing_ones_drop_out(spark):
     content = f'﻿"runs, deep",{PLAYER_HEADER}\r\n 2 ,007,"NA",""\r\n\r\n,,,,,"a""b"'
     files = local_frame(spark, [(9, "player", content), (10, "team", content)], DELIVERIES_SCHEMA)
-    expected = [(9, 1, "runs, deep", " 2 "), (9, 1, "event_id", "007"), (9, 2, "player_name", 'a"b')]
+    expected = [(9, 1, "runs, deep", " 2 "), (9, 1, "event_id", "007")]
+    expected += [(9, 2, "player_name", 'a"b')]
     assert_rows(deliveries.cells(files), expected)
 
 

@@ -23,18 +23,30 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def is_missing(cell: Column) -> Column:
+    """Whether the cell is null or a missing-value token."""
+    return cell.isNull() | cell.isin(*MISSING_TOKENS)
+
+
 def as_text(cell: Column) -> Column:
-    """The cell as it stands, or null if it is a missing-value token."""
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
+    """The cell as it stands, or null if it is missing."""
+    return F.when(~is_missing(cell), cell)
 
 
 def as_id(cell: Column) -> Column:
     """The cell without padding, or null if it is missing or blank. `007` stays `007`."""
-    return F.nullif(F.btrim(as_text(cell), F.lit(ID_PADDING)), F.lit(""))
+    # Trimming by a list of characters is slow, and an id with plain ASCII ends needs none.
+    bare = cell.between("!", "~") & F.substring(cell, -1, 1).between("!", "~")
+    stripped = F.nullif(F.btrim(cell, F.lit(ID_PADDING)), F.lit(""))
+    return F.when(is_missing(cell), None).when(bare, cell).otherwise(stripped)
 
 
 def as_number(cell: Column) -> Column:
     """The double of a decimal, an infinity, `true` or `false`; null for any other cell."""
-    return F.when(cell.rlike(_NUMBER), cell.try_cast("double")).when(
-        cell.rlike(_BOOLEAN), cell.rlike("[tT]").cast("double")
+    # Most statistics are counts below ten, which need neither a pattern nor a float parser.
+    one_digit = (F.octet_length(cell) == 1) & cell.between("0", "9")
+    return (
+        F.when(one_digit, cell.cast("int").cast("double"))
+        .when(cell.rlike(_NUMBER), cell.try_cast("double"))
+        .when(cell.rlike(_BOOLEAN), cell.rlike("[tT]").cast("double"))
     )

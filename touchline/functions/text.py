@@ -1,4 +1,4 @@
-"""Readable names for metrics and comparable names for people."""
+"""Readable names for metrics, and comparable names for people and files."""
 
 import unicodedata
 
@@ -10,6 +10,8 @@ _STROKED_LETTERS = {"ð": "d", "đ": "d", "ħ": "h", "ı": "i", "ł": "l", "ø":
 # Latin letters that plain spelling writes as two.
 _LIGATURES = {"æ": "ae", "œ": "oe", "ß": "ss", "þ": "th"}
 
+_NUMBER_WIDTH = 20
+
 
 def display_name(slug: Column | str) -> Column:
     """Underscores become spaces and each run of letters is capitalised: `Passes 3Rd Zone`."""
@@ -41,3 +43,9 @@ def name_key(name: Column | str) -> Column:
     text = F.regexp_replace(text, r"""\p{M}|['’]|(?<=\s)"[^"]*"(?=\s)""", "")
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
     return F.nullif(F.array_join(F.sort_array(words), " "), F.lit(""))
+
+
+def natural_order(text: Column | str) -> Column:
+    """A sort key under which numbers in a text compare by size: `day2` comes before `day10`."""
+    padded = F.regexp_replace(text, r"\d+", "0" * _NUMBER_WIDTH + "$0")
+    return F.regexp_replace(padded, rf"0*(\d{{{_NUMBER_WIDTH},}})", "$1")

@@ -3,12 +3,12 @@
 import contextvars
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from typing import TypeVar
+from functools import partial, reduce
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,27 +37,39 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in frames.items())
 
 
+def evaluated_once(**columns: Column) -> Column:
+    """Columns behind a one-row generator, for use in `select`.
+
+    The optimizer would otherwise copy their costly expressions into every filter that uses them.
+    """
+    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+
+
 def spread(scan: DataFrame, unique_column: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, ahead of costly parsing.
+    """Give every core a share of a Parquet scan with few row groups, ahead of costly parsing.
 
-    A large input has enough splits and is not shuffled.
+    A large input has enough of them and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
+    if scan.isStreaming or 2 * len(scan.inputFiles()) > cores:
         return scan
-    return scan.repartition(cores, unique_column)
+    busy_tasks = scan.select(F.spark_partition_id()).distinct().count()
+    return scan if 2 * busy_tasks > cores else scan.repartition(cores, unique_column)
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """Submit the Spark work of all jobs at once, so that small ones overlap; their results."""
+    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+        futures = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job))
+            for job in jobs
+        ]
+    return [future.result() for future in futures]
 
 
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
-    """Submit the Spark work of `job` for all items at once, so that small jobs overlap."""
+    """Run one job for all items side by side, and return the result of each."""
     items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = {
-            item: pool.submit(
-                contextvars.copy_context().run, inheritable_thread_target(spark)(job), item
-            )
-            for item in items
-        }
-    return {item: future.result() for item, future in futures.items()}
+    return dict(zip(items, side_by_side(spark, *[partial(job, item) for item in items])))

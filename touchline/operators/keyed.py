@@ -4,16 +4,46 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from touchline.sources.scratch import materialize_counted
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """The whole row with the lowest `order` of each key.
+    """The whole row with the lowest `order` of each key; no two rows of a key may tie.
 
     This is an aggregate, not a window, so copies of a hot key collapse before the shuffle.
     """
-    others = [name for name in rows.columns if name not in key]
-    first = rows.groupBy(*key).agg(F.min_by(F.struct(*others), order).alias("_first"))
-    return first.select(*key, "_first.*").select(rows.columns)
+    others = [F.min_by(name, order).alias(name) for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(*others).select(rows.columns)
+
+
+def repeated_keys(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The keys that several rows hold, with their `count` and aggregates. Null keys never repeat.
+
+    A key that ends in an integer is screened first: 64 neighbouring values share a bitmap, which
+    shows a repeat by having fewer bits than rows. Only those rows are then shuffled one by one.
+    """
+    keyed = rows.dropna(subset=list(key))
+    *leading, last = key
+    if isinstance(rows.schema[last].dataType, IntegralType):
+        keyed, block = keyed.withColumn("_word", F.shiftright(last, 6)), [*leading, "_word"]
+        bits = F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, int({last} & 63))")))
+        screened = keyed.groupBy(block).agg((F.count("*") > bits).alias("repeats"))
+        crowded, _ = materialize_counted(screened.where("repeats").select(block))
+        keyed = keyed.join(crowded, block, "left_semi")
+    return keyed.groupBy(*key).agg(F.count("*").alias("count"), *aggregates).where("count > 1")
+
+
+def split_repeated(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that have their key to themselves, and those that share it. Null keys drop out.
+
+    Where repeats are rare, this confines the costly work of resolving them to a few rows.
+    """
+    key = list(key)
+    shared, _ = materialize_counted(repeated_keys(rows, key).select(key))
+    keyed = rows.dropna(subset=key)
+    return keyed.join(shared, key, "left_anti"), keyed.join(shared, key, "left_semi")
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

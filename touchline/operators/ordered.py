@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize_counted, materialize_measured
 
 POSITION = "_position"
 CHUNK_ROWS = 100_000
@@ -22,17 +22,33 @@ CHUNK_ROWS = 100_000
 ROW_BITS = 33
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], span: str | None = None
+) -> DataFrame:
     """Number all rows from 0 in the given order, without gaps, in the column `POSITION`.
 
+    With `span`, each row takes up as many numbers as that column says and is given the first of
+    them; a row that takes up none is left out.
+
     The sorted rows are written once, because range boundaries come from a sample and would move
     if the plan ran again. One row count per partition is collected.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stored = materialize(ranged.withColumn(POSITION, F.monotonically_increasing_id()))
+    if span is None:
+        numbered = ranged.withColumn(POSITION, F.monotonically_increasing_id())
+    else:
+        # Repeating a row while numbers are drawn gives a running sum without another shuffle.
+        repeated = F.posexplode(F.array_repeat(F.lit(0), span)).alias("_copy", "_filler")
+        drawn = ranged.select("*", repeated).withColumn(POSITION, F.monotonically_increasing_id())
+        numbered = drawn.where(F.col("_copy") == 0).drop("_copy", "_filler")
+
     partition = F.shiftright(POSITION, ROW_BITS).cast("int")
-    sizes = dict(stored.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    stored, measured = materialize_measured(numbered, last=F.max(partition))
+    if not measured["last"]:
+        return stored
+    taken = F.count("*") if span is None else F.sum(span)
+    sizes = dict(stored.groupBy(partition).agg(taken).collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(measured["last"])), initial=0)
     start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[partition]
     return stored.withColumn(POSITION, start + F.col(POSITION) % (1 << ROW_BITS))
 
@@ -123,16 +139,42 @@ def with_rank(
     group: Sequence[str],
     by: Sequence[str],
     name: str,
+    totals: Mapping[str, Column] | None = None,
     chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
-    """Add SQL's RANK within each group, largest `by` first: ties share a rank and leave a gap."""
+    """Add SQL's RANK within each group, largest `by` first: ties share a rank and leave a gap.
+
+    `totals` are aggregates over the whole group to add as well. Groups are measured first, and a
+    plain window serves if none has more than `chunk_rows` rows.
+    """
+    group, totals = list(group), totals or {}
+    if group:
+        rows, count = materialize_counted(rows)
+        sizes = rows.groupBy(group).agg(F.count("*").alias("_size"))
+        if count <= chunk_rows or sizes.where(F.col("_size") > chunk_rows).isEmpty():
+            whole = Window.partitionBy(group)
+            rank = F.rank().over(whole.orderBy(*map(F.desc, by))).cast("bigint")
+            summed = {label: total.over(whole) for label, total in totals.items()}
+            return rows.withColumns({name: rank} | summed)
+
+    ranked = _rank_in_chunks(rows, group, by, name, chunk_rows)
+    if not totals:
+        return ranked
+    summed = rows.groupBy(group).agg(*[total.alias(label) for label, total in totals.items()])
+    return ranked.join(summed, group)
+
+
+def _rank_in_chunks(
+    rows: DataFrame, group: list[str], by: Sequence[str], name: str, chunk_rows: int
+) -> DataFrame:
+    # The hash spreads a large tie, such as all players without a goal, over many tasks.
+    positioned = with_position(rows, [*group, *map(F.desc, by), F.xxhash64(*rows.columns)])
     # Values only fall along the order, so the smallest (values, position) seen so far belongs to
     # the first row that ties with the current one.
     starts = {
         "_group_start": running_min(POSITION),
         "_tie_start": running_min(F.struct(*by, POSITION)),
     }
-    positioned = with_position(rows, [*group, *map(F.desc, by)])
     rank = F.col("_tie_start")[POSITION] - F.col("_group_start") + 1
     return with_running(positioned, group, starts, chunk_rows).select(
         *rows.columns, rank.alias(name)

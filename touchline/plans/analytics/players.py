@@ -10,7 +10,6 @@ from touchline.functions.numeric import is_finite
 from touchline.operators.keyed import top_per_group
 from touchline.operators.ordered import with_rank
 from touchline.schema import PLAYER, PLAYER_STAT
-from touchline.sources.scratch import materialize
 from touchline.warehouse import Warehouse
 
 SCOUTING_SLUGS = ("score", "assists", "shots_total", "chances_created", "tackles")
@@ -49,14 +48,14 @@ def per_90_percentiles(
         F.posexplode(F.array([column(slug) for slug in slugs])).alias("index", "value"),
     )
     group = ["season_id", "index"]
-    rates = materialize(
+    rates = (
         played.where(F.col("value").isNotNull())
         .groupBy(*group, "player_id")
         .agg(F.sum("minutes_played").alias("minutes_played"), F.sum("value").alias("total"))
         .where(F.col("minutes_played") >= min_minutes)
         .withColumn("per_90", 90 * F.col("total") / F.col("minutes_played"))
     )
-    ranked = with_rank(rates, group, ["per_90"], "rank").join(rates.groupBy(group).count(), group)
+    ranked = with_rank(rates, group, ["per_90"], "rank", totals={"count": F.count("*")})
     return ranked.select(
         "season_id",
         F.lit(list(slugs))[F.col("index")].alias("slug"),

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.lookups import literal_array
 from touchline.functions.numeric import is_finite, round_numeric
 from touchline.operators.correlation import pairwise_correlations
 from touchline.operators.ordered import with_rank
 from touchline.plans.analytics.results import from_both_sides
 from touchline.schema import LEAGUE, TEAM_STAT
-from touchline.sources.scratch import materialize
 from touchline.warehouse import Warehouse
 
 
@@ -31,11 +31,11 @@ def season_rankings(warehouse: Warehouse) -> DataFrame:
     """
     group = ["season_id", "slug"]
     mean = round_numeric(F.col("total") / F.col("facts"), 6)
-    teams = materialize(_season_sums(warehouse).withColumn("avg_value", mean))
-    seasons = teams.groupBy(group).agg((F.sum("total") / F.sum("facts")).alias("season_avg"))
+    teams = _season_sums(warehouse).withColumn("avg_value", mean)
+    season = {"season_total": F.sum("total"), "season_facts": F.sum("facts")}
     return (
-        with_rank(teams, group, ["avg_value"], "ranking")
-        .join(seasons, group)
+        with_rank(teams, group, ["avg_value"], "ranking", totals=season)
+        .withColumn("season_avg", F.col("season_total") / F.col("season_facts"))
         .select(*group, "team_id", "facts", "avg_value", "season_avg", "ranking")
     )
 
@@ -128,7 +128,7 @@ def metric_correlations(warehouse: Warehouse) -> DataFrame:
     """The correlation of every two team metrics, over the performances that have both."""
     slugs = list(dict.fromkeys(warehouse.slugs_by_id().values()))
     sheet = warehouse.sheet(TEAM_STAT, slugs).drop("event_id", "team_id")
-    names = F.lit(slugs).cast("array<string>")
+    names = literal_array(slugs, "string")
     return pairwise_correlations(sheet).select(
         names[F.col("a")].alias("slug_a"),
         names[F.col("b")].alias("slug_b"),

@@ -12,7 +12,7 @@ from touchline.functions.text import display_name
 from touchline.operators.keyed import first_per_key, top_rows
 from touchline.operators.ordered import with_rank
 from touchline.plans.analytics.results import match_results
-from touchline.plans.loading import dimensions, facts
+from touchline.plans.loading import bundles, dimensions, facts
 from touchline.plans.loading.backfill import insert_if_absent
 from touchline.schema import MATCH, PLAYER, PLAYER_STAT, TEAM, TEAM_STAT
 from touchline.sources import deliveries, tables
@@ -114,7 +114,8 @@ def catalogued_team_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def numbered_team_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those facts with repeatable record ids that count on from the stored ones."""
     last_id = Warehouse.from_folder(spark, data_dir).last_id(TEAM_STAT)
-    return facts.with_record_ids(catalogued_team_facts(spark, data_dir), TEAM_STAT, last_id)
+    unnumbered = bundles.from_facts(catalogued_team_facts(spark, data_dir), TEAM_STAT)
+    return bundles.numbered_facts(unnumbered, TEAM_STAT, last_id)
 
 
 def register_players(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ SELECT event_id, team_id, statistic_id, slug, value FROM team_firsts JOIN wh_met
 
 NUMBERED_TEAM_FACTS = f"""
 SELECT (SELECT coalesce(max(stat_record_id), 0) FROM wh_team_stat)
-       + row_number() OVER (ORDER BY statistic_id, event_id, team_id) AS stat_record_id,
+       + row_number() OVER (ORDER BY event_id, team_id, statistic_id) AS stat_record_id,
        event_id, team_id, statistic_id, value
 FROM ({CATALOGUED_TEAM_FACTS})
 """

@@ -3,12 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.feeds import FeedKind, read_cells
+from touchline.feeds import FeedKind, metric_columns, read_cell, read_cells
 from touchline.operators.keyed import absent_from
-from touchline.plans.loading import facts
+from touchline.plans.loading import bundles
 from touchline.schema import Table
 from touchline.sources.scratch import materialize, scratch_scope
 from touchline.sources.store import Store
+from touchline.warehouse import Warehouse
+
+
+def resent_rows(
+    raw: DataFrame, kind: FeedKind, stored: Warehouse
+) -> tuple[DataFrame, dict[int, str]]:
+    """A feed's rows of stored matches with the numbers of stored metrics, and those metrics.
+
+    Only the match id of the other rows is read, since they are usually most of a feed.
+    """
+    catalog = stored.slugs_by_id(metric_columns(raw))
+    known = stored.match.select("event_id")
+    resent = raw.join(known, read_cell("event_id", raw["event_id"]) == known["event_id"], "semi")
+    return materialize(read_cells(resent, *kind.key, *kind.carried, *catalog.values())), catalog
 
 
 def insert_if_absent(store: Store, table: Table, rows: DataFrame) -> None:
@@ -26,8 +40,9 @@ def backfill_facts(store: Store, raw: DataFrame, kind: FeedKind) -> DataFrame:
     stored, table = store.warehouse(), kind.table
     last_id = stored.last_id(table)
     with scratch_scope(store.spark):
-        mentioned = read_cells(raw, "event_id").select("event_id").distinct()
-        events = materialize(facts.of_known_matches(mentioned, stored.match))
-        lacking = facts.not_yet_stored(facts.resent_facts(raw, kind, stored), table, stored, events)
-        store.commit(append={table.name: facts.with_record_ids(lacking, table, after=last_id)})
+        rows, catalog = resent_rows(raw, kind, stored)
+        found = bundles.from_feed(rows, kind, bundles.numbers_in_columns(rows, catalog))
+        held = bundles.MatchSet(rows).keep(stored[table])
+        lacking = bundles.not_among(found, held, kind, catalog)
+        store.commit(append={table.name: bundles.numbered_facts(lacking, table, after=last_id)})
     return store.read(table.name).where(F.col(table.primary_key) > last_id)

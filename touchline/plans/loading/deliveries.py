@@ -1,10 +1,13 @@
 """Loading CSV deliveries whose columns change from file to file. A faulty file is refused whole."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.feeds import FEEDS, METADATA_COLUMNS, FeedKind, read_cell
 from touchline.functions.cells import as_number
+from touchline.functions.lookups import literal_map
 from touchline.operators.keyed import first_per_key
 from touchline.plans.loading.dimensions import Labels
 from touchline.plans.loading.loader import Intake, new_rows, write_new_rows
@@ -35,7 +38,7 @@ def load_deliveries(
         def accepted(rows: DataFrame, kind: FeedKind) -> DataFrame:
             return rows.where(F.col("feed") == kind.name).join(refused, "file_id", "left_anti")
 
-        intakes = [_intake(accepted(files, kind), accepted(records, kind), kind) for kind in FEEDS]
+        intakes = [_intake(accepted(files, kind), accepted(records, kind)) for kind in FEEDS]
         new = new_rows(store.warehouse(), *intakes, labels)
         sizes = new.row_counts()
         write_new_rows(store, new, sizes)
@@ -43,15 +46,19 @@ def load_deliveries(
 
 
 def _read_records(files: DataFrame) -> DataFrame:
-    """Records with a column per id, name and label, and their `numbers` by slug."""
-    cells = F.col("cells")
-    metrics = F.map_filter(cells, lambda name, _: ~name.isin(*METADATA_COLUMNS))
-    return csv.records(files).select(
-        "file_id",
-        "feed",
-        "record_no",
-        *[read_cell(name, cells[name]).alias(name) for name in METADATA_COLUMNS],
-        F.transform_values(metrics, lambda _, cell: as_number(cell)).alias("numbers"),
+    """Records with a column per id, name and label, and the `name` and `value` of each number."""
+
+    def read(name: Column, text: Column) -> Column:
+        value = F.when(~name.isin(*METADATA_COLUMNS), as_number(text))
+        return F.struct(name.alias("name"), value.alias("value"))
+
+    texts = {name: csv.field_under(name) for name in METADATA_COLUMNS}
+    numbers = F.filter(F.zip_with("header", "fields", read), lambda cell: cell["value"].isNotNull())
+    return (
+        csv.records(files)
+        .withColumns(texts | {"numbers": numbers})
+        .withColumns({name: read_cell(name) for name in METADATA_COLUMNS})
+        .drop("header", "fields")
     )
 
 
@@ -59,9 +66,9 @@ def _refusals(files: DataFrame, records: DataFrame) -> DataFrame:
     unreadable = files.where(F.col("verdict") != csv.READABLE).select(
         "file_id", "feed", F.col("verdict").alias("reason")
     )
-    faulty = records.select(
-        "file_id", "feed", constraint_fault(records).alias("reason"), "record_no"
-    ).where(F.col("reason").isNotNull())
+    fault = constraint_fault({name: F.col(name) for name in METADATA_COLUMNS})
+    judged = records.select("file_id", "feed", fault.alias("reason"), "record_no")
+    faulty = judged.where(F.col("reason").isNotNull())
     first_fault = first_per_key(faulty, ["file_id"], "record_no")
     return first_fault.unionByName(unreadable, allowMissingColumns=True)
 
@@ -73,11 +80,12 @@ def _record_refusals(store: Store, refused: DataFrame) -> None:
     store.commit(replace={REFUSED_FILES: refused.distinct()})
 
 
-def _intake(files: DataFrame, records: DataFrame, kind: FeedKind) -> Intake:
+def _intake(files: DataFrame, records: DataFrame) -> Intake:
     rows = records.withColumn("line_id", F.struct("file_id", "record_no"))
-    cells = rows.dropna(subset=list(kind.key)).select(
-        "line_id", *kind.key, *kind.carried, F.explode("numbers").alias("slug", "value")
-    )
-    numbers = cells.where(F.col("value").isNotNull())
-    first = first_per_key(numbers, [*kind.key, "slug"], "line_id").drop("line_id")
-    return Intake(rows, csv.header_slugs(files).select("slug"), first)
+    return Intake(rows, csv.header_slugs(files).select("slug"), _numbers_by_id)
+
+
+def _numbers_by_id(catalog: Mapping[int, str]) -> Column:
+    ids = literal_map({slug: number for number, slug in catalog.items()}, "string", "bigint")
+    entries = F.transform("numbers", lambda cell: F.struct(ids[cell["name"]], cell["value"]))
+    return F.map_from_entries(F.sort_array(entries))

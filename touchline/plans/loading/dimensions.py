@@ -30,12 +30,22 @@ def leagues(team_rows: DataFrame, labels: Labels = Labels()) -> DataFrame:
     return ids.withColumns({"name": F.lit(labels.league_name), "country": F.lit(labels.country)})
 
 
+def _first_lines(mentions: DataFrame) -> DataFrame:
+    """Each distinct mention with its lowest `line_id`.
+
+    A feed repeats the same few names on most lines. This hash aggregate removes the repeats, so
+    that choosing among spellings, which has to sort, sees few rows.
+    """
+    spelling = [name for name in mentions.columns if name != "line_id"]
+    return mentions.groupBy(spelling).agg(F.min("line_id").alias("line_id"))
+
+
 def seasons(team_rows: DataFrame) -> DataFrame:
     """Each season with the name and league of its first row that has a league."""
     filed = team_rows.dropna(subset=["season_id", "league_id"]).select(
         "season_id", F.col("season_name").alias("name"), "league_id", "line_id"
     )
-    return first_per_key(filed, ["season_id"], "line_id").drop("line_id")
+    return first_per_key(_first_lines(filed), ["season_id"], "line_id").drop("line_id")
 
 
 def placeholder_season(match_rows: DataFrame) -> DataFrame:
@@ -56,7 +66,8 @@ def team_mentions(*feeds: DataFrame) -> DataFrame:
 
 def teams(*feeds: DataFrame) -> DataFrame:
     """The teams of all feeds. An earlier feed's spelling wins over a later feed's."""
-    first = first_per_key(team_mentions(*feeds), ["team_id"], F.struct("feed_no", "line_id"))
+    spellings = _first_lines(team_mentions(*feeds))
+    first = first_per_key(spellings, ["team_id"], F.struct("feed_no", "line_id"))
     return first.select("team_id", "name")
 
 
@@ -65,7 +76,7 @@ def players(player_rows: DataFrame) -> DataFrame:
     mentions = player_rows.where(F.col("player_id").isNotNull()).select(
         "player_id", F.col("player_name").alias("name"), "line_id"
     )
-    return first_per_key(mentions, ["player_id"], "line_id").drop("line_id")
+    return first_per_key(_first_lines(mentions), ["player_id"], "line_id").drop("line_id")
 
 
 def _first_team(side: str) -> Column:

@@ -7,11 +7,8 @@ from pyspark.sql import functions as F
 
 from touchline.feeds import FeedKind, metric_columns, read_cells
 from touchline.functions.cells import column
+from touchline.functions.lookups import literal_array
 from touchline.operators.frames import spread
-from touchline.operators.keyed import absent_from
-from touchline.operators.ordered import POSITION, with_position
-from touchline.schema import Table
-from touchline.warehouse import Warehouse
 
 
 def read_numbers(raw: DataFrame, kind: FeedKind, slugs: Sequence[str] | None = None) -> DataFrame:
@@ -20,11 +17,20 @@ def read_numbers(raw: DataFrame, kind: FeedKind, slugs: Sequence[str] | None = N
     return read_cells(spread(raw, "line_id"), *kind.key, *kind.carried, *wanted)
 
 
+def metric_values(slugs: Sequence[str]) -> Column:
+    """The parsed metric columns of these names, as one array."""
+    return F.array([column(slug) for slug in slugs]).cast("array<double>")
+
+
 def unpivot_numbers(rows: DataFrame, kind: FeedKind) -> DataFrame:
     """One row per number in a keyed feed row, repeats included: ids, `slug` and `value`."""
-    keyed = rows.dropna(subset=list(kind.key))
-    cells = {slug: F.struct(column(slug).alias("value")) for slug in metric_columns(rows)}
-    return _to_long(keyed, ["line_id", *kind.key, *kind.carried], cells)
+    slugs, ids = metric_columns(rows), ["line_id", *kind.key, *kind.carried]
+    return (
+        rows.dropna(subset=list(kind.key))
+        .select(*ids, F.posexplode(metric_values(slugs)).alias("index", "value"))
+        .where(F.col("value").isNotNull())
+        .select(*ids, _slug_at_index(slugs), "value")
+    )
 
 
 def pick_numbers(rows: DataFrame, kind: FeedKind, latest: bool = False) -> DataFrame:
@@ -39,24 +45,24 @@ def pick_numbers(rows: DataFrame, kind: FeedKind, latest: bool = False) -> DataF
         return unpivot_numbers(rows, kind).drop("line_id")
     choose = F.max_by if latest else F.min_by
 
-    def chosen(slug: str) -> Column:
-        line_with_number = F.when(column(slug).isNotNull(), F.col("line_id"))
-        return choose(F.struct(*kind.carried, column(slug).alias("value")), line_with_number)
+    def cell(value: Column) -> Column:
+        line_with_number = F.when(value.isNotNull(), F.col("line_id"))
+        fields = {name: name for name in kind.carried} | {"value": value}
+        return F.struct([choose(v, line_with_number).alias(name) for name, v in fields.items()])
 
-    keyed = rows.dropna(subset=list(kind.key))
-    wide = keyed.groupBy(*kind.key).agg(*[chosen(slug).alias(slug) for slug in slugs])
-    long = _to_long(wide, kind.key, {slug: column(slug) for slug in slugs})
-    return long.select(*kind.key, *kind.carried, "slug", "value")
+    return (
+        rows.dropna(subset=list(kind.key))
+        .groupBy(*kind.key)
+        .agg(F.array([cell(column(slug)) for slug in slugs]).alias("cells"))
+        .select(*kind.key, F.posexplode_outer("cells").alias("index", "cell"))
+        .select(*kind.key, _slug_at_index(slugs), "cell.*")
+        .where(F.col("value").isNotNull())
+        .select(*kind.key, *kind.carried, "slug", "value")
+    )
 
 
-def _to_long(wide: DataFrame, ids: Sequence[str], cells: dict[str, Column]) -> DataFrame:
-    """Unpivot structs that hold a `value`, leaving out those without one."""
-    if not cells:
-        nothing = {"slug": F.lit(None).cast("string"), "value": F.lit(None).cast("double")}
-        return wide.select(*ids).withColumns(nothing).where(F.lit(False))
-    long = wide.select(*ids, F.posexplode(F.array(*cells.values())).alias("_index", "_cell"))
-    slug = F.lit(list(cells))[F.col("_index")]
-    return long.select(*ids, slug.alias("slug"), "_cell.*").where(F.col("value").isNotNull())
+def _slug_at_index(slugs: Sequence[str]) -> Column:
+    return literal_array(slugs, "string")[F.col("index")].alias("slug")
 
 
 def of_known_matches(rows: DataFrame, matches: DataFrame) -> DataFrame:
@@ -69,31 +75,3 @@ def with_metric_id(numbers: DataFrame, catalog: DataFrame) -> DataFrame:
     ids = [name for name in numbers.columns if name not in ("slug", "value")]
     known = numbers.join(catalog.select("slug", "statistic_id"), "slug")
     return known.select(*ids, "statistic_id", "slug", "value")
-
-
-def resent_facts(
-    raw: DataFrame, kind: FeedKind, stored: Warehouse, latest: bool = False
-) -> DataFrame:
-    """A feed's facts for the matches and metrics that are stored already."""
-    slugs = list(stored.slugs_by_id(metric_columns(raw)).values())
-    rows = of_known_matches(read_numbers(raw, kind, slugs), stored.match)
-    return with_metric_id(pick_numbers(rows, kind, latest), stored.metric)
-
-
-def not_yet_stored(facts: DataFrame, table: Table, stored: Warehouse, events: DataFrame) -> DataFrame:
-    """The facts whose key is not stored. `events` lists, once each, the matches they may be of.
-
-    Only stored facts of those matches take part, so a small load shuffles little of a large table.
-    """
-    return absent_from(facts, of_known_matches(stored[table], events), table.natural_key)
-
-
-def with_record_ids(facts: DataFrame, table: Table, after: int) -> DataFrame:
-    """Number facts of distinct keys from `after + 1`, without gaps.
-
-    Ids follow the table's layout order, so they do not depend on how the input was split, and the
-    sort that numbers the rows also clusters them for writing.
-    """
-    positioned = with_position(facts.select(table.columns[1:]), table.layout)
-    record_id = F.col(POSITION) + after + 1
-    return positioned.withColumn(table.primary_key, record_id).select(table.columns)

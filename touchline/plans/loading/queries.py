@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from touchline.feeds import PLAYER_FEED, TEAM_FEED, read_cells
 from touchline.functions.numeric import finite
-from touchline.operators.frames import in_parallel, local_frame, union_labelled
+from touchline.operators.frames import in_parallel, local_frame, spread, union_labelled
 from touchline.plans.loading import catalog, dimensions, facts
 from touchline.plans.loading.backfill import backfill_facts
 from touchline.plans.loading.deliveries import load_deliveries
@@ -154,7 +154,7 @@ def load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both feeds into a copy of the warehouse. Per table: rows before, added and after."""
     store = scratch_store(spark, clone_of=data_dir)
     before = store.warehouse()
-    load_feeds(store, *tables.both_feeds(spark, data_dir))
+    load_feeds(store, *[spread(feed, "line_id") for feed in tables.both_feeds(spark, data_dir)])
     after = store.warehouse()
     old, new = before.row_counts(), after.row_counts()
     counts = local_frame(

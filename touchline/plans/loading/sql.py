@@ -73,7 +73,7 @@ FROM (SELECT slug FROM slugs UNION SELECT slug FROM file_slugs) ANTI JOIN wh_met
 BACKFILL_PLAYER_FACTS = f"""
 WITH {FEEDS}
 SELECT (SELECT coalesce(max(stat_record_id), 0) FROM wh_player_stat)
-       + row_number() OVER (ORDER BY statistic_id, team_id NULLS FIRST, player_id, event_id)
+       + row_number() OVER (ORDER BY team_id NULLS FIRST, player_id, event_id, statistic_id)
        AS stat_record_id, event_id, player_id, team_id, statistic_id, value
 FROM player_firsts JOIN wh_metric USING (slug) SEMI JOIN wh_match USING (event_id)
 ANTI JOIN wh_player_stat USING (event_id, player_id, statistic_id)

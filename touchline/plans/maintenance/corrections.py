@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from touchline.feeds import PLAYER_FEED, TEAM_FEED, FeedKind
 from touchline.functions.numeric import finite
-from touchline.plans.loading.facts import of_known_matches, resent_facts, with_record_ids
+from touchline.plans.loading import bundles, facts
+from touchline.plans.loading.backfill import resent_rows
 from touchline.schema import TEAM_STAT
-from touchline.sources.scratch import materialize, materialize_counted, materialize_measured
+from touchline.sources.scratch import materialize, materialize_measured
 from touchline.sources.store import Store
 
 
@@ -18,7 +19,8 @@ def upsert_team_facts(store: Store, team_feed: DataFrame) -> DataFrame:
     Missing and junk cells erase nothing.
     """
     stored, key = store.warehouse(), TEAM_STAT.natural_key
-    latest = resent_facts(team_feed, TEAM_FEED, stored, latest=True)
+    rows, _ = resent_rows(team_feed, TEAM_FEED, stored)
+    latest = facts.with_metric_id(facts.pick_numbers(rows, TEAM_FEED, latest=True), stored.metric)
     corrections = materialize(latest.withColumnRenamed("value", "new_value"))
     outdated_id = F.when(F.col("value") != F.col("new_value"), F.col("stat_record_id"))
     matched = (
@@ -35,8 +37,9 @@ def upsert_team_facts(store: Store, team_feed: DataFrame) -> DataFrame:
         updates=F.count_if(~is_insert),
     )
 
-    unnumbered = changes.where(is_insert).withColumnRenamed("new_value", "value")
-    inserts = with_record_ids(unnumbered, TEAM_STAT, after=stored.last_id(TEAM_STAT))
+    missing = changes.where(is_insert).withColumnRenamed("new_value", "value")
+    unnumbered = bundles.from_facts(missing, TEAM_STAT)
+    inserts = bundles.numbered_facts(unnumbered, TEAM_STAT, after=stored.last_id(TEAM_STAT))
     if counts["updates"]:
         updated = stored.team_stat.join(changes.select(*key, "new_value"), key, "left")
         merged = updated.withColumn("value", F.coalesce("new_value", "value")).drop("new_value")
@@ -53,15 +56,16 @@ def replace_matches(store: Store, raw: DataFrame, kind: FeedKind = PLAYER_FEED)
     never a mix. New ids follow those of the facts that stay, so a rerun gives the same table.
     """
     stored, table = store.warehouse(), kind.table
-    fresh = materialize(resent_facts(raw, kind, stored))
-    events, count = materialize_counted(fresh.select("event_id").distinct())
-    if count:
-        kept = stored[table].join(events, "event_id", "left_anti")
+    rows, catalog = resent_rows(raw, kind, stored)
+    replaced = bundles.MatchSet(facts.unpivot_numbers(rows, kind))
+    if replaced.count:
+        kept = stored[table].join(replaced.events, "event_id", "left_anti")
         last_id = kept.agg(F.max(table.primary_key)).first()[0] or 0
-        numbered = with_record_ids(fresh, table, after=last_id)
-        store.commit(replace={table.name: kept.unionByName(numbered)})
+        found = bundles.from_feed(rows, kind, bundles.numbers_in_columns(rows, catalog))
+        fresh = bundles.numbered_facts(found, table, after=last_id)
+        store.commit(replace={table.name: kept.unionByName(fresh)})
 
-    old, new = (of_known_matches(rows, events) for rows in (stored[table], store.read(table.name)))
+    old, new = replaced.keep(stored[table]), replaced.keep(store.read(table.name))
     removed = old.groupBy("event_id").agg(F.count("*").alias("facts_removed"))
     written = new.groupBy("event_id").agg(
         F.count("*").alias("facts_written"), F.sum(finite("value")).alias("value_total")

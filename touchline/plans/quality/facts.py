@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.lookups import literal_array
 from touchline.functions.numeric import is_finite
 from touchline.operators.frames import union_all
 from touchline.operators.keyed import first_per_key
@@ -58,7 +59,7 @@ def metric_coverage(warehouse: Warehouse) -> DataFrame:
             F.count("*").alias("with_either"),
         )
     )
-    every_metric = F.lit(list(warehouse.slugs_by_id())).cast("array<bigint>")
+    every_metric = literal_array(warehouse.slugs_by_id(), "bigint")
     expected = (
         warehouse.match.where(F.col("season_id").isNotNull())
         .groupBy("season_id")

@@ -1,6 +1,6 @@
 """What a load would refuse, drop or decide in silence, found before it runs."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -17,7 +17,13 @@ from touchline.feeds import (
 )
 from touchline.functions.cells import as_number, as_text, column
 from touchline.functions.numeric import finite, is_finite
-from touchline.operators.frames import local_frame, spread, union_all, union_labelled
+from touchline.operators.frames import (
+    evaluated_once,
+    local_frame,
+    spread,
+    union_all,
+    union_labelled,
+)
 from touchline.schema import ID_LENGTH, PLAYER, SEASON, TEAM
 from touchline.sources.deliveries import parse_files
 from touchline.sources.store import Store
@@ -33,16 +39,12 @@ def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 
 
-def constraint_fault(rows: DataFrame, raw: bool = False) -> Column:
-    """Why a feed row cannot be stored as it is, or null. An absent column counts as null.
+def constraint_fault(cells: Mapping[str, Column]) -> Column:
+    """Why a row with these ids and names cannot be stored, or null. An absent one counts as null.
 
     The reason is the first that applies of `too_long`, `missing_name` and `season_without_league`.
     """
-    read = read_cell if raw else F.col
-    cell = {
-        name: read(name) if name in rows.columns else F.lit(None).cast("string")
-        for name in _LENGTH_LIMITS
-    }
+    cell = dict.fromkeys(_LENGTH_LIMITS, F.lit(None).cast("string")) | dict(cells)
     too_long = _any(F.length(cell[name]) > limit for name, limit in _LENGTH_LIMITS.items())
     nameless = _any(
         cell[table.primary_key].isNotNull() & cell[name].isNull()
@@ -55,10 +57,14 @@ def constraint_fault(rows: DataFrame, raw: bool = False) -> Column:
     )
 
 
-def rejection_reason(raw: DataFrame, kind: FeedKind) -> Column:
-    """`missing_key` for a raw row that makes no fact, else its constraint fault, else null."""
-    keyless = _any(read_cell(name).isNull() for name in kind.key)
-    return F.when(keyless, "missing_key").otherwise(constraint_fault(raw, raw=True))
+def with_rejection_reason(raw: DataFrame, kind: FeedKind) -> DataFrame:
+    """Add `missing_key` to a raw row that makes no fact, else its constraint fault, else null."""
+    names = [name for name in _LENGTH_LIMITS if name in raw.columns]
+    read = raw.select("*", evaluated_once(**{f"_{name}": read_cell(name) for name in names}))
+    cells = {name: F.col(f"_{name}") for name in names}
+    keyless = _any(cells[name].isNull() for name in kind.key)
+    reason = F.when(keyless, "missing_key").otherwise(constraint_fault(cells))
+    return read.select(*map(column, raw.columns), reason.alias("rejection_reason"))
 
 
 def quarantine_rows(store: Store, team_feed: DataFrame, player_feed: DataFrame) -> DataFrame:
@@ -68,10 +74,9 @@ def quarantine_rows(store: Store, team_feed: DataFrame, player_feed: DataFrame)
     """
     split = {}
     for kind, raw in {TEAM_FEED: team_feed, PLAYER_FEED: player_feed}.items():
-        reason = rejection_reason(raw, kind)
-        split[f"{kind.name}_feed_accepted"] = raw.where(reason.isNull())
-        rejected = raw.where(reason.isNotNull()).withColumn("rejection_reason", reason)
-        split[f"{kind.name}_feed_quarantine"] = rejected
+        judged, sound = with_rejection_reason(raw, kind), F.col("rejection_reason").isNull()
+        split[f"{kind.name}_feed_accepted"] = judged.where(sound).drop("rejection_reason")
+        split[f"{kind.name}_feed_quarantine"] = judged.where(~sound)
     store.commit(replace=split)
     return union_labelled(
         "feed",

@@ -51,6 +51,11 @@ class Table:
     def primary_key(self) -> str:
         return self.fields[0].name
 
+    @property
+    def is_numbered(self) -> bool:
+        """Whether loads hand out the primary keys, counting on from the largest so far."""
+        return self.fields[0].type == LongType()
+
     @property
     def natural_key(self) -> list[str]:
         """The columns by which a load recognises a row that is stored already."""

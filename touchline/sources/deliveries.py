@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.feeds import FEEDS, METADATA_COLUMNS
-from touchline.functions.cells import as_text
+from touchline.functions.cells import is_missing
 from touchline.functions.csv_text import count_fields, split_fields, split_lines
-from touchline.operators.frames import spread
+from touchline.functions.text import natural_order
+from touchline.operators.frames import evaluated_once, spread
 from touchline.operators.ordered import POSITION, with_position
 
 READABLE = "ok"
@@ -21,7 +22,8 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files in `<folder>/team` and `<folder>/player` as deliveries, in name order."""
     feeds = ",".join(kind.name for kind in FEEDS)
     found = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/{{{feeds}}}/*")
-    return found.join(with_position(found.select("path"), ["path"]), "path").select(
+    numbered = with_position(found.select("path"), [natural_order("path"), "path"])
+    return found.join(numbered, "path").select(
         (F.col(POSITION) + 1).alias("file_id"),
         F.element_at(F.split("path", "/"), -2).alias("feed"),
         F.col("content").cast("string").alias("content"),
@@ -29,14 +31,6 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _evaluated_once(**columns: Column) -> Column:
-    """Columns behind a one-row generator.
-
-    The optimizer would otherwise copy their costly expressions into every filter that uses them.
-    """
-    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
-
-
 def parse_files(deliveries: DataFrame) -> DataFrame:
     """One row per file: `file_id`, `feed`, its `header` names, its record `lines` and a `verdict`.
 
@@ -45,12 +39,12 @@ def parse_files(deliveries: DataFrame) -> DataFrame:
     """
     lines, header = F.col("lines"), F.col("header")
     split = spread(deliveries, "file_id").select(
-        "file_id", "feed", _evaluated_once(lines=split_lines(F.col("content")))
+        "file_id", "feed", evaluated_once(lines=split_lines(F.col("content")))
     )
     headed = split.select(
         "file_id",
         "feed",
-        _evaluated_once(
+        evaluated_once(
             header=F.coalesce(split_fields(F.get(lines, 0)), F.array()),
             lines=F.slice(lines, 2, F.size(lines)),
         ),
@@ -75,28 +69,30 @@ def readable(parsed: DataFrame) -> DataFrame:
 
 
 def records(parsed: DataFrame) -> DataFrame:
-    """One row per record: `file_id`, `feed`, `record_no` from 1, and `cells` by header name.
-
-    The files must be readable. Cells that a short record lacks are null.
-    """
+    """One row per record: `file_id`, `feed`, `record_no` from 1, its `header` and its `fields`."""
     lines = parsed.select("file_id", "feed", "header", F.posexplode("lines").alias("index", "line"))
-    width = F.size("header")
-    padding = F.array_repeat(F.lit(None).cast("string"), width)
-    fields = F.slice(F.concat(split_fields(F.col("line")), padding), 1, width)
     return lines.select(
         "file_id",
         "feed",
         (F.col("index") + 1).cast("bigint").alias("record_no"),
-        F.map_from_arrays("header", fields).alias("cells"),
+        "header",
+        split_fields(F.col("line")).alias("fields"),
     )
 
 
+def field_under(name: str) -> Column:
+    """A record's field under a header name; null if the file lacks it or the record is short."""
+    return F.get("fields", F.array_position("header", name).cast("int") - 1)
+
+
 def cells(deliveries: DataFrame) -> DataFrame:
     """Every cell of the readable files that is not missing, as text, with its place."""
     long = records(readable(parse_files(deliveries))).select(
-        "file_id", "record_no", F.explode_outer("cells").alias("column_name", "cell")
+        "file_id", "record_no", "header", F.posexplode_outer("fields").alias("index", "cell")
     )
-    return long.where(as_text(F.col("cell")).isNotNull())
+    column_name = F.get("header", "index").alias("column_name")
+    present = long.where(~is_missing(F.col("cell")))
+    return present.select("file_id", "record_no", column_name, "cell")
 
 
 def header_slugs(parsed: DataFrame) -> DataFrame:

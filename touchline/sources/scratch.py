@@ -50,15 +50,20 @@ def materialize(
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Like `materialize`, with some aggregates over all rows taken during the same pass."""
+    """Like `materialize`, with the row `count` and other aggregates taken during the same pass.
+
+    A table without rows comes back visibly empty, so the optimizer drops the work that follows.
+    """
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    named = [measure.alias(name) for name, measure in (measures | {"count": F.count("*")}).items()]
+    table = materialize(rows.observe(observation, *named))
+    measured = observation.get
+    return (table if measured["count"] else table.limit(0)), measured
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, with the number of rows."""
-    table, measured = materialize_measured(rows, count=F.count("*"))
+    table, measured = materialize_measured(rows)
     return table, measured["count"]
 
 

@@ -11,7 +11,8 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.cells import column
@@ -73,7 +74,9 @@ class Store:
     def warehouse(self) -> Warehouse:
         """The warehouse tables as they are now; later commits do not show in it."""
         frozen = copy.copy(self)
-        return Warehouse(self.spark, lambda table: frozen.read(table.name))
+        entries = self._state["tables"]
+        last_ids = {name: entry["last_id"] for name, entry in entries.items() if "last_id" in entry}
+        return Warehouse(self.spark, lambda table: frozen.read(table.name), last_ids)
 
     def create(self, tables: Iterable[Table] = TABLES) -> None:
         """Create the declared tables that are absent, empty. Existing ones stay untouched."""
@@ -113,20 +116,33 @@ class Store:
         changes = {**append, **replace}
 
         def write(name: str) -> dict:
-            declared = TABLES_BY_NAME.get(name)
-            if name in append and name in self:
-                entry = self._state["tables"][name]
-            else:
-                entry = _empty_entry((declared or changes[name]).schema.toNullable())
-            schema = StructType.fromJson(entry["schema"])
-            rows = changes[name].select(*map(column, schema.names)).to(schema)
-            folder = f"{name}/write_id=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-            partitions = list(declared.partition_by) if declared else []
-            rows.write.partitionBy(partitions).parquet(f"{self.root}/{folder}")
-            return entry | {"writes": [*entry["writes"], folder]}
+            return self._write(name, changes[name], keep_rows=name in append and name in self)
 
         self._publish(in_parallel(self.spark, write, changes), batch)
 
+    def _write(self, name: str, rows: DataFrame, keep_rows: bool) -> dict:
+        """Write rows to a new folder, and return the entry that would make them part of a table."""
+        declared = TABLES_BY_NAME.get(name)
+        if keep_rows:
+            entry = dict(self._state["tables"][name])
+        else:
+            entry = _empty_entry((declared or rows).schema.toNullable())
+        schema = StructType.fromJson(entry["schema"])
+        rows = rows.select(*map(column, schema.names)).to(schema)
+        folder = f"{name}/write_id=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        path, partitions = f"{self.root}/{folder}", list(declared.partition_by) if declared else []
+
+        if declared and declared.is_numbered:
+            # Noting the largest id spares the next load a scan of the whole table.
+            written = Observation()
+            rows = rows.observe(written, F.max(declared.primary_key).alias("last_id"))
+            rows.write.parquet(path, partitionBy=partitions)
+            before = self.warehouse().last_id(declared) if keep_rows else 0
+            entry["last_id"] = max(before, written.get["last_id"] or 0)
+        else:
+            rows.write.parquet(path, partitionBy=partitions)
+        return entry | {"writes": [*entry["writes"], folder]}
+
     def _publish(self, tables: Mapping[str, dict], batch: Mapping[str, int] | None = None) -> None:
         state = {
             "version": self.version + 1,

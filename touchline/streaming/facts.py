@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.feeds import PLAYER_FEED, SIDES, TEAM_FEED, read_cells
@@ -22,23 +22,19 @@ def _stamped(stream: DataFrame) -> DataFrame:
     return stream.withColumn("batch", F.current_timestamp())
 
 
-def _arrival(columns: Sequence[str]) -> Column:
-    return F.struct("batch", "line_id", *[name for name in columns if name != "line_id"])
-
-
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first row of each key, once, in the batch that brings it. Needs the update output mode.
 
     `dropDuplicates` would keep an arbitrary one of a batch's rows. This aggregate keeps the lowest
     `line_id`, and collapses the copies of a hot key before they reach the state store.
     """
-    others = [name for name in stream.columns if name not in key]
+    firsts = [F.min_by(name, "line_id").alias(name) for name in stream.columns if name not in key]
     return (
         _stamped(stream)
         .groupBy(*key)
-        .agg(F.min(_arrival(others)).alias("first"), F.max("batch").alias("last_batch"))
-        .where(F.col("first.batch") == F.col("last_batch"))
-        .select(*key, *[F.col("first")[name].alias(name) for name in others])
+        .agg(*firsts, (F.min("batch") == F.max("batch")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
     )
 
 
@@ -84,10 +80,8 @@ def match_results_job(store: Store, team_feed: DataFrame) -> StreamJob:
     """Append each match's result in the batch that brings its second side, however late."""
     rows = read_cells(team_feed, "event_id", "team_id", "team_qualifier", "score").dropna()
     usable = rows.where(is_finite("score") & F.col("team_qualifier").isin(*SIDES))
-    firsts = [
-        F.min(F.when(F.col("team_qualifier") == side, _arrival(["team_id", "score"]))).alias(side)
-        for side in SIDES
-    ]
+    arrival = F.struct("batch", "line_id", "team_id", "score")
+    firsts = [F.min(F.when(F.col("team_qualifier") == side, arrival)).alias(side) for side in SIDES]
     results = (
         _stamped(usable)
         .groupBy("event_id")

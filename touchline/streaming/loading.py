@@ -54,7 +54,7 @@ def load_job(
             player_rows = union_all([arrived, materialize(of_known_matches(waiting, known))])
             pending = union_all([arrived, waiting])
 
-        new = new_rows(stored, *map(Intake.from_rows, (team_rows, player_rows), FEEDS), labels)
+        new = new_rows(stored, *map(Intake.from_rows, (team_rows, player_rows)), labels)
         grown = [table for table, count in new.row_counts().items() if count]
         _commit_parents(store, new, grown, _cells_stated(team_rows))
 

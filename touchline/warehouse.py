@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import schema
+from touchline.functions.lookups import literal_map
 from touchline.functions.numeric import finite, is_finite
 from touchline.operators.frames import local_frame, union_labelled
 from touchline.schema import Table
@@ -32,9 +33,15 @@ class Warehouse:
     team_stat = _table(schema.TEAM_STAT)
     player_stat = _table(schema.PLAYER_STAT)
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[Table], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[Table], DataFrame],
+        last_ids: Mapping[str, int] | None = None,
+    ):
         self.spark = spark
         self._open_table = open_table
+        self._last_ids = dict(last_ids or {})
         self._opened: dict[Table, DataFrame] = {}
 
     @classmethod
@@ -78,7 +85,9 @@ class Warehouse:
 
     def last_id(self, table: Table) -> int:
         """The largest id of the catalog or a fact table, or 0 if it is empty."""
-        return self[table].agg(F.max(table.primary_key)).first()[0] or 0
+        if table.name not in self._last_ids:
+            self._last_ids[table.name] = self[table].agg(F.max(table.primary_key)).first()[0] or 0
+        return self._last_ids[table.name]
 
     def slugs_by_id(self, slugs: Sequence[str] | None = None) -> dict[int, str]:
         """The catalog entries of the given slugs, or all entries, in slug order."""
@@ -96,8 +105,7 @@ class Warehouse:
         and row groups of all other metrics.
         """
         names = self.slugs_by_id(slugs)
-        pairs = [F.lit(item) for pair in names.items() for item in pair]
-        slug = F.create_map(*pairs).cast("map<bigint,string>")[F.col("statistic_id")]
+        slug = literal_map(names, "bigint", "string")[F.col("statistic_id")]
         return self[table].where(F.col("statistic_id").isin(list(names))).withColumn("slug", slug)
 
     def finite_facts(self) -> DataFrame:
