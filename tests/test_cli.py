@@ -1,7 +1,13 @@
-from tests.helpers import contents, rows
-from tests.samples import PLAYER_CSV, TEAM_CSV
+from pyspark.sql import functions as F
+
+from tests.helpers import contents, feed, rows
+from tests.samples import PLAYER_CSV, PLAYER_HEADER, TEAM_CSV, TEAM_HEADER
 from touchline import Store
 from touchline.cli import main
+from touchline.operators.frames import local_frame
+from touchline.schema import RELATIONAL_NAMES
+from touchline.sources.jdbc import embedded_database
+from touchline.sources.tables import DELETE_REQUESTS_SCHEMA
 
 
 def run(*arguments) -> int:
@@ -13,7 +19,8 @@ def test_from_csv_files_to_reports(spark, loaded, tmp_path, capsys):
     team.write_text(TEAM_CSV)
     player.write_text(PLAYER_CSV.replace("Cy", ""))
     assert run("load", root, team, player) == 1
-    assert "wh_player: 4 new, 1 faulty" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "wh_player: 4 new, 1 faulty" in printed and "wh_player p4: null (name)" in printed
 
     player.write_text(PLAYER_CSV)
     assert run("load", root, team, player) == 0
@@ -45,3 +52,51 @@ def test_sample_tables(spark, sample_tables, tmp_path, capsys):
     assert "top_teams: " in capsys.readouterr().out
     assert run("query", "fact_counts", sample_tables, "--output", tmp_path / "out") == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
+
+
+def test_a_stream_catches_up_with_its_inboxes(spark, loaded, tmp_path):
+    for name, text in {"team": TEAM_CSV, "player": PLAYER_CSV}.items():
+        feed(spark, text).coalesce(1).write.parquet(str(tmp_path / name))
+    for _ in range(2):
+        assert run("stream", tmp_path / "store", tmp_path / "team", tmp_path / "player") == 0
+        assert contents(Store(spark, str(tmp_path / "store"))) == contents(loaded)
+
+
+def test_maintenance_changes_a_clone_and_not_its_source(spark, loaded, tmp_path, capsys):
+    root, team, player = tmp_path / "clone", tmp_path / "team.csv", tmp_path / "player.csv"
+    before = contents(loaded)
+    team.write_text(f"{TEAM_HEADER},score\nm7,,,,B,,,20")
+    player.write_text(f"{PLAYER_HEADER},score\nm3,A,,p2,,4\nm4,C,,p1,,7")
+    targets = [(1, "match", "m1"), (1, "player", "p4"), (2, "team", "A")]
+    local_frame(spark, targets, DELETE_REQUESTS_SCHEMA).write.parquet(str(tmp_path / "requests"))
+
+    assert run("clone", root, loaded.root) == 0
+    assert run("correct", root, team) == 0
+    assert run("backfill", root, player) == 0
+    assert run("replace-matches", root, player) == 0
+    assert run("delete", root, tmp_path / "requests") == 1
+    printed = capsys.readouterr().out
+    assert "wh_player: 1 deleted" in printed and "team: 1 requested but kept" in printed
+    assert run("repair", root) == run("audit", root) == 0
+
+    leaders = {"top_teams": ("Brisa", 21.0), "top_scorers": ("Ana", "Costa", 7.0)}
+    for name, leader in leaders.items():
+        assert run("query", name, root, "--output", tmp_path / name) == 0
+        assert rows(spark.read.parquet(str(tmp_path / name)))[0] == leader
+    assert contents(Store(spark, loaded.root)) == before
+
+
+def test_a_relational_warehouse_is_taken_over_and_exported(spark, loaded, tmp_path):
+    root = tmp_path / "store"
+    with embedded_database(spark) as database:
+        for table, name in RELATIONAL_NAMES.items():
+            stored = loaded.read(table.name).coalesce(1)
+            narrow = {n: F.col(n).cast("int") for n, kind in stored.dtypes if kind == "bigint"}
+            stored.withColumns(narrow).write.jdbc(database.url, f'"{name}"')
+        assert run("import-db", root, database.url) == 0
+        assert run("export-db", root, database.url, "--output", tmp_path / "held") == 0
+    assert contents(Store(spark, str(root))) == contents(loaded)
+    assert rows(spark.read.parquet(str(tmp_path / "held")).agg(F.sum("row_count"))) == [(63,)]
+
+    assert run("export-sheet", root, tmp_path / "sheet", "--metrics", "score") == 0
+    assert spark.read.csv(str(tmp_path / "sheet"), header=True).columns[-2:] == ["side", "score"]

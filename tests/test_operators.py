@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -15,7 +15,7 @@ from touchline.operators.comparisons import ridge_ratings
 from touchline.operators.correlation import pairwise_correlations
 from touchline.operators.frames import in_parallel, local_frame
 from touchline.operators.graph import connected_components, steps_from
-from touchline.operators.keyed import first_per_key, top_per_group
+from touchline.operators.keyed import first_per_key, repeated_keys, split_repeated, top_per_group
 from touchline.operators.neighbours import nearest_neighbours
 from touchline.operators.overlap import frequent_pairs
 
@@ -40,6 +40,17 @@ def test_positions_are_dense_and_split_a_hot_group(scores):
     assert positioned.where("team = 'a'").select(F.input_file_name()).distinct().count() > 1
 
 
+def test_a_row_may_take_up_several_positions_or_none(scores):
+    counted = scores.dropna()
+    positioned, taken = ordered.allot_positions(counted, ["n"], span="goals")
+    expected, position = [], 0
+    for row in sorted(rows(counted.where("goals > 0"))):
+        expected.append((*row, position))
+        position += row[2]
+    assert_rows(positioned, expected)
+    assert taken == position
+
+
 def test_positions_of_no_rows(scores):
     assert rows(ordered.with_position(scores.where("n < 0"), ["n"])) == []
 
@@ -72,6 +83,29 @@ def test_rank_equals_a_window_when_ties_span_chunks(scores, group):
     assert_rows(found, rows(scores.withColumn("rank", F.rank().over(window))))
 
 
+@pytest.mark.parametrize("chunk_rows", [6, 150, 1000])
+def test_group_totals_come_with_the_rank_whatever_the_groups_size(scores, chunk_rows):
+    scores, whole = scores.dropna(), Window.partitionBy("team")
+    found = ordered.with_rank(scores, ["team"], ["goals"], "rank", {"all": F.sum("n")}, chunk_rows)
+    rank = F.rank().over(whole.orderBy(F.desc("goals")))
+    expected = scores.withColumns({"rank": rank, "all": F.sum("n").over(whole)})
+    assert_rows(found.select(expected.columns), rows(expected))
+
+
+def test_repeated_keys_are_found_across_the_whole_integer_range(large):
+    numbers = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 127, 2**40, 2**63 - 1, None]
+    pick = random.Random(6).choice
+    data = [(pick(["a", "b", None]), pick(numbers)) for _ in range(50)]
+    counts = Counter(key for key in data if None not in key)
+    frame = local_frame(large, data, "name string, id bigint")
+    repeated = [(*key, count) for key, count in counts.items() if count > 1]
+    assert_rows(repeated_keys(frame, ["name", "id"]), repeated)
+
+    single, shared = split_repeated(frame, ["name", "id"])
+    assert_rows(single, [key for key in data if counts[key] == 1])
+    assert_rows(shared, [key for key in data if counts[key] > 1])
+
+
 def test_first_per_key_keeps_the_whole_first_row(spark):
     data = local_frame(spark, [(2, "a", "x"), (1, "a", None)], "line int, key string, name string")
     assert rows(first_per_key(data, ["key"], "line")) == [(1, "a", None)]

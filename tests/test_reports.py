@@ -77,3 +77,14 @@ def test_sql_sees_both_sets_of_names_and_database_style_rounding(loaded):
         WHERE s.slug = :slug GROUP BY t.name HAVING count(*) > 5
     """
     assert rows(run_sql(loaded.warehouse(), statement, slug="ball_possession")) == [("Alba", 49.33)]
+
+
+def test_a_bare_numeric_cast_keeps_its_decimals(loaded):
+    statement = """
+        -- The analyst's habit.
+        SELECT round(avg(value)::NUMERIC, 2), 1.0049999999999997D::numeric(4, 2), '1::numeric',
+               round(1.0049999999999997D :: numeric, 2)
+        FROM team_statistics JOIN statistics USING (statistic_id) WHERE slug = 'score'
+    """
+    (found,) = rows(run_sql(loaded.warehouse(), statement))
+    assert list(map(str, found)) == ["1.38", "1.00", "1::numeric", "1.01"]

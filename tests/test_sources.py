@@ -58,6 +58,25 @@ def test_a_warehouse_keeps_its_view_while_the_store_changes(spark, store):
     assert (rows(before.team), rows(store.warehouse().team)) == ([("A", "a")], [("B", "b")])
 
 
+def test_replaced_folders_are_listed_as_unused_and_left_in_place(spark, store):
+    store.commit(append={TEAM.name: teams(spark, "A")})
+    replaced = store.folders(TEAM.name)
+    assert store.unused_folders() == []
+    store.commit(replace={TEAM.name: teams(spark, "B")})
+    assert store.unused_folders() == replaced
+
+
+def test_the_largest_id_follows_appends_and_replacements(spark, store):
+    def facts(*ids):
+        return {TEAM_STAT.name: local_frame(spark, [(n, "m", "A", 1, 1.0) for n in ids], schema)}
+
+    schema, largest = TEAM_STAT.schema, []
+    for mode, ids in [("append", [3, 9]), ("append", [5]), ("append", []), ("replace", [4])]:
+        store.commit(**{mode: facts(*ids)})
+        largest.append(Store(spark, store.root).warehouse().last_id(TEAM_STAT))
+    assert largest == [9, 9, 9, 4]
+
+
 def test_the_slower_of_two_writers_fails(spark, store):
     rival = Store(spark, store.root)
     store.commit(append={TEAM.name: teams(spark, "A")})
@@ -113,7 +132,8 @@ def test_a_feed_written_as_csv_comes_back_in_order(spark, tmp_path):
 
 
 def test_line_ids_follow_file_names_and_lines_across_splits(spark, tmp_path):
-    parts = {"a 1.csv": range(40), "b%.csv": range(40, 3000), "c.csv": range(3000, 3500)}
+    parts = {"a 1.csv": range(40), "b%.csv": range(40, 3000), "c9.csv": range(3000, 3400)}
+    parts["c10.csv"] = range(3400, 3500)
     for name, numbers in parts.items():
         lines = [PLAYER_HEADER, *[f"{n},t,T,p,P" for n in numbers]]
         (tmp_path / name).write_text("\r\n".join(lines), encoding="utf-8-sig")

@@ -1,7 +1,7 @@
 """A match-statistics warehouse on PySpark: loads, audits, reports, streams and models."""
 
 from touchline.session import build_session
-from touchline.sources.store import Store
+from touchline.sources.store import Store, open_warehouse
 from touchline.warehouse import Warehouse
 
-__all__ = ["Store", "Warehouse", "build_session"]
+__all__ = ["Store", "Warehouse", "build_session", "open_warehouse"]

@@ -1,145 +1,85 @@
-"""The command line: load feeds into a store, audit it, and ask it questions."""
+"""The command line: load feeds into a store, look after it, and ask it questions."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from touchline.operators.frames import union_labelled
-from touchline.plans.loading.deliveries import load_deliveries
+from touchline import commands
 from touchline.plans.loading.dimensions import Labels
-from touchline.plans.loading.loader import load_csv
-from touchline.plans.maintenance.layout import write_clustered
-from touchline.plans.quality import constraints
-from touchline.plans.reports.publish import ReportOptions, publish_reports
-from touchline.plans.reports.views import run_sql
+from touchline.plans.maintenance.exports import SHEET_SLUGS
+from touchline.plans.reports.publish import ReportOptions
 from touchline.queries import all_queries
-from touchline.schema import TABLES
 from touchline.session import build_session
-from touchline.sources import deliveries
-from touchline.sources.store import Store
-
-AUDITS = {
-    "unique": constraints.check_unique,
-    "foreign key": constraints.check_foreign_keys,
-    "not null": constraints.check_not_null,
-    "length": constraints.check_lengths,
-}
-
-
-def _labels(args: argparse.Namespace) -> Labels:
-    return Labels(args.league_name, args.country, args.match_status)
-
-
-def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.show, truncate=False)
-    return 0
-
-
-def _load(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Load a team CSV and a player CSV. Safe to repeat; exits with 1 if the load is refused."""
-    store = Store(spark, args.store)
-    report = load_csv(store, args.team_csv, args.player_csv, _labels(args), args.multiline)
-    for table in TABLES:
-        print(f"{table.name}: {report.built[table]} new, {report.violations[table]} faulty")
-    return 0 if report.accepted else 1
-
-
-def _load_deliveries(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Load the files in FOLDER/team and FOLDER/player, each by its own header."""
-    files = deliveries.read_folder(spark, args.folder)
-    for table, added in load_deliveries(Store(spark, args.store), files, _labels(args)).items():
-        print(f"{table.name}: {added} new")
-    return 0
-
-
-def _clone(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Start a store from the wh_*.parquet tables in FOLDER, sharing their files."""
-    Store(spark, args.store).clone(args.folder)
-    return 0
-
-
-def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
-    """List the broken constraints; exits with 1 if there are any."""
-    warehouse = Store(spark, args.store).warehouse()
-    findings = union_labelled("audit", {name: audit(warehouse) for name, audit in AUDITS.items()})
-    broken = findings.where("violations > 0").collect()
-    for row in broken:
-        print(f"{row.audit} {row.table_name}({row.constraint_name}): {row.violations}")
-    return 1 if broken else 0
-
-
-def _cluster(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Rewrite all tables in layout order, merging the small files of many loads."""
-    store = Store(spark, args.store)
-    write_clustered(store.warehouse(), store, TABLES)
-    return 0
-
-
-def _reports(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Publish the nine standard reports under OUTPUT."""
-    warehouse, output = Store(spark, args.store).warehouse(), Store(spark, args.output)
-    published = publish_reports(warehouse, output, ReportOptions(args.player, args.k))
-    for name, count in published.collect():
-        print(f"{name}: {count} rows in", *output.folders(name))
-    return 0
-
-
-def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run a Spark SQL statement on the eight tables."""
-    return _deliver(run_sql(Store(spark, args.store).warehouse(), args.statement), args)
-
-
-def _query(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run a ready-made query on a folder of input tables."""
-    return _deliver(all_queries()[args.name](spark, args.folder), args)
+from touchline.sources.scratch import scratch_scope
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="touchline", description=__doc__)
     parser.add_argument("--cores", type=int, help="run on this machine with so many cores")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="List the ready-made queries.")
+    parser.add_argument("--memory", default="4g", help="the JVM's heap with --cores")
+    subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
+    subparsers.add_parser("list", help="List the ready-made queries.")
 
-    def command(name: str, run, *positional: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def add(run: Callable, *positional: str) -> argparse.ArgumentParser:
+        name = run.__name__.replace("_", "-")
+        sub = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         for argument in positional:
             choices = all_queries() if argument == "name" else None
             sub.add_argument(argument, metavar=argument.upper(), choices=choices)
         return sub
 
-    load = command("load", _load, "store", "team_csv", "player_csv")
-    load.add_argument("--multiline", action="store_true", help="quoted cells hold line breaks")
-    for sub in (load, command("load-deliveries", _load_deliveries, "store", "folder")):
-        sub.add_argument("--league-name", default=Labels.league_name)
-        sub.add_argument("--country", default=Labels.country)
-        sub.add_argument("--match-status", default=Labels.match_status)
-    command("clone", _clone, "store", "folder")
-    command("audit", _audit, "store")
-    command("cluster", _cluster, "store")
-    reports = command("reports", _reports, "store", "output")
+    load = add(commands.load, "store", "team_csv", "player_csv")
+    load_deliveries = add(commands.load_deliveries, "store", "folder")
+    stream = add(commands.stream, "store", "team_inbox", "player_inbox")
+    add(commands.clone, "store", "source")
+    import_db = add(commands.import_db, "store", "url")
+    backfill = add(commands.backfill, "store", "player_csv")
+    correct = add(commands.correct, "store", "team_csv")
+    replace_matches = add(commands.replace_matches, "store", "player_csv")
+    add(commands.delete, "store", "requests")
+    add(commands.audit, "store")
+    repair = add(commands.repair, "store")
+    add(commands.cluster, "store")
+    add(commands.unused, "store")
+    reports = add(commands.reports, "store", "target")
+    sql = add(commands.sql, "store", "statement")
+    query = add(commands.query, "name", "source")
+    export_sheet = add(commands.export_sheet, "store", "target")
+    export_db = add(commands.export_db, "store", "url")
+
+    stream.add_argument("--every", help="keep running, with a batch every so often: '1 minute'")
     reports.add_argument("--player", required=True, help="the id of the player to sum up")
     reports.add_argument("-k", type=int, default=ReportOptions.k, help="rows per leaderboard")
-    sql = command("sql", _sql, "store", "statement")
-    for sub in (sql, command("query", _query, "name", "folder")):
+    export_sheet.add_argument("--metrics", nargs="+", default=SHEET_SLUGS, metavar="SLUG")
+    for sub in (load, load_deliveries, stream):
+        sub.add_argument("--league-name", default=Labels.league_name, help="of new leagues")
+        sub.add_argument("--country", default=Labels.country, help="of new leagues")
+        sub.add_argument("--match-status", default=Labels.match_status, help="of new matches")
+    for sub in (load, backfill, correct, replace_matches):
+        sub.add_argument("--multiline", action="store_true", help="quoted cells hold line breaks")
+    for sub in (import_db, export_db):
+        sub.add_argument("--properties", help="a JSON file with user, password and other options")
+    for sub in (backfill, correct, replace_matches, repair, sql, query, export_db):
         sub.add_argument("--show", type=int, default=50, help="how many rows to print")
         sub.add_argument("--output", help="write all rows to this new Parquet folder instead")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
+    """Run one command, remove its scratch data, and return its exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query)}")
         return 0
+
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
-    return args.run(SparkSession.getActiveSession() or build_session(args.cores), args)
+    local = {"spark.driver.memory": args.memory} if args.cores else {}
+    spark = SparkSession.getActiveSession() or build_session(args.cores, local)
+    with scratch_scope(spark):
+        return args.run(spark, args) or 0

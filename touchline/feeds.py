@@ -81,18 +81,18 @@ def read_cell(name: str, cell: Column | None = None) -> Column:
 
 def read_cells(raw: DataFrame, *names: str) -> DataFrame:
     """`line_id` and the meanings of the named columns of a raw feed, or of all its columns."""
-    chosen = raw.select(*map(column, dict.fromkeys(["line_id", *(names or raw.columns)])))
-    slugs = metric_columns(chosen)
+    wanted = list(dict.fromkeys(["line_id", *(names or raw.columns)]))
+    slugs = [name for name in metric_columns(raw) if name in wanted]
     if len(slugs) <= 1:
-        return chosen.select([read_cell(name).alias(name) for name in chosen.columns])
+        return raw.select([read_cell(name).alias(name) for name in wanted])
 
     # One parser runs over all metrics. A copy per column would generate a method too long for the
     # JVM to compile, and the whole scan would run several times slower.
     texts = F.array([column(slug).cast("string") for slug in slugs])
-    described = [read_cell(name).alias(name) for name in chosen.columns if name not in slugs]
-    parsed = chosen.select(*described, F.transform(texts, as_number).alias("numbers"))
-    numbers = {slug: F.expr(f"numbers[{index}]").alias(slug) for index, slug in enumerate(slugs)}
-    return parsed.select([numbers.get(name, name) for name in chosen.columns])
+    described = [read_cell(name).alias(name) for name in wanted if name not in slugs]
+    parsed = raw.select(*described, F.transform(texts, as_number).alias("numbers"))
+    numbers = {slug: f"numbers[{index}]" for index, slug in enumerate(slugs)}
+    return parsed.selectExpr([numbers.get(name, name) for name in wanted]).toDF(*wanted)
 
 
 def usual_position() -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from touchline.functions.lookups import literal_array
+
 # The texts that spreadsheets and data tools write for "no value"; pandas reads the same list.
 MISSING_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -20,12 +22,12 @@ _BOOLEAN = r"(?i)\A\s*+(?:true|false)\s*+\z"
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr("`" + name.replace("`", "``") + "`")
 
 
 def is_missing(cell: Column) -> Column:
     """Whether the cell is null or a missing-value token."""
-    return cell.isNull() | cell.isin(*MISSING_TOKENS)
+    return F.isnull(cell) | F.array_contains(literal_array(MISSING_TOKENS, "string"), cell)
 
 
 def as_text(cell: Column) -> Column:

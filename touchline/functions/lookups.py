@@ -1,5 +1,6 @@
 """Small constant tables as expressions, for lookups that are not worth a join."""
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -7,11 +8,14 @@ from pyspark.sql import functions as F
 
 
 def literal_array(items: Iterable, item_type: str) -> Column:
-    """A constant array that has its type even when it is empty."""
-    return F.lit(list(items)).cast(f"array<{item_type}>")
+    """A constant array of texts or whole numbers that has its type even when it is empty.
+
+    It reaches the JVM as one text, where `lit` would send the items one at a time.
+    """
+    return F.from_json(F.lit(json.dumps(list(items))), f"array<{item_type}>")
 
 
 def literal_map(entries: Mapping, key_type: str, value_type: str) -> Column:
-    """A constant map that has its types even when it is empty."""
-    flat = [F.lit(item) for entry in entries.items() for item in entry]
-    return F.create_map(*flat).cast(f"map<{key_type},{value_type}>")
+    """A constant map, in the same way."""
+    keys, values = literal_array(entries, key_type), literal_array(entries.values(), value_type)
+    return F.map_from_arrays(keys, values)

@@ -30,7 +30,7 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> D
         keyed, block = keyed.withColumn("_word", F.shiftright(last, 6)), [*leading, "_word"]
         bits = F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, int({last} & 63))")))
         screened = keyed.groupBy(block).agg((F.count("*") > bits).alias("repeats"))
-        crowded, _ = materialize_counted(screened.where("repeats").select(block))
+        crowded = materialize_counted(screened.where("repeats").select(block)).rows
         keyed = keyed.join(crowded, block, "left_semi")
     return keyed.groupBy(*key).agg(F.count("*").alias("count"), *aggregates).where("count > 1")
 
@@ -41,7 +41,7 @@ def split_repeated(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Data
     Where repeats are rare, this confines the costly work of resolving them to a few rows.
     """
     key = list(key)
-    shared, _ = materialize_counted(repeated_keys(rows, key).select(key))
+    shared = materialize_counted(repeated_keys(rows, key).select(key)).rows
     keyed = rows.dropna(subset=key)
     return keyed.join(shared, key, "left_anti"), keyed.join(shared, key, "left_semi")
 

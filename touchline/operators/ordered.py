@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.sources.scratch import materialize_counted, materialize_measured
+from touchline.functions.lookups import literal_array
+from touchline.sources.scratch import Counted, materialize_counted, materialize_measured
 
 POSITION = "_position"
 CHUNK_ROWS = 100_000
@@ -22,16 +23,21 @@ CHUNK_ROWS = 100_000
 ROW_BITS = 33
 
 
-def with_position(
+def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows from 0 in the given order, without gaps, in the column `POSITION`."""
+    return allot_positions(rows, order).rows
+
+
+def allot_positions(
     rows: DataFrame, order: Sequence[Column | str], span: str | None = None
-) -> DataFrame:
-    """Number all rows from 0 in the given order, without gaps, in the column `POSITION`.
+) -> Counted:
+    """The rows with their `POSITION`, and how many positions they take up in all.
 
-    With `span`, each row takes up as many numbers as that column says and is given the first of
+    With `span`, each row takes up as many positions as that column says and is given the first of
     them; a row that takes up none is left out.
 
     The sorted rows are written once, because range boundaries come from a sample and would move
-    if the plan ran again. One row count per partition is collected.
+    if the plan ran again. One count per partition is collected.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     if span is None:
@@ -43,14 +49,14 @@ def with_position(
         numbered = drawn.where(F.col("_copy") == 0).drop("_copy", "_filler")
 
     partition = F.shiftright(POSITION, ROW_BITS).cast("int")
-    stored, measured = materialize_measured(numbered, last=F.max(partition))
-    if not measured["last"]:
-        return stored
     taken = F.count("*") if span is None else F.sum(span)
-    sizes = dict(stored.groupBy(partition).agg(taken).collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(measured["last"])), initial=0)
-    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[partition]
-    return stored.withColumn(POSITION, start + F.col(POSITION) % (1 << ROW_BITS))
+    stored, measured = materialize_measured(numbered, last=F.max(partition), taken=taken)
+    if measured["last"]:
+        sizes = dict(stored.groupBy(partition).agg(taken).collect())
+        starts = accumulate((sizes.get(index, 0) for index in range(measured["last"])), initial=0)
+        start = literal_array(starts, "bigint")[partition]
+        stored = stored.withColumn(POSITION, start + F.col(POSITION) % (1 << ROW_BITS))
+    return Counted(stored, measured["taken"] or 0)
 
 
 class Running(NamedTuple):
@@ -144,8 +150,9 @@ def with_rank(
 ) -> DataFrame:
     """Add SQL's RANK within each group, largest `by` first: ties share a rank and leave a gap.
 
-    `totals` are aggregates over the whole group to add as well. Groups are measured first, and a
-    plain window serves if none has more than `chunk_rows` rows.
+    `totals` are aggregates to add for each group, if there are groups. These are measured first,
+    and a plain window serves if none has more than `chunk_rows` rows. Otherwise a row's rank is
+    the distance from the first position of its group to the first position of its tie.
     """
     group, totals = list(group), totals or {}
     if group:
@@ -157,25 +164,13 @@ def with_rank(
             summed = {label: total.over(whole) for label, total in totals.items()}
             return rows.withColumns({name: rank} | summed)
 
-    ranked = _rank_in_chunks(rows, group, by, name, chunk_rows)
-    if not totals:
-        return ranked
-    summed = rows.groupBy(group).agg(*[total.alias(label) for label, total in totals.items()])
-    return ranked.join(summed, group)
-
-
-def _rank_in_chunks(
-    rows: DataFrame, group: list[str], by: Sequence[str], name: str, chunk_rows: int
-) -> DataFrame:
     # The hash spreads a large tie, such as all players without a goal, over many tasks.
-    positioned = with_position(rows, [*group, *map(F.desc, by), F.xxhash64(*rows.columns)])
-    # Values only fall along the order, so the smallest (values, position) seen so far belongs to
-    # the first row that ties with the current one.
-    starts = {
-        "_group_start": running_min(POSITION),
-        "_tie_start": running_min(F.struct(*by, POSITION)),
-    }
-    rank = F.col("_tie_start")[POSITION] - F.col("_group_start") + 1
-    return with_running(positioned, group, starts, chunk_rows).select(
-        *rows.columns, rank.alias(name)
-    )
+    order = [*group, *map(F.desc, by), F.xxhash64(*rows.columns)]
+    positioned = with_position(rows, order).withColumn("_tie", F.struct(*group, *by))
+    ranked = positioned.join(positioned.groupBy("_tie").agg(F.min(POSITION).alias(name)), "_tie")
+    first = F.lit(0)
+    if group:
+        summed = [total.alias(label) for label, total in totals.items()]
+        groups = positioned.groupBy(group).agg(F.min(POSITION).alias("_first"), *summed)
+        ranked, first = ranked.join(groups, group), F.col("_first")
+    return ranked.select(*rows.columns, (F.col(name) - first + 1).alias(name), *totals)

@@ -5,58 +5,57 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.plans.analytics import estimates, networks, players, results, teams, timelines
 from touchline.plans.reports.queries import FEATURED_PLAYER
 from touchline.sources import tables
-from touchline.sources.store import scratch_store
-from touchline.warehouse import Warehouse
+from touchline.sources.store import open_warehouse, scratch_store
 
 
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every season's league table."""
-    return results.standings(Warehouse.from_folder(spark, data_dir))
+    return results.standings(open_warehouse(spark, data_dir))
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time record between every two teams that have met."""
-    return results.head_to_head(Warehouse.from_folder(spark, data_dir))
+    return results.head_to_head(open_warehouse(spark, data_dir))
 
 
 def league_season_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results and goals per season, league and country, and in all."""
-    return results.league_season_rollup(Warehouse.from_folder(spark, data_dir))
+    return results.league_season_rollup(open_warehouse(spark, data_dir))
 
 
 def team_rankings_all_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every season's teams ranked on every metric."""
-    return teams.season_rankings(Warehouse.from_folder(spark, data_dir))
+    return teams.season_rankings(open_warehouse(spark, data_dir))
 
 
 def team_for_and_against(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's mean in every metric beside what its opponents recorded."""
-    return teams.for_and_against(Warehouse.from_folder(spark, data_dir))
+    return teams.for_and_against(open_warehouse(spark, data_dir))
 
 
 def home_advantage_by_league(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home and away means of every metric in every league."""
-    return teams.home_advantage_by_league(Warehouse.from_folder(spark, data_dir))
+    return teams.home_advantage_by_league(open_warehouse(spark, data_dir))
 
 
 def team_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's mean in every metric from year to year."""
-    return teams.year_over_year(Warehouse.from_folder(spark, data_dir))
+    return teams.year_over_year(open_warehouse(spark, data_dir))
 
 
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which team metrics move together within a match."""
-    return teams.metric_correlations(Warehouse.from_folder(spark, data_dir))
+    return teams.metric_correlations(open_warehouse(spark, data_dir))
 
 
 def season_player_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading players of every season in every metric."""
-    return players.season_leaderboards(Warehouse.from_folder(spark, data_dir))
+    return players.season_leaderboards(open_warehouse(spark, data_dir))
 
 
 def player_per_90_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A scouting table: output per 90 minutes and its percentile within the season."""
-    return players.per_90_percentiles(Warehouse.from_folder(spark, data_dir))
+    return players.per_90_percentiles(open_warehouse(spark, data_dir))
 
 
 def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,33 +70,33 @@ def player_team_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams grouped into pools that chains of matches link."""
-    return networks.team_pools(Warehouse.from_folder(spark, data_dir))
+    return networks.team_pools(open_warehouse(spark, data_dir))
 
 
 def teammate_distance(
     spark: SparkSession, data_dir: str, player_id: str = FEATURED_PLAYER
 ) -> DataFrame:
     """Degrees of separation from one player to every other."""
-    return networks.teammate_distance(Warehouse.from_folder(spark, data_dir), player_id)
+    return networks.teammate_distance(open_warehouse(spark, data_dir), player_id)
 
 
 def teammate_partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of players with at least ten matches together, and their goals in them."""
-    return networks.partnerships(Warehouse.from_folder(spark, data_dir))
+    return networks.partnerships(open_warehouse(spark, data_dir))
 
 
 def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated players per season, per league and in all, from stored sketches."""
     store = scratch_store(spark)
-    estimates.store_player_sketches(Warehouse.from_folder(spark, data_dir), store)
+    estimates.store_player_sketches(open_warehouse(spark, data_dir), store)
     return estimates.distinct_players(store)
 
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of every metric."""
-    return estimates.metric_quantiles(Warehouse.from_folder(spark, data_dir))
+    return estimates.metric_quantiles(open_warehouse(spark, data_dir))
 
 
 def home_advantage_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each league's mean home margin with its confidence interval."""
-    return estimates.home_advantage_intervals(Warehouse.from_folder(spark, data_dir))
+    return estimates.home_advantage_intervals(open_warehouse(spark, data_dir))

@@ -16,7 +16,7 @@ from touchline.plans.loading import bundles, dimensions, facts
 from touchline.plans.loading.backfill import insert_if_absent
 from touchline.schema import MATCH, PLAYER, PLAYER_STAT, TEAM, TEAM_STAT
 from touchline.sources import deliveries, tables
-from touchline.sources.store import scratch_store
+from touchline.sources.store import open_warehouse, scratch_store
 from touchline.warehouse import Warehouse
 
 
@@ -67,7 +67,7 @@ def first_player_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_player_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player feed rows of matches that are stored already."""
-    matches = Warehouse.from_folder(spark, data_dir).match
+    matches = open_warehouse(spark, data_dir).match
     return facts.of_known_matches(keyed_player_rows(spark, data_dir), matches)
 
 
@@ -108,14 +108,14 @@ def player_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogued_team_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team feed's facts under the stored metric ids; metrics without one drop out."""
     numbers = facts.pick_numbers(parsed_team_metrics(spark, data_dir), TEAM_FEED)
-    return facts.with_metric_id(numbers, Warehouse.from_folder(spark, data_dir).metric)
+    return facts.with_metric_id(numbers, open_warehouse(spark, data_dir).metric)
 
 
 def numbered_team_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those facts with repeatable record ids that count on from the stored ones."""
-    last_id = Warehouse.from_folder(spark, data_dir).last_id(TEAM_STAT)
+    last_id = open_warehouse(spark, data_dir).last_id(TEAM_STAT)
     unnumbered = bundles.from_facts(catalogued_team_facts(spark, data_dir), TEAM_STAT)
-    return bundles.numbered_facts(unnumbered, TEAM_STAT, last_id)
+    return bundles.numbered_facts(unnumbered, TEAM_STAT, last_id).rows
 
 
 def register_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def stored_match_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fixture_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored match as `home` against `away`."""
-    return Warehouse.from_folder(spark, data_dir).match.select(
+    return open_warehouse(spark, data_dir).match.select(
         "event_id", F.col("home_team_id").alias("home"), F.col("away_team_id").alias("away")
     )
 
@@ -141,13 +141,13 @@ def goal_involvements(
     spark: SparkSession, data_dir: str, slugs: Sequence[str] = ("score", "assists")
 ) -> DataFrame:
     """The single player facts behind the scorer and assist tables: those above zero."""
-    chosen = Warehouse.from_folder(spark, data_dir).facts(PLAYER_STAT, slugs)
+    chosen = open_warehouse(spark, data_dir).facts(PLAYER_STAT, slugs)
     return chosen.where(F.col("value") > 0)
 
 
 def named_player_facts(spark: SparkSession, data_dir: str, slug: str = "score") -> DataFrame:
     """One metric's player facts with their season and the names of player and team."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     return (
         warehouse.with_season(warehouse.facts(PLAYER_STAT, [slug]))
         .join(warehouse.names(PLAYER, "player"), "player_id")
@@ -158,58 +158,62 @@ def named_player_facts(spark: SparkSession, data_dir: str, slug: str = "score")
 
 def facts_per_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of player facts of each match, which shows up half-delivered and doubled ones."""
-    stats = Warehouse.from_folder(spark, data_dir).player_stat
+    stats = open_warehouse(spark, data_dir).player_stat
     return stats.groupBy("event_id").agg(F.count("*").alias("facts"))
 
 
 def team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team id's sum of each metric, before namesakes are merged."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     groups = warehouse.team_stat.groupBy("team_id", "statistic_id")
     return warehouse.with_slug(groups.agg(F.sum("value").alias("total")))
 
 
 def player_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's mean of each metric."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     groups = warehouse.player_stat.groupBy("player_id", "statistic_id")
     return warehouse.with_slug(groups.agg(F.avg("value").alias("mean")))
 
 
 def overall_mean(spark: SparkSession, data_dir: str, slug: str = "score") -> DataFrame:
     """The mean of all team facts of a metric: always one row, null without facts."""
-    chosen = Warehouse.from_folder(spark, data_dir).facts(TEAM_STAT, [slug])
+    chosen = open_warehouse(spark, data_dir).facts(TEAM_STAT, [slug])
     return chosen.agg(F.count("*").alias("facts"), F.avg("value").alias("mean"))
 
 
 def season_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's mean of each team metric, rounded as in the reports."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     groups = warehouse.with_season(warehouse.team_stat).groupBy("season_id", "statistic_id")
     return warehouse.with_slug(groups.agg(round_numeric(F.avg("value")).alias("mean")))
 
 
-def _side_means(warehouse: Warehouse, slug: str, key: str) -> DataFrame:
-    sided = warehouse.with_sides(warehouse.facts(TEAM_STAT, [slug]))
-    return sided.groupBy(key).agg(
-        F.avg(F.when(F.col("at_home"), F.col("value"))).alias("home_avg"),
-        F.avg(F.when(F.col("away"), F.col("value"))).alias("away_avg"),
-    )
+def _sided_facts(warehouse: Warehouse, slug: str) -> DataFrame:
+    return warehouse.with_sides(warehouse.facts(TEAM_STAT, [slug]))
 
 
 def team_side_means(spark: SparkSession, data_dir: str, slug: str = "score") -> DataFrame:
     """Each team id's mean of a metric at home and away."""
-    return _side_means(Warehouse.from_folder(spark, data_dir), slug, "team_id")
+    teams = _sided_facts(open_warehouse(spark, data_dir), slug).groupBy("team_id")
+    return teams.agg(
+        F.avg(F.when(F.col("at_home"), F.col("value"))).alias("home_avg"),
+        F.avg(F.when(F.col("away"), F.col("value"))).alias("away_avg"),
+    )
 
 
 def season_side_means(spark: SparkSession, data_dir: str, slug: str = "score") -> DataFrame:
     """Each season's mean of a metric for home sides and away sides."""
-    return _side_means(Warehouse.from_folder(spark, data_dir), slug, "season_id")
+    seasons = _sided_facts(open_warehouse(spark, data_dir), slug).groupBy("season_id")
+    return seasons.agg(
+        F.expr("avg(value) FILTER (WHERE at_home)").alias("home_avg"),
+        F.expr("avg(value) FILTER (WHERE away)").alias("away_avg"),
+    )
 
 
 def regular_players(spark: SparkSession, data_dir: str, more_than: int = 5) -> DataFrame:
     """The players with minutes in `more_than` so many facts, enough for a mean to say something."""
-    minutes = Warehouse.from_folder(spark, data_dir).facts(PLAYER_STAT, ["minutes_played"])
+    minutes = open_warehouse(spark, data_dir).facts(PLAYER_STAT, ["minutes_played"])
     played = minutes.where((F.col("value") > 0) & F.col("player_id").isNotNull())
     counted = played.groupBy("player_id").agg(F.count("*").alias("appearances"))
     return counted.where(F.col("appearances") > more_than)
@@ -217,7 +221,7 @@ def regular_players(spark: SparkSession, data_dir: str, more_than: int = 5) -> D
 
 def players_above_average(spark: SparkSession, data_dir: str, slug: str = "score") -> DataFrame:
     """The players whose mean of a metric exceeds that of all its facts."""
-    chosen = Warehouse.from_folder(spark, data_dir).facts(PLAYER_STAT, [slug])
+    chosen = open_warehouse(spark, data_dir).facts(PLAYER_STAT, [slug])
     means = chosen.groupBy("player_id").agg(F.avg("value").alias("mean")).dropna()
     compared = means.withColumn("overall", chosen.agg(F.avg("value")).scalar())
     return compared.where(F.col("mean") > F.col("overall"))
@@ -225,7 +229,7 @@ def players_above_average(spark: SparkSession, data_dir: str, slug: str = "score
 
 def team_gaps_to_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each team's mean of each metric lies from everyone's; subtracted, then rounded."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     stats = warehouse.team_stat.where(is_finite("value"))
     own = stats.groupBy("team_id", "statistic_id").agg(F.avg("value").alias("own"))
     overall = stats.groupBy("statistic_id").agg(F.avg("value").alias("overall"))
@@ -235,14 +239,14 @@ def team_gaps_to_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_ranking(spark: SparkSession, data_dir: str, slug: str = "score") -> DataFrame:
     """All players ranked on their career total of a metric; ties share a rank."""
-    chosen = Warehouse.from_folder(spark, data_dir).facts(PLAYER_STAT, [slug])
+    chosen = open_warehouse(spark, data_dir).facts(PLAYER_STAT, [slug])
     totals = chosen.groupBy("player_id").agg(F.sum("value").alias("total"))
     return with_rank(totals.dropna(subset=["player_id"]), [], ["total"], "ranking")
 
 
 def results_by_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """All results, from the clearest home win down to the clearest away win."""
-    results = match_results(Warehouse.from_folder(spark, data_dir))
+    results = match_results(open_warehouse(spark, data_dir))
     return results.orderBy((F.col("home_goals") - F.col("away_goals")).desc(), "event_id")
 
 
@@ -250,5 +254,5 @@ def best_performances(
     spark: SparkSession, data_dir: str, slug: str = "passes_total", k: int = 10
 ) -> DataFrame:
     """The `k` largest single-match values that players have recorded in a metric."""
-    chosen = Warehouse.from_folder(spark, data_dir).facts(PLAYER_STAT, [slug])
+    chosen = open_warehouse(spark, data_dir).facts(PLAYER_STAT, [slug])
     return top_rows(chosen, "value", ["stat_record_id"], k)

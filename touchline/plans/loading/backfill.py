@@ -44,5 +44,7 @@ def backfill_facts(store: Store, raw: DataFrame, kind: FeedKind) -> DataFrame:
         found = bundles.from_feed(rows, kind, bundles.numbers_in_columns(rows, catalog))
         held = bundles.MatchSet(rows).keep(stored[table])
         lacking = bundles.not_among(found, held, kind, catalog)
-        store.commit(append={table.name: bundles.numbered_facts(lacking, table, after=last_id)})
+        added = bundles.numbered_facts(lacking, table, after=last_id)
+        if added.size:
+            store.commit(append={table.name: added.rows})
     return store.read(table.name).where(F.col(table.primary_key) > last_id)

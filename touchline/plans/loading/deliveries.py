@@ -40,9 +40,8 @@ def load_deliveries(
 
         intakes = [_intake(accepted(files, kind), accepted(records, kind)) for kind in FEEDS]
         new = new_rows(store.warehouse(), *intakes, labels)
-        sizes = new.row_counts()
-        write_new_rows(store, new, sizes)
-    return sizes
+        write_new_rows(store, new)
+    return new.sizes
 
 
 def _read_records(files: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from touchline.plans.loading.preview import rank_teams_from_csv
 from touchline.schema import FACT_TABLES, PARENT_TABLES, TABLES, TEAM_STAT, Table
 from touchline.sources import deliveries, tables, wide_csv
 from touchline.sources.scratch import scratch_folder
-from touchline.sources.store import Store, scratch_store
+from touchline.sources.store import Store, open_warehouse, scratch_store
 from touchline.warehouse import Warehouse
 
 
@@ -103,7 +103,7 @@ def backfill_player_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete a store that lacks its fact tables, twice over, and describe every column."""
-    source, store = Warehouse.from_folder(spark, data_dir), scratch_store(spark)
+    source, store = open_warehouse(spark, data_dir), scratch_store(spark)
     store.commit(append={table.name: source[table] for table in PARENT_TABLES})
     for _ in range(2):
         Store(spark, store.root).create()

@@ -33,7 +33,6 @@ def upsert_team_facts(store: Store, team_feed: DataFrame) -> DataFrame:
         corrections.join(matched, key, "left")
         .fillna({"action": "insert"})
         .where(is_insert | F.col("old_value").isNotNull()),
-        inserts=F.count_if(is_insert),
         updates=F.count_if(~is_insert),
     )
 
@@ -43,9 +42,9 @@ def upsert_team_facts(store: Store, team_feed: DataFrame) -> DataFrame:
     if counts["updates"]:
         updated = stored.team_stat.join(changes.select(*key, "new_value"), key, "left")
         merged = updated.withColumn("value", F.coalesce("new_value", "value")).drop("new_value")
-        store.commit(replace={TEAM_STAT.name: merged.unionByName(inserts)})
-    elif counts["inserts"]:
-        store.commit(append={TEAM_STAT.name: inserts})
+        store.commit(replace={TEAM_STAT.name: merged.unionByName(inserts.rows)})
+    elif inserts.size:
+        store.commit(append={TEAM_STAT.name: inserts.rows})
     return changes.select("event_id", "team_id", "slug", "action", "old_value", "new_value")
 
 
@@ -63,7 +62,7 @@ def replace_matches(store: Store, raw: DataFrame, kind: FeedKind = PLAYER_FEED)
         last_id = kept.agg(F.max(table.primary_key)).first()[0] or 0
         found = bundles.from_feed(rows, kind, bundles.numbers_in_columns(rows, catalog))
         fresh = bundles.numbered_facts(found, table, after=last_id)
-        store.commit(replace={table.name: kept.unionByName(fresh)})
+        store.commit(replace={table.name: kept.unionByName(fresh.rows)})
 
     old, new = replaced.keep(stored[table]), replaced.keep(store.read(table.name))
     removed = old.groupBy("event_id").agg(F.count("*").alias("facts_removed"))

@@ -12,7 +12,7 @@ from touchline.schema import FACT_TABLES, MATCH, Table
 from touchline.sources import tables
 from touchline.sources.jdbc import Database, embedded_database
 from touchline.sources.scratch import scratch_folder
-from touchline.sources.store import scratch_store
+from touchline.sources.store import open_warehouse, scratch_store
 from touchline.warehouse import Warehouse
 
 
@@ -43,7 +43,7 @@ def delete_leagues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     """What forbids deleting each requested season, team, player or metric."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     return deletes.delete_blockers(warehouse, tables.delete_requests(spark, data_dir))
 
 
@@ -75,7 +75,7 @@ def replace_matches_atomically(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each player's totals, then subtract the matches that are requested for deletion."""
-    warehouse, store = Warehouse.from_folder(spark, data_dir), scratch_store(spark)
+    warehouse, store = open_warehouse(spark, data_dir), scratch_store(spark)
     player_totals.build_totals(store, warehouse)
     player_totals.subtract_matches(store, warehouse, tables.delete_requests(spark, data_dir))
     return player_totals.read_totals(store)
@@ -84,7 +84,7 @@ def refresh_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite matches and facts in layout order. Per season or metric: what was written."""
     store = scratch_store(spark)
-    layout.write_clustered(Warehouse.from_folder(spark, data_dir), store)
+    layout.write_clustered(open_warehouse(spark, data_dir), store)
 
     def summary(table: Table) -> DataFrame:
         value = finite("value") if table in FACT_TABLES else F.lit(None).cast("double")
@@ -104,7 +104,7 @@ def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_wide_team_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write goals, possession, shots and chances as a wide CSV sheet, and read it back."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     return exports.export_team_sheet(warehouse, scratch_folder(spark, "sheet"))
 
 
@@ -112,7 +112,7 @@ def export_facts_to_database(
     spark: SparkSession, data_dir: str, url: str | None = None
 ) -> DataFrame:
     """Append the facts to the database at `url`, or to an embedded one, and verify them."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     if url:
         return exports.export_facts(warehouse, Database(spark, url))
     with embedded_database(spark) as database:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans.models import predictions, profiles, ratings
 from touchline.sources import tables
-from touchline.warehouse import Warehouse
+from touchline.sources.store import open_warehouse
 
 
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All teams rated by goal margin, adjusted for the strength of their opponents."""
-    return ratings.strength_ratings(Warehouse.from_folder(spark, data_dir))
+    return ratings.strength_ratings(open_warehouse(spark, data_dir))
 
 
 def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,17 +19,17 @@ def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_outcome_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chances of each outcome for held-out matches, learned from the others."""
-    return ratings.forecast_outcomes(Warehouse.from_folder(spark, data_dir))
+    return ratings.forecast_outcomes(open_warehouse(spark, data_dir))
 
 
 def finishing_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goals scored beside the goals that shots and possession predict."""
-    return predictions.expected_goals(Warehouse.from_folder(spark, data_dir))
+    return predictions.expected_goals(open_warehouse(spark, data_dir))
 
 
 def impute_chances_created(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chances created, estimated from a team's other figures in the match."""
-    return predictions.impute_team_metric(Warehouse.from_folder(spark, data_dir))
+    return predictions.impute_team_metric(open_warehouse(spark, data_dir))
 
 
 def player_position_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +39,14 @@ def player_position_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every player, the five with the most similar statistical profile."""
-    return profiles.similar_players(Warehouse.from_folder(spark, data_dir))
+    return profiles.similar_players(open_warehouse(spark, data_dir))
 
 
 def player_role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players grouped into six playing roles."""
-    return profiles.player_roles(Warehouse.from_folder(spark, data_dir))
+    return profiles.player_roles(open_warehouse(spark, data_dir))
 
 
 def team_style_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Teams placed on two axes of playing style."""
-    return profiles.style_components(Warehouse.from_folder(spark, data_dir))
+    return profiles.style_components(open_warehouse(spark, data_dir))

@@ -2,31 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators.frames import union_labelled
-from touchline.plans.quality import constraints, facts, feeds, identities
+from touchline.feeds import FEEDS
+from touchline.operators.frames import in_parallel, union_labelled
+from touchline.plans.quality import constraints, facts, feeds, identities, losses
 from touchline.sources import tables
-from touchline.sources.store import scratch_store
-from touchline.warehouse import Warehouse
+from touchline.sources.store import open_warehouse, scratch_store
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated values under the eight primary keys and three unique keys."""
-    return constraints.check_unique(Warehouse.from_folder(spark, data_dir))
+    return constraints.check_unique(open_warehouse(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows without their parent, under each of the eleven foreign keys."""
-    return constraints.check_foreign_keys(Warehouse.from_folder(spark, data_dir))
+    return constraints.check_foreign_keys(open_warehouse(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in primary keys and required columns."""
-    return constraints.check_not_null(Warehouse.from_folder(spark, data_dir))
+    return constraints.check_not_null(open_warehouse(spark, data_dir))
 
 
 def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Texts over their column's length limit."""
-    return constraints.check_lengths(Warehouse.from_folder(spark, data_dir))
+    return constraints.check_lengths(open_warehouse(spark, data_dir))
+
+
+def list_faulty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored row that breaks a constraint, with the constraint."""
+    return constraints.faulty_rows(open_warehouse(spark, data_dir))
 
 
 def check_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,22 +55,35 @@ def feed_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.name_conflicts(*tables.both_feeds(spark, data_dir))
 
 
+def feed_value_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts that were sent with different numbers, of which a load keeps only the first."""
+    raw = dict(zip(FEEDS, tables.both_feeds(spark, data_dir)))
+    found = in_parallel(spark, lambda kind: losses.value_conflicts(raw[kind], kind), raw)
+    return union_labelled("feed", {kind.name: rows for kind, rows in found.items()})
+
+
+def feed_row_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, the rows that a load uses and those that it passes over, by reason."""
+    matches = open_warehouse(spark, data_dir).match
+    return losses.row_fates(*tables.both_feeds(spark, data_dir), matches)
+
+
 def reconcile_team_and_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goals, shots and chances on which a team and its players disagree."""
-    return facts.reconcile(Warehouse.from_folder(spark, data_dir))
+    return facts.reconcile(open_warehouse(spark, data_dir))
 
 
 def season_metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each season's matches that has data for each metric."""
-    return facts.metric_coverage(Warehouse.from_folder(spark, data_dir))
+    return facts.metric_coverage(open_warehouse(spark, data_dir))
 
 
 def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts more than six standard deviations from their metric's mean."""
-    return facts.outliers(Warehouse.from_folder(spark, data_dir))
+    return facts.outliers(open_warehouse(spark, data_dir))
 
 
 def resolve_duplicate_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player id with the person it belongs to, keeping namesakes apart."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     return identities.resolve_players(warehouse, tables.player_feed(spark, data_dir))

@@ -1,7 +1,9 @@
 """The audits restated in DuckDB SQL."""
 
+from collections.abc import Iterator
+
 from touchline.plans.sql import DELIVERIES, FEEDS, STORED, text
-from touchline.schema import TABLES
+from touchline.schema import TABLES, Table
 
 CHECK_UNIQUE = " UNION ALL ".join(
     f"""
@@ -47,6 +49,61 @@ CHECK_LENGTHS = " UNION ALL ".join(
     if field.length
 )
 
+
+def _faults(table: Table) -> Iterator[tuple[str, str, str]]:
+    for field in table.fields:
+        name = field.name
+        if field.required:
+            yield "null", name, f"WHERE {name} IS NULL"
+        if field.length:
+            yield "too_long", name, f"WHERE length({name}) > {field.length}"
+        if field.parent:
+            known = f"SELECT {field.parent.primary_key} FROM {field.parent.name}"
+            yield "missing_parent", name, f"WHERE {name} IS NOT NULL AND {name} NOT IN ({known})"
+    if key := ",".join(table.unique):
+        complete = " AND ".join(f"{name} IS NOT NULL" for name in table.unique)
+        place = f"row_number() OVER (PARTITION BY {key} ORDER BY {table.primary_key})"
+        yield "repeated_key", key, f"WHERE {complete} QUALIFY {place} > 1"
+
+
+LIST_FAULTY_ROWS = " UNION ALL ".join(
+    f"""
+    SELECT '{table.name}' AS table_name, CAST({table.primary_key} AS VARCHAR) AS row_key,
+           '{fault}' AS fault, '{name}' AS constraint_name
+    FROM {table.name} {condition}"""
+    for table in TABLES
+    for fault, name, condition in _faults(table)
+)
+
+FEED_VALUE_CONFLICTS = f"""
+WITH {FEEDS}
+SELECT feed, event_id, subject_id, slug, count(*) AS times_sent,
+       first(value ORDER BY line_id) AS kept_value, last(value ORDER BY line_id) AS latest_value
+FROM (
+    SELECT 'team' AS feed, event_id, team_id AS subject_id, slug, line_id, value FROM team_numbers
+    UNION ALL SELECT 'player', event_id, player_id, slug, line_id, value FROM player_numbers
+) GROUP BY ALL HAVING count(DISTINCT value) > 1
+"""
+
+FEED_ROW_FATES = f"WITH {FEEDS}" + " UNION ALL ".join(
+    f"""
+    SELECT '{feed}' AS feed, count(*) AS row_count,
+           count(*) FILTER (WHERE fate = 'keyless') AS keyless_rows,
+           count(*) FILTER (WHERE fate = 'unknown') AS unknown_match_rows,
+           count(*) FILTER (WHERE fate = 'first') AS first_rows,
+           count(*) FILTER (WHERE fate = 'repeat') AS repeated_rows
+    FROM (
+        SELECT CASE
+            WHEN event_id IS NULL OR {feed}_id IS NULL THEN 'keyless'
+            WHEN (event_id IN (SELECT event_id FROM wh_match UNION SELECT event_id FROM team_rows))
+                IS NOT TRUE THEN 'unknown'
+            WHEN line_id = min(line_id) OVER (PARTITION BY event_id, {feed}_id) THEN 'first'
+            ELSE 'repeat' END AS fate
+        FROM {feed}_rows
+    )"""
+    for feed in ("team", "player")
+)
+
 CHECK_CSV_FILES = f"""
 WITH {DELIVERIES}
 SELECT file_id, feed, verdict, CAST(coalesce(len(header), 0) AS INTEGER) AS header_fields, records

@@ -5,62 +5,61 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.plans.reports import standard, views
 from touchline.plans.reports.publish import ReportOptions, publish_reports
 from touchline.schema import FACT_TABLES
-from touchline.sources.store import scratch_store
-from touchline.warehouse import Warehouse
+from touchline.sources.store import open_warehouse, scratch_store
 
 FEATURED_PLAYER = "fx:player:7"
 
 
 def list_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric catalog, and whether each metric is recorded for teams, players or both."""
-    return standard.list_metrics(Warehouse.from_folder(spark, data_dir))
+    return standard.list_metrics(open_warehouse(spark, data_dir))
 
 
 def top_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten teams with the most goals."""
-    return standard.top_teams(Warehouse.from_folder(spark, data_dir))
+    return standard.top_teams(open_warehouse(spark, data_dir))
 
 
 def team_home_away(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's mean possession at home and away."""
-    return standard.team_home_away(Warehouse.from_folder(spark, data_dir))
+    return standard.team_home_away(open_warehouse(spark, data_dir))
 
 
 def top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten players with the most goals for one team."""
-    return standard.top_players(Warehouse.from_folder(spark, data_dir), "score")
+    return standard.top_players(open_warehouse(spark, data_dir), "score")
 
 
 def top_assists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten players with the most assists for one team."""
-    return standard.top_players(Warehouse.from_folder(spark, data_dir), "assists")
+    return standard.top_players(open_warehouse(spark, data_dir), "assists")
 
 
 def home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean shots and possession of all home and away sides."""
-    return standard.home_advantage(Warehouse.from_folder(spark, data_dir))
+    return standard.home_advantage(open_warehouse(spark, data_dir))
 
 
 def player_summary(
     spark: SparkSession, data_dir: str, player_id: str = FEATURED_PLAYER
 ) -> DataFrame:
     """One player's total in every metric."""
-    return standard.player_summary(Warehouse.from_folder(spark, data_dir), player_id)
+    return standard.player_summary(open_warehouse(spark, data_dir), player_id)
 
 
 def team_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All teams ranked by mean chances created."""
-    return standard.team_ranking(Warehouse.from_folder(spark, data_dir))
+    return standard.team_ranking(open_warehouse(spark, data_dir))
 
 
 def teams_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams that score more per match than the overall mean."""
-    return standard.teams_above_average(Warehouse.from_folder(spark, data_dir))
+    return standard.teams_above_average(open_warehouse(spark, data_dir))
 
 
 def fact_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The check after a load: the number of rows in each fact table."""
-    totals = Warehouse.from_folder(spark, data_dir).totals(FACT_TABLES)
+    totals = open_warehouse(spark, data_dir).totals(FACT_TABLES)
     return totals.select("table_name", "row_count")
 
 
@@ -68,7 +67,7 @@ def run_all_reports(
     spark: SparkSession, data_dir: str, player_id: str = FEATURED_PLAYER
 ) -> DataFrame:
     """Publish the nine reports to a new folder and count the rows of each."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
+    warehouse = open_warehouse(spark, data_dir)
     return publish_reports(warehouse, scratch_store(spark), ReportOptions(player_id))
 
 
@@ -76,4 +75,4 @@ def adhoc_sql(
     spark: SparkSession, data_dir: str, statement: str = views.LEAGUE_OVERVIEW
 ) -> DataFrame:
     """Run SQL on the eight tables; by default an overview of each league."""
-    return views.run_sql(Warehouse.from_folder(spark, data_dir), statement)
+    return views.run_sql(open_warehouse(spark, data_dir), statement)

@@ -1,22 +1,15 @@
 """The warehouse as SQL views, for questions that no report answers."""
 
+import re
+
 from pyspark.sql import DataFrame
 
-from touchline import schema
 from touchline.functions.numeric import ROUND_NUMERIC_SQL
+from touchline.schema import RELATIONAL_NAMES
 from touchline.warehouse import Warehouse
 
-# Each table also answers to the name that it has in a relational copy of the warehouse.
-RELATIONAL_NAMES = {
-    schema.LEAGUE: "league",
-    schema.SEASON: "season",
-    schema.TEAM: "team",
-    schema.PLAYER: "player",
-    schema.MATCH: "match",
-    schema.METRIC: "statistics",
-    schema.TEAM_STAT: "team_statistics",
-    schema.PLAYER_STAT: "player_statistics",
-}
+# A comment or text literal, to be left alone, or else a cast to `numeric` without a scale.
+_BARE_NUMERIC = re.compile(r"(--.*|'[^']*')|::\s*numeric\b(?!\s*\()", re.IGNORECASE)
 
 # An example over all eight tables: each league's size, its goals and its leading scorer.
 LEAGUE_OVERVIEW = """
@@ -66,6 +59,11 @@ def register_views(warehouse: Warehouse) -> None:
 
 
 def run_sql(warehouse: Warehouse, statement: str, **parameters) -> DataFrame:
-    """Run a Spark SQL statement on the warehouse, binding `:name` markers to `parameters`."""
+    """Run a Spark SQL statement on the warehouse, binding `:name` markers to `parameters`.
+
+    `round(x::numeric, 2)` is a habit from PostgreSQL. Spark would cut `x` to a whole number there
+    without a word, so such a cast is given twelve decimals.
+    """
     register_views(warehouse)
+    statement = _BARE_NUMERIC.sub(lambda found: found[1] or "::decimal(38, 12)", statement)
     return warehouse.spark.sql(statement, args=parameters or None)

@@ -160,3 +160,15 @@ PARENT_TABLES = (LEAGUE, SEASON, TEAM, PLAYER, MATCH, METRIC)
 FACT_TABLES = (TEAM_STAT, PLAYER_STAT)
 TABLES = PARENT_TABLES + FACT_TABLES
 TABLES_BY_NAME = {table.name: table for table in TABLES}
+
+# What each table is called where the warehouse is kept in a relational database.
+RELATIONAL_NAMES = {
+    LEAGUE: "league",
+    SEASON: "season",
+    TEAM: "team",
+    PLAYER: "player",
+    MATCH: "match",
+    METRIC: "statistics",
+    TEAM_STAT: "team_statistics",
+    PLAYER_STAT: "player_statistics",
+}

@@ -10,6 +10,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +34,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@cache
+def _session_folder(spark: SparkSession, shared: str) -> str:
+    """A new folder for a session's scratch data, which is removed when its JVM ends."""
+    folder = f"{shared}/touchline-{uuid.uuid4().hex}"
+    system, location = files.locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under this application's own part of the shared folder."""
-    application = f"touchline-{spark.sparkContext.applicationId}"
-    return f"{shared_folder(spark)}/{application}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path that lasts as long as the current scope, or else as long as the session."""
+    parent = _scope.get() or _session_folder(spark, shared_folder(spark))
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(
@@ -43,8 +55,7 @@ def materialize(
 ) -> DataFrame:
     """Compute `rows` once into a Parquet table and return a scan of it, in `session` if given."""
     spark = session or rows.sparkSession
-    scope = _scope.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_folder(spark, "table")
+    path = scratch_folder(spark, "table")
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -61,15 +72,22 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return (table if measured["count"] else table.limit(0)), measured
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+class Counted(NamedTuple):
+    """Rows whose number is known without another pass over them."""
+
+    rows: DataFrame
+    size: int
+
+
+def materialize_counted(rows: DataFrame) -> Counted:
     """Like `materialize`, with the number of rows."""
     table, measured = materialize_measured(rows)
-    return table, measured["count"]
+    return Counted(table, measured["count"])
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Put the tables materialized inside the block in a new folder, and remove it afterwards.
+    """Put the scratch data made inside the block in a new folder, and remove it afterwards.
 
     For jobs that end in a write, above all the batches of a stream that runs for months.
     """

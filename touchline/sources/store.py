@@ -59,6 +59,15 @@ class Store:
         entry = self._state["tables"][name]
         return entry["cloned"] + [f"{self.root}/{write}" for write in entry["writes"]]
 
+    def unused_folders(self) -> list[str]:
+        """Folders that no table lists: replaced rows, and writes that are not committed.
+
+        They are safe to remove while no job runs on the store, unless a clone shares them.
+        """
+        used = {folder for name in self._state["tables"] for folder in self.folders(name)}
+        found = files.matches(self.spark, f"{self.root}/*/write_id=*")
+        return [folder for folder in found if folder not in used]
+
     def read(self, name: str) -> DataFrame:
         """The committed rows of a table, with the schema it was created with."""
         entry = self._state["tables"][name]
@@ -85,14 +94,18 @@ class Store:
             self._publish(absent)
 
     def clone(self, folder: str, tables: Iterable[Table] = TABLES) -> None:
-        """Create absent tables as copies of the `<name>.parquet` tables of a folder.
+        """Create absent tables as copies of those of another store or of a folder of tables.
 
         The copies share the source's files, so cloning is instant at any size. Changing a copy
         never touches the source, which must stay where it is.
         """
-        source = files.absolute(self.spark, folder)
+        source = Store(self.spark, folder)
+
+        def paths(name: str) -> list[str]:
+            return source.folders(name) if source.version else [table_path(source.root, name)]
+
         absent = {
-            table.name: _empty_entry(table.schema) | {"cloned": [table_path(source, table.name)]}
+            table.name: _empty_entry(table.schema) | {"cloned": paths(table.name)}
             for table in tables
             if table.name not in self
         }
@@ -157,8 +170,14 @@ class Store:
         self._state = state
 
 
+def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
+    """The warehouse at a location, which is a store or a folder of `<name>.parquet` tables."""
+    store = Store(spark, location)
+    return store.warehouse() if store.version else Warehouse.from_folder(spark, location)
+
+
 def scratch_store(spark: SparkSession, clone_of: str | None = None) -> Store:
-    """A new store in the shared scratch folder: empty, or a copy of a folder's warehouse."""
+    """A new store in the shared scratch folder: empty, or a copy of another warehouse."""
     store = Store(spark, scratch_folder(spark, "store"))
     if clone_of is not None:
         store.clone(clone_of)

@@ -34,3 +34,12 @@ def csv_files(spark: SparkSession, folder: str) -> DataFrame:
 def delete_requests(spark: SparkSession, folder: str) -> DataFrame:
     """One row per id that a request wants removed from the warehouse."""
     return spark.read.schema(DELETE_REQUESTS_SCHEMA).parquet(table_path(folder, "delete_requests"))
+
+
+def feed_stream(spark: SparkSession, inbox: str) -> DataFrame:
+    """A folder that receives a raw feed as Parquet files, as a stream.
+
+    Its schema is that of the files there now; a restart picks up metrics that came since.
+    """
+    schema = spark.read.parquet(inbox, mergeSchema=True).schema
+    return spark.readStream.schema(schema).parquet(inbox)

@@ -16,12 +16,11 @@ from touchline.operators.frames import union_all
 from touchline.operators.keyed import absent_from, first_per_key
 from touchline.plans.loading.dimensions import Labels
 from touchline.plans.loading.facts import of_known_matches
-from touchline.plans.loading.loader import Intake, new_rows
+from touchline.plans.loading.loader import Additions, Intake, new_rows
 from touchline.schema import FACT_TABLES, MATCH, PARENT_TABLES, TEAM, Table
 from touchline.sources.scratch import materialize, materialize_measured
 from touchline.sources.store import Store
 from touchline.streaming.runner import Changes, StreamJob
-from touchline.warehouse import Warehouse
 
 WAITING_ROWS = "waiting_player_rows"
 PROVISIONAL_CELLS = "provisional_cells"
@@ -55,12 +54,11 @@ def load_job(
             pending = union_all([arrived, waiting])
 
         new = new_rows(stored, *map(Intake.from_rows, (team_rows, player_rows)), labels)
-        grown = [table for table, count in new.row_counts().items() if count]
-        _commit_parents(store, new, grown, _cells_stated(team_rows))
+        _commit_parents(store, new, _cells_stated(team_rows))
 
         keyed = pending.dropna(subset=list(PLAYER_FEED.key))
         return Changes(
-            append={table.name: new[table] for table in FACT_TABLES if table in grown},
+            append=new.to_append(FACT_TABLES),
             replace={WAITING_ROWS: absent_from(keyed, store.read(MATCH.name), ["event_id"])},
         )
 
@@ -76,12 +74,11 @@ def _cells_stated(team_rows: DataFrame) -> DataFrame:
     return first_per_key(sides.union(names).toDF(*_CELL, "value", "line_id"), _CELL, "line_id")
 
 
-def _commit_parents(store: Store, new: Warehouse, grown: list[Table], stated: DataFrame) -> None:
+def _commit_parents(store: Store, new: Additions, stated: DataFrame) -> None:
     """Append new dimension rows, settle the cells that were provisional, and note the rest."""
-    append = {table.name: new[table] for table in PARENT_TABLES if table in grown}
-    replace = {}
+    append, replace = new.to_append(PARENT_TABLES), {}
     cells = [
-        new[table].select(F.explode(F.lit(columns)), table.primary_key).toDF(*_CELL)
+        new.by_table[table].rows.select(F.explode(F.lit(columns)), table.primary_key).toDF(*_CELL)
         for table, columns in _LATE_COLUMNS.items()
     ]
     if PROVISIONAL_CELLS in store:
@@ -94,7 +91,7 @@ def _commit_parents(store: Store, new: Warehouse, grown: list[Table], stated: Da
             if counts[table.name]:
                 append.pop(table.name, None)
                 patched = _patched(store.read(table.name), table, settled)
-                replace[table.name] = patched.unionByName(new[table])
+                replace[table.name] = patched.unionByName(new.by_table[table].rows)
     replace[PROVISIONAL_CELLS] = absent_from(union_all(cells), stated, _CELL)
     store.commit(append, replace)
 

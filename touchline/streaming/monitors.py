@@ -81,14 +81,14 @@ def metric_discovery_job(store: Store, deliveries: DataFrame) -> StreamJob:
             F.min("file_id").alias("first_file_id"), F.count("*").alias("file_count")
         )
         new = new_entries(seen, store.warehouse(), order=["first_file_id", "slug"])
-        discovered = new.select("slug", "statistic_id", "first_file_id", "file_count")
+        discovered = new.rows.select("slug", "statistic_id", "first_file_id", "file_count")
         if DISCOVERED_METRICS in store:
             again = seen.select("slug", F.col("file_count").alias("more"))
             earlier = store.read(DISCOVERED_METRICS).join(again, "slug", "left")
             file_count = F.col("file_count") + F.coalesce("more", F.lit(0))
             discovered = discovered.union(earlier.withColumn("file_count", file_count).drop("more"))
         return Changes(
-            append={} if new.isEmpty() else {METRIC.name: new},
+            append={METRIC.name: new.rows} if new.size else {},
             replace={DISCOVERED_METRICS: discovered},
         )
 

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from touchline.schema import PLAYER_STAT
 from touchline.sources import tables
-from touchline.sources.store import scratch_store
+from touchline.sources.store import open_warehouse, scratch_store
 from touchline.streaming import facts, loading, monitors
 from touchline.streaming.replay import replay
-from touchline.warehouse import Warehouse
 
 
 def stream_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +28,7 @@ def stream_team_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of each player's goals and assists per team."""
-    job = partial(facts.player_totals_job, players=Warehouse.from_folder(spark, data_dir).player)
+    job = partial(facts.player_totals_job, players=open_warehouse(spark, data_dir).player)
     store = replay(scratch_store(spark), job, tables.player_feed(spark, data_dir))
     return store.read(facts.PLAYER_TOTALS)
 

@@ -17,6 +17,14 @@ from touchline.sources.tables import table_path
 MAX_METRICS = 10_000
 
 
+def collect_catalog(entries: DataFrame) -> dict[int, str]:
+    """The slugs of some catalog rows by their id, in slug order."""
+    found = entries.select("statistic_id", "slug").orderBy("slug").take(MAX_METRICS + 1)
+    if len(found) > MAX_METRICS:
+        raise ValueError(f"A job cannot work on more than {MAX_METRICS} metrics at once.")
+    return dict(found)
+
+
 def _table(table: Table) -> property:
     return property(lambda warehouse: warehouse[table], doc=f"The rows of {table.name}.")
 
@@ -91,12 +99,8 @@ class Warehouse:
 
     def slugs_by_id(self, slugs: Sequence[str] | None = None) -> dict[int, str]:
         """The catalog entries of the given slugs, or all entries, in slug order."""
-        entries = self.metric.select("statistic_id", "slug")
-        if slugs is not None:
-            found = entries.where(F.col("slug").isin(list(slugs))).collect()
-        elif len(found := entries.take(MAX_METRICS + 1)) > MAX_METRICS:
-            raise ValueError(f"The catalog has over {MAX_METRICS} metrics; name the ones to use.")
-        return dict(sorted(found, key=lambda entry: entry.slug))
+        wanted = F.lit(True) if slugs is None else F.col("slug").isin(list(slugs))
+        return collect_catalog(self.metric.where(wanted))
 
     def facts(self, table: Table, slugs: Sequence[str]) -> DataFrame:
         """The facts of some metrics, with their `slug`.
