@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
         local_cores=min(os.cpu_count(), 8),
         settings={
             "spark.driver.memory": "6g",
+            # Tiny tables need no large memory pages, and sessions may share their generated code.
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )

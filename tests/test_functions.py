@@ -1,4 +1,7 @@
+import csv
+import io
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +9,7 @@ from pyspark.sql import functions as F
 from touchline.functions.cells import MISSING_TOKENS, as_id, as_number, as_text
 from touchline.functions.csv_text import count_fields, split_fields, split_lines
 from touchline.functions.numeric import ROUND_NUMERIC_SQL, is_finite, round_numeric
-from touchline.functions.text import display_name, name_key
+from touchline.functions.text import display_name, name_key, natural_order
 from touchline.operators.frames import local_frame
 
 
@@ -81,3 +84,20 @@ def test_fields(check):
     }
     check(split_fields, cases)
     check(count_fields, {line: len(fields) for line, fields in cases.items()})
+
+
+def test_fields_come_back_as_a_csv_writer_was_given_them(check):
+    draw, cases = random.Random(8), {}
+    for _ in range(400):
+        width, quoting = draw.randint(1, 5), draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        fields = ["".join(draw.choices('a",\\ é', k=draw.randint(0, 4))) for _ in range(width)]
+        csv.writer(line := io.StringIO(), quoting=quoting).writerow(fields)
+        cases[line.getvalue().removesuffix("\r\n")] = fields
+    check(split_fields, cases)
+    check(count_fields, {line: len(fields) for line, fields in cases.items()})
+
+
+def test_numbers_in_file_names_sort_by_size(spark):
+    names = ["day2-b", "day10-a", "part-00009", "part-99999", "part-100000-c2", "part-100000-c10"]
+    shuffled = local_frame(spark, [(name,) for name in sorted(names)], "name string")
+    assert [row.name for row in shuffled.orderBy(natural_order("name")).collect()] == names

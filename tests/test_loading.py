@@ -129,7 +129,8 @@ def test_a_stopped_load_ends_like_an_unbroken_one(spark, loaded, store, commits)
     assert contents(restarted) == contents(loaded)
 
 
-def test_deliveries_load_by_their_own_headers_and_faulty_ones_are_refused_whole(spark, loaded):
+@pytest.mark.parametrize("long_file", [1, 100])
+def test_deliveries_load_by_their_own_headers_or_are_refused_whole(spark, loaded, long_file):
     contents_by_feed = [
         ("player", f"xT,{PLAYER_HEADER}\njunk,m8,A,Alba,p9,Di\n2,m8,B,Brisa,p9,Di\n4,m9,A,a,p9,D"),
         ("player", f"{PLAYER_HEADER},xt\nm8,A,Alba,p9,Di,5"),
@@ -140,7 +141,8 @@ def test_deliveries_load_by_their_own_headers_and_faulty_ones_are_refused_whole(
     ]
     numbered = [(n, *delivery) for n, delivery in enumerate(contents_by_feed, start=1)]
     files = local_frame(spark, numbered, DELIVERIES_SCHEMA)
-    assert list(load_deliveries(loaded, files).values()) == [0, 1, 1, 1, 1, 3, 0, 2]
+    added = load_deliveries(loaded, files, long_file=long_file)
+    assert list(added.values()) == [0, 1, 1, 1, 1, 3, 0, 2]
     expected = [("xT", "B", 2.0), ("xt", "A", 5.0)]
     assert_rows(facts_of(loaded, PLAYER_STAT, "player_id = 'p9'"), expected)
 

@@ -1,4 +1,4 @@
-"""Estimates and models on the sample tables, against exact answers or on held-out rows."""
+"""Estimates and models, against exact answers or on held-out rows."""
 
 import numpy as np
 import pandas as pd
@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import AS_IF_LARGE, assert_rows, feed, rows, run_duckdb, settings, warehouse
+from tests.roughen import write_empty_tables
+from tests.toy_league import fill_with_toy_league
 from touchline import Warehouse
 from touchline.plans.analytics import queries as analytics
 from touchline.plans.models import predictions, profiles, queries, ratings
@@ -14,9 +16,17 @@ from touchline.plans.sql import STORED
 from touchline.schema import MATCH, METRIC, TEAM_STAT
 
 
-@pytest.fixture(params=["sf0.01", "sf0.1"])
-def folder(request, data_root):
-    return f"{data_root}/{request.param}"
+@pytest.fixture(scope="module")
+def toy_league(sample_tables, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("league")
+    write_empty_tables(sample_tables, folder)
+    fill_with_toy_league(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["toy league", "sf0.01", "sf0.1"])
+def folder(request, data_root, toy_league):
+    return toy_league if request.param == "toy league" else f"{data_root}/{request.param}"
 
 
 def exact(folder, statement) -> pd.DataFrame:

@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import AS_IF_LARGE, settings
+from tests.helpers import AS_IF_LARGE, rows, settings
+from touchline.feeds import PLAYER_FEED
+from touchline.operators.keyed import first_per_key, split_repeated
+from touchline.plans.loading.bundles import MatchSet, held_metrics
 from touchline.plans.reports import standard
 from touchline.queries import all_queries
 
@@ -61,3 +65,28 @@ def test_leaderboards_are_cut_before_their_shuffle(spark, sample_tables, plan_of
 def test_constant_tables_are_built_once_and_not_per_row(spark, sample_tables, plan_of):
     plan = plan_of(all_queries()["team_facts"](spark, sample_tables))
     assert "json" not in plan.lower()
+
+
+def test_a_hot_key_is_split_while_its_repeats_are_resolved(spark, plan_of):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).cast("string")
+    lines = spark.range(30_000).withColumn("key", key)
+    default_rules_for_small_data = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, AS_IF_LARGE | default_rules_for_small_data):
+        first = first_per_key(split_repeated(lines, ["key"])[1], ["key"], "id")
+        assert rows(first) == [(0, "-1")]
+        assert "skew=true" in plan_of(first)
+
+
+@pytest.mark.parametrize("large, first_step", [({}, "Join"), (AS_IF_LARGE, "Aggregate")])
+def test_stored_facts_are_filtered_by_few_matches_but_reduced_for_many(
+    spark, loaded, plan_of, large, first_step
+):
+    stored = loaded.warehouse()
+    with settings(spark, large):
+        held = MatchSet(stored.match).keep(held_metrics(stored.player_stat, PLAYER_FEED, [1, 5]))
+        assert re.findall("Join|Aggregate", plan_of(held))[-1] == first_step

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.helpers import assert_rows, run_duckdb, statement_for
+from touchline.operators.frames import in_parallel
 from touchline.queries import all_queries
 
 QUERIES = all_queries()
@@ -22,14 +23,21 @@ ORDERED = {
 }
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "rough_tables", "empty_tables"])
+@pytest.fixture(scope="module")
+def sessions(spark, sample_tables, rough_tables, empty_tables):
+    """A session for each folder of tables, so that the three can be queried at the same time."""
+    return {folder: spark.newSession() for folder in (sample_tables, rough_tables, empty_tables)}
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    types, expected = run_duckdb(folder, statement_for(QUERIES[name]))
-    result = QUERIES[name](spark, folder)
-    assert result.dtypes == types
-    assert_rows(result, expected, ordered=name in ORDERED)
+def test_query_equals_its_sql(spark, sessions, name):
+    def compare(folder):
+        types, expected = run_duckdb(folder, statement_for(QUERIES[name]))
+        result = QUERIES[name](sessions[folder], folder)
+        assert result.dtypes == types
+        assert_rows(result, expected, ordered=name in ORDERED)
+
+    in_parallel(spark, compare, sessions)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITH_SQL))

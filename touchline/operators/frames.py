@@ -45,16 +45,18 @@ def evaluated_once(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
 
 
-def spread(scan: DataFrame, unique_column: str) -> DataFrame:
-    """Give every core a share of a Parquet scan with few row groups, ahead of costly parsing.
+def spread(scan: DataFrame, unique_column: str, task_rows: int = 5000) -> DataFrame:
+    """Share out a Parquet scan with few row groups among the cores, ahead of costly parsing.
 
-    A large input has enough of them and is not shuffled.
+    A task is worth starting for about `task_rows` rows. A large input keeps all cores busy as it
+    is and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.isStreaming or 2 * len(scan.inputFiles()) > cores:
         return scan
-    busy_tasks = scan.select(F.spark_partition_id()).distinct().count()
-    return scan if 2 * busy_tasks > cores else scan.repartition(cores, unique_column)
+    sizes = [size for _, size in scan.groupBy(F.spark_partition_id()).count().collect()]
+    tasks = min(cores, sum(sizes) // task_rows)
+    return scan.repartition(tasks, unique_column) if tasks >= 2 * len(sizes) > 0 else scan
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list:

@@ -36,14 +36,17 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> D
 
 
 def split_repeated(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows that have their key to themselves, and those that share it. Null keys drop out.
+    """The rows that surely have their key to themselves, and the others. Null keys drop out.
 
-    Where repeats are rare, this confines the costly work of resolving them to a few rows.
+    Where repeats are rare, this confines the costly work of resolving them to a few rows. Keys are
+    compared by hash, which keeps the list of repeats small and leaves Spark free to split a hot
+    key ahead of an aggregate. A collision merely puts a single row among the others.
     """
-    key = list(key)
-    shared = materialize_counted(repeated_keys(rows, key).select(key)).rows
-    keyed = rows.dropna(subset=key)
-    return keyed.join(shared, key, "left_anti"), keyed.join(shared, key, "left_semi")
+    hashed = rows.dropna(subset=list(key)).withColumn("_key_hash", F.xxhash64(*key))
+    repeats = hashed.groupBy("_key_hash").count().where("count > 1").drop("count")
+    shared = materialize_counted(repeats).rows
+    single, others = (hashed.join(shared, "_key_hash", how) for how in ("left_anti", "left_semi"))
+    return single.drop("_key_hash"), others.drop("_key_hash")
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

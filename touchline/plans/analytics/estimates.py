@@ -18,10 +18,11 @@ _SKETCH_BITS = 14
 
 def store_player_sketches(warehouse: Warehouse, store: Store) -> None:
     """Keep a HyperLogLog sketch of each season's players. Any set of seasons can be merged."""
-    facts = warehouse.with_season(warehouse.player_stat.where(F.col("player_id").isNotNull()))
+    appearances = warehouse.player_stat.groupBy("event_id", "player_id").count().dropna()
+    seasons = warehouse.with_season(appearances).groupBy("season_id")
     # Ids are hashed first because the sketch would skip an empty text.
-    sketches = facts.groupBy("season_id").agg(
-        F.count("*").alias("facts"),
+    sketches = seasons.agg(
+        F.sum("count").alias("facts"),
         F.hll_sketch_agg(F.xxhash64("player_id"), _SKETCH_BITS).alias("sketch"),
     )
     leagues = warehouse.season.select("season_id", "league_id").dropna()

@@ -42,8 +42,8 @@ def backfill_facts(store: Store, raw: DataFrame, kind: FeedKind) -> DataFrame:
     with scratch_scope(store.spark):
         rows, catalog = resent_rows(raw, kind, stored)
         found = bundles.from_feed(rows, kind, bundles.numbers_in_columns(rows, catalog))
-        held = bundles.MatchSet(rows).keep(stored[table])
-        lacking = bundles.not_among(found, held, kind, catalog)
+        held = bundles.MatchSet(rows).keep(bundles.held_metrics(stored[table], kind, catalog))
+        lacking = bundles.without_held(found, held, kind)
         added = bundles.numbered_facts(lacking, table, after=last_id)
         if added.size:
             store.commit(append={table.name: added.rows})

@@ -14,24 +14,28 @@ from touchline.plans.loading.loader import Intake, new_rows, write_new_rows
 from touchline.plans.quality.feeds import constraint_fault
 from touchline.schema import Table
 from touchline.sources import deliveries as csv
-from touchline.sources.scratch import materialize, scratch_scope
+from touchline.sources.scratch import materialize, materialize_measured, scratch_scope
 from touchline.sources.store import Store
 
 REFUSED_FILES = "refused_files"
 
 
 def load_deliveries(
-    store: Store, deliveries: DataFrame, labels: Labels = Labels()
+    store: Store, deliveries: DataFrame, labels: Labels = Labels(), long_file: int = 20_000
 ) -> dict[Table, int]:
     """Load the sound files in order of arrival and return the rows added per table.
 
     A file is refused if it is unreadable or if one of its records would break a constraint. The
-    store's `refused_files` table records why, and the first such record.
+    store's `refused_files` table records why, and the first such record. If a file has more than
+    `long_file` records, the records are read in blocks and not file by file.
     """
     store.create()
     with scratch_scope(store.spark):
-        files = materialize(csv.parse_files(deliveries))
-        records = materialize(_read_records(csv.readable(files)))
+        files, sizes = materialize_measured(
+            csv.parse_files(deliveries), longest=F.max(F.size("lines"))
+        )
+        lines = csv.records(csv.readable(files), reshuffle=(sizes["longest"] or 0) > long_file)
+        records = materialize(_read_records(lines))
         refused = materialize(_refusals(files, records))
         _record_refusals(store, refused.join(deliveries.drop("feed", "content"), "file_id"))
 
@@ -44,7 +48,7 @@ def load_deliveries(
     return new.sizes
 
 
-def _read_records(files: DataFrame) -> DataFrame:
+def _read_records(records: DataFrame) -> DataFrame:
     """Records with a column per id, name and label, and the `name` and `value` of each number."""
 
     def read(name: Column, text: Column) -> Column:
@@ -54,8 +58,7 @@ def _read_records(files: DataFrame) -> DataFrame:
     texts = {name: csv.field_under(name) for name in METADATA_COLUMNS}
     numbers = F.filter(F.zip_with("header", "fields", read), lambda cell: cell["value"].isNotNull())
     return (
-        csv.records(files)
-        .withColumns(texts | {"numbers": numbers})
+        records.withColumns(texts | {"numbers": numbers})
         .withColumns({name: read_cell(name) for name in METADATA_COLUMNS})
         .drop("header", "fields")
     )

@@ -33,12 +33,14 @@ def unpivot_numbers(rows: DataFrame, kind: FeedKind) -> DataFrame:
     )
 
 
-def pick_numbers(rows: DataFrame, kind: FeedKind, latest: bool = False) -> DataFrame:
+def pick_numbers(
+    rows: DataFrame, kind: FeedKind, latest: bool = False, matches: DataFrame | None = None
+) -> DataFrame:
     """The first number, or the latest, for each key and metric: ids, `slug` and `value`.
 
     The choice is made per metric, so a resent row fills what earlier rows left missing or junk.
     Rows cross the shuffle in wide form and are unpivoted afterwards, which divides the number of
-    shuffled rows by the number of metrics.
+    shuffled rows by the number of metrics. With `matches`, other matches are left out.
     """
     slugs = metric_columns(rows)
     if not slugs:
@@ -50,11 +52,12 @@ def pick_numbers(rows: DataFrame, kind: FeedKind, latest: bool = False) -> DataF
         fields = {name: name for name in kind.carried} | {"value": value}
         return F.struct([choose(v, line_with_number).alias(name) for name, v in fields.items()])
 
+    cells = F.array([cell(column(slug)) for slug in slugs]).alias("cells")
+    wide = rows.dropna(subset=list(kind.key)).groupBy(*kind.key).agg(cells)
+    if matches is not None:
+        wide = of_known_matches(wide, matches)
     return (
-        rows.dropna(subset=list(kind.key))
-        .groupBy(*kind.key)
-        .agg(F.array([cell(column(slug)) for slug in slugs]).alias("cells"))
-        .select(*kind.key, F.posexplode_outer("cells").alias("index", "cell"))
+        wide.select(*kind.key, F.posexplode_outer("cells").alias("index", "cell"))
         .select(*kind.key, _slug_at_index(slugs), "cell.*")
         .where(F.col("value").isNotNull())
         .select(*kind.key, *kind.carried, "slug", "value")

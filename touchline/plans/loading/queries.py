@@ -90,8 +90,8 @@ def player_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player feed in long form, for the matches that the team feed knows."""
     team_feed, player_feed = tables.both_feeds(spark, data_dir)
     events = read_cells(team_feed, "event_id").select("event_id").distinct()
-    rows = facts.of_known_matches(facts.read_numbers(player_feed, PLAYER_FEED), events)
-    numbers = facts.pick_numbers(rows, PLAYER_FEED)
+    rows = facts.read_numbers(player_feed, PLAYER_FEED)
+    numbers = facts.pick_numbers(rows, PLAYER_FEED, matches=events)
     return facts.with_metric_id(numbers, catalog.build_catalog(team_feed, player_feed))
 
 

@@ -22,9 +22,12 @@ def upsert_team_facts(store: Store, team_feed: DataFrame) -> DataFrame:
     rows, _ = resent_rows(team_feed, TEAM_FEED, stored)
     latest = facts.with_metric_id(facts.pick_numbers(rows, TEAM_FEED, latest=True), stored.metric)
     corrections = materialize(latest.withColumnRenamed("value", "new_value"))
-    outdated_id = F.when(F.col("value") != F.col("new_value"), F.col("stat_record_id"))
+    stored_values = bundles.MatchSet(corrections).keep(
+        stored.team_stat.groupBy(*key, "value").agg(F.min("stat_record_id").alias("first_id"))
+    )
+    outdated_id = F.when(F.col("value") != F.col("new_value"), F.col("first_id"))
     matched = (
-        stored.team_stat.join(corrections, key)
+        stored_values.join(corrections, key)
         .groupBy(key)
         .agg(F.min_by("value", outdated_id).alias("old_value"), F.lit("update").alias("action"))
     )
@@ -64,10 +67,12 @@ def replace_matches(store: Store, raw: DataFrame, kind: FeedKind = PLAYER_FEED)
         fresh = bundles.numbered_facts(found, table, after=last_id)
         store.commit(replace={table.name: kept.unionByName(fresh.rows)})
 
-    old, new = replaced.keep(stored[table]), replaced.keep(store.read(table.name))
-    removed = old.groupBy("event_id").agg(F.count("*").alias("facts_removed"))
-    written = new.groupBy("event_id").agg(
-        F.count("*").alias("facts_written"), F.sum(finite("value")).alias("value_total")
+    removed = stored[table].groupBy("event_id").agg(F.count("*").alias("facts_removed"))
+    written = (
+        store.read(table.name)
+        .groupBy("event_id")
+        .agg(F.count("*").alias("facts_written"), F.sum(finite("value")).alias("value_total"))
     )
-    report = written.join(removed, "event_id", "left").fillna({"facts_removed": 0})
+    both = replaced.keep(written).join(replaced.keep(removed), "event_id", "left")
+    report = both.fillna({"facts_removed": 0})
     return report.select("event_id", "facts_removed", "facts_written", "value_total")

@@ -103,7 +103,7 @@ def elo_ratings(team_feed: DataFrame, start: float = 1500.0, k_factor: float = 3
         from_both_sides(_dated_results(team_feed), "month_start")
         .groupBy(F.unix_date("month_start").alias("month"), "team_id", "opponent_id")
         .agg(F.count("*").alias("matches"), F.sum(points).alias("points")),
-        partition_by="month",
+        partition_by=["month"],
     )
     own, other = (F.coalesce(name, F.lit(float(start))) for name in ("rating", "opponent_rating"))
     surprise = F.col("points") - F.col("matches") / (1 + F.pow(10.0, (other - own) / 400))

@@ -133,7 +133,7 @@ SELECT * FROM (
 
 FEED_CELL_PROFILE = f"""
 WITH {FEEDS}
-SELECT feed, slug, count(*) FILTER (WHERE {text("cell")} IS NULL) AS missing_cells,
+SELECT feed, slug, count(line_id) FILTER (WHERE {text("cell")} IS NULL) AS missing_cells,
        count(value) AS number_cells,
        count({text("cell")}) FILTER (WHERE value IS NULL) AS junk_cells,
        count(*) FILTER (WHERE isinf(value)) AS infinite_cells,
@@ -141,6 +141,7 @@ SELECT feed, slug, count(*) FILTER (WHERE {text("cell")} IS NULL) AS missing_cel
        max(value) FILTER (WHERE isfinite(value)) AS max_value,
        avg(value) FILTER (WHERE isfinite(value)) AS mean_value
 FROM (SELECT 'team' AS feed, * FROM team_cells UNION ALL SELECT 'player', * FROM player_cells)
+RIGHT JOIN feed_slugs USING (feed, slug)
 GROUP BY feed, slug
 """
 

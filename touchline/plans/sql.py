@@ -82,11 +82,13 @@ team_rows AS (
 ), player_firsts AS (
     SELECT * FROM player_numbers
     QUALIFY row_number() OVER (PARTITION BY event_id, player_id, slug ORDER BY line_id) = 1
+), feed_slugs AS (
+    SELECT * FROM (
+        SELECT 'team' AS feed, column_name AS slug FROM (DESCRIBE team_feed)
+        UNION SELECT 'player', column_name FROM (DESCRIBE player_feed)
+    ) WHERE slug NOT IN ({_NOT_METRICS})
 ), slugs AS (
-    SELECT column_name AS slug
-    FROM (SELECT column_name FROM (DESCRIBE team_feed)
-          UNION SELECT column_name FROM (DESCRIBE player_feed))
-    WHERE column_name NOT IN ({_NOT_METRICS})
+    SELECT DISTINCT slug FROM feed_slugs
 )"""
 
 # Delivered files split into `file_lines`, judged (`file_verdicts`) and read (`file_cells`).

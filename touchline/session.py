@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods; Spark then runs such a stage operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loads and streams repeat several hundred distinct stages; the default cache holds 100.
@@ -29,6 +31,7 @@ def build_session(
             # Local files are cheap to open, so even small ones are worth splitting over the cores.
             "spark.sql.files.openCostInBytes": "256k",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
         }
     chosen |= settings or {}
     return SparkSession.builder.appName("touchline").config(map=chosen).getOrCreate()

@@ -17,6 +17,8 @@ from touchline.operators.ordered import POSITION, with_position
 
 READABLE = "ok"
 
+_BLOCK_LINES = 1000
+
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files in `<folder>/team` and `<folder>/player` as deliveries, in name order."""
@@ -38,7 +40,7 @@ def parse_files(deliveries: DataFrame) -> DataFrame:
     `missing_column` or `extra_fields`.
     """
     lines, header = F.col("lines"), F.col("header")
-    split = spread(deliveries, "file_id").select(
+    split = spread(deliveries, "file_id", task_rows=1).select(
         "file_id", "feed", evaluated_once(lines=split_lines(F.col("content")))
     )
     headed = split.select(
@@ -68,9 +70,14 @@ def readable(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("verdict") == READABLE)
 
 
-def records(parsed: DataFrame) -> DataFrame:
-    """One row per record: `file_id`, `feed`, `record_no` from 1, its `header` and its `fields`."""
+def records(parsed: DataFrame, reshuffle: bool = False) -> DataFrame:
+    """One row per record: `file_id`, `feed`, `record_no` from 1, its `header` and its `fields`.
+
+    `reshuffle` shares out the lines before they are split, for files too long for one task.
+    """
     lines = parsed.select("file_id", "feed", "header", F.posexplode("lines").alias("index", "line"))
+    if reshuffle:
+        lines = lines.repartition("file_id", F.expr(f"index div {_BLOCK_LINES}"))
     return lines.select(
         "file_id",
         "feed",

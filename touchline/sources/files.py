@@ -1,8 +1,15 @@
-"""Small file operations on any file system that the session can reach, with its credentials."""
+"""File operations on any file system that the session can reach, with its credentials."""
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rows to a new folder, without a marker file: callers note success on their own."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(folder, partitionBy=list(partition_by))
 
 
 def locate(spark: SparkSession, path: str):

@@ -7,7 +7,7 @@ therefore needs no broadcast hints.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -51,12 +51,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(
-    rows: DataFrame, partition_by: str | None = None, session: SparkSession | None = None
+    rows: DataFrame, partition_by: Sequence[str] = (), session: SparkSession | None = None
 ) -> DataFrame:
     """Compute `rows` once into a Parquet table and return a scan of it, in `session` if given."""
     spark = session or rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.parquet(path, partitionBy=partition_by)
+    files.write_parquet(rows, path, partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

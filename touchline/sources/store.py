@@ -143,17 +143,17 @@ class Store:
         schema = StructType.fromJson(entry["schema"])
         rows = rows.select(*map(column, schema.names)).to(schema)
         folder = f"{name}/write_id=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        path, partitions = f"{self.root}/{folder}", list(declared.partition_by) if declared else []
+        path, partitions = f"{self.root}/{folder}", declared.partition_by if declared else ()
 
         if declared and declared.is_numbered:
             # Noting the largest id spares the next load a scan of the whole table.
             written = Observation()
             rows = rows.observe(written, F.max(declared.primary_key).alias("last_id"))
-            rows.write.parquet(path, partitionBy=partitions)
+            files.write_parquet(rows, path, partitions)
             before = self.warehouse().last_id(declared) if keep_rows else 0
             entry["last_id"] = max(before, written.get["last_id"] or 0)
         else:
-            rows.write.parquet(path, partitionBy=partitions)
+            files.write_parquet(rows, path, partitions)
         return entry | {"writes": [*entry["writes"], folder]}
 
     def _publish(self, tables: Mapping[str, dict], batch: Mapping[str, int] | None = None) -> None:

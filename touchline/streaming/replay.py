@@ -6,7 +6,7 @@ from operator import methodcaller
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.frames import in_parallel
+from touchline.operators.frames import in_parallel, spread
 from touchline.sources.scratch import scratch_folder
 from touchline.sources.store import Store
 from touchline.streaming.runner import StreamJob
@@ -17,19 +17,19 @@ class Inbox:
 
     def __init__(self, rows: DataFrame, order: str, parts: int):
         self._rows = rows
-        self._order = F.col(order)
+        self._order = order
         self._folder = scratch_folder(rows.sparkSession, "inbox")
         shares = [part / parts for part in range(parts)]
         self._starts = rows.agg(F.percentile_approx(order, shares)).first()[0] or [0] * parts
 
     def deliver(self, part: int) -> None:
         """Write the rows of one part, counted from 0."""
-        rows = self._rows
+        rows, order = self._rows, F.col(self._order)
         if part > 0:
-            rows = rows.where(self._order > self._starts[part])
+            rows = rows.where(order > self._starts[part])
         if part + 1 < len(self._starts):
-            rows = rows.where(self._order <= self._starts[part + 1])
-        rows.write.mode("append").parquet(self._folder)
+            rows = rows.where(order <= self._starts[part + 1])
+        spread(rows, self._order).write.mode("append").parquet(self._folder)
 
     def stream(self) -> DataFrame:
         """The delivered rows as a stream with the table's schema."""

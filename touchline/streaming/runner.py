@@ -1,5 +1,6 @@
 """Running a stream into a store so that every batch takes effect exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -18,6 +19,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Queries start one at a time, so that each finds and restores the session's own settings.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -51,7 +54,7 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(self._apply)
         )
-        with _state_settings(self.store.spark):
+        with _STARTING, _state_settings(self.store.spark):
             return writer.start()
 
     def catch_up(self) -> None:
