@@ -1,5 +1,7 @@
 """Ratings from pairwise comparisons, by ridge regression with one unknown per competitor."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +63,8 @@ def ridge_ratings(comparisons: DataFrame, penalty: float, tolerance: float) -> D
             return state.select("node", "comparisons", "rating")
 
         size = sums["size"]
+        if not math.isfinite(size):
+            raise ArithmeticError("The margins are too large to be squared as doubles.")
         momentum = size / last_size if step else 0.0
         step = size / (sums["curvature"] - (momentum * size / step if step else 0.0))
         last_size = size

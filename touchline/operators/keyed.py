@@ -18,35 +18,45 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> D
     return rows.groupBy(*key).agg(*others).select(rows.columns)
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The keys that several rows hold, with their `count` and aggregates. Null keys never repeat.
+def flag_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add `may_repeat`, which is true for every row that shares its key, and for few others.
 
-    A key that ends in an integer is screened first: 64 neighbouring values share a bitmap, which
-    shows a repeat by having fewer bits than rows. Only those rows are then shuffled one by one.
+    Where repeats are rare, this confines the costly work of resolving them to a few rows. Keys are
+    counted by hash, which keeps the shuffle narrow and leaves Spark free to split a hot key ahead
+    of an aggregate. If the key ends in an integer, 64 neighbouring values share one bitmap, which
+    shows a repeat by having fewer bits than rows.
     """
-    keyed = rows.dropna(subset=list(key))
     *leading, last = key
+    block, bit = F.xxhash64(*key), F.lit(1)
     if isinstance(rows.schema[last].dataType, IntegralType):
-        keyed, block = keyed.withColumn("_word", F.shiftright(last, 6)), [*leading, "_word"]
-        bits = F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, int({last} & 63))")))
-        screened = keyed.groupBy(block).agg((F.count("*") > bits).alias("repeats"))
-        crowded = materialize_counted(screened.where("repeats").select(block)).rows
-        keyed = keyed.join(crowded, block, "left_semi")
-    return keyed.groupBy(*key).agg(F.count("*").alias("count"), *aggregates).where("count > 1")
+        block = F.xxhash64(*leading, F.shiftright(last, 6))
+        bit = F.expr(f"shiftleft(1L, int({last} & 63))")
+    counted = (
+        rows.dropna(subset=list(key))
+        .groupBy(block.alias("_block"))
+        .agg((F.count("*") > F.bit_count(F.bit_or(bit))).alias("may_repeat"))
+    )
+    crowded = materialize_counted(counted.where("may_repeat")).rows
+    flagged = rows.withColumn("_block", block).join(crowded, "_block", "left")
+    return flagged.withColumn("may_repeat", F.isnotnull("may_repeat")).drop("_block")
 
 
 def split_repeated(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows that surely have their key to themselves, and the others. Null keys drop out.
+    """The rows that surely have their key to themselves, and the others. Null keys drop out."""
+    flagged = flag_repeats(rows.dropna(subset=list(key)), key)
+    single, others = flagged.where("NOT may_repeat"), flagged.where("may_repeat")
+    return single.drop("may_repeat"), others.drop("may_repeat")
 
-    Where repeats are rare, this confines the costly work of resolving them to a few rows. Keys are
-    compared by hash, which keeps the list of repeats small and leaves Spark free to split a hot
-    key ahead of an aggregate. A collision merely puts a single row among the others.
-    """
-    hashed = rows.dropna(subset=list(key)).withColumn("_key_hash", F.xxhash64(*key))
-    repeats = hashed.groupBy("_key_hash").count().where("count > 1").drop("count")
-    shared = materialize_counted(repeats).rows
-    single, others = (hashed.join(shared, "_key_hash", how) for how in ("left_anti", "left_semi"))
-    return single.drop("_key_hash"), others.drop("_key_hash")
+
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that several rows hold, with their `count`. Keys with a null never repeat."""
+    return split_repeated(rows, key)[1].groupBy(*key).count().where("count > 1")
+
+
+def all_but_first(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """The rows whose key is that of a row with a lower `order`. Keys with a null never repeat."""
+    firsts = rows.groupBy(*key).agg(F.min(order).alias("_first"))
+    return rows.join(firsts, list(key)).where(F.col(order) > F.col("_first")).select(rows.columns)
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -68,7 +68,7 @@ def fit_class_model(
         training.sparkSession,
         [([0.0] * len(features), float(index)) for index in range(len(classes))],
         "features array<double>, label double",
-    )
+    ).coalesce(1)
     regression = LogisticRegression(family="multinomial", regParam=0.01, maxIter=50, tol=1e-4)
     model = regression.fit(_vectorised(_examples(training, features, number).union(neutral)))
     fitted = zip(classes, model.coefficientMatrix.toArray(), model.interceptVector.toArray())

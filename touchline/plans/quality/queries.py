@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.feeds import FEEDS
-from touchline.operators.frames import in_parallel, union_labelled
+from touchline.operators.frames import in_parallel, spread, union_labelled
 from touchline.plans.quality import constraints, facts, feeds, identities, losses
 from touchline.sources import tables
 from touchline.sources.store import open_warehouse, scratch_store
@@ -41,7 +41,8 @@ def check_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the feed rows that do not fit the warehouse, and list them with their reason."""
-    return feeds.quarantine_rows(scratch_store(spark), *tables.both_feeds(spark, data_dir))
+    raw = [spread(feed, "line_id") for feed in tables.both_feeds(spark, data_dir)]
+    return feeds.quarantine_rows(scratch_store(spark), *raw)
 
 
 def feed_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:

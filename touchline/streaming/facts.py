@@ -1,12 +1,13 @@
 """Facts, totals and results from feeds in which any row may come again at any time."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.feeds import PLAYER_FEED, SIDES, TEAM_FEED, read_cells
 from touchline.functions.numeric import is_finite
+from touchline.operators.frames import union_all
 from touchline.plans.analytics.results import outcome
 from touchline.plans.loading.facts import read_numbers, unpivot_numbers
 from touchline.sources.store import Store
@@ -16,6 +17,12 @@ TEAM_FACTS = "live_team_facts"
 PLAYER_TOTALS = "live_player_totals"
 RESULTS = "live_match_results"
 
+_FIGURES = {"goals": "score", "assists": "assists"}
+
+# The feed columns that the totals and the results are made from.
+TOTALS_INPUT = ("line_id", "event_id", "player_id", "team_id", *_FIGURES.values())
+RESULTS_INPUT = ("line_id", "event_id", "team_id", "team_qualifier", "score")
+
 
 def _stamped(stream: DataFrame) -> DataFrame:
     """Mark rows with their batch. In a stream the current time is fixed per batch and logged."""
@@ -38,6 +45,21 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def fill_slots(stream: DataFrame, key: Sequence[str], slots: Mapping[str, Column]) -> DataFrame:
+    """Per key, the first value that is not null for each slot. Needs the update output mode.
+
+    A slot is null until it is filled, and then a struct of its `value` and whether it `is_new` in
+    this batch. All slots of a key share one row of state.
+    """
+
+    def first(value: Column) -> Column:
+        arrival = F.struct("batch", "line_id", value.alias("value"))
+        earliest = F.min(F.when(value.isNotNull(), arrival))
+        return earliest.withField("is_new", earliest["batch"] == F.max("batch"))
+
+    return _stamped(stream).groupBy(*key).agg(*[first(v).alias(n) for n, v in slots.items()])
+
+
 def team_facts_job(store: Store, team_feed: DataFrame) -> StreamJob:
     """Append each team fact when its first number arrives. A resent row only fills gaps.
 
@@ -51,26 +73,28 @@ def team_facts_job(store: Store, team_feed: DataFrame) -> StreamJob:
 
 def player_totals_job(store: Store, player_feed: DataFrame, players: DataFrame) -> StreamJob:
     """Keep each player's goals and assists per team, counting every match's figures once."""
-    figures = {"goals": "score", "assists": "assists"}
-    rows = read_numbers(player_feed, PLAYER_FEED, list(figures.values()))
-    counted = first_arrivals(unpivot_numbers(rows, PLAYER_FEED), [*PLAYER_FEED.key, "slug"])
+    rows = read_cells(player_feed, *TOTALS_INPUT).dropna(subset=list(PLAYER_FEED.key))
+    slots = {
+        name: F.when(F.col(slug).isNotNull(), F.struct("team_id", F.col(slug).alias("number")))
+        for name, slug in _FIGURES.items()
+    }
+    counted = fill_slots(rows, PLAYER_FEED.key, slots)
     names = players.select("player_id", F.col("name").alias("player"))
 
-    def add(new: DataFrame) -> Changes:
-        gains = new.dropna(subset=["team_id"]).select(
-            "player_id",
-            "team_id",
-            *[
-                F.when(F.col("slug") == slug, F.col("value")).otherwise(0.0).alias(name)
-                for name, slug in figures.items()
-            ],
+    def add(batch: DataFrame) -> Changes:
+        gains = union_all(
+            batch.where(f"{name}.is_new").select(
+                "player_id", f"{name}.value.team_id", F.col(f"{name}.value.number").alias(name)
+            )
+            for name in _FIGURES
         )
+        gains = gains.dropna(subset=["team_id"]).fillna(0.0)
         if PLAYER_TOTALS in store:
             gains = gains.unionByName(store.read(PLAYER_TOTALS).drop("player"))
-        totals = gains.groupBy("player_id", "team_id").agg(*[F.sum(n).alias(n) for n in figures])
+        totals = gains.groupBy("player_id", "team_id").agg(*[F.sum(n).alias(n) for n in _FIGURES])
         named = totals.join(names, "player_id", "left")
         return Changes(
-            replace={PLAYER_TOTALS: named.select("player_id", "team_id", "player", *figures)}
+            replace={PLAYER_TOTALS: named.select("player_id", "team_id", "player", *_FIGURES)}
         )
 
     return StreamJob(store, PLAYER_TOTALS, counted, add)
@@ -78,20 +102,19 @@ def player_totals_job(store: Store, player_feed: DataFrame, players: DataFrame)
 
 def match_results_job(store: Store, team_feed: DataFrame) -> StreamJob:
     """Append each match's result in the batch that brings its second side, however late."""
-    rows = read_cells(team_feed, "event_id", "team_id", "team_qualifier", "score").dropna()
-    usable = rows.where(is_finite("score") & F.col("team_qualifier").isin(*SIDES))
-    arrival = F.struct("batch", "line_id", "team_id", "score")
-    firsts = [F.min(F.when(F.col("team_qualifier") == side, arrival)).alias(side) for side in SIDES]
+    rows = read_cells(team_feed, *RESULTS_INPUT).dropna().where(is_finite("score"))
+    slots = {
+        side: F.when(F.col("team_qualifier") == side, F.struct("team_id", "score"))
+        for side in SIDES
+    }
     results = (
-        _stamped(usable)
-        .groupBy("event_id")
-        .agg(*firsts, F.max("batch").alias("last_batch"))
+        fill_slots(rows, ["event_id"], slots)
         .dropna()
-        .where(F.greatest("home.batch", "away.batch") == F.col("last_batch"))
+        .where("home.is_new OR away.is_new")
         .select(
             "event_id",
-            *[F.col(f"{side}.team_id").alias(f"{side}_team_id") for side in SIDES],
-            *[F.col(f"{side}.score").alias(f"{side}_goals") for side in SIDES],
+            *[F.col(f"{side}.value.team_id").alias(f"{side}_team_id") for side in SIDES],
+            *[F.col(f"{side}.value.score").alias(f"{side}_goals") for side in SIDES],
         )
         .withColumn("outcome", outcome())
     )

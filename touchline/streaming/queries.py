@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.feeds import ARRIVAL_COLUMNS, FEEDS
 from touchline.schema import PLAYER_STAT
 from touchline.sources import tables
 from touchline.sources.store import open_warehouse, scratch_store
@@ -29,19 +30,20 @@ def stream_team_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of each player's goals and assists per team."""
     job = partial(facts.player_totals_job, players=open_warehouse(spark, data_dir).player)
-    store = replay(scratch_store(spark), job, tables.player_feed(spark, data_dir))
-    return store.read(facts.PLAYER_TOTALS)
+    feed = tables.player_feed(spark, data_dir).select(*facts.TOTALS_INPUT)
+    return replay(scratch_store(spark), job, feed).read(facts.PLAYER_TOTALS)
 
 
 def stream_match_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match results, each published once both sides have arrived."""
-    store = replay(scratch_store(spark), facts.match_results_job, tables.team_feed(spark, data_dir))
-    return store.read(facts.RESULTS)
+    feed = tables.team_feed(spark, data_dir).select(*facts.RESULTS_INPUT)
+    return replay(scratch_store(spark), facts.match_results_job, feed).read(facts.RESULTS)
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, keyless rows and late rows per feed and day of sending."""
-    feeds = tables.both_feeds(spark, data_dir)
+    whole = zip(FEEDS, tables.both_feeds(spark, data_dir))
+    feeds = [feed.select(*ARRIVAL_COLUMNS, *kind.key) for kind, feed in whole]
     store = replay(scratch_store(spark), monitors.feed_health_job, *feeds)
     return store.read(monitors.FEED_HEALTH).select("feed", "sent_day", *monitors.HEALTH_COUNTS)
 
