@@ -58,6 +58,27 @@ def test_a_warehouse_keeps_its_view_while_the_store_changes(spark, store):
     assert (rows(before.team), rows(store.warehouse().team)) == ([("A", "a")], [("B", "b")])
 
 
+def test_removing_rows_rewrites_only_the_folders_that_hold_them(spark, store, tmp_path):
+    teams(spark, "A", "B").write.parquet(str(tmp_path / "wh_team.parquet"))
+    store.clone(str(tmp_path), [TEAM])
+    for more in ("CD", "EF"):
+        store.commit(append={TEAM.name: teams(spark, *more)})
+    cloned, older, newer = store.folders(TEAM.name)
+
+    def without(*ids):
+        return {TEAM.name: teams(spark, *ids).select("team_id")}
+
+    store.commit(remove=without("Z"))
+    assert store.folders(TEAM.name) == [cloned, older, newer]
+    renamed = local_frame(spark, [("E", "new")], TEAM.schema)
+    store.commit(remove=without("E", "E"), append={TEAM.name: renamed})
+    assert store.folders(TEAM.name)[:-1] == [cloned, older]
+    store.commit(remove=without("A"))
+    assert store.folders(TEAM.name)[0] == older
+    assert dict(rows(store.read(TEAM.name))) == dict(B="b", C="c", D="d", E="new", F="f")
+    assert store.read(TEAM.name).count() == 5
+
+
 def test_replaced_folders_are_listed_as_unused_and_left_in_place(spark, store):
     store.commit(append={TEAM.name: teams(spark, "A")})
     replaced = store.folders(TEAM.name)

@@ -43,9 +43,12 @@ def upsert_team_facts(store: Store, team_feed: DataFrame) -> DataFrame:
     unnumbered = bundles.from_facts(missing, TEAM_STAT)
     inserts = bundles.numbered_facts(unnumbered, TEAM_STAT, after=stored.last_id(TEAM_STAT))
     if counts["updates"]:
-        updated = stored.team_stat.join(changes.select(*key, "new_value"), key, "left")
-        merged = updated.withColumn("value", F.coalesce("new_value", "value")).drop("new_value")
-        store.commit(replace={TEAM_STAT.name: merged.unionByName(inserts.rows)})
+        updates = changes.where(~is_insert).select(*key, F.col("new_value").alias("value"))
+        updated = stored.team_stat.drop("value").join(updates, key)
+        store.commit(
+            remove={TEAM_STAT.name: updates.select(key)},
+            append={TEAM_STAT.name: updated.unionByName(inserts.rows)},
+        )
     elif inserts.size:
         store.commit(append={TEAM_STAT.name: inserts.rows})
     return changes.select("event_id", "team_id", "slug", "action", "old_value", "new_value")
@@ -65,7 +68,7 @@ def replace_matches(store: Store, raw: DataFrame, kind: FeedKind = PLAYER_FEED)
         last_id = kept.agg(F.max(table.primary_key)).first()[0] or 0
         found = bundles.from_feed(rows, kind, bundles.numbers_in_columns(rows, catalog))
         fresh = bundles.numbered_facts(found, table, after=last_id)
-        store.commit(replace={table.name: kept.unionByName(fresh.rows)})
+        store.commit(remove={table.name: replaced.events}, append={table.name: fresh.rows})
 
     removed = stored[table].groupBy("event_id").agg(F.count("*").alias("facts_removed"))
     written = (

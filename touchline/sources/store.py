@@ -9,7 +9,7 @@ Existing files are never changed or removed.
 import copy
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +23,20 @@ from touchline.sources.scratch import scratch_folder
 from touchline.sources.tables import table_path
 from touchline.warehouse import Warehouse
 
+Rows = Mapping[str, DataFrame]
+
 
 class StaleStoreError(RuntimeError):
     """Another writer committed after this store was opened; open it again and rerun the job."""
 
 
-def _empty_entry(schema: StructType) -> dict:
-    return {"schema": schema.jsonValue(), "cloned": [], "writes": []}
+def _entry(schema: StructType, parts: Sequence[str] = ()) -> dict:
+    """A table in the commit file. A part is the id of a write, or the path of a cloned folder."""
+    return {"schema": schema.toNullable().jsonValue(), "parts": list(parts)}
+
+
+def _is_cloned(part: str) -> bool:
+    return "/" in part
 
 
 class Store:
@@ -56,8 +63,7 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up a table now, for other tools to read."""
-        entry = self._state["tables"][name]
-        return entry["cloned"] + [f"{self.root}/{write}" for write in entry["writes"]]
+        return [self._folder(name, part) for part in self._parts(name)]
 
     def unused_folders(self) -> list[str]:
         """Folders that no table lists: replaced rows, and writes that are not committed.
@@ -70,15 +76,7 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The committed rows of a table, with the schema it was created with."""
-        entry = self._state["tables"][name]
-        schema = StructType.fromJson(entry["schema"])
-        scans = [self.spark.read.schema(schema).parquet(path) for path in entry["cloned"]]
-        if entry["writes"]:
-            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-            scans.append(reader.parquet(*[f"{self.root}/{write}" for write in entry["writes"]]))
-        if not scans:
-            return local_frame(self.spark, [], schema)
-        return union_all(scan.select(*map(column, schema.names)) for scan in scans)
+        return self._scan(name, self._parts(name)).drop("write_id")
 
     def warehouse(self) -> Warehouse:
         """The warehouse tables as they are now; later commits do not show in it."""
@@ -89,72 +87,102 @@ class Store:
 
     def create(self, tables: Iterable[Table] = TABLES) -> None:
         """Create the declared tables that are absent, empty. Existing ones stay untouched."""
-        absent = {t.name: _empty_entry(t.schema) for t in tables if t.name not in self}
-        if absent:
+        if absent := {t.name: _entry(t.schema) for t in tables if t.name not in self}:
             self._publish(absent)
 
-    def clone(self, folder: str, tables: Iterable[Table] = TABLES) -> None:
+    def clone(self, location: str, tables: Iterable[Table] = TABLES) -> None:
         """Create absent tables as copies of those of another store or of a folder of tables.
 
         The copies share the source's files, so cloning is instant at any size. Changing a copy
         never touches the source, which must stay where it is.
         """
-        source = Store(self.spark, folder)
+        source = Store(self.spark, location)
 
         def paths(name: str) -> list[str]:
             return source.folders(name) if source.version else [table_path(source.root, name)]
 
-        absent = {
-            table.name: _empty_entry(table.schema) | {"cloned": paths(table.name)}
-            for table in tables
-            if table.name not in self
-        }
-        if absent:
-            self._publish(absent)
+        if absent := [table for table in tables if table.name not in self]:
+            self._publish({table.name: _entry(table.schema, paths(table.name)) for table in absent})
 
     def commit(
         self,
-        append: Mapping[str, DataFrame] | None = None,
-        replace: Mapping[str, DataFrame] | None = None,
+        append: Rows | None = None,
+        replace: Rows | None = None,
+        remove: Rows | None = None,
         batch: Mapping[str, int] | None = None,
     ) -> None:
-        """Add rows to some tables and replace the rows of others, all in one step.
+        """Change several tables in one step. New rows may be derived from the tables they change.
 
-        The new rows may be derived from the tables they change. `batch` records a stream's
-        progress in the same step, so that a batch that Spark delivers again is recognised.
+        `remove` gives values of some of a table's columns. The stored rows that have them go before
+        any are appended, and only folders with such rows are written anew. `batch` records a
+        stream's progress in the same step, so that a batch delivered again is recognised.
         """
-        append, replace = append or {}, replace or {}
-        if append.keys() & replace.keys():
-            raise ValueError("One commit cannot both append to a table and replace it.")
-        changes = {**append, **replace}
-
-        def write(name: str) -> dict:
-            return self._write(name, changes[name], keep_rows=name in append and name in self)
-
-        self._publish(in_parallel(self.spark, write, changes), batch)
-
-    def _write(self, name: str, rows: DataFrame, keep_rows: bool) -> dict:
-        """Write rows to a new folder, and return the entry that would make them part of a table."""
-        declared = TABLES_BY_NAME.get(name)
-        if keep_rows:
-            entry = dict(self._state["tables"][name])
-        else:
-            entry = _empty_entry((declared or rows).schema.toNullable())
-        schema = StructType.fromJson(entry["schema"])
+        append, replace, remove = append or {}, replace or {}, remove or {}
+        if replace.keys() & {*append, *remove}:
+            raise ValueError("One commit cannot both replace a table and change it otherwise.")
+
+        def change(name: str) -> dict:
+            if name in replace or name not in self:
+                rows = {**append, **replace}[name]
+                return self._write(name, rows, TABLES_BY_NAME.get(name, rows).schema, kept=[])
+            touched = self._parts_with(name, remove[name]) if name in remove else []
+            rows = [append[name]] if name in append else []
+            if touched:
+                old = self._scan(name, touched)
+                rows.append(old.join(remove[name], remove[name].columns, "left_anti"))
+            if not rows:
+                return self._state["tables"][name]
+            kept = [part for part in self._parts(name) if part not in touched]
+            return self._write(name, union_all(rows), self._schema(name), kept)
+
+        self._publish(in_parallel(self.spark, change, {**append, **replace, **remove}), batch)
+
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._state["tables"][name]["schema"])
+
+    def _parts(self, name: str) -> list[str]:
+        return self._state["tables"][name]["parts"]
+
+    def _folder(self, name: str, part: str) -> str:
+        return part if _is_cloned(part) else f"{self.root}/{name}/write_id={part}"
+
+    def _scan(self, name: str, parts: Collection[str]) -> DataFrame:
+        """The rows of some parts of a table, each with its part as `write_id`."""
+        schema = self._schema(name).add("write_id", "string")
+        scans = [
+            self.spark.read.schema(schema).parquet(part).withColumn("write_id", F.lit(part))
+            for part in filter(_is_cloned, parts)
+        ]
+        if written := [self._folder(name, part) for part in parts if not _is_cloned(part)]:
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+            scans.append(reader.parquet(*written))
+        if not scans:
+            return local_frame(self.spark, [], schema)
+        return union_all(scan.select(*map(column, schema.names)) for scan in scans)
+
+    def _parts_with(self, name: str, keys: DataFrame) -> list[str]:
+        """The parts that hold rows with one of the keys. A lone part is not searched."""
+        parts = self._parts(name)
+        if len(parts) <= 1:
+            return parts
+        found = self._scan(name, parts).join(keys, keys.columns, "left_semi")
+        return [row.write_id for row in found.select("write_id").distinct().collect()]
+
+    def _write(self, name: str, rows: DataFrame, schema: StructType, kept: Sequence[str]) -> dict:
+        """Write rows to a new folder, and return the entry for it and the parts that are kept."""
+        declared, part = TABLES_BY_NAME.get(name), f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         rows = rows.select(*map(column, schema.names)).to(schema)
-        folder = f"{name}/write_id=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        path, partitions = f"{self.root}/{folder}", declared.partition_by if declared else ()
-
-        if declared and declared.is_numbered:
-            # Noting the largest id spares the next load a scan of the whole table.
-            written = Observation()
-            rows = rows.observe(written, F.max(declared.primary_key).alias("last_id"))
-            files.write_parquet(rows, path, partitions)
-            before = self.warehouse().last_id(declared) if keep_rows else 0
-            entry["last_id"] = max(before, written.get["last_id"] or 0)
-        else:
-            files.write_parquet(rows, path, partitions)
-        return entry | {"writes": [*entry["writes"], folder]}
+        entry, folder = _entry(schema, [*kept, part]), self._folder(name, part)
+        if not (declared and declared.is_numbered):
+            files.write_parquet(rows, folder)
+            return entry
+
+        # Noting the largest id spares the next load a scan of the whole table.
+        written = Observation()
+        rows = rows.observe(written, F.max(declared.primary_key).alias("last_id"))
+        files.write_parquet(rows, folder, declared.partition_by)
+        before = self.warehouse().last_id(declared) if kept else 0
+        return entry | {"last_id": max(before, written.get["last_id"] or 0)}
 
     def _publish(self, tables: Mapping[str, dict], batch: Mapping[str, int] | None = None) -> None:
         state = {

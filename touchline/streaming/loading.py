@@ -76,7 +76,7 @@ def _cells_stated(team_rows: DataFrame) -> DataFrame:
 
 def _commit_parents(store: Store, new: Additions, stated: DataFrame) -> None:
     """Append new dimension rows, settle the cells that were provisional, and note the rest."""
-    append, replace = new.to_append(PARENT_TABLES), {}
+    append, remove = new.to_append(PARENT_TABLES), {}
     cells = [
         new.by_table[table].rows.select(F.explode(F.lit(columns)), table.primary_key).toDF(*_CELL)
         for table, columns in _LATE_COLUMNS.items()
@@ -89,19 +89,24 @@ def _commit_parents(store: Store, new: Additions, stated: DataFrame) -> None:
         )
         for table in _LATE_COLUMNS:
             if counts[table.name]:
-                append.pop(table.name, None)
-                patched = _patched(store.read(table.name), table, settled)
-                replace[table.name] = patched.unionByName(new.by_table[table].rows)
-    replace[PROVISIONAL_CELLS] = absent_from(union_all(cells), stated, _CELL)
-    store.commit(append, replace)
+                patched = materialize(_patched(store.read(table.name), table, settled))
+                remove[table.name] = patched.select(table.primary_key)
+                append[table.name] = patched.unionByName(new.by_table[table].rows)
+    still_open = absent_from(union_all(cells), stated, _CELL)
+    store.commit(append=append, remove=remove, replace={PROVISIONAL_CELLS: still_open})
 
 
 def _patched(rows: DataFrame, table: Table, settled: DataFrame) -> DataFrame:
-    for name in _LATE_COLUMNS[table]:
-        # The struct tells a cell that was settled as null from one that was not settled.
-        late = settled.where(F.col("column") == name).select(
-            F.col("key").alias(table.primary_key), F.struct("value").alias("late")
-        )
-        value = F.when(F.col("late").isNull(), F.col(name)).otherwise(F.col("late.value"))
-        rows = rows.join(late, table.primary_key, "left").withColumn(name, value).drop("late")
-    return rows
+    """The rows that have a settled cell, with its value filled in."""
+    columns = _LATE_COLUMNS[table]
+    late = (
+        settled.where(F.col("column").isin(columns))
+        .groupBy(F.col("key").alias(table.primary_key))
+        .agg(F.map_from_entries(F.collect_list(F.struct("column", "value"))).alias("late"))
+    )
+    # A cell may be settled as null, so it is its presence in the map that counts.
+    values = {
+        name: F.when(F.map_contains_key("late", name), F.col("late")[name]).otherwise(F.col(name))
+        for name in columns
+    }
+    return rows.join(late, table.primary_key).withColumns(values).drop("late")

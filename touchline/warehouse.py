@@ -92,7 +92,7 @@ class Warehouse:
         return {table: counts.get(table.name, 0) for table in tables}
 
     def last_id(self, table: Table) -> int:
-        """The largest id of the catalog or a fact table, or 0 if it is empty."""
+        """The id that the catalog or a fact table counts on from: its largest so far, or 0."""
         if table.name not in self._last_ids:
             self._last_ids[table.name] = self[table].agg(F.max(table.primary_key)).first()[0] or 0
         return self._last_ids[table.name]
