@@ -1,3 +1,6 @@
+from urllib.parse import urlparse
+
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,6 +156,19 @@ def test_clustered_files_hold_one_metric_and_ranges_that_do_not_overlap(spark, l
         assert table is MATCH or all(low[0] == high[0] for low, high in spans)
 
 
+def test_player_facts_get_compact_ids_and_a_bloom_filter_on_the_match(spark, store):
+    facts = [(n, f"m{n}", "p", "t", 1, 1.0) for n in range(400)]
+    layout.write_clustered(warehouse(spark, player_stat=facts), store, [PLAYER_STAT])
+    (path,) = store.read(PLAYER_STAT.name).inputFiles()
+    chunks = duckdb.sql(
+        "SELECT path_in_schema, encodings, bloom_filter_length"
+        f" FROM parquet_metadata('{urlparse(path).path}')"
+    )
+    columns = {name: (encodings, bloom) for name, encodings, bloom in chunks.fetchall()}
+    assert "DELTA" in columns["stat_record_id"][0]
+    assert 0 < columns["event_id"][1] < 100_000
+
+
 def test_the_sheet_shows_absent_facts_as_empty(loaded, tmp_path):
     sheet = exports.export_team_sheet(loaded.warehouse(), str(tmp_path / "sheet"))
     expected = [

@@ -18,17 +18,19 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> D
     return rows.groupBy(*key).agg(*others).select(rows.columns)
 
 
-def flag_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def flag_repeats(rows: DataFrame, key: Sequence[str], coarse: bool = False) -> DataFrame:
     """Add `may_repeat`, which is true for every row that shares its key, and for few others.
 
     Where repeats are rare, this confines the costly work of resolving them to a few rows. Keys are
     counted by hash, which keeps the shuffle narrow and leaves Spark free to split a hot key ahead
-    of an aggregate. If the key ends in an integer, 64 neighbouring values share one bitmap, which
-    shows a repeat by having fewer bits than rows.
+    of an aggregate.
+
+    With `coarse` and a key that ends in an integer, 64 neighbouring values share one bitmap, which
+    shows a repeat by having fewer bits than rows. That shuffles less and flags the neighbours too.
     """
     *leading, last = key
     block, bit = F.xxhash64(*key), F.lit(1)
-    if isinstance(rows.schema[last].dataType, IntegralType):
+    if coarse and isinstance(rows.schema[last].dataType, IntegralType):
         block = F.xxhash64(*leading, F.shiftright(last, 6))
         bit = F.expr(f"shiftleft(1L, int({last} & 63))")
     counted = (
@@ -50,7 +52,8 @@ def split_repeated(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, Data
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that several rows hold, with their `count`. Keys with a null never repeat."""
-    return split_repeated(rows, key)[1].groupBy(*key).count().where("count > 1")
+    flagged = flag_repeats(rows.dropna(subset=list(key)), key, coarse=True)
+    return flagged.where("may_repeat").groupBy(*key).count().where("count > 1")
 
 
 def all_but_first(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:

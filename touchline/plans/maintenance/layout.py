@@ -2,7 +2,8 @@
 
 Facts lie in one folder per metric, so a report opens only the metrics it asks for. Within a metric,
 team facts are sorted by match and player facts by team and player; matches are sorted by season.
-Each file then covers a narrow range, and Parquet's statistics let a filter skip the others.
+Each file then covers a narrow range, and Parquet's statistics let a filter skip the others. Player
+facts of one match or player are found through each row group's dictionary or Bloom filter.
 """
 
 from collections.abc import Sequence

@@ -25,13 +25,18 @@ class Field:
 
 @dataclass(frozen=True, eq=False, repr=False)
 class Table:
-    """A table whose first field is its primary key."""
+    """A table whose first field is its primary key.
+
+    Its files are split by `partition_by` and ordered by `sort_by`. Single values of the `lookup_by`
+    columns are asked for as well, although the order does not bring them together.
+    """
 
     name: str
     fields: tuple[Field, ...]
     unique: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    lookup_by: tuple[str, ...] = ()
 
     def __repr__(self) -> str:
         return self.name
@@ -153,6 +158,7 @@ PLAYER_STAT = Table(
     unique=("event_id", "player_id", "statistic_id"),
     partition_by=("statistic_id",),
     sort_by=("team_id", "player_id", "event_id"),
+    lookup_by=("event_id", "player_id"),
 )
 
 # Every table comes after the tables it points to.

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+def write_parquet(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **options: str
+) -> None:
     """Write rows to a new folder, without a marker file: callers note success on their own."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(folder, partitionBy=list(partition_by))
+    writer.options(**options).parquet(folder, partitionBy=list(partition_by))
 
 
 def locate(spark: SparkSession, path: str):

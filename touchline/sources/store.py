@@ -39,6 +39,16 @@ def _is_cloned(part: str) -> bool:
     return "/" in part
 
 
+def _parquet_options(table: Table) -> dict[str, str]:
+    """Store rising ids as differences, which halves a fact table, and add Bloom filters."""
+    return {
+        "parquet.writer.version": "v2",
+        f"parquet.enable.dictionary#{table.primary_key}": "false",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        **{f"parquet.bloom.filter.enabled#{name}": "true" for name in table.lookup_by},
+    }
+
+
 class Store:
     """The tables under `root`, as of opening and this object's own commits since."""
 
@@ -180,7 +190,7 @@ class Store:
         # Noting the largest id spares the next load a scan of the whole table.
         written = Observation()
         rows = rows.observe(written, F.max(declared.primary_key).alias("last_id"))
-        files.write_parquet(rows, folder, declared.partition_by)
+        files.write_parquet(rows, folder, declared.partition_by, **_parquet_options(declared))
         before = self.warehouse().last_id(declared) if kept else 0
         return entry | {"last_id": max(before, written.get["last_id"] or 0)}
 
