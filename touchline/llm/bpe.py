@@ -14,7 +14,6 @@ from itertools import chain
 from math import inf
 from os.path import commonprefix
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame

@@ -6,8 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import bpe
+from touchline.llm.extraction import extract_main_text
+from touchline.llm.language import fit_language_model, identify_language
 from touchline.llm.mixing import mix_sources
+from touchline.llm.near_duplicates import near_duplicate_groups
+from touchline.llm.neighbours import nearest_neighbours
 from touchline.llm.quality import assess_quality
+from touchline.llm.repeats import cut_repeats
+from touchline.llm.scoring import score_documents
 from touchline.llm.sharding import assign_shards
 from touchline.sources.tables import table_path
 
@@ -57,3 +63,46 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = assess_quality(documents(spark, folder))
     return judged.select("doc_id", *counts, "base_failed", "kept", "p_good")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every raw web page, without what surrounds it."""
+    pages = spark.read.parquet(table_path(folder, "pages"))
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings for each one whose id is a multiple of 20."""
+    embeddings = spark.read.parquet(table_path(folder, "embeddings"))
+    return nearest_neighbours(embeddings, is_query=F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language. A fifth are `held_out` from training, to measure it."""
+    docs = documents(spark, folder).withColumn("held_out", _fold(5) == 0)
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies: chains of 75 % overlap in five-word shingles."""
+    return near_duplicate_groups(documents(spark, folder))
+
+
+def repeat_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest."""
+    lengths = F.transform("spans", lambda span: span["end"] - span["start"])
+    return cut_repeats(documents(spark, folder).select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(lengths, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under a trigram model. A seventh are `held_out` from it."""
+    scored = score_documents(documents(spark, folder), trains=_fold(7) != 2)
+    measures = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return scored.select("doc_id", (~F.col("trains")).alias("held_out"), *measures)
