@@ -131,19 +131,20 @@ def fit_label_model(
 
 def text_signals(docs: DataFrame) -> DataFrame:
     """`doc_id` and the counts that rules look at, each taken over the whole text."""
-    text = F.coalesce("text", F.lit(""))
+    text, space = F.coalesce("text", F.lit("")), r"\x20\x09-\x0D"
     parts = docs.select(
         "doc_id",
         text.alias("text"),
+        # Without plain letters and spaces, little is left to search for the rarer characters.
+        F.regexp_replace(text, f"[a-z{space}]+", "").alias("marks"),
         F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     )
 
-    def matches(pattern: str) -> Column:
-        return F.regexp_count("text", F.lit(pattern))
+    def matches(pattern: str, within: str = "marks") -> Column:
+        return F.regexp_count(within, F.lit(pattern))
 
     word_chars = F.length(F.array_join("words", ""))
-    space = r"\x20\x09-\x0D"
     ended = F.filter("lines", lambda line: F.right(line, F.lit(8)).rlike(r"[.!?…。][\"'”»)\s]*$"))
     counts = {
         "n_words": F.size("words"),
@@ -153,11 +154,11 @@ def text_signals(docs: DataFrame) -> DataFrame:
         "n_repeat_words": _words_in_repeats(F.col("words")),
         "n_lines": F.size("lines"),
         "n_ended_lines": F.size(ended),
-        "n_letters": word_chars - matches(rf"[^a-z{space}\p{{L}}\p{{M}}]"),
+        "n_letters": word_chars - matches(r"[^\p{L}\p{M}]"),
         "n_capitals": matches(r"\p{Lu}"),
         "n_exclamations": matches("!"),
-        "n_letterless": matches(rf"(?<!\S)[^a-z{space}\p{{L}}]++(?!\S)"),
-        "n_small_words": matches(r" \p{L}{1,3}+(?= )"),
+        "n_letterless": matches(rf"(?<!\S)[^{space}\p{{L}}]++(?!\S)", "text"),
+        "n_small_words": matches(r" \p{L}{1,3}+(?= )", "text"),
     }
     return parts.select("doc_id", *[n.cast("bigint").alias(name) for name, n in counts.items()])
 
