@@ -47,7 +47,7 @@ class Weights(NamedTuple):
     sentence_end: float = 0.5
     prose_tag: float = 0.5
     link_share: float = -5.0
-    in_article: float = 2.5
+    in_article: float = 3.5
     beside_article: float = -4.0
     in_fullest_box: float = 2.0
     in_furniture: float = -14.0
@@ -59,43 +59,48 @@ def extract_main_text(
     """Set `text`, the content blocks of `html` with one per line, and its length `n_chars`.
 
     Character references are decoded, and white space and `<br>` inside a block become one space. A
-    page that is null or has no content gets the empty text. Every row stays, with its other columns.
+    null page or one without content gets the empty text. Every row stays, with its other columns.
     """
 
     def extract(pages: pa.Array) -> pa.Array:
         found = [main_text(html or "", weights, smoothness) for html in pages.to_pylist()]
         return pa.array(found, pa.string())
 
-    extracted = pages.withColumn("text", portion_udf(lambda: extract, "string")("html"))
-    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+    text = portion_udf(lambda: extract, "string")(F.make_valid_utf8("html"))
+    return pages.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def main_text(html: str, weights: Weights = Weights(), smoothness: float = 4.0) -> str:
     """The content of one page."""
     elements, blocks = parse_page(html)
+    regions = _regions(elements, blocks)
     terminals = [
         round(_RESOLUTION * sum(weight * value for weight, value in zip(weights, features)))
-        for features in _features(elements, blocks)
+        for features in _features(blocks, regions)
     ]
-    is_content = source_side(terminals, _smoothness_edges(blocks, _RESOLUTION * smoothness))
+    is_content = source_side(terminals, _edges(blocks, regions, _RESOLUTION * smoothness))
     return "\n".join(block.text for block, chosen in zip(blocks, is_content) if chosen)
 
 
-def _smoothness_edges(blocks: list[Block], strength: float) -> Iterator[tuple[int, int, int]]:
-    """Tie each block to the one before it, and to the last one of its kind under the same parent."""
+def _edges(blocks: list[Block], regions: dict[Element, str], strength: float) -> Iterator[tuple]:
+    """Tie each block to the one before it, and to the last one of its kind under the same parent.
+
+    A tie is weaker the further apart the two are in the tree, and where the markup draws a border.
+    """
     last_of_kind: dict[tuple, int] = {}
     for index, block in enumerate(blocks):
         if index:
-            yield index - 1, index, round(strength / (1 + max(block.distance, 2)))
+            border = regions[block.element] != regions[blocks[index - 1].element]
+            apart = (1 + max(block.distance, 2)) * (4 if border else 1)
+            yield index - 1, index, round(strength / apart)
         kind = block.element.box.parent, block.element.box.tag, block.element.box.names
         if kind in last_of_kind:
             yield last_of_kind[kind], index, round(strength / 4)
         last_of_kind[kind] = index
 
 
-def _features(elements: list[Element], blocks: list[Block]) -> Iterator[tuple]:
+def _features(blocks: list[Block], regions: dict[Element, str]) -> Iterator[tuple]:
     """For each block, the values that `Weights` apply to."""
-    regions = _regions(elements, blocks)
     in_boxes, in_articles = Counter(), 0.0
     for block in blocks:
         if regions[block.element] != "furniture":
@@ -152,7 +157,7 @@ def _regions(elements: list[Element], blocks: list[Block]) -> dict[Element, str]
 
 
 def _page_wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """Elements around the title and most paragraphs. Even a form or `with-sidebar` one is no furniture."""
+    """The elements around the title and most paragraphs, which are no furniture by any name."""
     prose, titled = defaultdict(float), set()
     for block in blocks:
         if block.element.box.tag == "p":
