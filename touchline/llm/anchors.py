@@ -1,8 +1,8 @@
 """Which stretches of a text may recur elsewhere, and where their twins will be sent.
 
 An anchor is the place with the least hash among some consecutive ones (Schleimer, Wilkerson and
-Aiken, 2003). That choice depends on nearby bytes only, so equal windows hold equal anchors. A window
-with an anchor that occurs once cannot recur. Any other is routed by the owners of its anchors.
+Aiken, 2003). That choice depends on nearby bytes only, so equal windows hold equal anchors. A
+window with an anchor that occurs once cannot recur. Any other is routed by its anchors' owners.
 """
 
 from typing import NamedTuple

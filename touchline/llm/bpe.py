@@ -59,7 +59,7 @@ class Vocabulary:
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether encoding the bytes of both tokens gives these two tokens again.
 
-        Their merges are undone from the latest, watching for one across the seam that was due first.
+        Their merges are undone from the latest, watching for one across the seam due earlier.
         """
         halves, due = self._halves, inf
         while self._merged.get((left, right), inf) >= due:
@@ -135,7 +135,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     There are no special tokens, and a null text is empty. Every row stays, with its other columns.
     """
-    ids = portion_udf(partial(_text_encoder, vocabulary), "binary")("text")
+    ids = portion_udf(partial(_text_encoder, vocabulary), "binary")(F.make_valid_utf8("text"))
     n_tokens = F.expr(f"octet_length(token_ids) div {_ID_BYTES}")
     return docs.withColumn("token_ids", ids).withColumn("n_tokens", n_tokens)
 

@@ -53,7 +53,7 @@ def _choose_leaders(links: DataFrame, parts: int, seed: int) -> DataFrame:
 
 
 def _lowest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
-    """Hook the higher end of every link under the lower, and shorten the paths, until none is left."""
+    """Hook each link's higher end under the lower and shorten the paths, until no link is left."""
     parent = np.arange(nodes)
     while len(a):
         np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))

@@ -1,4 +1,4 @@
-"""An n-gram trie of Elias-Fano sequences (Pibiri and Venturini, 2017), searched many keys at once."""
+"""An n-gram trie of Elias-Fano sequences (Pibiri and Venturini, 2017), searched in bulk."""
 
 import mmap
 from collections.abc import Sequence
@@ -31,7 +31,8 @@ class EliasFano(NamedTuple):
         width = min(max(int(values[-1]) // len(values), 1).bit_length() - 1, 56)
         places = np.arange(len(values))
 
-        low, (word, shift) = (values & (1 << width) - 1).view(np.uint64), np.divmod(places * width, 64)
+        low = (values & (1 << width) - 1).view(np.uint64)
+        word, shift = np.divmod(places * width, 64)
         shift, starts = shift.view(np.uint64), np.flatnonzero(changes(word))
         lows = np.zeros(len(values) * width // 64 + 2, np.uint64)
         lows[word[starts]] = np.bitwise_or.reduceat(low << shift, starts)
@@ -100,7 +101,9 @@ class Level(NamedTuple):
     codes: np.ndarray
 
     @classmethod
-    def of(cls, contexts: np.ndarray, words: np.ndarray, codes: Sequence[np.ndarray], above: int) -> "Level":
+    def of(
+        cls, contexts: np.ndarray, words: np.ndarray, codes: Sequence[np.ndarray], above: int
+    ) -> "Level":
         """From n-grams sorted by context and word. Ids start at 1; `above` counts the contexts."""
         pointers = bounds_of(np.bincount(contexts, minlength=above))
         steps = np.where(changes(contexts), words, np.diff(words, prepend=0))
@@ -114,7 +117,8 @@ class Level(NamedTuple):
         groups, group = contexts[asked[new]], np.cumsum(new) - 1
         begin, end = self.pointers.at(groups), self.pointers.at(groups + 1)
         place, equal = self.words.successor(self.words.at(begin)[group] + words[asked])
-        nodes[asked] = np.where(equal & (begin[group] < place) & (place <= end[group]), place - 1, -1)
+        in_group = (begin[group] < place) & (place <= end[group])
+        nodes[asked] = np.where(equal & in_group, place - 1, -1)
         return nodes
 
     def mapped(self, folder: str | None) -> "Level":

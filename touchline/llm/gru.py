@@ -41,7 +41,7 @@ def _wired(cell: np.ndarray) -> np.ndarray:
 
 
 def label_positions(network: Network, windows: np.ndarray, trace: list | None = None) -> np.ndarray:
-    """Probabilities (step, class, window) for bytes (step, window). `trace` gets each step's values."""
+    """Probabilities (step, class, window) for bytes (step, window). `trace` records the steps."""
     steps, lanes = windows.shape
     hidden = network.readout.shape[2]
     symbols = _FOLDED[windows]
@@ -81,7 +81,9 @@ def label_positions(network: Network, windows: np.ndarray, trace: list | None =
     return odds
 
 
-def gradient(network: Network, windows: np.ndarray, labels: np.ndarray, real: np.ndarray) -> Network:
+def gradient(
+    network: Network, windows: np.ndarray, labels: np.ndarray, real: np.ndarray
+) -> Network:
     """Of the mean cross-entropy over the `real` positions, by backpropagation through time."""
     trace: list = []
     errors = label_positions(network, windows, trace)
@@ -95,7 +97,7 @@ def gradient(network: Network, windows: np.ndarray, labels: np.ndarray, real: np
     d_state = 0
     for step in reversed(range(len(windows))):
         inputs, sums = trace[step]
-        update, reset, recalled, candidate = (sums[:, i * hidden : (i + 1) * hidden] for i in range(4))
+        update, reset, recalled, candidate = np.split(sums, 4, axis=1)
         change = candidate - inputs[:, :hidden]
         d_readout += by_direction[step] @ (inputs[:, :hidden] + update * change).mT
         d_state = d_state + network.readout.mT @ by_direction[step]

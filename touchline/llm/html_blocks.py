@@ -1,6 +1,6 @@
 """The visible blocks of text in a web page, each with its place in the element tree.
 
-Any string is accepted. Unclosed elements end where browsers end them, and stray end tags are ignored.
+Any string is accepted. Unclosed elements end as in a browser, and stray end tags are ignored.
 """
 
 import re
@@ -50,7 +50,9 @@ class Element:
         self.linked = bool(parent and parent.linked)
         if attribute_text:
             given = {k.lower(): v.strip("\"'") for k, v in _ATTRIBUTE.findall(attribute_text)}
-            self.names = " ".join(given[k] for k in ("class", "id", "role", "itemprop") if k in given)
+            self.names = " ".join(
+                given[k] for k in ("class", "id", "role", "itemprop") if k in given
+            )
             self.hidden |= "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
             self.linked |= tag == "a" and "href" in given
 

@@ -95,7 +95,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows whose language is recognised with at least `min_score`; it fills in a null `lang`."""
+    """The rows whose language scores at least `min_score`. That language fills a null `lang`."""
     judged = identify_language(docs.select("text", F.struct("*").alias("row")), model)
     accepted = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
     filled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))

@@ -51,7 +51,9 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     n_tokens = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint") + 1
     own = docs.drop("n_tokens", "epoch", "progress")
     counted = own.select(
-        F.struct("source").alias("key"), "doc_id", n_tokens.alias("n_tokens"), F.struct("*").alias("row")
+        F.struct("source").alias("key"), "doc_id", n_tokens.alias(
+            "n_tokens"
+        ), F.struct("*").alias("row")
     )
     sizes = materialize(counted.drop("row"))
     plan = _plan_last_epoch(sizes, source_quotas(sizes, recipe), recipe)
@@ -60,7 +62,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     readings = counted.join(plan, "key").select("*", epoch)
     readings = readings.withColumn("turn", _turn(F.col("epoch"), recipe.seed))
     in_budget = F.struct("turn", "doc_id") <= F.col("last_read")
-    blocks_read = F.col("full_epochs") * F.col("blocks") + F.coalesce("last_read.turn", F.lit(-1)) + 1
+    blocks_read = F.expr("full_epochs * blocks + coalesce(last_read.turn + 1, 0)")
     progress = (F.col("epoch") * F.col("blocks") + F.col("turn") + 0.5) / blocks_read
     return readings.where((F.col("epoch") < F.col("full_epochs")) | in_budget).select(
         "row.*", "n_tokens", "epoch", progress.alias("progress")
@@ -131,7 +133,9 @@ def _plan_last_epoch(sizes: DataFrame, quotas: DataFrame, recipe: Recipe) -> Dat
         (F.col("quota") % F.col("tokens")).alias("left_over"),
     )
     per_id = sizes.groupBy("key", "doc_id").agg(F.sum("n_tokens").alias("n_tokens"))
-    in_turn = per_id.join(sources, "key").withColumn("turn", _turn(F.col("full_epochs"), recipe.seed))
+    in_turn = per_id.join(sources, "key").withColumn(
+        "turn", _turn(F.col("full_epochs"), recipe.seed)
+    )
     summed = with_offsets(in_turn, ["key", "turn", "doc_id"], "n_tokens")
 
     starts = materialize(summed.groupBy("key").agg(F.min("offset").alias("start")))

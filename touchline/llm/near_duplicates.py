@@ -23,11 +23,11 @@ from xxhash import xxh3_128_digest
 
 from touchline.llm.arrays import bounds_of, changes, expand, flat_bytes, scramble
 from touchline.llm.components import follow, group_leaders
-from touchline.llm.packs import PACK_BYTES, ROW_BITS, Packs, settle
+from touchline.llm.packs import PACK_BYTES, ROW_BITS, Packs, settle, with_plain_names
 from touchline.llm.prefix_tree import SetFamily, merge_similar
 from touchline.llm.tally import Occurrences, read_tally, tally
 from touchline.llm.words import word_fingerprints
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _PROFILE = pa.schema(
     {
@@ -61,7 +61,7 @@ class JoinSettings:
 
     def __post_init__(self):
         if self.words < 1 or not 0 < self.percent <= 100:
-            raise ValueError("A shingle has at least one word, and the percentage lies in (0, 100].")
+            raise ValueError("A shingle needs a word, and the percentage lies in (0, 100].")
 
 
 def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -71,27 +71,30 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
     and links with nothing. Shingles are compared by fingerprint. Repeated rows are each returned,
     other columns are ignored, and no rows give no rows.
     """
-    packs = Packs.of(docs.select("doc_id", "text"), settings.pack_bytes)
-    profiles = _profiles(packs, docs, settings)
-    packs.discard()
-    grouped = profiles.join(_with_first_of_group(profiles, settings), "address", "left")
-    component = F.coalesce("first.doc_id", "doc_id").alias("component_id")
-    return grouped.select("doc_id", F.col("size").alias("n_shingles"), component)
+    lasting = scratch_folder(docs.sparkSession, "groups")
+    with scratch_scope(docs.sparkSession):
+        packs = Packs.of(docs.select("doc_id", "text"), settings.pack_bytes)
+        profiles = _profiles(packs, docs, settings)
+        grouped = profiles.join(_with_first_of_group(profiles, settings), "address", "left")
+        named = "size AS n_shingles", "coalesce(first.doc_id, doc_id) AS component_id"
+        return settle(grouped.selectExpr("doc_id", *named), lasting)
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Of each group one row with the least `doc_id`, unchanged. Rows without words all stay."""
-    packs = Packs.of(docs, settings.pack_bytes)
-    members = _with_first_of_group(_profiles(packs, docs, settings), settings)
-    dropped = members.where(F.col("address") != F.col("first.address")).select(
-        F.shiftright("address", ROW_BITS).alias("pack"), "address"
-    )
+    plain = with_plain_names(docs, "doc_id", "text")
+    packs = Packs.of(plain, settings.pack_bytes)
+    lasting = scratch_folder(docs.sparkSession, "dropped")
+    with scratch_scope(docs.sparkSession):
+        members = _with_first_of_group(_profiles(packs, docs, settings), settings)
+        later = members.where(F.col("address") != F.col("first.address")).select("address")
+        dropped = settle(later.withColumn("pack", F.shiftright("address", ROW_BITS)), lasting)
 
     def keep(pack: int, rows: pa.Table, noted: pa.Table) -> pa.Table:
         addresses = (pack << ROW_BITS) + np.arange(len(rows))
         return rows.filter(~np.isin(addresses, noted["address"].to_numpy()))
 
-    return packs.join(settle(dropped), keep, docs.schema)
+    return packs.join(dropped, keep, plain.schema).toDF(*docs.columns)
 
 
 def shingles(rows: pa.Table, width: int) -> Occurrences:
@@ -122,7 +125,8 @@ def _profiles(packs: Packs, docs: DataFrame, settings: JoinSettings) -> DataFram
         shared = np.flatnonzero(others)
         rarity = np.minimum(2 * np.log2(others[shared]), (1 << _CLASS_BITS) - 1).astype(np.uint64)
         tokens = rarity << 64 - _CLASS_BITS | found.keys[found.index[shared]] >> _CLASS_BITS
-        owners, bounds = owners[shared], bounds_of(np.bincount(found.row[shared], minlength=len(rows)))
+        owners = owners[shared]
+        bounds = bounds_of(np.bincount(found.row[shared], minlength=len(rows)))
 
         described = []
         for row, size in enumerate(np.bincount(found.row, minlength=len(rows)).tolist()):
@@ -164,7 +168,9 @@ def _with_first_of_group(profiles: DataFrame, settings: JoinSettings) -> DataFra
     """The `address` of each row that may have a link, and the `first` row of its group."""
     hopeful = profiles.where(F.col("digest").isNotNull())
     weight = F.greatest("shared", F.lit(settings.cell_tokens // _CELL_SETS))
-    distinct = hopeful.drop("doc_id").dropDuplicates(["digest"]).withColumnRenamed("address", "node")
+    distinct = hopeful.drop("doc_id").dropDuplicates(["digest"]).withColumnRenamed(
+        "address", "node"
+    )
     sets = settle(distinct.withColumn("load", F.least(weight / settings.cell_tokens, F.lit(1.0))))
 
     labelled = sets.drop("tokens").withColumn("label", F.col("node"))
@@ -186,7 +192,9 @@ def _part(parts: str, seed: int) -> Column:
 
 def _home_cells(sets: DataFrame) -> DataFrame:
     """Each set meets those with the same main owner: in two random cells, if they fill several."""
-    homes = sets.groupBy("home").agg(F.ceil(F.sum("load")).alias("parts"), F.count("*").alias("sets"))
+    homes = sets.groupBy("home").agg(
+        F.ceil(F.sum("load")).alias("parts"), F.count("*").alias("sets")
+    )
     placed = sets.join(materialize(homes.where("sets > 1")), "home")
     part = F.explode(F.array_distinct(F.array(_part("parts", 0), _part("parts", 1))))
     roles = F.lit(True).alias("stored"), F.lit(True).alias("probes")
@@ -216,15 +224,22 @@ def _unsettled_cells(sets: DataFrame, percent: int) -> DataFrame:
         F.min("smallest").alias("smallest"),
         F.count("*").alias("labels"),
     )
-    contested = visits.join(materialize(owners.where("labels > 1 AND smallest IS NOT NULL")), "owner")
+    contested = visits.join(materialize(owners.where("labels > 1").dropna()), "owner")
 
     in_heaviest, main = F.col("label") == F.col("heaviest"), F.col("trie") == 0
     can_reach = (100 + percent) * F.col("shared") >= percent * (F.col("size") + F.col("smallest"))
-    roles = {"stored": F.col("storable") & (in_heaviest == main), "probes": can_reach & ~(in_heaviest & main)}
+    roles = {
+        "stored": F.col("storable") & (in_heaviest == main),
+        "probes": can_reach & ~(in_heaviest & main),
+    }
     cast = contested.withColumn("trie", F.explode(F.array(F.lit(0), F.lit(1)))).withColumns(roles)
-    cast = materialize(cast.where("stored OR probes").select("owner", "trie", "node", "label", "load", *roles))
+    cast = materialize(
+        cast.where("stored OR probes").select("owner", "trie", "node", "label", "load", *roles)
+    )
 
-    parts = [F.ceil(F.sum(F.when(F.col(role), F.col("load")))).alias(f"{role}_parts") for role in roles]
+    parts = [
+        F.ceil(F.sum(F.when(F.col(role), F.col("load")))).alias(f"{role}_parts") for role in roles
+    ]
     tries = materialize(cast.groupBy("owner", "trie").agg(*parts).dropna())
     row, column = _part("stored_parts", 0), _part("probes_parts", 1)
 
@@ -234,7 +249,9 @@ def _unsettled_cells(sets: DataFrame, percent: int) -> DataFrame:
 
     as_stored = tiles("stored", "probes_parts", lambda other: F.array(row, other))
     as_probe = tiles("probes", "stored_parts", lambda other: F.array(other, column))
-    tiled = cast.join(tries, ["owner", "trie"]).withColumn("tile", F.explode(F.array_union(as_stored, as_probe)))
+    tiled = cast.join(tries, ["owner", "trie"]).withColumn(
+        "tile", F.explode(F.array_union(as_stored, as_probe))
+    )
     return tiled.select(
         F.concat(F.array("owner", "trie"), "tile").alias("cell"),
         "node",

@@ -48,7 +48,7 @@ class IndexSettings:
 def nearest_neighbours(
     vectors: DataFrame, is_query: Column, k: int = 20, settings: IndexSettings = IndexSettings()
 ) -> DataFrame:
-    """For each query row its `k` nearest other rows: `query_id`, `rank`, `vec_id` and exact `score`.
+    """Each query row's `k` nearest other rows: `query_id`, `rank`, `vec_id` and exact `score`.
 
     Ties go to the smaller id, and with fewer than `k` other rows all are returned. A row takes no
     part if its `vec_id` is null, or if its `embedding` is null, zero, of another length than most,
@@ -145,13 +145,15 @@ class PivotFiles:
         self._leads = np.split((self._prefix - entries % self._prefix).astype(float), cuts)
 
     def footrule(self, order: np.ndarray) -> np.ndarray:
-        """Each row's sum of differences in place from `order`; an absent pivot comes just after all.
+        """Each row's sum of differences in place from `order`; an absent pivot comes just last.
 
         Two prefixes without a common pivot are furthest apart, and each common one saves twice its
         smaller lead over the absent ones.
         """
         members = np.concatenate([self._members[pivot] for pivot in order])
-        leads = [np.minimum(self._leads[pivot], self._prefix - at) for at, pivot in enumerate(order)]
+        leads = [
+            np.minimum(self._leads[pivot], self._prefix - at) for at, pivot in enumerate(order)
+        ]
         saved = np.bincount(members, np.concatenate(leads), self._rows).astype(np.int64)
         return self._prefix * (self._prefix + 1) - 2 * saved
 
@@ -187,4 +189,6 @@ def _search_block(table: pa.Table, k: int, pivots: int, settings: IndexSettings)
         askers += [query] * len(best)
         rows += best.tolist()
         scores += products.tolist()
-    return pa.table({"query_id": ids[askers], "vec_id": ids[rows], "score": np.array(scores, float)})
+    return pa.table(
+        {"query_id": ids[askers], "vec_id": ids[rows], "score": np.array(scores, float)}
+    )

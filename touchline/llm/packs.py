@@ -70,6 +70,12 @@ def settle(rows: DataFrame, folder: str | None = None, **options: str) -> DataFr
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def with_plain_names(docs: DataFrame, *needed: str) -> DataFrame:
+    """All columns, those that are not needed named by their position so that none can clash."""
+    names = [name if name in needed else f"column_{at}" for at, name in enumerate(docs.columns)]
+    return docs.toDF(*names)
+
+
 @dataclass(frozen=True)
 class Packs:
     """A table of `pack` and `content`, the size of what it stands for, and how content is read."""

@@ -62,7 +62,9 @@ def merge_similar(
     """
     labels = labels.copy()
     # In sorted order each trie node is a range of sets, and forks lie where neighbours part.
-    stored = np.array(sorted(stored, key=lambda member: family.path(member).astype(">u4").tobytes()))
+    stored = np.array(
+        sorted(stored, key=lambda member: family.path(member).astype(">u4").tobytes())
+    )
     forks = np.array([_common_length(*map(family.path, pair)) for pair in pairwise(stored)], int)
 
     nodes = [(0, len(stored), 0, probes, np.zeros(len(probes), int))] if len(stored) else []

@@ -77,7 +77,7 @@ def assess_quality(
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
-    """Each document's `text_signals`, its `votes`, `p_good`, `base_failed` and whether it is `kept`.
+    """Each document's `text_signals`, `votes`, `p_good`, `base_failed` and whether it is `kept`.
 
     Too few words or too many repeated ones fail a document whatever the rules say, as they do a
     null or empty text. Repeated rows each count and are each returned, other columns are ignored,
@@ -99,7 +99,9 @@ def assess_quality(
 
 
 def fit_label_model(
-    patterns: Mapping[tuple[int, ...], int], rules: int, tolerance: float = 1e-7, limit: int = 20_000
+    patterns: Mapping[
+        tuple[int, ...], int
+    ], rules: int, tolerance: float = 1e-7, limit: int = 20_000
 ) -> LabelModel:
     """Expectation-maximisation over the number of documents with each pattern of votes."""
 

@@ -21,10 +21,10 @@ from xxhash import xxh3_128_digest
 from touchline.llm.anchors import SHORTEST_WINDOW, AnchoredTexts
 from touchline.llm.arrays import binary_array, bounds_of, changes, expand, flat_bytes
 from touchline.llm.messages import Exchange, Fields, Layout, bucket_of
-from touchline.llm.packs import PACK_BYTES, Packs, freeze, settle
+from touchline.llm.packs import PACK_BYTES, Packs, freeze, settle, with_plain_names
 from touchline.llm.run_index import RunLengthIndex
 from touchline.llm.tally import tally
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _SEGMENTS = "pack bigint, row bigint, offset bigint, owner bigint, digest binary, bytes binary"
 _MARKS = "digest binary, start bigint, end bigint"
@@ -60,11 +60,14 @@ def cut_repeats(
     """
     added = StructType.fromDDL(_RESULT)
     docs = docs.drop(*added.names)
-    packs = Packs.of(docs, settings.pack_bytes)
-    segments = _segments(packs, settings)
-    marks = _marks(segments, settings)
-    placed = [(F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")]
-    cuts = settle(segments.join(marks, "digest").select("pack", "row", *placed))
+    plain = with_plain_names(docs, "text")
+    packs = Packs.of(plain, settings.pack_bytes)
+    lasting = scratch_folder(docs.sparkSession, "cuts")
+    with scratch_scope(docs.sparkSession):
+        segments = _segments(packs, settings)
+        marked = segments.join(_marks(segments, settings), "digest")
+        placed = "offset + start AS start", "offset + end AS end"
+        cuts = settle(marked.selectExpr("pack", "row", *placed), lasting)
 
     def cut(_: int, rows: pa.Table, noted: pa.Table) -> pa.Table:
         result = rows.drop_columns("text")
@@ -72,27 +75,26 @@ def cut_repeats(
             result = result.append_column(name, values)
         return result
 
-    return packs.join(cuts, cut, StructType([*docs.drop("text").schema, *added]))
+    result = packs.join(cuts, cut, StructType([*plain.drop("text").schema, *added]))
+    return result.toDF(*docs.drop("text").columns, *added.names)
 
 
-def drop_repeated_passages(docs: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
+def drop_repeated_passages(
+    docs: DataFrame, settings: RepeatSettings = RepeatSettings()
+) -> DataFrame:
     """The documents with repeats cut from `text`, and `n_chars` to match where they have it.
 
     A document of which only white space is left goes. One without a repeat stays as it is.
     """
-    others = [docs[index].alias(f"column_{index}") for index, name in enumerate(docs.columns) if name != "text"]
-    framed = docs.select("text", F.isnull("text").alias("was_null"), *others)
-    result = cut_repeats(framed, settings, whole_characters=True)
+    plain = with_plain_names(docs, "text", "n_chars")
+    flagged = plain.withColumn("was_null", F.isnull("text"))
     text, touched = F.when(~F.col("was_null"), F.col("kept").cast("string")), F.size("spans") > 0
-
-    def restored(index: int, name: str):
-        if name == "n_chars":
-            length = F.length(text).cast(docs.schema[name].dataType)
-            return F.when(touched, length).otherwise(F.col(f"column_{index}"))
-        return text if name == "text" else F.col(f"column_{index}")
-
-    columns = [restored(index, name).alias(name) for index, name in enumerate(docs.columns)]
-    return result.where(~touched | text.rlike(r"\S")).select(columns)
+    result = cut_repeats(flagged, settings, whole_characters=True).withColumn("text", text)
+    if "n_chars" in plain.columns:
+        length = F.length("text").cast(plain.schema["n_chars"].dataType)
+        result = result.withColumn("n_chars", F.when(touched, length).otherwise(F.col("n_chars")))
+    kept = result.where(~touched | F.col("text").rlike(r"\S"))
+    return kept.select(plain.columns).toDF(*docs.columns)
 
 
 def _segments(packs: Packs, settings: RepeatSettings) -> DataFrame:
@@ -104,7 +106,8 @@ def _segments(packs: Packs, settings: RepeatSettings) -> DataFrame:
         found = texts.stretches(noted)
         stretch, piece = expand(-(-found.windows // _SEGMENT_WINDOWS))
         starts = found.start[stretch] + piece * _SEGMENT_WINDOWS
-        ends = np.minimum(starts + _SEGMENT_WINDOWS, (found.start + found.windows)[stretch]) + window - 1
+        left = found.windows[stretch] - piece * _SEGMENT_WINDOWS
+        ends = starts + np.minimum(left, _SEGMENT_WINDOWS) + window - 1
         row = np.searchsorted(texts.bounds, starts, side="right") - 1
         pieces = [texts.data[start:end].tobytes() for start, end in zip(starts, ends)]
         return pa.table(
@@ -199,7 +202,9 @@ def _marks_across_shards(listed: Packs, settings: RepeatSettings) -> DataFrame:
         ranges = _ranges(windows["digests"], segment[order], start[order], settings.min_bytes)
         return pa.Table.from_struct_array(ranges)
 
-    answers = listed.consult(_FINGERPRINTS, lambda own: (bucket_of(own["high"], buckets), own), answer)
+    answers = listed.consult(
+        _FINGERPRINTS, lambda own: (bucket_of(own["high"], buckets), own), answer
+    )
     return settle(listed.join(answers, mark, _MARKS))
 
 
@@ -211,9 +216,13 @@ def _merged(group: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     return group[new], starts[new], np.maximum.reduceat(ends, np.flatnonzero(new))
 
 
-def _ranges(digests: pa.Array, segment: np.ndarray, start: np.ndarray, window: int) -> pa.StructArray:
+def _ranges(
+    digests: pa.Array, segment: np.ndarray, start: np.ndarray, window: int
+) -> pa.StructArray:
     segment, starts, ends = _merged(segment, start, start + window)
-    return pa.StructArray.from_arrays([digests.take(segment), starts, ends], ["digest", "start", "end"])
+    return pa.StructArray.from_arrays(
+        [digests.take(segment), starts, ends], ["digest", "start", "end"]
+    )
 
 
 def _cut(texts: pa.ChunkedArray, cuts: pa.Table, whole_characters: bool) -> list[pa.Array]:
@@ -224,7 +233,8 @@ def _cut(texts: pa.ChunkedArray, cuts: pa.Table, whole_characters: bool) -> list
     if whole_characters:
         continues = np.append(data >> 6 == 0b10, False)
         for _ in range(3):
-            starts, ends = starts - continues[bounds[row] + starts], ends + continues[bounds[row] + ends]
+            starts = starts - continues[bounds[row] + starts]
+            ends = ends + continues[bounds[row] + ends]
     row, starts, ends = _merged(row, starts, ends)
 
     span_bounds = bounds_of(np.bincount(row, minlength=len(texts)))

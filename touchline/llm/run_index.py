@@ -72,7 +72,8 @@ class RunLengthIndex:
         lengths, pending, done = room.copy(), np.flatnonzero(room), 0
         while len(pending):
             differing = self._chunks[one[pending] + done] ^ self._chunks[other[pending] + done]
-            lengths[pending] = done + np.bitwise_count(~differing & (differing - 1)).astype(int) // 8
+            equal_bits = np.bitwise_count(~differing & (differing - 1)).astype(int)
+            lengths[pending] = done + equal_bits // 8
             done += 8
             pending = pending[(differing == 0) & (room[pending] > done)]
         return np.minimum(lengths, room)

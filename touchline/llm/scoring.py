@@ -65,11 +65,15 @@ class _Numbered(NamedTuple):
     bounds: np.ndarray
     words: Fields
 
-    def trigrams(self, hot: HotPairs, shards: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-        """The shards and tokens of the different trigrams, by shard, and the one around each token."""
+    def trigrams(
+        self, hot: HotPairs, shards: int
+    ) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+        """The different trigrams' shards, ascending, and tokens; and which is around each token."""
         tokens = self.tokens.astype(np.int64)
         pairs = Paths.of(np.roll(tokens, 1), tokens)
-        triples = Paths.of(pairs.index, np.where(tokens == _BOUNDARY, _BOUNDARY, np.roll(tokens, -1)))
+        triples = Paths.of(
+            pairs.index, np.where(tokens == _BOUNDARY, _BOUNDARY, np.roll(tokens, -1))
+        )
         parts = [pairs.context[triples.context], pairs.word[triples.context], triples.word]
         shard = hot.shard_of(*[self.words["id"][part] for part in parts], shards)
         numbers = np.arange(len(shard))
@@ -84,7 +88,7 @@ def score_documents(
     """Learn from the rows for which `trains` holds, and score all rows.
 
     Returns `doc_id`, `trains`, `n_tokens`, `n_known` (those seen in training), `train_tokens`, and
-    two log10 probabilities: `base_score` under add-one word frequencies and `score` under the model.
+    two log10 probabilities: `base_score` by add-one word frequencies and `score` by the model.
 
     Tokens are words with A-Z in lower case and one end mark, which is all that a null or empty text
     has. With nothing to learn from, both scores are 0. Repeated rows each count and are each
@@ -110,11 +114,17 @@ def score_documents(
 
     def score(_: int, pack: _Numbered, noted: pa.Table) -> pa.Table:
         around = pack.trigrams(hot, shards)[2]
-        found = {name: PROBABILITIES[codes[around]] for name, codes in _TRIGRAMS.answers(noted).items()}
+        found = {
+            name: PROBABILITIES[codes[around]] for name, codes in _TRIGRAMS.answers(noted).items()
+        }
         return _scores(pack, found, settings.smoothing, outcomes=train_tokens + vocabulary + 1)
 
-    answers = packs.consult(_TRIGRAMS, ask, lambda _, asked: answer_shard(asked, hot, settings.smoothing, folder))
-    scored = packs.join(answers, score, StructType([*marked.drop("text").schema, *StructType.fromDDL(_SCORES)]))
+    answers = packs.consult(
+        _TRIGRAMS, ask, lambda _, asked: answer_shard(asked, hot, settings.smoothing, folder)
+    )
+    scored = packs.join(
+        answers, score, StructType([*marked.drop("text").schema, *StructType.fromDDL(_SCORES)])
+    )
     total = F.lit(train_tokens).cast("bigint").alias("train_tokens")
     return scored.select("doc_id", "trains", "n_tokens", "n_known", total, "base_score", "score")
 
@@ -143,7 +153,9 @@ def _number_words(texts: Packs, buckets: int, often: int) -> Packs:
     def ask(rows: pa.Table) -> tuple[np.ndarray, Fields]:
         words, tokens, bounds = _tokenise(rows)
         counts = np.bincount(tokens[_in_training(rows, bounds)], minlength=len(words))
-        return bucket_of(words, buckets), {"word": words, "count": counts, "seen": np.bincount(tokens)}
+        return bucket_of(words, buckets), {
+            "word": words, "count": counts, "seen": np.bincount(tokens)
+        }
 
     def answer(bucket: int, asked: Fields) -> Fields:
         _, word = np.unique(asked["word"], return_inverse=True)
@@ -172,7 +184,8 @@ def _training_totals(packs: Packs) -> tuple[int, int]:
         own = pack.words["count"][pack.words["speaks_for"]]
         return pa.table({"tokens": [int(own.sum())], "words": [len(own)]})
 
-    totals = packs.map(count, "tokens bigint, words bigint").agg(F.sum("tokens"), F.sum("words")).first()
+    by_pack = packs.map(count, "tokens bigint, words bigint")
+    totals = by_pack.agg(F.sum("tokens"), F.sum("words")).first()
     return totals[0] or 0, totals[1] or 0
 
 
@@ -182,7 +195,9 @@ def _hot_pairs(packs: Packs, often: int) -> HotPairs:
     def count(_: int, pack: _Numbered) -> pa.Table:
         ids, common = pack.words["id"], pack.words["common"][pack.tokens]
         at = np.flatnonzero(common & np.roll(common, 1))
-        keys, pair = np.unique(pair_keys(ids[pack.tokens[at - 1]], ids[pack.tokens[at]]), return_inverse=True)
+        keys, pair = np.unique(
+            pair_keys(ids[pack.tokens[at - 1]], ids[pack.tokens[at]]), return_inverse=True
+        )
         counts = np.bincount(pair[_in_training(pack.rows, pack.bounds)[at]], minlength=len(keys))
         return pa.table({"key": keys, "seen": np.bincount(pair), "count": counts})
 

@@ -41,6 +41,7 @@ def assign_shards(
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1).alias("size"),
         _checksum(docs).alias("text_crc32"),
         F.monotonically_increasing_id().alias("serial"),
+        F.lit(0).alias("shard"),
         *[_coordinate(docs, value).alias(axis) for value, axis in zip(dimensions, axes)],
     )
     rows, whole = materialize_measured(
@@ -49,7 +50,7 @@ def assign_shards(
     total = whole["bytes"] or 1
     shards = shards or -(-total // target_bytes)
 
-    rows = rows.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)})
+    rows = rows.withColumn("leaves", F.lit(shards))
     for _ in range(max(1, (shards - 1).bit_length())):
         rows = _split_nodes(rows, {axis: whole[axis] or 1.0 for axis in axes}, total / shards)
 

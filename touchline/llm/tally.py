@@ -36,7 +36,9 @@ def tally(packs: Packs, find: Callable[[pa.Table], Occurrences], buckets: int) -
         keys, index, row = find(rows)
         first_row = np.full(len(keys), len(rows))
         np.minimum.at(first_row, index, row)
-        return bucket_of(keys, buckets), {"check": keys, "row": first_row, "count": np.bincount(index)}
+        return bucket_of(keys, buckets), {
+            "check": keys, "row": first_row, "count": np.bincount(index)
+        }
 
     def answer(_: int, asked: Fields) -> Fields:
         places = np.arange(len(asked["check"]), dtype=np.uint64)
@@ -52,6 +54,6 @@ def tally(packs: Packs, find: Callable[[pa.Table], Occurrences], buckets: int) -
 
 
 def read_tally(found: Occurrences, noted: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """For each occurrence the number of others and, if there are any, the first holder's address."""
+    """For each occurrence the number of others and, if any, the first holder's address."""
     answers = _EXCHANGE.answers(noted)
     return answers["others"][found.index], answers["owner"][found.index]

@@ -42,7 +42,7 @@ class Smoothing(NamedTuple):
 
 
 class HotPairs(NamedTuple):
-    """The ascending `pair_keys` of contexts too frequent for one shard, and their training counts."""
+    """The ascending `pair_keys` of contexts too frequent for one shard, and their counts."""
 
     keys: np.ndarray
     counts: np.ndarray
@@ -54,7 +54,9 @@ class HotPairs(NamedTuple):
         place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[place] == keys, self.counts[place], -1)
 
-    def shard_of(self, first: np.ndarray, second: np.ndarray, third: np.ndarray, shards: int) -> np.ndarray:
+    def shard_of(
+        self, first: np.ndarray, second: np.ndarray, third: np.ndarray, shards: int
+    ) -> np.ndarray:
         """A trigram's shard follows from its context, or from all three words if that is hot."""
         keys = pair_keys(first, second)
         drawn = scramble(keys + third * (self.look_up(keys) >= 0))
@@ -104,7 +106,9 @@ def answer_shard(asked: Fields, hot: HotPairs, smoothing: Smoothing, folder: str
     }
 
 
-def _build_trie(paths: list[Paths], asked: Fields, hot: HotPairs, smoothing: Smoothing) -> list[Level]:
+def _build_trie(
+    paths: list[Paths], asked: Fields, hot: HotPairs, smoothing: Smoothing
+) -> list[Level]:
     words, pairs, triples = paths
     word_counts = np.zeros(len(words.word))
     word_counts[words.index] = asked["first_count"]

@@ -12,7 +12,7 @@ _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def word_fingerprints(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The words of all texts in order, with A-Z in lower case, and the n + 1 bounds of the texts."""
+    """All words in order, with A-Z in lower case, and the n + 1 bounds between the texts."""
     data, bounds = flat_bytes(texts)
     inside = (data != 0x20) & (data - 0x09 > 0x0D - 0x09)
     joined = np.zeros(len(data) + 1, bool)
