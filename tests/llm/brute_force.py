@@ -23,9 +23,11 @@ def duplicate_groups(texts, width=5, percent=75):
     for index, shingles in enumerate(sets):
         for shingle in shingles:
             holders[shingle].append(index)
-    for a, b in {pair for held in set(map(tuple, holders.values())) for pair in combinations(held, 2)}:
+    sharing = set(map(tuple, holders.values()))
+    for a, b in {pair for held in sharing for pair in combinations(held, 2)}:
         common = len(sets[a] & sets[b])
-        if group[a] != group[b] and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
+        union = len(sets[a]) + len(sets[b]) - common
+        if group[a] != group[b] and 100 * common >= percent * union:
             low, high = sorted((group[a], group[b]))
             group = [low if label == high else label for label in group]
     return [(index, len(sets[index]), group[index]) for index in range(len(texts))]
@@ -34,7 +36,9 @@ def duplicate_groups(texts, width=5, percent=75):
 def cut_repeats(texts, window):
     """(removed spans, kept bytes) for every text."""
     encoded = [(text or "").encode() for text in texts]
-    seen = Counter(hash(data[at : at + window]) for data in encoded for at in range(len(data) - window + 1))
+    seen = Counter(
+        hash(data[at : at + window]) for data in encoded for at in range(len(data) - window + 1)
+    )
     results = []
     for data in encoded:
         spans = []
@@ -71,7 +75,9 @@ def trigram_scores(texts, trains, rounded=lambda probability: probability):
         return sum(math.log10(min(probability(gram), 1.0)) for gram in grams)
 
     known = [sum(counts[token,] > 0 for token in stream[1:]) for stream in streams]
-    return [(len(s) - 1, k, sum(singles), log_sum(s, 1), log_sum(s, 3)) for s, k in zip(streams, known)]
+    return [
+        (len(s) - 1, k, sum(singles), log_sum(s, 1), log_sum(s, 3)) for s, k in zip(streams, known)
+    ]
 
 
 def quality_counts(text):
@@ -81,6 +87,9 @@ def quality_counts(text):
     lines = [line for line in text.split("\n") if words(line)]
     triples = list(zip(found, found[1:], found[2:]))
     seen = Counter(triples)
-    covered = {at + step for at, triple in enumerate(triples) if seen[triple] > 1 for step in range(3)}
+    covered = {
+        at + step for at, triple in enumerate(triples) if seen[triple] > 1 for step in range(3)
+    }
     characters = sum(len(word.decode()) for word in found)
-    return len(found), characters, sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(covered)
+    symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(found), characters, symbols, len(lines) - len(set(lines)), len(covered)
