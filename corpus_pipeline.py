@@ -43,8 +43,14 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and `n_tokens`. A null text has none."""
-    return bpe.encode(docs, default_vocabulary()).drop("text")
+    """Replace each text by its `token_ids` and `n_tokens`, and say if they decode to it again.
+
+    A null text has no tokens.
+    """
+    vocabulary = default_vocabulary()
+    both_ways = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    return both_ways.withColumn("lossless", lossless).drop("text", "decoded")
 
 
 STAGES = [
