@@ -33,6 +33,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert all(mixed[text] >= 2 for text in clean[:6]) and len(mixed) < 36
     decoded = bpe.decode(results["byte_bpe"], default_vocabulary()).collect()
     assert Counter(row.decoded.decode() for row in decoded) == mixed
+    assert all(row.lossless for row in decoded)
 
 
 def test_the_sample_corpus_ends_without_long_repeats(spark, sample_tables):
@@ -45,4 +46,4 @@ def test_the_sample_corpus_ends_without_long_repeats(spark, sample_tables):
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns[-2:] == ["token_ids", "n_tokens"] and result.isEmpty()
+    assert result.columns[-3:] == ["token_ids", "n_tokens", "lossless"] and result.isEmpty()
