@@ -3,11 +3,13 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.helpers import AS_IF_LARGE, rows, settings
+from tests.helpers import AS_IF_LARGE, settings
 from touchline.feeds import PLAYER_FEED
-from touchline.operators.keyed import first_per_key, split_repeated
+from touchline.operators.graph import connected_components
+from touchline.operators.keyed import all_but_first, first_per_key, split_repeated
+from touchline.operators.ordered import with_rank
+from touchline.operators.overlap import frequent_pairs
 from touchline.plans.loading.bundles import MatchSet, held_metrics
 from touchline.plans.reports import standard
 from touchline.queries import all_queries
@@ -38,12 +40,34 @@ def plan_of(spark, capsys):
     return explain
 
 
+@pytest.fixture
+def plans_run_by(spark):
+    """The plans, as they were carried out, of all the work behind a result."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = history.executionsList().takeRight(100)
+        return [recent.apply(index) for index in range(recent.size())]
+
+    def run(build) -> str:
+        before = {execution.executionId() for execution in executions()}
+        build().write.format("noop").mode("overwrite").save()
+        plans = [e.physicalPlanDescription() for e in executions() if e.executionId() not in before]
+        return "\n".join(plan.partition("== Initial Plan ==")[0] for plan in plans)
+
+    return run
+
+
 @pytest.mark.parametrize("name", PURE_SQL_QUERIES)
-def test_large_tables_meet_no_broadcast_product_or_python(spark, sample_tables, plan_of, name):
+def test_large_tables_meet_no_broadcast_product_or_python(spark, sample_tables, plans_run_by, name):
     with settings(spark, AS_IF_LARGE):
-        plan = plan_of(all_queries()[name](spark, sample_tables))
+        plan = plans_run_by(lambda: all_queries()[name](spark, sample_tables))
+    assert "FileScan" in plan
     assert not re.search("Broadcast|Cartesian|Python|Pandas", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+    assert not re.search(
+        r"Window .*\n.*Sort .*\n(.*QueryStage.*\n)?.*Exchange SinglePartition", plan
+    )
 
 
 def test_a_report_opens_one_metric_and_the_columns_it_needs(loaded, plan_of):
@@ -67,19 +91,40 @@ def test_constant_tables_are_built_once_and_not_per_row(spark, sample_tables, pl
     assert "json" not in plan.lower()
 
 
-def test_a_hot_key_is_split_while_its_repeats_are_resolved(spark, plan_of):
-    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).cast("string")
-    lines = spark.range(30_000).withColumn("key", key)
-    default_rules_for_small_data = {
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with settings(spark, AS_IF_LARGE | default_rules_for_small_data):
-        first = first_per_key(split_repeated(lines, ["key"])[1], ["key"], "id")
-        assert rows(first) == [(0, "-1")]
-        assert "skew=true" in plan_of(first)
+# Spark's default rules for splitting a hot key, scaled down to a few rows.
+SPLITS_SMALL_KEYS = AS_IF_LARGE | {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+}
+
+
+def pairs_of(lines, member, group):
+    memberships = lines.selectExpr(f"{member} AS member", f"{group} AS squad", "1 AS weight")
+    return frequent_pairs(memberships, ["squad"], at_least=2)
+
+
+@pytest.mark.parametrize(
+    "job, key",
+    [
+        (lambda lines: first_per_key(split_repeated(lines, ["key"])[1], ["key"], "id"), "_block"),
+        (lambda lines: all_but_first(lines, ["key"], "id"), "key"),
+        (lambda lines: with_rank(lines, [], ["key"], "rank"), "_tie"),
+        (lambda lines: with_rank(lines, ["key"], ["id"], "rank", chunk_rows=100), "key"),
+        (lambda lines: pairs_of(lines, "key", "id"), "member"),
+        (lambda lines: pairs_of(lines, "id div 2", "key"), "squad"),
+        (lambda lines: connected_components(lines.select("id", "key")), "leader"),
+    ],
+    ids=["repeats", "later rows", "tie", "ranked group", "member", "line-up", "pool"],
+)
+def test_the_join_on_a_hot_key_is_split(spark, plans_run_by, job, key):
+    lines = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, -1, id) AS key")
+    with settings(spark, SPLITS_SMALL_KEYS):
+        plans = plans_run_by(lambda: job(lines))
+    joins = re.findall(rf"Join(\(skew=true\))? \[{key}#\d+L?\]", plans)
+    # Later joins on a line-up or member see it set aside, and earlier ones see a pool in pieces.
+    assert joins[-1 if key == "leader" else 0]
 
 
 @pytest.mark.parametrize("large, first_step", [({}, "Join"), (AS_IF_LARGE, "Aggregate")])

@@ -58,7 +58,8 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def all_but_first(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The rows whose key is that of a row with a lower `order`. Keys with a null never repeat."""
-    firsts = rows.groupBy(*key).agg(F.min(order).alias("_first"))
+    keys = rows.groupBy(*key).agg(F.min(order).alias("_first"), F.count("*").alias("_rows"))
+    firsts = materialize_counted(keys.where("_rows > 1")).rows
     return rows.join(firsts, list(key)).where(F.col(order) > F.col("_first")).select(rows.columns)
 
 

@@ -14,7 +14,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.functions.lookups import literal_array
-from touchline.sources.scratch import Counted, materialize_counted, materialize_measured
+from touchline.sources.scratch import (
+    Counted,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
 
 POSITION = "_position"
 CHUNK_ROWS = 100_000
@@ -167,10 +172,12 @@ def with_rank(
     # The hash spreads a large tie, such as all players without a goal, over many tasks.
     order = [*group, *map(F.desc, by), F.xxhash64(*rows.columns)]
     positioned = with_position(rows, order).withColumn("_tie", F.struct(*group, *by))
-    ranked = positioned.join(positioned.groupBy("_tie").agg(F.min(POSITION).alias(name)), "_tie")
+    # Spark can split a hot key of a join only if the aggregate on its other side is written first.
+    ties = materialize(positioned.groupBy("_tie").agg(F.min(POSITION).alias(name)))
+    ranked = positioned.join(ties, "_tie")
     first = F.lit(0)
     if group:
         summed = [total.alias(label) for label, total in totals.items()]
         groups = positioned.groupBy(group).agg(F.min(POSITION).alias("_first"), *summed)
-        ranked, first = ranked.join(groups, group), F.col("_first")
+        ranked, first = ranked.join(materialize(groups), group), F.col("_first")
     return ranked.select(*rows.columns, (F.col(name) - first + 1).alias(name), *totals)

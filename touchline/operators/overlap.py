@@ -26,7 +26,7 @@ def frequent_pairs(
     """
     group = list(group)
     rows = materialize(memberships.select("member", *group, "weight"))
-    regulars = rows.groupBy("member").count().where(F.col("count") >= at_least)
+    regulars = materialize(rows.groupBy("member").count().where(F.col("count") >= at_least))
     rows, measured = materialize_measured(
         _with_group_size(rows.join(regulars, "member", "left_semi"), group), largest=F.max("size")
     )
@@ -45,7 +45,7 @@ def frequent_pairs(
 
 def _with_group_size(rows: DataFrame, group: list[str]) -> DataFrame:
     sizes = rows.groupBy(group).agg(F.count("*").alias("size"))
-    return rows.join(sizes.where(F.col("size") > 1), group)
+    return rows.join(materialize(sizes.where(F.col("size") > 1)), group)
 
 
 def _sum_by_pair(meetings: DataFrame) -> DataFrame:
