@@ -1,13 +1,11 @@
 """Exact nearest neighbours of every point among all others, for vectors of a few dimensions."""
 
-import math
 import sys
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.keyed import top_per_group
@@ -17,9 +15,6 @@ from touchline.sources.scratch import materialize, materialize_counted
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELL_POINTS = 2048
-# Together these bound the collected sample to about a million vectors. Beyond it, cells grow.
-_MAX_DEPTH = 15
-_SAMPLE_PER_CELL = 32
 
 _LEAF_POINTS = 128
 _QUERIES_AT_ONCE = 16_384
@@ -28,25 +23,19 @@ _QUERIES_AT_ONCE = 16_384
 def nearest_neighbours(points: DataFrame, k: int, cell_points: int = CELL_POINTS) -> DataFrame:
     """For rows of a text `id` and a finite `vector`: `id`, `place`, `neighbour` and `distance`.
 
-    Space is cut into cells of about equal numbers of points. A point's neighbours in its own cell
+    Space is cut into cells of at most `cell_points` points. A point's neighbours in its own cell
     give a radius that must hold its true neighbours, and it then visits only the cells within that
     radius. Equal distances go to the lower id.
     """
     # Equal vectors search once, and only their k + 1 lowest ids can be anyone's neighbour.
     wanted = k + 1
-    sites, count = materialize_counted(top_per_group(points, ["vector"], ["id"], wanted, "copy"))
-    grid = _Grid.from_sample(sites, count, cell_points)
+    sites = materialize(top_per_group(points, ["vector"], ["id"], wanted, "copy"))
+    placed, levels = _cut_into_cells(sites, cell_points)
 
-    @F.pandas_udf("long")
-    def cell_of(vectors: pd.Series) -> pd.Series:
-        return pd.Series(grid.locate(np.stack(vectors)))
-
-    def plan_visits(cell: pd.DataFrame) -> pd.DataFrame:
+    def measure_reach(cell: pd.DataFrame) -> pd.DataFrame:
         askers = cell["vector"][cell["copy"] == 1].to_numpy()
-        queries = np.stack(askers)
-        radius = _search(queries, np.stack(cell["vector"]), wanted)[0][:, -1]
-        asker, target = grid.within(queries, radius)
-        return pd.DataFrame({"cell": target, "vector": askers[asker], "radius": radius[asker]})
+        radius = _search(np.stack(askers), np.stack(cell["vector"]), wanted)[0][:, -1]
+        return pd.DataFrame({"cell": "", "vector": askers, "radius": radius})
 
     def answer_visits(visits: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
         if visits.empty or cell.empty:
@@ -62,10 +51,11 @@ def nearest_neighbours(points: DataFrame, k: int, cell_points: int = CELL_POINTS
             }
         )
 
-    placed = materialize(sites.withColumn("cell", cell_of("vector")))
     visits = placed.groupBy("cell").applyInPandas(
-        plan_visits, "cell long, vector array<double>, radius double"
+        measure_reach, "cell string, vector array<double>, radius double"
     )
+    for cuts in levels:
+        visits = _descend(visits, cuts)
     found = (
         visits.groupBy("cell")
         .cogroup(placed.groupBy("cell"))
@@ -76,54 +66,60 @@ def nearest_neighbours(points: DataFrame, k: int, cell_points: int = CELL_POINTS
     return nearest.select("id", "place", "neighbour", "distance")
 
 
-@dataclass(frozen=True)
-class _Grid:
-    """Space halved `depth` times. Node n splits into nodes 2n and 2n + 1; the root is node 1."""
-
-    depth: int
-    axis: np.ndarray
-    cut: np.ndarray
-
-    @classmethod
-    def from_sample(cls, sites: DataFrame, count: int, cell_points: int) -> "_Grid":
-        depth = min(math.ceil(math.log2(max(count / cell_points, 1))), _MAX_DEPTH)
-        grid = cls(depth, np.zeros(2**depth, dtype=int), np.zeros(2**depth))
-        if depth:
-            share = min(2**depth * _SAMPLE_PER_CELL / count, 1.0)
-            sample = sites.select("vector").sample(share, seed=1).collect()
-            parts = {1: np.array([row.vector for row in sample])}
-            for node in range(1, 2**depth):
-                part = parts.pop(node)
-                upper = np.zeros(len(part), dtype=bool)
-                if len(part):
-                    grid.axis[node] = part.var(axis=0).argmax()
-                    grid.cut[node] = _middle(part[:, grid.axis[node]])
-                    upper = part[:, grid.axis[node]] > grid.cut[node]
-                parts[2 * node], parts[2 * node + 1] = part[~upper], part[upper]
-        return grid
-
-    def locate(self, vectors: np.ndarray) -> np.ndarray:
-        """The cell of each vector."""
-        row, node = np.arange(len(vectors)), np.ones(len(vectors), dtype=np.int64)
-        for _ in range(self.depth):
-            node = 2 * node + (vectors[row, self.axis[node]] > self.cut[node])
-        return node
-
-    def within(self, vectors: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a vector's index and a cell that may hold points within its radius."""
-        row, node = np.arange(len(vectors)), np.ones(len(vectors), dtype=np.int64)
-        for _ in range(self.depth):
-            offset = vectors[row, self.axis[node]] - self.cut[node]
-            lower, upper = offset <= radius[row], -offset <= radius[row]
-            row = np.concatenate([row[lower], row[upper]])
-            node = np.concatenate([2 * node[lower], 2 * node[upper] + 1])
-        return row, node
-
-
-def _middle(values: np.ndarray) -> float:
-    """The median, lowered if need be so that some value lies above it."""
-    below_top = values[values < values.max()]
-    return min(np.median(values), below_top.max()) if len(below_top) else values[0]
+def _cut_into_cells(sites: DataFrame, cell_points: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The sites with their `cell`, and the table of cuts of each level.
+
+    Every cell that is too full is halved, until none is. A cell's name is its path: `-` for the
+    lower half and `+` for the upper.
+    """
+    placed, levels = sites.withColumn("cell", F.lit("")), []
+    some = sites.select(F.size("vector")).first()
+    while some:
+        cuts, crowded = materialize_counted(_median_cuts(placed, some[0], cell_points))
+        if not crowded:
+            break
+        levels.append(cuts)
+        upper = (_offset() > 0) | ((_offset() == 0) & F.col("cut_is_top"))
+        half = F.when(upper, "+").when(~upper, "-")
+        halved = placed.join(cuts, "cell", "left").withColumn("cell", F.concat_ws("", "cell", half))
+        placed = materialize(halved.select(placed.columns))
+    return placed, levels
+
+
+def _median_cuts(placed: DataFrame, dimensions: int, cell_points: int) -> DataFrame:
+    """For each cell that is too full, the `axis` on which it varies most and its median."""
+
+    def along(axis: int) -> Column:
+        value = F.col("vector")[axis]
+        median = F.percentile_approx(value, 0.5, 100)
+        cut = F.struct(
+            F.var_pop(value).alias("variance"),
+            F.lit(axis).alias("axis"),
+            median.alias("cut"),
+            (median == F.max(value)).alias("cut_is_top"),
+        )
+        return F.when(F.min(value) < F.max(value), cut)
+
+    widest = F.array_max(F.array(*map(along, range(dimensions))))
+    cells = placed.groupBy("cell").agg(F.when(F.count("*") > cell_points, widest).alias("widest"))
+    return cells.dropna().select("cell", "widest.axis", "widest.cut", "widest.cut_is_top")
+
+
+def _offset() -> Column:
+    return F.col("vector")[F.col("axis")] - F.col("cut")
+
+
+def _descend(visits: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Pass each visit of a cell that was cut on to the halves within its radius."""
+    halves = F.array(
+        F.when(F.isnull("cut"), ""),
+        F.when(_offset() <= F.col("radius"), "-"),
+        F.when(-_offset() <= F.col("radius"), "+"),
+    )
+    onward = visits.join(cuts, "cell", "left").withColumn(
+        "half", F.explode(F.array_compact(halves))
+    )
+    return onward.select(F.concat("cell", "half").alias("cell"), "vector", "radius")
 
 
 def _search(queries: np.ndarray, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

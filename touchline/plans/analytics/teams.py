@@ -126,7 +126,7 @@ def year_over_year(warehouse: Warehouse) -> DataFrame:
 
 def metric_correlations(warehouse: Warehouse) -> DataFrame:
     """The correlation of every two team metrics, over the performances that have both."""
-    slugs = list(dict.fromkeys(warehouse.slugs_by_id().values()))
+    slugs = warehouse.recorded_slugs(TEAM_STAT)
     sheet = warehouse.sheet(TEAM_STAT, slugs).drop("event_id", "team_id")
     names = literal_array(slugs, "string")
     return pairwise_correlations(sheet).select(

@@ -30,7 +30,7 @@ def expected_goals(warehouse: Warehouse) -> DataFrame:
 
 def impute_team_metric(warehouse: Warehouse, slug: str = "chances_created") -> DataFrame:
     """An `estimate` of one metric from all others, beside the `observed` value if there is one."""
-    others = [name for name in dict.fromkeys(warehouse.slugs_by_id().values()) if name != slug]
+    others = [name for name in warehouse.recorded_slugs(TEAM_STAT) if name != slug]
     inputs = [f"input_{index}" for index in range(len(others))]
     wide = warehouse.sheet(TEAM_STAT, [slug, *others])
     sheet = wide.toDF("event_id", "team_id", "observed", *inputs)

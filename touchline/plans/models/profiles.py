@@ -82,9 +82,15 @@ def similar_players(
 
 
 def player_roles(
-    warehouse: Warehouse, roles: int = 6, slugs: Sequence[str] = PLAYER_MEASURES
+    warehouse: Warehouse,
+    roles: int = 6,
+    slugs: Sequence[str] = PLAYER_MEASURES,
+    max_steps: int = 300,
 ) -> DataFrame:
-    """Players grouped by k-means, each with the `distance` to the mean of their cluster."""
+    """Players grouped by k-means, each with the `distance` to the mean of their cluster.
+
+    It is an error if the clusters have not settled after `max_steps`.
+    """
     profiles = standard_profiles(warehouse, PLAYER_STAT, slugs)
     measures = _measures(profiles)
     origin = [0.0] * len(measures)
@@ -92,7 +98,7 @@ def player_roles(
     def distances(points: Sequence) -> Column:
         return F.array([squared_distance(measures, point) for point in points])
 
-    centres = [origin] if profiles.isEmpty() else _fit_centres(profiles, roles)
+    centres = [origin] if profiles.isEmpty() else _fit_centres(profiles, roles, max_steps)
     misfit = F.array_min("to_centres")
     while True:
         assigned = profiles.withColumn("to_centres", distances(centres)).withColumn(
@@ -113,15 +119,18 @@ def player_roles(
     return assigned.select(F.col("id").alias("player_id"), "cluster_id", distance.alias("distance"))
 
 
-def _fit_centres(profiles: DataFrame, count: int) -> list:
+def _fit_centres(profiles: DataFrame, count: int, max_steps: int) -> list:
     """The centres of the tightest of a few k-means runs."""
     points = profiles.select(array_to_vector(F.array(_measures(profiles))).alias("features"))
     models = in_parallel(
         profiles.sparkSession,
-        lambda seed: KMeans(k=count, seed=seed, maxIter=40, tol=0.01).fit(points),
+        lambda seed: KMeans(k=count, seed=seed, maxIter=max_steps, tol=0.01).fit(points),
         range(_KMEANS_STARTS),
     )
-    return min(models.values(), key=lambda model: model.summary.trainingCost).clusterCenters()
+    settled = [model for model in models.values() if model.summary.numIter < max_steps]
+    if not settled:
+        raise ArithmeticError(f"The clusters did not settle in {max_steps} steps.")
+    return min(settled, key=lambda model: model.summary.trainingCost).clusterCenters()
 
 
 def style_components(

@@ -14,8 +14,6 @@ from touchline.warehouse import Warehouse
 
 OUTCOMES = ("home", "draw", "away")
 
-# For a forecast, a rout or a typing slip says no more than a win by this many goals.
-_TELLING_MARGIN = 4.0
 _FORECAST_PENALTY = 10.0
 
 
@@ -38,13 +36,14 @@ def strength_ratings(
     )
 
 
-def forecast_outcomes(warehouse: Warehouse) -> DataFrame:
+def forecast_outcomes(warehouse: Warehouse, telling_margin: float = 4.0) -> DataFrame:
     """The chances of a home win, draw and away win for each held-out result.
 
     Teams are rated on the other results, an unseen team counting as average. A logistic model then
-    turns the gap between two ratings into chances.
+    turns the gap between two ratings into chances. A rout or a typing slip says no more than a win
+    by `telling_margin` goals.
     """
-    margin = F.greatest(F.least("margin", F.lit(_TELLING_MARGIN)), F.lit(-_TELLING_MARGIN))
+    margin = F.greatest(F.least("margin", F.lit(telling_margin)), F.lit(-telling_margin))
     results = materialize(
         _comparisons(match_results(warehouse)).select(
             "event_id", "a", "b", margin.alias("margin"), outcome().alias("outcome")

@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 from touchline.functions.vectors import dot
 from touchline.operators.frames import local_frame
 
-# Values beyond these quantiles of the training rows are taken for typing slips and pulled in.
-_TRUSTED_QUANTILES = (0.001, 0.999)
-
 
 def held_out(id_column: str) -> Column:
     """True for the fifth of all ids that end in 0 or 5. Such rows are scored but not learned."""
@@ -28,13 +25,19 @@ def _vectorised(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector("features"))
 
 
-def fit_count_model(training: DataFrame, inputs: Sequence[str], target: str) -> Column:
+def fit_count_model(
+    training: DataFrame,
+    inputs: Sequence[str],
+    target: str,
+    trusted_quantiles: tuple[float, float] = (0.001, 0.999),
+) -> Column:
     """Learn a figure that cannot be negative by linear regression, and return its estimate.
 
     Inputs may be null: a gap is filled with the median and flagged, so the model can allow for it.
-    Without training rows the estimate is 0.
+    Values beyond the `trusted_quantiles` are taken for typing slips and pulled in. Without training
+    rows the estimate is 0.
     """
-    low, high = _TRUSTED_QUANTILES
+    low, high = trusted_quantiles
     ranges = training.agg(
         *[F.percentile_approx(name, [low, 0.5, high]).alias(name) for name in [*inputs, target]]
     ).first()
@@ -56,12 +59,16 @@ def fit_count_model(training: DataFrame, inputs: Sequence[str], target: str) ->
 
 
 def fit_class_model(
-    training: DataFrame, features: Sequence[Column], label: str, classes: Sequence[str]
+    training: DataFrame,
+    features: Sequence[Column],
+    label: str,
+    classes: Sequence[str],
+    max_steps: int = 200,
 ) -> dict[str, Column]:
     """Learn `label` by multinomial logistic regression, and return each class's log-odds score.
 
     One neutral example per class is added, as in Laplace smoothing, so that every class stays
-    possible even if the training rows never show it.
+    possible even if the training rows never show it. It is an error if `max_steps` are too few.
     """
     number = F.array_position(F.lit(list(classes)), F.col(label)) - 1
     neutral = local_frame(
@@ -69,7 +76,11 @@ def fit_class_model(
         [([0.0] * len(features), float(index)) for index in range(len(classes))],
         "features array<double>, label double",
     ).coalesce(1)
-    regression = LogisticRegression(family="multinomial", regParam=0.01, maxIter=50, tol=1e-4)
+    regression = LogisticRegression(
+        family="multinomial", regParam=0.01, maxIter=max_steps, tol=1e-4
+    )
     model = regression.fit(_vectorised(_examples(training, features, number).union(neutral)))
+    if model.summary.totalIterations >= max_steps:
+        raise ArithmeticError(f"The class model did not settle in {max_steps} steps.")
     fitted = zip(classes, model.coefficientMatrix.toArray(), model.interceptVector.toArray())
     return {name: dot(features, weights) + float(offset) for name, weights, offset in fitted}

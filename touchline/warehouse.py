@@ -8,21 +8,15 @@ from pyspark.sql import functions as F
 from touchline import schema
 from touchline.functions.lookups import literal_map
 from touchline.functions.numeric import finite, is_finite
-from touchline.operators.frames import local_frame, union_labelled
+from touchline.operators.frames import local_frame, union_all, union_labelled
 from touchline.schema import Table
 from touchline.sources.tables import table_path
 
-# Each metric is a column of a feed, so a real catalog is far smaller. Jobs that need the whole
-# list as a schema check it against this bound and fail rather than work on a part of it.
-MAX_METRICS = 10_000
-
 
 def collect_catalog(entries: DataFrame) -> dict[int, str]:
     """The slugs of some catalog rows by their id, in slug order."""
-    found = entries.select("statistic_id", "slug").orderBy("slug").take(MAX_METRICS + 1)
-    if len(found) > MAX_METRICS:
-        raise ValueError(f"A job cannot work on more than {MAX_METRICS} metrics at once.")
-    return dict(found)
+    found = entries.select("statistic_id", "slug").collect()
+    return dict(sorted(found, key=lambda entry: entry.slug or ""))
 
 
 def _table(table: Table) -> property:
@@ -77,13 +71,15 @@ class Warehouse:
     def totals(self, tables: Sequence[Table] = schema.TABLES) -> DataFrame:
         """Per table: `row_count`, and `value_total`, the sum of its finite fact values or null."""
 
-        def total(table: Table) -> DataFrame:
+        def terms(table: Table) -> DataFrame:
             value = finite("value") if table in schema.FACT_TABLES else F.lit(None).cast("double")
-            return self[table].agg(
-                F.count("*").alias("row_count"), F.sum(value).alias("value_total")
-            )
+            return self[table].select(F.lit(1).alias("rows"), value.alias("value"))
 
-        return union_labelled("table_name", {table.name: total(table) for table in tables})
+        zeros = [(table.name, 0) for table in tables]
+        empty = local_frame(self.spark, zeros, "table_name string, rows int")
+        found = union_labelled("table_name", {table.name: terms(table) for table in tables})
+        sums = F.sum("rows").alias("row_count"), F.sum("value").alias("value_total")
+        return union_all([empty.coalesce(1), found]).groupBy("table_name").agg(*sums)
 
     def row_counts(self, tables: Sequence[Table] = schema.TABLES) -> dict[Table, int]:
         """The number of rows of each table."""
@@ -92,7 +88,7 @@ class Warehouse:
         return {table: counts.get(table.name, 0) for table in tables}
 
     def last_id(self, table: Table) -> int:
-        """The id that the catalog or a fact table counts on from: its largest so far, or 0."""
+        """The id that the catalog or a fact table counts on from: the largest it ever held."""
         if table.name not in self._last_ids:
             self._last_ids[table.name] = self[table].agg(F.max(table.primary_key)).first()[0] or 0
         return self._last_ids[table.name]
@@ -102,6 +98,12 @@ class Warehouse:
         wanted = F.lit(True) if slugs is None else F.col("slug").isin(list(slugs))
         return collect_catalog(self.metric.where(wanted))
 
+    def recorded_slugs(self, table: Table) -> list[str]:
+        """The slugs that have facts in a table, in order. The catalog may list many more."""
+        used = self[table].select("statistic_id").distinct()
+        entries = collect_catalog(self.metric.join(used, "statistic_id", "left_semi"))
+        return list(dict.fromkeys(entries.values()))
+
     def facts(self, table: Table, slugs: Sequence[str]) -> DataFrame:
         """The facts of some metrics, with their `slug`.
 
