@@ -13,7 +13,7 @@ from touchline import Warehouse
 from touchline.operators.frames import local_frame
 from touchline.schema import TABLES, TABLES_BY_NAME
 
-INPUT_TABLES = ["team_feed", "player_feed", "csv_files", "delete_requests"]
+INPUT_TABLES = ["team_feed", "player_feed", "csv_files", "delete_requests", "lineups"]
 INPUT_TABLES += [table.name for table in TABLES]
 
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int"}

@@ -18,6 +18,7 @@ from touchline.operators.graph import connected_components, steps_from
 from touchline.operators.keyed import first_per_key, repeated_keys, split_repeated, top_per_group
 from touchline.operators.neighbours import nearest_neighbours
 from touchline.operators.overlap import frequent_pairs
+from touchline.operators.spelling import like_spellings
 
 
 @pytest.fixture
@@ -184,6 +185,20 @@ def test_nearest_neighbours_are_exact(large, count, cell_points):
     assert_rows(nearest_neighbours(points, 5, cell_points), expected)
 
 
+@pytest.mark.parametrize("at_least", [0.6, 0.85])
+def test_like_spellings_equal_a_comparison_of_all_pairs(spark, at_least):
+    draw = random.Random(5)
+    texts = {"".join(draw.choices("ab", k=draw.randint(1, 14))) for _ in range(150)} | {"ab" * 50}
+    known = local_frame(
+        spark, [(1, text) for text in texts | {"b" + "ab" * 47}], "g int, text string"
+    )
+    sought = known.withColumnRenamed("text", "sought")
+    longer = F.greatest(F.length("text"), F.length("sought"))
+    close = (longer - F.levenshtein("text", "sought")) / longer >= at_least
+    found = like_spellings(known, sought, ["g"], at_least).select("text", "sought")
+    assert_rows(found, rows(known.join(sought, "g").where(close).select("text", "sought")))
+
+
 def test_correlations_cope_with_gaps_offsets_and_constants(large):
     draw = np.random.default_rng(4)
     x = draw.integers(0, 100, 300).astype(float)

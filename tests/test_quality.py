@@ -1,13 +1,17 @@
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import product
 
 import pytest
 
 from tests.helpers import assert_rows, feed, rows, warehouse
 from tests.samples import PLAYER_HEADER, TEAM_HEADER
 from touchline.operators.frames import local_frame
+from touchline.plans.analytics.teams import metric_correlations
 from touchline.plans.loading.loader import load_feeds
+from touchline.plans.models.predictions import impute_team_metric
 from touchline.plans.quality import constraints, facts, feeds
 from touchline.plans.quality.identities import resolve_players
+from touchline.schema import METRIC
 
 AUDITS = {
     constraints.check_unique: 11,
@@ -81,42 +85,65 @@ def test_outliers_skip_constant_metrics_and_infinities(spark):
     assert_rows(facts.outliers(stored), [("wh_team_stat", 49, "a", 50.0, 7.0)])
 
 
-def test_duplicate_ids_are_merged_and_namesakes_kept_apart(spark):
-    # All names are made up for the test. The number is both the match and the day of sending.
-    listed = [
-        ("a2", "MÜLLER, JÖRG", "A", 1, "DF"),
-        ("a3", "Jorg Muler", "A", 2, None),
-        ("b1", "Ana Ruiz Soler", "A", 3, "MF"),
-        ("b2", "Ana Ruiz Soler", "A", 3, "MF"),
-        ("c1", "Bo Lindqvist", "A", 4, "GK"),
-        ("c2", "Bo Lindqvist", "A", 5, "FW"),
-        ("d1", "Cy Okonkwo", "A", 6, "FW"),
-        ("d2", "Cy Okonkwo", "B", 7, "FW"),
-        ("e1", "Di Marchetti", "A", 8, "FW"),
-        ("e2", "Di Marchetti", "A", 9, "FW"),
-        ("e2", "Di Marchetti", "B", 10, "FW"),
-        ("e3", "Di Marchetti", "B", 8, "FW"),
-        ("f1", "Eli", "A", 11, "FW"),
-        ("f2", "Edi", "A", 12, "FW"),
-        ("g1", None, "A", 13, "FW"),
-        ("g2", None, "A", 14, "FW"),
-        (None, "Jörg Müller", "A", 1, "GK"),
+def test_only_a_handover_merges_ids(spark):
+    # All names are made up for the test. A number is both a match and its day of the year.
+    careers = [
+        ("a1", "Jörg Müller", "A", "DF", [1, 2, 3]),
+        ("a2", "MÜLLER, JÖRG", "A", "DF", [4, 5, 6]),
+        ("a3", "Jorg Muler", "A", "DF", [7, 8, 9]),
+        ("b1", "Luis Diaz", "A", "FW", [1, 2, 3]),
+        ("b2", "Luis Dias", "A", "FW", [5, 6, 7]),
+        ("keeper1", "Bo Lindqvist", "A", "GK", [1, 3, 5, 7]),
+        ("keeper2", "Bo Lindqvist", "A", "GK", [2, 4, 6, 8]),
+        ("pair1", "Ana Ruiz Soler", "A", "MF", [1, 2, 3]),
+        ("pair2", "Ana Ruiz Soler", "A", "MF", [3, 4, 5]),
+        ("post1", "Cy Okonkwo", "A", "GK", [1, 2, 3]),
+        ("post2", "Cy Okonkwo", "A", "FW", [4, 5, 6]),
+        ("club1", "Di Marchetti", "A", "FW", [1, 2, 3]),
+        ("club2", "Di Marchetti", "B", "FW", [4, 5, 6]),
+        ("once1", "Mario Lopez", "A", "MF", [1]),
+        ("once2", "Marco Lopez", "A", "MF", [2]),
+        ("late1", "Eli Novak", "A", "DF", [1, 2, 3]),
+        ("late2", "Eli Novak", "A", "DF", [200, 201, 202]),
+        ("kin1", "Fay Brandt", "A", "DF", [1, 2, 3]),
+        ("kin2", "Gus Brandt", "A", "DF", [4, 5, 6]),
+        ("blank1", None, "A", "FW", [1, 2, 3]),
+        ("blank2", None, "A", "FW", [4, 5, 6]),
+        (None, "Jörg Müller", "A", "GK", [1]),
     ]
+    listed = [(day, *career) for *career, days in careers for day in days]
     player_feed = local_frame(
         spark,
         [
-            (line, datetime(2024, 1, day, 12), f"m{day}", player, name, team, position)
-            for line, (player, name, team, day, position) in enumerate(listed)
+            (line, datetime(2024, 1, 1) + timedelta(day), f"m{day}", *career)
+            for line, (day, *career) in enumerate(listed)
         ],
         "line_id bigint, sent_at timestamp_ntz, event_id string, player_id string,"
         " player_name string, team_id string, position string",
     )
+    names = {"old1": "Mario Lopes", "old2": "Marco Lopes", "met1": "Ida Roth", "met2": "Ida Roth"}
+    matches = {"old1": "x", "old2": "y", "met1": "x", "met2": "x", "unnamed": "x"}
     stored = warehouse(
         spark,
-        player=[("a1", "Jörg Müller"), ("h1", "Flo Unlisted")],
-        player_stat=[(1, "old", "a1", "A", 1, 1.0), (2, "old", "i1", "A", 1, 1.0)],
+        player=[*names.items(), ("idle", "Flo Unlisted")],
+        player_stat=[(n, match, p, "C", 1, 1.0) for n, (p, match) in enumerate(matches.items())],
     )
-    expected = [(player, "a1", 3, "duplicate") for player in ("a1", "a2", "a3")]
-    expected += [(p, p, 1, "namesake") for p in "b1 b2 c1 c2 d1 d2 e1 e2 e3".split()]
-    expected += [(p, p, 1, "unique") for p in "f1 f2 g1 g2 h1 i1".split()]
+    expected = [(player, "a1", 3, "duplicate", None) for player in ("a1", "a2", "a3")]
+    expected += [(player, "b1", 2, "duplicate", None) for player in ("b1", "b2")]
+    expected += [(player, player, 1, "unique", None) for player in ("idle", "unnamed")]
+    apart = {"namesake": "keeper pair post club met", "unique": "kin blank"}
+    for status, stems in (apart | {"candidate": "once late old"}).items():
+        for stem, (own, other) in product(stems.split(), ("12", "21")):
+            candidate = stem + other if status == "candidate" else None
+            expected.append((stem + own, stem + own, 1, status, candidate))
     assert_rows(resolve_players(stored, player_feed).drop("name"), expected)
+
+
+def test_jobs_on_all_metrics_cope_with_a_huge_catalog(spark, loaded):
+    before = loaded.warehouse()
+    unused = spark.range(100, 10_100).selectExpr("id", "concat('x', id)", "'X'")
+    loaded.commit(append={METRIC.name: unused.toDF(*METRIC.columns).coalesce(1)})
+    after = loaded.warehouse()
+    assert facts.metric_coverage(after).count() == 2 * 10_006
+    assert_rows(metric_correlations(after), rows(metric_correlations(before)))
+    assert impute_team_metric(after).count() == 13

@@ -88,3 +88,10 @@ def resolve_duplicate_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player id with the person it belongs to, keeping namesakes apart."""
     warehouse = open_warehouse(spark, data_dir)
     return identities.resolve_players(warehouse, tables.player_feed(spark, data_dir))
+
+
+def link_reregistered_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that the newest team sheets show to be, or perhaps to be, one person's."""
+    sheets = tables.player_feed(spark, data_dir), tables.lineups(spark, data_dir)
+    resolved = identities.resolve_players(open_warehouse(spark, data_dir), *sheets)
+    return resolved.where("status IN ('duplicate', 'candidate')")

@@ -26,6 +26,11 @@ def both_feeds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return team_feed(spark, folder), player_feed(spark, folder)
 
 
+def lineups(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw team sheets: who was listed in the newest matches. They have no metrics."""
+    return spark.read.parquet(table_path(folder, "lineups"))
+
+
 def csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered CSV files, one unparsed file per row, numbered in order of arrival."""
     return spark.read.schema(DELIVERIES_SCHEMA).parquet(table_path(folder, "csv_files"))
