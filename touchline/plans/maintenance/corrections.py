@@ -58,17 +58,23 @@ def replace_matches(store: Store, raw: DataFrame, kind: FeedKind = PLAYER_FEED)
     """Swap all facts of each stored match that the feed has facts for, and report per match.
 
     The swap is one commit, so a reader or a restart sees a match's old facts or its new ones and
-    never a mix. New ids follow those of the facts that stay, so a rerun gives the same table.
+    never a mix. A match that has these facts already keeps them and their ids, so a rerun changes
+    nothing.
     """
     stored, table = store.warehouse(), kind.table
     rows, catalog = resent_rows(raw, kind, stored)
-    replaced = bundles.MatchSet(facts.unpivot_numbers(rows, kind))
-    if replaced.count:
-        kept = stored[table].join(replaced.events, "event_id", "left_anti")
-        last_id = kept.agg(F.max(table.primary_key)).first()[0] or 0
-        found = bundles.from_feed(rows, kind, bundles.numbers_in_columns(rows, catalog))
-        fresh = bundles.numbered_facts(found, table, after=last_id)
-        store.commit(remove={table.name: replaced.events}, append={table.name: fresh.rows})
+    found = bundles.from_feed(rows, kind, bundles.numbers_in_columns(rows, catalog))
+    found = materialize(found.where(F.size("numbers") > 0))
+    replaced = bundles.MatchSet(found)
+
+    sent = found.select(*table.sort_by, F.explode("numbers").alias("statistic_id", "value"))
+    held = replaced.keep(stored[table].select(sent.columns))
+    sides = sent.withColumn("side", F.lit(1)).unionByName(held.withColumn("side", F.lit(-1)))
+    balance = sides.groupBy(sent.columns).agg(F.sum("side").alias("surplus"))
+    changed = bundles.MatchSet(balance.where("surplus != 0"))
+    if changed.count:
+        fresh = bundles.numbered_facts(changed.keep(found), table, after=stored.last_id(table))
+        store.commit(remove={table.name: changed.events}, append={table.name: fresh.rows})
 
     removed = stored[table].groupBy("event_id").agg(F.count("*").alias("facts_removed"))
     written = (

@@ -1,7 +1,8 @@
 """File operations on any file system that the session can reach, with its credentials."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,24 +40,60 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().toString() if found else None
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
-    system, location = locate(spark, path)
-    stream = system.open(location)
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The paths, from the folder on and in order, of all files below it that are not hidden."""
+    system, location = locate(spark, folder)
+    found = []
+    for status in system.listStatus(location):
+        name = status.getPath().getName()
+        if name.startswith((".", "_")):
+            continue
+        if status.isDirectory():
+            found += [f"{name}/{inner}" for inner in data_files(spark, f"{folder}/{name}")]
+        else:
+            found.append(name)
+    return sorted(found)
+
+
+@contextmanager
+def own_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a folder with a new name inside `parent`, and remove it when the block ends."""
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    system, location = locate(spark, folder)
+    system.mkdirs(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        yield folder
     finally:
-        stream.close()
+        system.delete(location, True)
+
+
+def replace(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another path on the same file system, in place of any file that is there."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    system, location = locate(spark, target)
+    system.mkdirs(location.getParent())
+    if not system.rename(hadoop.Path(source), location):
+        hadoop.FileUtil.copy(system, hadoop.Path(source), system, location, False, system.getConf())
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Give a small file this content."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(bytearray(content))
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a new file appear whole or not at all. Raises FileExistsError if it is there."""
     system, target = locate(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
+    write_bytes(spark, draft.toString(), text.encode())
     if system.exists(target) or not system.rename(draft, target):
         raise FileExistsError(path)

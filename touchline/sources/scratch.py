@@ -44,10 +44,13 @@ def _session_folder(spark: SparkSession, shared: str) -> str:
     return folder
 
 
+def _parent_folder(spark: SparkSession) -> str:
+    return _scope.get() or _session_folder(spark, shared_folder(spark))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path that lasts as long as the current scope, or else as long as the session."""
-    parent = _scope.get() or _session_folder(spark, shared_folder(spark))
-    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_parent_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(
@@ -91,12 +94,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     For jobs that end in a write, above all the batches of a stream that runs for months.
     """
-    folder = scratch_folder(spark, "job")
-    system, location = files.locate(spark, folder)
-    system.mkdirs(location)
-    token = _scope.set(folder)
-    try:
-        yield
-    finally:
-        _scope.reset(token)
-        system.delete(location, True)
+    with files.own_folder(spark, _parent_folder(spark), "job") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)

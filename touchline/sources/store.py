@@ -3,11 +3,12 @@
 Every write goes to a new folder, `<root>/<table>/write_id=<id>`. It becomes part of the table when
 a small JSON file in `<root>/_commits` lists it. A job that dies half way therefore leaves nothing
 that a reader or a restart could take for stored rows, and several tables can change together.
-Existing files are never changed or removed.
+Existing files are never changed or removed: one that loses rows is written anew, and retired.
 """
 
 import copy
 import json
+import re
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
@@ -25,20 +26,39 @@ from touchline.warehouse import Warehouse
 
 Rows = Mapping[str, DataFrame]
 
+_FILE = "_file"
+# A file goes by its path without this. If a store wrote it, that starts with the id of the write,
+# so that the store can be moved. Any other starts with a slash.
+_FILE_PREFIX = r"^.*/write_id=|^[^/]*/*(?=/)"
+
 
 class StaleStoreError(RuntimeError):
     """Another writer committed after this store was opened; open it again and rerun the job."""
 
 
 def _entry(schema: StructType, parts: Sequence[str] = ()) -> dict:
-    """A table in the commit file. A part is the id of a write, or the path of a cloned folder."""
-    return {"schema": schema.toNullable().jsonValue(), "parts": list(parts)}
+    """A table in the commit file. A part is the id of a write, or the path of a cloned folder.
+
+    `retired` lists, by part, the files that no longer count.
+    """
+    return {"schema": schema.toNullable().jsonValue(), "parts": list(parts), "retired": {}}
+
+
+def _widened(entry: dict, schema: StructType) -> dict:
+    """The entry with the columns that it lacks, such as a feed's new metrics, added."""
+    known = StructType.fromJson(entry["schema"])
+    fields = [*known, *(field for field in schema if field.name not in known.names)]
+    return entry | {"schema": StructType(fields).toNullable().jsonValue()}
 
 
 def _is_cloned(part: str) -> bool:
     return "/" in part
 
 
+def _file_key(path: str) -> str:
+    return re.sub(_FILE_PREFIX, "", path)
+
+
 def _parquet_options(table: Table) -> dict[str, str]:
     """Store rising ids as differences, which halves a fact table, and add Bloom filters."""
     return {
@@ -57,7 +77,7 @@ class Store:
         self.root = files.absolute(spark, root)
         latest = files.last_match(spark, f"{self.root}/_commits/*.json")
         empty = {"version": 0, "tables": {}, "batches": {}}
-        self._state = json.loads(files.read_text(spark, latest)) if latest else empty
+        self._state = json.loads(files.read_bytes(spark, latest)) if latest else empty
 
     def __contains__(self, name: str) -> bool:
         return name in self._state["tables"]
@@ -72,9 +92,13 @@ class Store:
         return self._state["batches"].get(stream, -1)
 
     def folders(self, name: str) -> list[str]:
-        """The Parquet folders that make up a table now, for other tools to read."""
+        """The folders in which a table's `files` lie."""
         return [self._folder(name, part) for part in self._parts(name)]
 
+    def files(self, name: str) -> list[str]:
+        """The Parquet files that make up a table now, for other tools to read."""
+        return [path for part in self._parts(name) for path in self._files(name, part)]
+
     def unused_folders(self) -> list[str]:
         """Folders that no table lists: replaced rows, and writes that are not committed.
 
@@ -85,8 +109,8 @@ class Store:
         return [folder for folder in found if folder not in used]
 
     def read(self, name: str) -> DataFrame:
-        """The committed rows of a table, with the schema it was created with."""
-        return self._scan(name, self._parts(name)).drop("write_id")
+        """The committed rows of a table, in the order of its columns."""
+        return self._scan(name, self._parts(name), located=False).drop("write_id")
 
     def warehouse(self) -> Warehouse:
         """The warehouse tables as they are now; later commits do not show in it."""
@@ -97,8 +121,8 @@ class Store:
 
     def create(self, tables: Iterable[Table] = TABLES) -> None:
         """Create the declared tables that are absent, empty. Existing ones stay untouched."""
-        if absent := {t.name: _entry(t.schema) for t in tables if t.name not in self}:
-            self._publish(absent)
+        if absent := [table for table in tables if table.name not in self]:
+            self._publish({table.name: _entry(table.schema) | {"last_id": 0} for table in absent})
 
     def clone(self, location: str, tables: Iterable[Table] = TABLES) -> None:
         """Create absent tables as copies of those of another store or of a folder of tables.
@@ -108,11 +132,17 @@ class Store:
         """
         source = Store(self.spark, location)
 
-        def paths(name: str) -> list[str]:
-            return source.folders(name) if source.version else [table_path(source.root, name)]
+        def entry(table: Table) -> dict:
+            name = table.name
+            if not source.version:
+                return _entry(table.schema, [table_path(source.root, name)])
+            retired = {source._folder(name, p): keys for p, keys in source._retired(name).items()}
+            return source._state["tables"][name] | {
+                "parts": source.folders(name), "retired": retired
+            }
 
         if absent := [table for table in tables if table.name not in self]:
-            self._publish({table.name: _entry(table.schema, paths(table.name)) for table in absent})
+            self._publish({table.name: entry(table) for table in absent})
 
     def commit(
         self,
@@ -124,7 +154,7 @@ class Store:
         """Change several tables in one step. New rows may be derived from the tables they change.
 
         `remove` gives values of some of a table's columns. The stored rows that have them go before
-        any are appended, and only folders with such rows are written anew. `batch` records a
+        any are appended, and only the files with such rows are written anew. `batch` records a
         stream's progress in the same step, so that a batch delivered again is recognised.
         """
         append, replace, remove = append or {}, replace or {}, remove or {}
@@ -134,16 +164,16 @@ class Store:
         def change(name: str) -> dict:
             if name in replace or name not in self:
                 rows = {**append, **replace}[name]
-                return self._write(name, rows, TABLES_BY_NAME.get(name, rows).schema, kept=[])
-            touched = self._parts_with(name, remove[name]) if name in remove else []
-            rows = [append[name]] if name in append else []
-            if touched:
-                old = self._scan(name, touched)
-                rows.append(old.join(remove[name], remove[name].columns, "left_anti"))
-            if not rows:
-                return self._state["tables"][name]
-            kept = [part for part in self._parts(name) if part not in touched]
-            return self._write(name, union_all(rows), self._schema(name), kept)
+                return self._write(name, rows, _entry(TABLES_BY_NAME.get(name, rows).schema))
+            entry, rows = self._state["tables"][name], [append[name]] if name in append else []
+            if name in remove and (touched := self._files_with(name, remove[name])):
+                entry = self._without_files(name, touched)
+                rows += self._survivors(name, touched, remove[name])
+                if name in TABLES_BY_NAME:
+                    rows = [union_all(rows).sortWithinPartitions(TABLES_BY_NAME[name].layout)]
+            if name in append and name not in TABLES_BY_NAME:
+                entry = _widened(entry, append[name].schema)
+            return self._write(name, union_all(rows), entry) if rows else entry
 
         self._publish(in_parallel(self.spark, change, {**append, **replace, **remove}), batch)
 
@@ -156,42 +186,82 @@ class Store:
     def _folder(self, name: str, part: str) -> str:
         return part if _is_cloned(part) else f"{self.root}/{name}/write_id={part}"
 
-    def _scan(self, name: str, parts: Collection[str]) -> DataFrame:
-        """The rows of some parts of a table, each with its part as `write_id`."""
+    def _retired(self, name: str) -> dict[str, list[str]]:
+        return self._state["tables"][name].get("retired", {})
+
+    def _files(self, name: str, part: str) -> list[str]:
+        retired = set(self._retired(name).get(part, ()))
+        found = self._scan(name, [part]).inputFiles()
+        return sorted(path for path in found if _file_key(path) not in retired)
+
+    def _scan(self, name: str, parts: Collection[str], located: bool = True) -> DataFrame:
+        """The rows of some parts, each with its part as `write_id` and, if `located`, its file."""
         schema = self._schema(name).add("write_id", "string")
-        scans = [
-            self.spark.read.schema(schema).parquet(part).withColumn("write_id", F.lit(part))
-            for part in filter(_is_cloned, parts)
-        ]
-        if written := [self._folder(name, part) for part in parts if not _is_cloned(part)]:
-            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-            scans.append(reader.parquet(*written))
+
+        def read(group: Sequence[str], **options: str) -> DataFrame:
+            reader = self.spark.read.schema(schema).options(**options)
+            scan = reader.parquet(*[self._folder(name, part) for part in group])
+            file = F.regexp_replace("_metadata.file_path", _FILE_PREFIX, "")
+            if retired := [key for part in group for key in self._retired(name).get(part, ())]:
+                # Spark applies a condition on the path to the listing, and never opens those files.
+                scan = scan.where(~file.isin(retired))
+            return scan.select(*map(column, schema.names), *[file.alias(_FILE)] * located)
+
+        scans = [read([p]).withColumn("write_id", F.lit(p)) for p in filter(_is_cloned, parts)]
+        if written := [part for part in parts if not _is_cloned(part)]:
+            scans.append(read(written, basePath=f"{self.root}/{name}"))
         if not scans:
-            return local_frame(self.spark, [], schema)
-        return union_all(scan.select(*map(column, schema.names)) for scan in scans)
-
-    def _parts_with(self, name: str, keys: DataFrame) -> list[str]:
-        """The parts that hold rows with one of the keys. A lone part is not searched."""
-        parts = self._parts(name)
-        if len(parts) <= 1:
-            return parts
-        found = self._scan(name, parts).join(keys, keys.columns, "left_semi")
-        return [row.write_id for row in found.select("write_id").distinct().collect()]
-
-    def _write(self, name: str, rows: DataFrame, schema: StructType, kept: Sequence[str]) -> dict:
-        """Write rows to a new folder, and return the entry for it and the parts that are kept."""
+            return local_frame(self.spark, [], schema.add(_FILE, "string") if located else schema)
+        return union_all(scans)
+
+    def _files_with(self, name: str, keys: DataFrame) -> dict[str, list[str]]:
+        """By part, the files that hold rows with one of the keys."""
+        found = self._scan(name, self._parts(name)).join(keys, keys.columns, "left_semi")
+        return dict(found.groupBy("write_id").agg(F.sort_array(F.collect_set(_FILE))).collect())
+
+    def _without_files(self, name: str, gone: Mapping[str, list[str]]) -> dict:
+        """A table's entry with these files retired, and without the parts that this empties."""
+        before = self._retired(name)
+        emptied = {part for part in gone if len(gone[part]) == len(self._files(name, part))}
+        parts = [part for part in self._parts(name) if part not in emptied]
+        retired = {part: [*before.get(part, ()), *gone.get(part, ())] for part in parts}
+        retired = {part: keys for part, keys in retired.items() if keys}
+        return self._state["tables"][name] | {"parts": parts, "retired": retired}
+
+    def _survivors(
+        self, name: str, touched: Mapping[str, list[str]], keys: DataFrame
+    ) -> list[DataFrame]:
+        """The other rows of these files.
+
+        Each file that a store wrote stays one file, so the ranges of a sorted table stay apart.
+        Files from elsewhere may have any size, and are shared out as Spark splits them.
+        """
+        rows = self._scan(name, touched).join(keys, keys.columns, "left_anti")
+        listed = [key for part in touched for key in touched[part]]
+        own = [key for key in listed if not key.startswith("/")]
+        foreign = [key for key in listed if key.startswith("/")]
+        survivors = [rows.where(F.col(_FILE).isin(foreign))] if foreign else []
+        if own:
+            numbers = local_frame(self.spark, enumerate(own), f"_task int, {_FILE} string")
+            numbered = rows.where(F.col(_FILE).isin(own)).join(numbers, _FILE)
+            survivors.append(numbered.repartitionById(len(own), "_task"))
+        return survivors
+
+    def _write(self, name: str, rows: DataFrame, entry: dict) -> dict:
+        """Write rows to a new folder, and return the table's entry with that part added."""
         declared, part = TABLES_BY_NAME.get(name), f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        schema = StructType.fromJson(entry["schema"])
         rows = rows.select(*map(column, schema.names)).to(schema)
-        entry, folder = _entry(schema, [*kept, part]), self._folder(name, part)
+        entry, folder = entry | {"parts": [*entry["parts"], part]}, self._folder(name, part)
         if not (declared and declared.is_numbered):
             files.write_parquet(rows, folder)
             return entry
 
-        # Noting the largest id spares the next load a scan of the whole table.
+        # The largest id ever held is kept, so that none is handed out again after its row is gone.
         written = Observation()
         rows = rows.observe(written, F.max(declared.primary_key).alias("last_id"))
         files.write_parquet(rows, folder, declared.partition_by, **_parquet_options(declared))
-        before = self.warehouse().last_id(declared) if kept else 0
+        before = self.warehouse().last_id(declared) if name in self else 0
         return entry | {"last_id": max(before, written.get["last_id"] or 0)}
 
     def _publish(self, tables: Mapping[str, dict], batch: Mapping[str, int] | None = None) -> None:
