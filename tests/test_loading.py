@@ -5,11 +5,13 @@ from tests.samples import PLAYER_CSV, PLAYER_HEADER, ROW_COUNTS, TEAM_CSV, TEAM_
 from touchline import Store
 from touchline.feeds import PLAYER_FEED
 from touchline.operators.frames import local_frame
+from touchline.plans.loading.audit import is_sound
 from touchline.plans.loading.backfill import backfill_facts
 from touchline.plans.loading.catalog import extend_catalog
 from touchline.plans.loading.deliveries import REFUSED_FILES, load_deliveries
 from touchline.plans.loading.dimensions import Labels
-from touchline.plans.loading.loader import load_feeds
+from touchline.plans.loading.loader import load_csv, load_feeds
+from touchline.plans.loading.overview import match_overview
 from touchline.plans.loading.preview import rank_teams_from_csv
 from touchline.schema import PLAYER_STAT, TEAM_STAT
 from touchline.sources.tables import DELIVERIES_SCHEMA
@@ -111,6 +113,52 @@ m21,,S9,No league,A,Alba,home,1,1
     assert Store(loaded.spark, loaded.root).version == version
 
 
+def test_a_refused_load_lists_every_faulty_row(spark, store):
+    nameless = [f"m1,A,Alba,p{n}," for n in range(50)]
+    report = load(store, TEAM_CSV, "\n".join([PLAYER_HEADER, *nameless]))
+    expected = [("wh_player", f"p{n}", "null", "name") for n in range(50)]
+    assert_rows(spark.read.parquet(report.faults), expected)
+
+
+@pytest.mark.parametrize(
+    "second, sound",
+    [
+        (([65, 66], "m1", "A", [3, 4], [1.0, 2.0]), True),
+        (([65, 66], None, "A", [1, 2], [1.0, 2.0]), True),
+        (([64, 65], "m1", "A", [3, 4], [1.0, 2.0]), False),
+        (([65, 66], "m1", "A", [2, 3], [1.0, 2.0]), False),
+        (([65, 66], "m1", "A", [3, 7], [1.0, 2.0]), False),
+        (([65, 66], "m1", "Z", [3, 4], [1.0, 2.0]), False),
+        (([65, 66], "m1", "A", [3, 4], [1.0, None]), False),
+    ],
+    ids=["sound", "null key", "record id", "fact key", "metric", "team", "value"],
+)
+def test_bundles_are_audited_as_their_facts_would_be(spark, loaded, second, sound):
+    bundles = local_frame(
+        spark,
+        [([63, 64], "m1", "A", [1, 2], [1.0, 2.0]), second],
+        "stat_record_id array<bigint>, event_id string, team_id string,"
+        " statistic_id array<bigint>, value array<double>",
+    )
+    assert is_sound({TEAM_STAT: bundles}, loaded.warehouse()) == sound
+
+
+def test_a_quoted_line_break_needs_no_option(store, tmp_path):
+    team, player = tmp_path / "team.csv", tmp_path / "player.csv"
+    team.write_text(f'{TEAM_HEADER},remarks,score\nm1,L,S,s,A,Alba,home,"rain\nthen sun",2\n')
+    player.write_text(PLAYER_HEADER)
+    assert load_csv(store, str(team), str(player)).accepted
+    assert rows(match_overview(store.warehouse())) == [("m1", "Alba", None, 1, 0, 2.0)]
+
+
+def test_an_overlong_delivered_slug_is_stored_and_reported(spark, loaded, caplog):
+    files = local_frame(spark, [(1, "team", f"{TEAM_HEADER},{'x' * 120}")], DELIVERIES_SCHEMA)
+    load_deliveries(loaded, files)
+    assert loaded.read("wh_metric").count() == 7
+    (warning,) = [record for record in caplog.records if record.levelname == "WARNING"]
+    assert rows(spark.read.parquet(warning.args[0])) == [("wh_metric", "7", "too_long", "slug")]
+
+
 @pytest.mark.parametrize("commits", [1, 2])
 def test_a_stopped_load_ends_like_an_unbroken_one(spark, loaded, store, commits):
     done = []

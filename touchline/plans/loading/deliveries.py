@@ -1,5 +1,6 @@
 """Loading CSV deliveries whose columns change from file to file. A faulty file is refused whole."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from touchline.sources import deliveries as csv
 from touchline.sources.scratch import materialize, materialize_measured, scratch_scope
 from touchline.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 REFUSED_FILES = "refused_files"
 
 
@@ -28,6 +31,9 @@ def load_deliveries(
     A file is refused if it is unreadable or if one of its records would break a constraint. The
     store's `refused_files` table records why, and the first such record. If a file has more than
     `long_file` records, the records are read in blocks and not file by file.
+
+    A header that makes an overlong slug refuses no file. Such rows are stored, and a warning says
+    where they are listed.
     """
     store.create()
     with scratch_scope(store.spark):
@@ -44,6 +50,8 @@ def load_deliveries(
 
         intakes = [_intake(accepted(files, kind), accepted(records, kind)) for kind in FEEDS]
         new = new_rows(store.warehouse(), *intakes, labels)
+        if faults := new.find_faults(store):
+            log.warning("Loaded rows break a constraint; they are listed in %s", faults)
         write_new_rows(store, new)
     return new.sizes
 

@@ -4,13 +4,15 @@ Wherever rows disagree, the first to arrive wins, even if its name is missing or
 the result is left to the load. A row whose key is null makes nothing.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.frames import union_all
+from touchline.operators.frames import union_all, union_labelled
 from touchline.operators.keyed import first_per_key
+from touchline.schema import LEAGUE, PLAYER, SEASON, TEAM, Table
 
 NO_SEASON = "N/A"
 
@@ -24,59 +26,86 @@ class Labels:
     match_status: str = "closed"
 
 
-def leagues(team_rows: DataFrame, labels: Labels = Labels()) -> DataFrame:
-    """Every league id of the team feed."""
-    ids = team_rows.select("league_id").dropna().distinct()
-    return ids.withColumns({"name": F.lit(labels.league_name), "country": F.lit(labels.country)})
+def first_mentions(mentions: Mapping[Table, Sequence[DataFrame]]) -> DataFrame:
+    """The winning row for each key of each table: `table_name`, `key` and the other columns.
 
+    A mention has a table's columns and a `line_id`, and an earlier frame wins over a later one. All
+    tables share two shuffles. A feed repeats the same few names on most lines, so a hash aggregate
+    removes the repeats first, and choosing among spellings, which has to sort, sees few rows.
+    """
+    said = union_all(
+        rows.withColumnRenamed(table.primary_key, "key")
+        .withColumns({"table_name": F.lit(table.name), "rank": F.lit(rank)})
+        .where(F.col("key").isNotNull())
+        for table, frames in mentions.items()
+        for rank, rows in enumerate(frames)
+    )
+    spellings = said.groupBy(said.drop("line_id").columns).agg(F.min("line_id").alias("line_id"))
+    first = first_per_key(spellings, ["table_name", "key"], F.struct("rank", "line_id"))
+    return first.drop("rank", "line_id")
 
-def _first_lines(mentions: DataFrame) -> DataFrame:
-    """Each distinct mention with its lowest `line_id`.
 
-    A feed repeats the same few names on most lines. This hash aggregate removes the repeats, so
-    that choosing among spellings, which has to sort, sees few rows.
-    """
-    spelling = [name for name in mentions.columns if name != "line_id"]
-    return mentions.groupBy(spelling).agg(F.min("line_id").alias("line_id"))
+def rows_of(table: Table, first: DataFrame) -> DataFrame:
+    """One table's rows among the `first_mentions`."""
+    own = first.where(F.col("table_name") == table.name)
+    return own.select(F.col("key").alias(table.primary_key), *table.columns[1:])
 
 
-def seasons(team_rows: DataFrame) -> DataFrame:
-    """Each season with the name and league of its first row that has a league."""
-    filed = team_rows.dropna(subset=["season_id", "league_id"]).select(
-        "season_id", F.col("season_name").alias("name"), "league_id", "line_id"
-    )
-    return first_per_key(_first_lines(filed), ["season_id"], "line_id").drop("line_id")
+def _alone(table: Table, *mentions: DataFrame) -> DataFrame:
+    return rows_of(table, first_mentions({table: mentions}))
+
+
+def _league_mentions(team_rows: DataFrame, labels: Labels) -> DataFrame:
+    named = {"name": F.lit(labels.league_name), "country": F.lit(labels.country)}
+    return team_rows.select("league_id", "line_id").withColumns(named)
+
+
+def _season_mentions(team_rows: DataFrame) -> DataFrame:
+    filed = team_rows.where(F.col("league_id").isNotNull())
+    return filed.selectExpr("season_id", "season_name AS name", "league_id", "line_id")
+
 
+def _name_mentions(rows: DataFrame, kind: str) -> DataFrame:
+    return rows.selectExpr("line_id", f"{kind}_id", f"{kind}_name AS name")
 
-def placeholder_season(match_rows: DataFrame) -> DataFrame:
-    """The league-less season `N/A` if one of the matches needs it, else no row."""
-    needed = match_rows.select("season_id").where(F.col("season_id") == NO_SEASON).distinct()
-    return needed.withColumns({"name": F.lit(NO_SEASON), "league_id": F.lit(None).cast("string")})
+
+def all_mentions(
+    team_rows: DataFrame, player_rows: DataFrame, match_rows: DataFrame, labels: Labels
+) -> dict[Table, list[DataFrame]]:
+    """What both feeds say of the four named tables, and the season `N/A` if a match needs it."""
+    unfiled = match_rows.where(F.col("season_id") == NO_SEASON)
+    return {
+        LEAGUE: [_league_mentions(team_rows, labels)],
+        SEASON: [_season_mentions(team_rows), unfiled.selectExpr("season_id", "season_id AS name")],
+        TEAM: [_name_mentions(rows, "team") for rows in (team_rows, player_rows)],
+        PLAYER: [_name_mentions(player_rows, "player")],
+    }
+
+
+def leagues(team_rows: DataFrame, labels: Labels = Labels()) -> DataFrame:
+    """Every league id of the team feed."""
+    return _alone(LEAGUE, _league_mentions(team_rows, labels))
+
+
+def seasons(team_rows: DataFrame) -> DataFrame:
+    """Each season with the name and league of its first row that has a league."""
+    return _alone(SEASON, _season_mentions(team_rows))
 
 
 def team_mentions(*feeds: DataFrame) -> DataFrame:
     """Every row that names a team, with the `feed_no` of its feed, counted from 1."""
-    return union_all(
-        rows.where(F.col("team_id").isNotNull()).select(
-            F.lit(number).alias("feed_no"), "line_id", "team_id", F.col("team_name").alias("name")
-        )
-        for number, rows in enumerate(feeds, start=1)
-    )
+    numbered = {number: _name_mentions(rows, "team") for number, rows in enumerate(feeds, start=1)}
+    return union_labelled("feed_no", numbered).where(F.col("team_id").isNotNull())
 
 
 def teams(*feeds: DataFrame) -> DataFrame:
     """The teams of all feeds. An earlier feed's spelling wins over a later feed's."""
-    spellings = _first_lines(team_mentions(*feeds))
-    first = first_per_key(spellings, ["team_id"], F.struct("feed_no", "line_id"))
-    return first.select("team_id", "name")
+    return _alone(TEAM, *[_name_mentions(rows, "team") for rows in feeds])
 
 
 def players(player_rows: DataFrame) -> DataFrame:
     """Each player with the name on their first row."""
-    mentions = player_rows.where(F.col("player_id").isNotNull()).select(
-        "player_id", F.col("player_name").alias("name"), "line_id"
-    )
-    return first_per_key(_first_lines(mentions), ["player_id"], "line_id").drop("line_id")
+    return _alone(PLAYER, _name_mentions(player_rows, "player"))
 
 
 def _first_team(side: str) -> Column:

@@ -16,7 +16,7 @@ from touchline.plans.loading.loader import load_csv, load_feeds
 from touchline.plans.loading.preview import rank_teams_from_csv
 from touchline.schema import FACT_TABLES, PARENT_TABLES, TABLES, TEAM_STAT, Table
 from touchline.sources import deliveries, tables, wide_csv
-from touchline.sources.scratch import scratch_folder
+from touchline.sources.scratch import materialize, scratch_folder
 from touchline.sources.store import Store, open_warehouse, scratch_store
 from touchline.warehouse import Warehouse
 
@@ -89,7 +89,7 @@ def team_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player feed in long form, for the matches that the team feed knows."""
     team_feed, player_feed = tables.both_feeds(spark, data_dir)
-    events = read_cells(team_feed, "event_id").select("event_id").distinct()
+    events = materialize(read_cells(team_feed, "event_id").select("event_id").distinct())
     rows = facts.read_numbers(player_feed, PLAYER_FEED)
     numbers = facts.pick_numbers(rows, PLAYER_FEED, matches=events)
     return facts.with_metric_id(numbers, catalog.build_catalog(team_feed, player_feed))
@@ -125,13 +125,13 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_and_rank_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the team CSV through facts to the ten teams with the most goals."""
     (team_csv,) = _as_csv(spark, tables.team_feed(spark, data_dir))
-    return rank_teams_from_csv(spark, team_csv, multiline=True)
+    return rank_teams_from_csv(spark, team_csv)
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both CSV feeds into an empty store. Per table: what was built, refused and stored."""
     store = scratch_store(spark)
-    report = load_csv(store, *_as_csv(spark, *tables.both_feeds(spark, data_dir)), multiline=True)
+    report = load_csv(store, *_as_csv(spark, *tables.both_feeds(spark, data_dir)))
     built = local_frame(
         spark,
         [(table.name, report.built[table], report.violations[table]) for table in TABLES],
@@ -184,7 +184,7 @@ def load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def run(on_commit=None) -> dict[Table, int]:
         with suppress(_Stopped):
-            load_csv(Store(spark, root), *csv_folders, multiline=True, on_commit=on_commit)
+            load_csv(Store(spark, root), *csv_folders, on_commit=on_commit)
         return Store(spark, root).warehouse().row_counts()
 
     stop, restart, rerun = run(_stop_after_team_facts), run(), run()

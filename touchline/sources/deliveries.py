@@ -92,9 +92,10 @@ def field_under(name: str) -> Column:
     return F.get("fields", F.array_position("header", name).cast("int") - 1)
 
 
-def cells(deliveries: DataFrame) -> DataFrame:
+def cells(deliveries: DataFrame, long_file_bytes: int = 1 << 22) -> DataFrame:
     """Every cell of the readable files that is not missing, as text, with its place."""
-    long = records(readable(parse_files(deliveries))).select(
+    any_long = not deliveries.where(F.octet_length("content") > long_file_bytes).isEmpty()
+    long = records(readable(parse_files(deliveries)), reshuffle=any_long).select(
         "file_id", "record_no", "header", F.posexplode_outer("fields").alias("index", "cell")
     )
     column_name = F.get("header", "index").alias("column_name")
