@@ -1,14 +1,17 @@
 from datetime import date, datetime
 from functools import partial
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_rows, contents, feed, rows
 from tests.samples import PLAYER_CSV, PLAYER_HEADER, TEAM_CSV, TEAM_HEADER
 from touchline import Store
 from touchline.operators.frames import local_frame
-from touchline.sources.tables import DELIVERIES_SCHEMA
+from touchline.sources.tables import DELIVERIES_SCHEMA, feed_stream
 from touchline.streaming import facts, loading, monitors
+from touchline.streaming.buckets import BUCKETS
 from touchline.streaming.replay import Inbox, replay
 
 
@@ -32,12 +35,12 @@ def test_player_rows_wait_for_their_match_across_restarts(spark, loaded, store):
     team.deliver(0)
     player.deliver(0)
     store = catch_up(store, loading.load_job, team, player)
-    assert_rows(store.read(loading.WAITING_ROWS).select("event_id"), [("m4",), ("m9",)])
+    assert_rows(loading.waiting_rows(store).read().select("event_id"), [("m4",), ("m9",)])
 
     team.deliver(1)
     team.deliver(2)
     store = catch_up(store, loading.load_job, team, player)
-    assert_rows(store.read(loading.WAITING_ROWS).select("event_id"), [("m9",)])
+    assert_rows(loading.waiting_rows(store).read().select("event_id"), [("m9",)])
     assert without_record_ids(store) == without_record_ids(loaded)
 
 
@@ -94,7 +97,36 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(spark, loaded, store, monkeyp
         ("p3", "A", "Bo", 1.0, 1.0),
         ("p4", "E", None, 9.0, 9.0),
     ]
-    assert_rows(catch_up(store, job, inbox).read(facts.PLAYER_TOTALS), expected)
+    assert_rows(facts.player_totals(catch_up(store, job, inbox)).read(), expected)
+
+
+@pytest.mark.parametrize("table", [facts.PLAYER_TOTALS, loading.WAITING_ROWS])
+def test_a_batch_of_one_row_rewrites_one_bucket(spark, loaded, store, tmp_path, table):
+    lines = [f"m{n},A,Alba,p{n},P,1,0" for n in range(101)]
+    raw = feed(spark, "\n".join([f"{PLAYER_HEADER},score,assists", *lines]))
+    feed(spark, TEAM_HEADER).write.parquet(str(tmp_path / "team"))
+
+    def files_after(batch) -> set[str]:
+        batch.coalesce(1).write.mode("append").parquet(str(tmp_path / "player"))
+        team, player = (feed_stream(spark, str(tmp_path / name)) for name in ("team", "player"))
+        if table == facts.PLAYER_TOTALS:
+            facts.player_totals_job(store, player, loaded.read("wh_player")).catch_up()
+        else:
+            loading.load_job(store, team, player).catch_up()
+        paths = [urlparse(uri).path for uri in store.files(table)]
+        return {path for path in paths if pq.read_metadata(path).num_rows}
+
+    before, after = map(files_after, (raw.where("line_id <= 100"), raw.where("line_id > 100")))
+    assert (len(before), len(before - after), len(after - before)) == (BUCKETS, 1, 1)
+    assert store.read(table).count() == 101
+
+
+@pytest.mark.parametrize("job", [facts.team_facts_job, facts.match_results_job])
+def test_no_result_depends_on_the_clock(spark, store, capsys, job):
+    inbox = Inbox(feed(spark, TEAM_CSV), "line_id", parts=1)
+    inbox.deliver(0)
+    job(store, inbox.stream()).rows.explain(extended=True)
+    assert "timestamp" not in capsys.readouterr().out.lower()
 
 
 @pytest.mark.parametrize("parts", [1, 3])

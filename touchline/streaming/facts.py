@@ -1,6 +1,10 @@
-"""Facts, totals and results from feeds in which any row may come again at any time."""
+"""Facts, totals and results from feeds in which any row may come again at any time.
 
-from collections.abc import Mapping, Sequence
+Lines must arrive in the order of their `line_id`. That order alone decides what came first.
+"""
+
+import logging
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +15,13 @@ from touchline.operators.frames import union_all
 from touchline.plans.analytics.results import outcome
 from touchline.plans.loading.facts import read_numbers, unpivot_numbers
 from touchline.sources.store import Store
+from touchline.streaming.buckets import BUCKETS, BucketedTable
 from touchline.streaming.runner import Changes, StreamJob
 
+log = logging.getLogger(__name__)
+
+IsNew = Callable[[str], Column]
+
 TEAM_FACTS = "live_team_facts"
 PLAYER_TOTALS = "live_player_totals"
 RESULTS = "live_match_results"
@@ -24,40 +33,45 @@ TOTALS_INPUT = ("line_id", "event_id", "player_id", "team_id", *_FIGURES.values(
 RESULTS_INPUT = ("line_id", "event_id", "team_id", "team_qualifier", "score")
 
 
-def _stamped(stream: DataFrame) -> DataFrame:
-    """Mark rows with their batch. In a stream the current time is fixed per batch and logged."""
-    return stream.withColumn("batch", F.current_timestamp())
-
-
-def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The first row of each key, once, in the batch that brings it. Needs the update output mode.
+def fill_slots(stream: DataFrame, key: Sequence[str], slots: Mapping[str, Column]) -> DataFrame:
+    """Per key, the first value that is not null for each slot. Needs the update output mode.
 
-    `dropDuplicates` would keep an arbitrary one of a batch's rows. This aggregate keeps the lowest
-    `line_id`, and collapses the copies of a hot key before they reach the state store.
+    A slot is null until it is filled, and then a struct of a `line_id` and its `value`. All slots
+    of a key share one row of state, which also has the key's `last_line`. Being an aggregate, this
+    collapses the copies of a hot key before they reach the state store.
     """
-    firsts = [F.min_by(name, "line_id").alias(name) for name in stream.columns if name not in key]
-    return (
-        _stamped(stream)
-        .groupBy(*key)
-        .agg(*firsts, (F.min("batch") == F.max("batch")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    firsts = [
+        F.min(F.when(value.isNotNull(), F.struct("line_id", value.alias("value")))).alias(name)
+        for name, value in slots.items()
+    ]
+    return stream.groupBy(*key).agg(*firsts, F.max("line_id").alias("last_line"))
 
 
-def fill_slots(stream: DataFrame, key: Sequence[str], slots: Mapping[str, Column]) -> DataFrame:
-    """Per key, the first value that is not null for each slot. Needs the update output mode.
+def _slot_job(
+    store: Store, name: str, slots: DataFrame, changes: Callable[[DataFrame, IsNew], Changes]
+) -> StreamJob:
+    """A job on the result of `fill_slots` that can tell which slots a batch has filled.
 
-    A slot is null until it is filled, and then a struct of its `value` and whether it `is_new` in
-    this batch. All slots of a key share one row of state.
+    Those are the slots whose line comes after all lines of earlier batches. That mark is committed
+    with each batch's changes, so it holds across restarts and on any machine.
     """
+    progress = f"{name}_progress"
 
-    def first(value: Column) -> Column:
-        arrival = F.struct("batch", "line_id", value.alias("value"))
-        earliest = F.min(F.when(value.isNotNull(), arrival))
-        return earliest.withField("is_new", earliest["batch"] == F.max("batch"))
+    def apply(batch: DataFrame) -> Changes:
+        lines, done = batch.select("last_line"), None
+        if progress in store:
+            (done,) = store.read(progress).first()
+            if behind := lines.where(F.col("last_line") <= done).count():
+                log.warning("%s: %d keys came again or late, before line %d.", name, behind, done)
+            lines = lines.union(store.read(progress))
 
-    return _stamped(stream).groupBy(*key).agg(*[first(v).alias(n) for n, v in slots.items()])
+        def is_new(slot: str) -> Column:
+            return F.isnotnull(slot) if done is None else F.col(slot)["line_id"] > done
+
+        reached = lines.agg(F.max("last_line").alias("last_line"))
+        return changes(batch, is_new) | Changes(replace={progress: reached})
+
+    return StreamJob(store, name, slots, apply)
 
 
 def team_facts_job(store: Store, team_feed: DataFrame) -> StreamJob:
@@ -67,37 +81,45 @@ def team_facts_job(store: Store, team_feed: DataFrame) -> StreamJob:
     """
     key = [*TEAM_FEED.key, "slug"]
     numbers = unpivot_numbers(read_numbers(team_feed, TEAM_FEED), TEAM_FEED)
-    facts = first_arrivals(numbers, key).select(*key, "value", "line_id")
-    return StreamJob(store, TEAM_FACTS, facts, lambda new: Changes(append={TEAM_FACTS: new}))
 
+    def emit(batch: DataFrame, is_new: IsNew) -> Changes:
+        facts = batch.where(is_new("first")).select(*key, "first.value", "first.line_id")
+        return Changes(append={TEAM_FACTS: facts})
+
+    return _slot_job(store, TEAM_FACTS, fill_slots(numbers, key, {"first": F.col("value")}), emit)
+
+
+def player_totals(store: Store, buckets: int = BUCKETS) -> BucketedTable:
+    """The table that `player_totals_job` keeps."""
+    return BucketedTable(store, PLAYER_TOTALS, "player_id", buckets)
 
-def player_totals_job(store: Store, player_feed: DataFrame, players: DataFrame) -> StreamJob:
+
+def player_totals_job(
+    store: Store, player_feed: DataFrame, players: DataFrame, buckets: int = BUCKETS
+) -> StreamJob:
     """Keep each player's goals and assists per team, counting every match's figures once."""
     rows = read_cells(player_feed, *TOTALS_INPUT).dropna(subset=list(PLAYER_FEED.key))
     slots = {
         name: F.when(F.col(slug).isNotNull(), F.struct("team_id", F.col(slug).alias("number")))
         for name, slug in _FIGURES.items()
     }
-    counted = fill_slots(rows, PLAYER_FEED.key, slots)
     names = players.select("player_id", F.col("name").alias("player"))
 
-    def add(batch: DataFrame) -> Changes:
+    def add(batch: DataFrame, is_new: IsNew) -> Changes:
         gains = union_all(
-            batch.where(f"{name}.is_new").select(
+            batch.where(is_new(name)).select(
                 "player_id", f"{name}.value.team_id", F.col(f"{name}.value.number").alias(name)
             )
             for name in _FIGURES
         )
         gains = gains.dropna(subset=["team_id"]).fillna(0.0)
-        if PLAYER_TOTALS in store:
-            gains = gains.unionByName(store.read(PLAYER_TOTALS).drop("player"))
-        totals = gains.groupBy("player_id", "team_id").agg(*[F.sum(n).alias(n) for n in _FIGURES])
+        earlier, rewrite = player_totals(store, buckets).open(gains)
+        by_team = union_all([gains, *earlier]).groupBy("player_id", "team_id")
+        totals = by_team.agg(*[F.sum(name).alias(name) for name in _FIGURES])
         named = totals.join(names, "player_id", "left")
-        return Changes(
-            replace={PLAYER_TOTALS: named.select("player_id", "team_id", "player", *_FIGURES)}
-        )
+        return rewrite(named.select("player_id", "team_id", "player", *_FIGURES))
 
-    return StreamJob(store, PLAYER_TOTALS, counted, add)
+    return _slot_job(store, PLAYER_TOTALS, fill_slots(rows, PLAYER_FEED.key, slots), add)
 
 
 def match_results_job(store: Store, team_feed: DataFrame) -> StreamJob:
@@ -107,15 +129,14 @@ def match_results_job(store: Store, team_feed: DataFrame) -> StreamJob:
         side: F.when(F.col("team_qualifier") == side, F.struct("team_id", "score"))
         for side in SIDES
     }
-    results = (
-        fill_slots(rows, ["event_id"], slots)
-        .dropna()
-        .where("home.is_new OR away.is_new")
-        .select(
+
+    def publish(batch: DataFrame, is_new: IsNew) -> Changes:
+        completed = batch.dropna().where(is_new("home") | is_new("away"))
+        results = completed.select(
             "event_id",
             *[F.col(f"{side}.value.team_id").alias(f"{side}_team_id") for side in SIDES],
             *[F.col(f"{side}.value.score").alias(f"{side}_goals") for side in SIDES],
         )
-        .withColumn("outcome", outcome())
-    )
-    return StreamJob(store, RESULTS, results, lambda new: Changes(append={RESULTS: new}))
+        return Changes(append={RESULTS: results.withColumn("outcome", outcome())})
+
+    return _slot_job(store, RESULTS, fill_slots(rows, ["event_id"], slots), publish)

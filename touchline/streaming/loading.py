@@ -20,6 +20,7 @@ from touchline.plans.loading.loader import Additions, Intake, new_rows
 from touchline.schema import FACT_TABLES, MATCH, PARENT_TABLES, TEAM, Table
 from touchline.sources.scratch import materialize, materialize_measured
 from touchline.sources.store import Store
+from touchline.streaming.buckets import BUCKETS, BucketedTable
 from touchline.streaming.runner import Changes, StreamJob
 
 WAITING_ROWS = "waiting_player_rows"
@@ -29,14 +30,24 @@ _LATE_COLUMNS = {MATCH: ["home_team_id", "away_team_id"], TEAM: ["name"]}
 _CELL = ["column", "key"]
 
 
+def waiting_rows(store: Store, buckets: int = BUCKETS) -> BucketedTable:
+    """The player rows whose match has not come yet."""
+    return BucketedTable(store, WAITING_ROWS, "event_id", buckets)
+
+
 def load_job(
-    store: Store, team_feed: DataFrame, player_feed: DataFrame, labels: Labels = Labels()
+    store: Store,
+    team_feed: DataFrame,
+    player_feed: DataFrame,
+    labels: Labels = Labels(),
+    buckets: int = BUCKETS,
 ) -> StreamJob:
     """Insert what each batch adds, parents first. Names and lengths are not checked.
 
     Only absent keys are inserted, so a batch that stopped between parents and facts can run again.
     """
     store.create()
+    waiting = waiting_rows(store, buckets)
     both = union_all(
         read_cells(raw).select(F.struct("*").alias(kind.name))
         for kind, raw in zip(FEEDS, (team_feed, player_feed))
@@ -46,21 +57,20 @@ def load_job(
         team_rows, arrived = (
             batch.where(F.col(kind.name).isNotNull()).select(f"{kind.name}.*") for kind in FEEDS
         )
-        stored, player_rows, pending = store.warehouse(), arrived, arrived
+        stored = store.warehouse()
+        known = stored.match.select("event_id").union(team_rows.select("event_id").distinct())
+        early = absent_from(arrived.dropna(subset=list(PLAYER_FEED.key)), known, ["event_id"])
+        released = []
         if WAITING_ROWS in store:
-            waiting = store.read(WAITING_ROWS)
-            known = stored.match.select("event_id").union(team_rows.select("event_id").distinct())
-            player_rows = union_all([arrived, materialize(of_known_matches(waiting, known))])
-            pending = union_all([arrived, waiting])
+            released.append(materialize(of_known_matches(waiting.read(), known)))
 
+        player_rows = union_all([arrived, *released])
         new = new_rows(stored, *map(Intake.from_rows, (team_rows, player_rows)), labels)
         _commit_parents(store, new, _cells_stated(team_rows))
 
-        keyed = pending.dropna(subset=list(PLAYER_FEED.key))
-        return Changes(
-            append=new.to_append(FACT_TABLES),
-            replace={WAITING_ROWS: absent_from(keyed, store.read(MATCH.name), ["event_id"])},
-        )
+        earlier, rewrite = waiting.open(union_all([early, *released]))
+        staying = [absent_from(rows, known, ["event_id"]) for rows in earlier]
+        return Changes(append=new.to_append(FACT_TABLES)) | rewrite(union_all([early, *staying]))
 
     return StreamJob(store, "load", both, load)
 

@@ -16,7 +16,7 @@ from touchline.streaming.replay import replay
 def stream_load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both feeds into an empty store. Per table: its rows, and the rows still waiting."""
     store = replay(scratch_store(spark), loading.load_job, *tables.both_feeds(spark, data_dir))
-    waiting = store.read(loading.WAITING_ROWS).count()
+    waiting = loading.waiting_rows(store).read().count()
     waiting_rows = F.when(F.col("table_name") == PLAYER_STAT.name, waiting).otherwise(0)
     return store.warehouse().totals().withColumn("waiting_rows", waiting_rows.cast("bigint"))
 
@@ -31,7 +31,7 @@ def stream_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of each player's goals and assists per team."""
     job = partial(facts.player_totals_job, players=open_warehouse(spark, data_dir).player)
     feed = tables.player_feed(spark, data_dir).select(*facts.TOTALS_INPUT)
-    return replay(scratch_store(spark), job, feed).read(facts.PLAYER_TOTALS)
+    return facts.player_totals(replay(scratch_store(spark), job, feed)).read()
 
 
 def stream_match_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,11 @@ class Changes:
 
     append: Mapping[str, DataFrame] = field(default_factory=dict)
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
+    remove: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def __or__(self, other: "Changes") -> "Changes":
+        """Both changes together; they concern different tables."""
+        return Changes(**{kind: {**own, **vars(other)[kind]} for kind, own in vars(self).items()})
 
 
 @dataclass(frozen=True)
@@ -66,8 +71,7 @@ class StreamJob:
             # Computed once, and also for a batch seen before, because that advances the state.
             rows = materialize(batch, session=self.store.spark)
             if number > self.store.last_batch(self.name):
-                changes = self.changes(rows)
-                self.store.commit(changes.append, changes.replace, batch={self.name: number})
+                self.store.commit(**vars(self.changes(rows)), batch={self.name: number})
 
 
 @contextmanager
