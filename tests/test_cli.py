@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import contents, feed, rows
@@ -54,6 +55,16 @@ def test_sample_tables(spark, sample_tables, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2
 
 
+def test_a_report_takes_another_metric(spark, loaded, tmp_path):
+    chosen = ["slug=shots_total", "k=2", "--output", tmp_path / "top"]
+    assert run("query", "top_teams", loaded.root, *chosen) == 0
+    assert rows(spark.read.parquet(str(tmp_path / "top"))) == [("Alba", 62.0), ("Brisa", 29.0)]
+    assert run("reports", loaded.root, tmp_path, "--player", "p1", "--goals", "shots_total") == 0
+    assert rows(spark.read.parquet(str(tmp_path / "top_teams")))[0] == ("Alba", 62.0)
+    with pytest.raises(SystemExit):
+        run("query", "top_teams", loaded.root, "metric=fouls")
+
+
 def test_a_stream_catches_up_with_its_inboxes(spark, loaded, tmp_path):
     for name, text in {"team": TEAM_CSV, "player": PLAYER_CSV}.items():
         feed(spark, text).coalesce(1).write.parquet(str(tmp_path / name))
@@ -95,7 +106,12 @@ def test_a_relational_warehouse_is_taken_over_and_exported(spark, loaded, tmp_pa
             stored.withColumns(narrow).write.jdbc(database.url, f'"{name}"')
         assert run("import-db", root, database.url) == 0
         assert run("export-db", root, database.url, "--output", tmp_path / "held") == 0
-    assert contents(Store(spark, str(root))) == contents(loaded)
+        assert contents(Store(spark, str(root))) == contents(loaded)
+        (tmp_path / "team.csv").write_text(f"{TEAM_HEADER},score\nm7,,,,B,,,20")
+        assert run("correct", root, tmp_path / "team.csv") == 0
+        assert run("export-db", root, database.url, "--output", tmp_path / "changed") == 1
+    changed = spark.read.parquet(str(tmp_path / "changed"))
+    assert rows(changed.select("table_name", "event_id", "value")) == [("wh_team_stat", "m7", 20.0)]
     assert rows(spark.read.parquet(str(tmp_path / "held")).agg(F.sum("row_count"))) == [(63,)]
 
     assert run("export-sheet", root, tmp_path / "sheet", "--metrics", "score") == 0

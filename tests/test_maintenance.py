@@ -1,3 +1,5 @@
+import sqlite3
+from contextlib import closing
 from urllib.parse import urlparse
 
 import duckdb
@@ -7,9 +9,16 @@ from pyspark.sql import functions as F
 from tests.helpers import AS_IF_LARGE, assert_rows, contents, feed, rows, settings, warehouse
 from tests.samples import PLAYER_HEADER, TEAM_HEADER
 from touchline import Store
+from touchline.feeds import PLAYER_FEED
 from touchline.operators.frames import local_frame
+from touchline.plans.loading.backfill import backfill_facts
+from touchline.plans.loading.catalog import extend_catalog
 from touchline.plans.maintenance import corrections, deletes, exports, layout, player_totals, repair
-from touchline.schema import LEAGUE, MATCH, PLAYER_STAT, SEASON, TEAM_STAT
+from touchline.plans.maintenance.cycle import run_cycle
+from touchline.plans.maintenance.dump import read_dump, write_dump
+from touchline.plans.maintenance.extracts import extract_totals, open_extract, write_extracts
+from touchline.plans.maintenance.merging import merge_metrics
+from touchline.schema import LEAGUE, MATCH, METRIC, PLAYER_STAT, RELATIONAL_NAMES, SEASON, TEAM_STAT
 from touchline.sources import files
 from touchline.sources.tables import DELETE_REQUESTS_SCHEMA
 
@@ -123,6 +132,109 @@ def test_a_match_is_replaced_whole_or_not_at_all(spark, loaded, monkeypatch):
     assert contents(loaded)["wh_player_stat"] == after
 
 
+def test_no_id_is_handed_out_twice(spark, loaded):
+    add(loaded, PLAYER_STAT, (40, "ghost", "p1", "A", 5, 1.0))
+    repair.repair_facts(loaded)
+    late = feed(spark, f"{PLAYER_HEADER},assists\nm4,C,,p1,,1")
+    assert [row[0] for row in rows(backfill_facts(loaded, late, PLAYER_FEED))] == [41]
+
+    for value, record_id in [(7, 42), (7, 42), (8, 43)]:
+        again = feed(spark, f"{PLAYER_HEADER},score\nm4,C,,p1,,{value}")
+        corrections.replace_matches(loaded, again)
+        stored = loaded.read(PLAYER_STAT.name).where("event_id = 'm4'")
+        assert rows(stored) == [(record_id, "m4", "p1", "C", 5, value)]
+
+    add(loaded, METRIC, (20, "unused", "Unused"))
+    deletes.delete_unused(loaded, requests(spark, (1, "metric", "unused")))
+    restarted = Store(spark, loaded.root)
+    extended = extend_catalog(restarted, local_frame(spark, [("xt",)], "slug string"))
+    assert rows(extended.where("statistic_id > 6")) == [(21, "xt", "Xt", True)]
+
+
+def test_upkeep_deletes_repairs_and_loads_in_that_order(spark, loaded):
+    add(loaded, TEAM_STAT, (90, "ghost", "E", 5, 1.0))
+    wanted = requests(
+        spark, (1, "match", "m6"), (1, "team", "D"), (1, "team", "E"), (1, "team", "A")
+    )
+    team = feed(spark, f"{TEAM_HEADER},score\nm6,L1,S2,25/26,A,Alba,home,3")
+    report, load = run_cycle(loaded, wanted, team, feed(spark, PLAYER_HEADER))
+    expected = [
+        ("wh_league", 1, 0, 0, 0, 1, None, None, None),
+        ("wh_season", 2, 0, 0, 0, 2, None, None, None),
+        ("wh_team", 5, 2, 0, 0, 3, None, None, None),
+        ("wh_player", 4, 0, 0, 0, 4, None, None, None),
+        ("wh_match", 7, 1, 0, 1, 7, None, None, None),
+        ("wh_metric", 6, 0, 0, 0, 6, None, 6, None),
+        ("wh_team_stat", 51, 8, 1, 1, 43, 698.0, 90, 91),
+        ("wh_player_stat", 13, 0, 0, 0, 13, 41.0, 13, None),
+    ]
+    assert load.accepted
+    assert_rows(report, expected)
+
+
+def test_respelt_metrics_are_folded_into_the_oldest_once(loaded):
+    add(loaded, METRIC, (8, "SCORE", "Score"), (9, "Score", "Score"))
+    taken, later = (60, "m1", "A", 8, 7.0), (63, "m7", "A", 8, 2.0)
+    add(loaded, TEAM_STAT, taken, (61, None, "A", 8, 1.0), (62, "m7", "A", 9, 3.0), later)
+    fates = [(60, "SCORE", "dropped"), (61, "SCORE", "moved")]
+    fates += [(62, "Score", "moved"), (63, "SCORE", "dropped")]
+    expected = [(TEAM_STAT.name, number, slug, "score", action) for number, slug, action in fates]
+    assert_rows(merge_metrics(loaded), expected)
+    moved = loaded.read(TEAM_STAT.name).where("stat_record_id >= 60")
+    assert_rows(moved, [(61, None, "A", 5, 1.0), (62, "m7", "A", 5, 3.0)])
+    assert_rows(loaded.read(repair.quarantine_of(TEAM_STAT)).drop("reason"), [taken, later])
+    version = loaded.version
+    assert rows(merge_metrics(loaded)) == []
+    assert (loaded.version, loaded.read(METRIC.name).count()) == (version, 6)
+
+
+def test_a_dump_loads_into_a_database_that_enforces_its_constraints(spark, loaded, tmp_path):
+    odd = ' "N/A",\n'
+    add(loaded, LEAGUE, ("L2", None, None), ("L3", odd, ""), ("L4", "x" * 101, None))
+    add(loaded, SEASON, ("S9", "9", "L2"))
+    add(loaded, MATCH, ("m9", "S9", None, None, None))
+    add(loaded, TEAM_STAT, (60, "m9", "A", 5, 1.0), (61, "m1", "A", 5, 1.0))
+    add(loaded, TEAM_STAT, (62, None, "A", 5, float("inf")))
+    report = write_dump(loaded.warehouse(), str(tmp_path / "dump"))
+    expected = [
+        ("league", 4, 1, 1, 0, 0, 2, None),
+        ("season", 3, 0, 0, 1, 0, 2, None),
+        ("match", 8, 0, 0, 1, 0, 7, None),
+        ("team_statistics", 53, 0, 0, 1, 1, 51, 821.0),
+    ]
+    assert_rows(report.where("dumped_rows < source_rows"), expected)
+
+    dumped = read_dump(spark, str(tmp_path / "dump"))
+    assert ("L3", odd, "") in rows(dumped.league)
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.execute("PRAGMA foreign_keys = ON")
+        database.executescript((tmp_path / "dump" / "schema.sql").read_text())
+        for table, name in RELATIONAL_NAMES.items():
+            markers = ", ".join("?" * len(table.fields))
+            database.executemany(f'INSERT INTO "{name}" VALUES ({markers})', rows(dumped[table]))
+        database.execute('DELETE FROM "match"')
+        assert database.execute("SELECT value FROM team_statistics").fetchall() == [(float("inf"),)]
+
+
+def test_each_league_gets_what_it_refers_to_and_a_rerun_replaces_it(spark, loaded, tmp_path):
+    target, smaller = str(tmp_path / "leagues"), loaded.warehouse()
+    add(loaded, LEAGUE, ("l1", "LaLiga", None), ("", "Idle", None))
+    add(loaded, SEASON, ("S9", "9", "l1"))
+    add(loaded, MATCH, ("m9", "S9", None, "E", "ghost"))
+    add(loaded, PLAYER_STAT, (20, "m9", "p4", "A", 5, 2.0))
+    write_extracts(loaded.warehouse(), target)
+    second = open_extract(spark, target, "l1")
+    assert list(second.row_counts().values()) == [1, 1, 2, 1, 1, 1, 0, 1]
+    assert list(
+        open_extract(spark, target, "L1").row_counts().values()
+    ) == [1, 2, 4, 3, 7, 6, 50, 13]
+    assert extract_totals(spark, target).count() == 24
+
+    write_extracts(smaller, target)
+    assert not any(open_extract(spark, target, "l1").row_counts().values())
+    assert extract_totals(spark, target).count() == 8
+
+
 def test_totals_lose_a_match_once_and_survive_huge_values(spark, store):
     values = [("m1", "p", 1e300), ("m1", "p", 1e17), ("m2", "p", 0.1), (None, "p", 0.2)]
     values += [("m1", "q", 1.0), ("ghost", "r", 3e12), ("m2", "r", float("inf"))]
@@ -142,12 +254,20 @@ def test_totals_lose_a_match_once_and_survive_huge_values(spark, store):
         ]
 
 
-def test_clustered_files_hold_one_metric_and_ranges_that_do_not_overlap(spark, loaded, store):
+@pytest.mark.parametrize("deleted", ["none", "m4"])
+def test_clustered_files_keep_their_ranges_apart_and_a_delete_spares_the_others(
+    spark, loaded, store, deleted
+):
     with settings(spark, AS_IF_LARGE):
         layout.write_clustered(loaded.warehouse(), store)
+    before = store.warehouse()
+    deletes.delete_matches(store, requests(spark, (1, "match", deleted)))
     for table in layout.CLUSTERED_TABLES:
         written = store.read(table.name)
-        assert_rows(written, rows(loaded.read(table.name)))
+        assert_rows(written, rows(loaded.read(table.name).where(F.col("event_id") != deleted)))
+        old = rows(before[table].select(F.input_file_name(), "event_id"))
+        untouched = {path for path, _ in old} - {path for path, event in old if event == deleted}
+        assert untouched and untouched <= set(store.files(table.name))
         key = F.struct(*table.layout[:2])
         by_file = written.withColumn("file", F.input_file_name()).groupBy("file")
         spans = sorted(rows(by_file.agg(F.min(key), F.max(key)).drop("file")))

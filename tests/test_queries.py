@@ -40,6 +40,12 @@ def test_query_equals_its_sql(spark, sessions, name):
     in_parallel(spark, compare, sessions)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITH_SQL))
+def test_upkeep_of_an_empty_warehouse_adds_only_the_feeds_metrics(spark, empty_tables):
+    report = QUERIES["run_maintenance_cycle"](spark, empty_tables).collect()
+    assert len(report) == 8
+    assert [(r.table_name, r.lowest_new_id) for r in report if r.rows_after] == [("wh_metric", 1)]
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*WITH_SQL, "run_maintenance_cycle"}))
 def test_estimates_and_models_give_no_rows_for_no_input(spark, empty_tables, name):
     assert QUERIES[name](spark, empty_tables).collect() == []

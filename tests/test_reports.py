@@ -55,17 +55,19 @@ def test_null_names_and_missing_sides_sort_last_and_ranks_use_unrounded_means(sp
     assert rows(standard.team_ranking(stored, "x")) == ranking
 
 
-def test_publishing_writes_ordered_folders_and_replaces_them(loaded, store):
-    counts = dict(rows(publish_reports(loaded.warehouse(), store, ReportOptions("p1"))))
+def test_publishing_writes_ordered_folders_and_replaces_them(spark, loaded, tmp_path):
+    target = str(tmp_path / "reports")
+    counts = dict(rows(publish_reports(loaded.warehouse(), target, ReportOptions("p1"))))
     assert counts == {"list_metrics": 6} | {name: len(found) for name, found in EXPECTED.items()}
     for name, expected in EXPECTED.items():
-        (folder,) = store.folders(name)
-        written = pq.read_table(folder.removeprefix("file:"), partitioning=None).to_pylist()
+        written = pq.read_table(f"{target}/{name}").to_pylist()
         assert [tuple(row.values()) for row in written] == expected
 
     options = ReportOptions("nobody", k=1, chances="unknown")
-    again = dict(rows(publish_reports(loaded.warehouse(), store, options)))
+    again = dict(rows(publish_reports(loaded.warehouse(), target, options)))
     assert (again["top_teams"], again["player_summary"], again["team_ranking"]) == (1, 0, 0)
+    assert {name: spark.read.parquet(f"{target}/{name}").count() for name in REPORTS} == again
+    assert rows(spark.read.parquet(f"{target}/top_teams")) == [("Alba", 12)]
 
 
 def test_sql_sees_both_sets_of_names_and_database_style_rounding(loaded):
@@ -79,12 +81,18 @@ def test_sql_sees_both_sets_of_names_and_database_style_rounding(loaded):
     assert rows(run_sql(loaded.warehouse(), statement, slug="ball_possession")) == [("Alba", 49.33)]
 
 
-def test_a_bare_numeric_cast_keeps_its_decimals(loaded):
+@pytest.mark.parametrize(
+    "cast", ["1.567D::NUMERIC", "1.567D :: numeric", "CAST(1.567D AS numeric)", "1.5D::decimal"]
+)
+def test_a_bare_numeric_cast_is_refused(loaded, cast):
+    with pytest.raises(ValueError, match="round_numeric"):
+        run_sql(loaded.warehouse(), f"-- The analyst's habit.\nSELECT round({cast}, 2), 'x'")
+
+
+def test_sql_runs_as_it_was_written(loaded):
     statement = """
-        -- The analyst's habit.
-        SELECT round(avg(value)::NUMERIC, 2), 1.0049999999999997D::numeric(4, 2), '1::numeric',
-               round(1.0049999999999997D :: numeric, 2)
-        FROM team_statistics JOIN statistics USING (statistic_id) WHERE slug = 'score'
+        SELECT 1.0049999999999997D::numeric(4, 2), '1::numeric', /* 2::numeric */
+               round_numeric(1.0049999999999997D), round_numeric(1.0049999999999D)
     """
     (found,) = rows(run_sql(loaded.warehouse(), statement))
-    assert list(map(str, found)) == ["1.38", "1.00", "1::numeric", "1.01"]
+    assert list(map(str, found)) == ["1.00", "1::numeric", "1.01", "1.0"]

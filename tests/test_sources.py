@@ -1,6 +1,7 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from touchline.operators.frames import in_parallel, local_frame
 from touchline.schema import TABLES, TEAM, TEAM_STAT
 from touchline.sources import deliveries, wide_csv
 from touchline.sources.jdbc import embedded_database
+from touchline.sources.published import publish_parquet
 from touchline.sources.scratch import materialize, scratch_scope, shared_folder
 from touchline.sources.store import StaleStoreError
 from touchline.sources.tables import DELIVERIES_SCHEMA
@@ -58,27 +60,44 @@ def test_a_warehouse_keeps_its_view_while_the_store_changes(spark, store):
     assert (rows(before.team), rows(store.warehouse().team)) == ([("A", "a")], [("B", "b")])
 
 
-def test_removing_rows_rewrites_only_the_folders_that_hold_them(spark, store, tmp_path):
-    teams(spark, "A", "B").write.parquet(str(tmp_path / "wh_team.parquet"))
+def test_removing_rows_rewrites_only_the_files_that_hold_them(spark, store, tmp_path):
+    teams(spark, "A", "B").coalesce(1).write.parquet(str(tmp_path / "wh_team.parquet"))
     store.clone(str(tmp_path), [TEAM])
     for more in ("CD", "EF"):
-        store.commit(append={TEAM.name: teams(spark, *more)})
-    cloned, older, newer = store.folders(TEAM.name)
+        store.commit(append={TEAM.name: teams(spark, *more).coalesce(1)})
+    cloned, older, newer = store.files(TEAM.name)
 
     def without(*ids):
         return {TEAM.name: teams(spark, *ids).select("team_id")}
 
     store.commit(remove=without("Z"))
-    assert store.folders(TEAM.name) == [cloned, older, newer]
+    assert store.files(TEAM.name) == [cloned, older, newer]
     renamed = local_frame(spark, [("E", "new")], TEAM.schema)
     store.commit(remove=without("E", "E"), append={TEAM.name: renamed})
-    assert store.folders(TEAM.name)[:-1] == [cloned, older]
+    assert store.files(TEAM.name)[:2] == [cloned, older]
+    assert local_path(newer).parent == local_path(*store.unused_folders())
     store.commit(remove=without("A"))
-    assert store.folders(TEAM.name)[0] == older
+    assert store.files(TEAM.name)[0] == older
     assert dict(rows(store.read(TEAM.name))) == dict(B="b", C="c", D="d", E="new", F="f")
     assert store.read(TEAM.name).count() == 5
 
 
+def test_retired_files_stay_retired_in_a_clone_and_in_a_moved_store(spark, store, tmp_path):
+    source = tmp_path / "two words"
+    teams(spark, *"ABCD").repartition(4).write.parquet(str(source / "wh_team.parquet"))
+    store.clone(str(source), [TEAM])
+    store.commit(append={TEAM.name: teams(spark, *"EFGH").repartition(4)})
+    store.commit(remove={TEAM.name: teams(spark, "A", "E").select("team_id")})
+    assert_rows(spark.read.parquet(*map(unquote, store.files(TEAM.name))), zip("BCDFGH", "bcdfgh"))
+
+    clone = Store(spark, str(tmp_path / "clone"))
+    clone.clone(store.root, [TEAM])
+    moved = Store(spark, str(shutil.copytree(local_path(store.root), tmp_path / "moved")))
+    for other in (clone, moved):
+        other.commit(remove={TEAM.name: teams(spark, "B", "F").select("team_id")})
+        assert_rows(other.read(TEAM.name), zip("CDGH", "cdgh"))
+
+
 def test_replaced_folders_are_listed_as_unused_and_left_in_place(spark, store):
     store.commit(append={TEAM.name: teams(spark, "A")})
     replaced = store.folders(TEAM.name)
@@ -87,7 +106,7 @@ def test_replaced_folders_are_listed_as_unused_and_left_in_place(spark, store):
     assert store.unused_folders() == replaced
 
 
-def test_the_largest_id_follows_appends_and_replacements(spark, store):
+def test_the_largest_id_is_remembered_after_its_row_is_gone(spark, store):
     def facts(*ids):
         return {TEAM_STAT.name: local_frame(spark, [(n, "m", "A", 1, 1.0) for n in ids], schema)}
 
@@ -95,7 +114,7 @@ def test_the_largest_id_follows_appends_and_replacements(spark, store):
     for mode, ids in [("append", [3, 9]), ("append", [5]), ("append", []), ("replace", [4])]:
         store.commit(**{mode: facts(*ids)})
         largest.append(Store(spark, store.root).warehouse().last_id(TEAM_STAT))
-    assert largest == [9, 9, 9, 4]
+    assert largest == [9, 9, 9, 9]
 
 
 def test_the_slower_of_two_writers_fails(spark, store):
@@ -142,13 +161,14 @@ def test_csv_keeps_every_text_and_number(spark, tmp_path):
     assert_rows(wide_csv.read_csv(spark, str(tmp_path / "out"), sheet.schema), data)
 
 
-def test_a_feed_written_as_csv_comes_back_in_order(spark, tmp_path):
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_feed_written_as_csv_comes_back_in_order(spark, tmp_path, multiline):
     names = [text for text in ODD_TEXTS if text != ""] * 5
     data = [(7 * n, f"m{n}", "t", "T", "p", name) for n, name in enumerate(names)]
     columns = "line_id bigint, " + PLAYER_HEADER.replace(",", " string, ") + " string"
     with settings(spark, AS_IF_LARGE):
         wide_csv.write_feed(local_frame(spark, data[::-1], columns), str(tmp_path / "out"))
-        back = wide_csv.read_feed(spark, str(tmp_path / "out"), PLAYER_FEED, multiline=True)
+        back = wide_csv.read_feed(spark, str(tmp_path / "out"), PLAYER_FEED, multiline)
         assert rows(back.orderBy("line_id").drop("line_id")) == [row[1:] for row in data]
 
 
@@ -165,6 +185,42 @@ def test_line_ids_follow_file_names_and_lines_across_splits(spark, tmp_path):
         assert [int(row.event_id) for row in sorted(read.collect())] == list(range(3500))
 
 
+def test_only_files_with_quoted_line_breaks_go_unsplit(spark, tmp_path):
+    plain = [f'{n},t,"T, ""U""",p,5\'11"' for n in range(2000)]
+    (tmp_path / "a 1.csv").write_text("\n".join([PLAYER_HEADER, *plain]))
+    (tmp_path / "b 2.csv").write_text(f'{PLAYER_HEADER}\n2000,t,"rain,\n""then"" sun",p,P\n2001')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        read = wide_csv.read_feed(spark, str(tmp_path), PLAYER_FEED)
+        assert read.rdd.getNumPartitions() > 4
+        found = sorted(read.collect())
+    assert [int(row.event_id) for row in found] == list(range(2002))
+    assert (found[0].team_name, found[2000].team_name) == ('T, "U"', 'rain,\n"then" sun')
+
+
+def test_a_quote_that_never_ends_is_refused(spark, tmp_path):
+    (tmp_path / "feed.csv").write_text(f'{PLAYER_HEADER}\nm1,t,"Alba,p,P\nm2,t,Alba,p,P\n')
+    with pytest.raises(wide_csv.QuoteError, match="multiline"):
+        wide_csv.read_feed(spark, str(tmp_path), PLAYER_FEED)
+
+
+def test_csv_files_are_of_bounded_length(spark, tmp_path):
+    wide_csv.write_csv(spark.range(25, numPartitions=1), str(tmp_path / "out"), file_records=10)
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 3
+
+
+def test_a_published_folder_shows_the_last_run_and_loses_no_foreign_file(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("mine")
+    for count, parts in [(40, 4), (3, 1), (0, 1), (9, 2)]:
+        publish_parquet(spark.range(count, numPartitions=parts), str(tmp_path))
+        assert_rows(spark.read.parquet(str(tmp_path)), zip(range(count)))
+    with pytest.raises(Exception, match="executor lost"):
+        publish_parquet(
+            spark.range(1).where(F.raise_error("executor lost").isNull()), str(tmp_path)
+        )
+    assert spark.read.parquet(str(tmp_path)).count() == 9
+    assert (tmp_path / "_notes.txt").read_text() == "mine" and not list(tmp_path.glob(".draft*"))
+
+
 def test_short_records_are_padded_and_long_ones_fail(spark, tmp_path):
     path = tmp_path / "feed.csv"
     path.write_text(f'{PLAYER_HEADER},km.walked\n007,"q""r, s"\n')

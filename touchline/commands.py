@@ -15,10 +15,14 @@ from touchline.plans.loading.dimensions import Labels
 from touchline.plans.loading.loader import load_csv
 from touchline.plans.loading.migration import import_database
 from touchline.plans.maintenance import corrections, deletes, exports
+from touchline.plans.maintenance.cycle import run_cycle
+from touchline.plans.maintenance.dump import write_dump
+from touchline.plans.maintenance.extracts import extract_totals, write_extracts
 from touchline.plans.maintenance.layout import write_clustered
+from touchline.plans.maintenance.merging import merge_metrics
 from touchline.plans.maintenance.repair import repair_facts
 from touchline.plans.quality import constraints
-from touchline.plans.reports.publish import ReportOptions, publish_reports
+from touchline.plans.reports.publish import FIGURES, ReportOptions, publish_reports
 from touchline.plans.reports.views import run_sql
 from touchline.queries import all_queries
 from touchline.schema import TABLES, Table
@@ -64,8 +68,10 @@ def load(spark: SparkSession, args: Namespace) -> int:
     report = load_csv(store, args.team_csv, args.player_csv, _labels(args), args.multiline)
     for table in TABLES:
         print(f"{table.name}: {report.built[table]} new, {report.violations[table]} faulty")
-    for row in report.examples:
-        print(f"{row.table_name} {row.row_key}: {row.fault} ({row.constraint_name})")
+    if report.faults:
+        for row in spark.read.parquet(report.faults).take(args.show):
+            print(f"{row.table_name} {row.row_key}: {row.fault} ({row.constraint_name})")
+        print(f"All faults are listed in {report.faults}")
     return 0 if report.accepted else 1
 
 
@@ -137,6 +143,21 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     _deliver(repair_facts(Store(spark, args.store)), args)
 
 
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Fold metrics that share a display name into the oldest of them."""
+    _deliver(merge_metrics(Store(spark, args.store)), args)
+
+
+def maintain(spark: SparkSession, args: Namespace) -> int:
+    """Delete, repair and then load, in one job; exits with 1 if the load is refused."""
+    requests = spark.read.schema(tables.DELETE_REQUESTS_SCHEMA).parquet(args.requests)
+    team = read_feed(spark, args.team_csv, TEAM_FEED, args.multiline)
+    player = read_feed(spark, args.player_csv, PLAYER_FEED, args.multiline)
+    changes, loaded = run_cycle(Store(spark, args.store), requests, team, player, _labels(args))
+    _deliver(changes, args)
+    return 0 if loaded.accepted else 1
+
+
 def cluster(spark: SparkSession, args: Namespace) -> None:
     """Rewrite all tables in layout order, merging the small files of many loads."""
     store = Store(spark, args.store)
@@ -151,10 +172,10 @@ def unused(spark: SparkSession, args: Namespace) -> None:
 
 def reports(spark: SparkSession, args: Namespace) -> None:
     """Publish the nine standard reports under TARGET."""
-    warehouse, target = open_warehouse(spark, args.store), Store(spark, args.target)
-    published = publish_reports(warehouse, target, ReportOptions(args.player, args.k))
+    options = ReportOptions(args.player, args.k, **{name: vars(args)[name] for name in FIGURES})
+    published = publish_reports(open_warehouse(spark, args.store), args.target, options)
     for name, count in published.collect():
-        print(f"{name}: {count} rows in", *target.folders(name))
+        print(f"{name}: {count} rows in {args.target}/{name}")
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -164,7 +185,7 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a store or a folder of input tables, changing neither."""
-    _deliver(all_queries()[args.name](spark, args.source), args)
+    _deliver(all_queries()[args.name](spark, args.source, **args.parameters), args)
 
 
 def export_sheet(spark: SparkSession, args: Namespace) -> None:
@@ -172,6 +193,24 @@ def export_sheet(spark: SparkSession, args: Namespace) -> None:
     exports.export_team_sheet(open_warehouse(spark, args.store), args.target, args.metrics)
 
 
-def export_db(spark: SparkSession, args: Namespace) -> None:
-    """Append both fact tables to the database at a JDBC address. Safe to repeat."""
-    _deliver(exports.export_facts(open_warehouse(spark, args.store), _database(spark, args)), args)
+def export_dump(spark: SparkSession, args: Namespace) -> None:
+    """Write all tables and their definitions under TARGET, for a database to bulk-load."""
+    _deliver(write_dump(open_warehouse(spark, args.store), args.target), args)
+
+
+def export_leagues(spark: SparkSession, args: Namespace) -> None:
+    """Write a self-contained warehouse for each league under TARGET."""
+    write_extracts(open_warehouse(spark, args.store), args.target)
+    _deliver(extract_totals(spark, args.target), args)
+
+
+def export_db(spark: SparkSession, args: Namespace) -> int:
+    """Append both fact tables over JDBC; lists facts that changed since, and then exits with 1."""
+    try:
+        held = exports.export_facts(open_warehouse(spark, args.store), _database(spark, args))
+    except exports.OutdatedRowsError as outdated:
+        print(outdated)
+        _deliver(outdated.rows, args)
+        return 1
+    _deliver(held, args)
+    return 0

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.numeric import finite
-from touchline.operators.frames import union_labelled
+from touchline.operators.frames import spread, union_labelled
 from touchline.plans.maintenance import corrections, deletes, exports, layout, player_totals, repair
+from touchline.plans.maintenance.cycle import run_cycle
+from touchline.plans.maintenance.dump import write_dump
+from touchline.plans.maintenance.extracts import extract_totals, write_extracts
+from touchline.plans.maintenance.merging import merge_metrics
 from touchline.schema import FACT_TABLES, MATCH, Table
 from touchline.sources import tables
 from touchline.sources.jdbc import Database, embedded_database
@@ -117,3 +121,31 @@ def export_facts_to_database(
         return exports.export_facts(warehouse, Database(spark, url))
     with embedded_database(spark) as database:
         return exports.export_facts(warehouse, database)
+
+
+def run_maintenance_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete, repair and then load the feeds. Per table: what each step did, and the ids used."""
+    store = scratch_store(spark, clone_of=data_dir)
+    feeds = [spread(feed, "line_id") for feed in tables.both_feeds(spark, data_dir)]
+    return run_cycle(store, tables.delete_requests(spark, data_dir), *feeds)[0]
+
+
+def merge_duplicate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold metrics of one display name into the oldest, and list the facts moved or dropped."""
+    return merge_metrics(scratch_store(spark, clone_of=data_dir))
+
+
+def export_relational_dump(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Dump all tables for a database to bulk-load. Per table: the rows dumped and set aside."""
+    return write_dump(open_warehouse(spark, data_dir), target or scratch_folder(spark, "dump"))
+
+
+def split_warehouse_by_league(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Write a warehouse of its own for each league, and count the rows of each of its tables."""
+    target = target or scratch_folder(spark, "extracts")
+    write_extracts(open_warehouse(spark, data_dir), target)
+    return extract_totals(spark, target)

@@ -1,6 +1,7 @@
 """What the maintenance jobs report, restated in DuckDB SQL."""
 
 from touchline.plans.sql import FEEDS, STORED, finite_sum
+from touchline.schema import FACT_TABLES, RELATIONAL_NAMES, TABLES, Table
 
 _DOOMED = """doomed AS (
     SELECT event_id FROM wh_match
@@ -149,3 +150,91 @@ EXPORT_FACTS_TO_DATABASE = " UNION ALL ".join(
     FROM {table} WHERE isfinite(value) GROUP BY statistic_id"""
     for table in ("wh_team_stat", "wh_player_stat")
 )
+
+MERGE_DUPLICATE_METRICS = """
+WITH metrics AS (
+    SELECT statistic_id, slug AS old_slug, min(statistic_id) OVER namesakes AS new_id,
+           arg_min(slug, statistic_id) OVER namesakes AS new_slug
+    FROM wh_metric WINDOW namesakes AS (PARTITION BY display_name)
+)""" + " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, stat_record_id, old_slug, new_slug, CASE
+        WHEN event_id IS NULL OR {subject} IS NULL OR row_number() OVER (
+            PARTITION BY event_id, {subject}, new_id ORDER BY statistic_id <> new_id, stat_record_id
+        ) = 1 THEN 'moved' ELSE 'dropped' END AS action
+    FROM {table} JOIN metrics USING (statistic_id) QUALIFY statistic_id <> new_id"""
+    for table, subject in {"wh_team_stat": "team_id", "wh_player_stat": "player_id"}.items()
+)
+
+
+def _value(table: Table) -> str:
+    return "value" if table in FACT_TABLES else "CAST(NULL AS DOUBLE)"
+
+
+def _judged(table: Table) -> str:
+    """A table's rows with the `reason` for which a database would refuse them, or null."""
+    nulls = [f"{field.name} IS NULL" for field in table.fields if field.required]
+    overlong = [f"length({field.name}) > {field.length}" for field in table.fields if field.length]
+    orphans = [
+        f"""{field.name} IS NOT NULL AND {field.name} NOT IN (
+            SELECT {field.parent.primary_key} FROM judged_{field.parent} WHERE reason IS NULL)"""
+        for field in table.foreign_keys
+    ]
+    whole_key = " AND ".join(f"{name} IS NOT NULL" for name in table.natural_key)
+    return f"""judged_{table} AS (
+    SELECT *, coalesce(fault, CASE WHEN {whole_key} AND row_number() OVER (
+        PARTITION BY fault, {", ".join(table.natural_key)} ORDER BY {table.primary_key}
+    ) > 1 THEN 'repeated' END) AS reason
+    FROM (
+        SELECT *, CASE WHEN {" OR ".join(nulls)} THEN 'null'
+            WHEN {" OR ".join(overlong)} THEN 'overlong'
+            WHEN {" OR ".join(orphans) or "false"} THEN 'orphan' END AS fault
+        FROM {table}
+    ))"""
+
+
+EXPORT_RELATIONAL_DUMP = f"WITH {', '.join(map(_judged, TABLES))}" + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, count(*) AS source_rows,
+           count(*) FILTER (WHERE reason = 'null') AS null_rows,
+           count(*) FILTER (WHERE reason = 'overlong') AS overlong_rows,
+           count(*) FILTER (WHERE reason = 'orphan') AS orphan_rows,
+           count(*) FILTER (WHERE reason = 'repeated') AS repeated_rows,
+           count(*) FILTER (WHERE reason IS NULL) AS dumped_rows,
+           {finite_sum(f"if(reason IS NULL, {_value(table)}, NULL)")} AS value_total
+    FROM judged_{table}"""
+    for table, name in RELATIONAL_NAMES.items()
+)
+
+SPLIT_WAREHOUSE_BY_LEAGUE = """
+WITH of_wh_league AS (
+    SELECT league_id FROM wh_league
+), of_wh_season AS (
+    SELECT league_id, season_id FROM wh_season JOIN wh_league USING (league_id)
+), of_wh_match AS (
+    SELECT * FROM wh_match JOIN of_wh_season USING (season_id)
+), of_wh_team_stat AS (
+    SELECT league_id, f.* FROM wh_team_stat f JOIN of_wh_match USING (event_id)
+), of_wh_player_stat AS (
+    SELECT league_id, f.* FROM wh_player_stat f JOIN of_wh_match USING (event_id)
+), of_wh_team AS (
+    SELECT * FROM wh_team JOIN (
+        SELECT league_id, team_id FROM of_wh_team_stat
+        UNION SELECT league_id, team_id FROM of_wh_player_stat
+        UNION SELECT league_id, home_team_id FROM of_wh_match
+        UNION SELECT league_id, away_team_id FROM of_wh_match
+    ) USING (team_id)
+), of_wh_player AS (
+    SELECT DISTINCT league_id, player_id FROM wh_player JOIN of_wh_player_stat USING (player_id)
+), of_wh_metric AS (
+    SELECT * FROM wh_metric JOIN (
+        SELECT league_id, statistic_id FROM of_wh_team_stat
+        UNION SELECT league_id, statistic_id FROM of_wh_player_stat
+    ) USING (statistic_id)
+)""" + " UNION ALL ".join(
+    f"""
+    SELECT l.league_id, '{table}' AS table_name, count(t.league_id) AS row_count,
+           {finite_sum(_value(table))} AS value_total
+    FROM wh_league l LEFT JOIN of_{table} t ON t.league_id = l.league_id GROUP BY l.league_id"""
+    for table in TABLES
+)

@@ -3,12 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from touchline.operators.frames import in_parallel, union_labelled
+from touchline.operators.frames import in_parallel, local_frame
 from touchline.plans.reports import standard
+from touchline.sources.published import publish_parquet
 from touchline.sources.scratch import scratch_scope
-from touchline.sources.store import Store
 from touchline.warehouse import Warehouse
 
 
@@ -25,6 +24,9 @@ class ReportOptions:
     chances: str = "chances_created"
 
 
+# The options that name a metric.
+FIGURES = ("goals", "assists", "possession", "shots", "chances")
+
 REPORTS = {
     "list_metrics": lambda wh, o: standard.list_metrics(wh),
     "top_teams": lambda wh, o: standard.top_teams(wh, o.goals, o.k),
@@ -38,15 +40,18 @@ REPORTS = {
 }
 
 
-def publish_reports(warehouse: Warehouse, output: Store, options: ReportOptions) -> DataFrame:
-    """Write each report, in its order, as a table of `output`, and count the rows read back.
+def publish_reports(warehouse: Warehouse, target: str, options: ReportOptions) -> DataFrame:
+    """Write each report, in its order, to `<target>/<report>`, and count the rows read back.
 
-    One commit replaces all nine, so readers never see results of two different runs.
+    The rows take the place of those of an earlier run.
     """
-    with scratch_scope(warehouse.spark):
-        results = in_parallel(
-            warehouse.spark, lambda name: REPORTS[name](warehouse, options), REPORTS
-        )
-        output.commit(replace=results)
-    counts = {name: output.read(name).agg(F.count("*").alias("row_count")) for name in REPORTS}
-    return union_labelled("report", counts)
+    spark = warehouse.spark
+
+    def publish(name: str) -> tuple[str, int]:
+        report, folder = REPORTS[name](warehouse, options), f"{target}/{name}"
+        publish_parquet(report, folder)
+        return name, spark.read.schema(report.schema).parquet(folder).count()
+
+    with scratch_scope(spark):
+        counts = in_parallel(spark, publish, REPORTS)
+    return local_frame(spark, counts.values(), "report string, row_count bigint")

@@ -1,11 +1,14 @@
 """The standard reports on a folder of warehouse tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans.reports import standard, views
 from touchline.plans.reports.publish import ReportOptions, publish_reports
 from touchline.schema import FACT_TABLES
-from touchline.sources.store import open_warehouse, scratch_store
+from touchline.sources.scratch import scratch_folder
+from touchline.sources.store import open_warehouse
 
 FEATURED_PLAYER = "fx:player:7"
 
@@ -15,29 +18,31 @@ def list_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard.list_metrics(open_warehouse(spark, data_dir))
 
 
-def top_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten teams with the most goals."""
-    return standard.top_teams(open_warehouse(spark, data_dir))
+def top_teams(spark: SparkSession, data_dir: str, slug: str = "score", k: int = 10) -> DataFrame:
+    """The `k` teams with the largest total of a metric, by default ten by goals."""
+    return standard.top_teams(open_warehouse(spark, data_dir), slug, k)
 
 
-def team_home_away(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's mean possession at home and away."""
-    return standard.team_home_away(open_warehouse(spark, data_dir))
+def team_home_away(spark: SparkSession, data_dir: str, slug: str = "ball_possession") -> DataFrame:
+    """Each team's mean of a metric at home and away, by default possession."""
+    return standard.team_home_away(open_warehouse(spark, data_dir), slug)
 
 
-def top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten players with the most goals for one team."""
-    return standard.top_players(open_warehouse(spark, data_dir), "score")
+def top_scorers(spark: SparkSession, data_dir: str, slug: str = "score", k: int = 10) -> DataFrame:
+    """The `k` players with the most goals, or most of another metric, for one team."""
+    return standard.top_players(open_warehouse(spark, data_dir), slug, k)
 
 
-def top_assists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten players with the most assists for one team."""
-    return standard.top_players(open_warehouse(spark, data_dir), "assists")
+def top_assists(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The `k` players with the most assists for one team."""
+    return standard.top_players(open_warehouse(spark, data_dir), "assists", k)
 
 
-def home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean shots and possession of all home and away sides."""
-    return standard.home_advantage(open_warehouse(spark, data_dir))
+def home_advantage(
+    spark: SparkSession, data_dir: str, slugs: Sequence[str] = ("shots_total", "ball_possession")
+) -> DataFrame:
+    """The means of all home and away sides, by default of shots and possession."""
+    return standard.home_advantage(open_warehouse(spark, data_dir), slugs)
 
 
 def player_summary(
@@ -47,14 +52,14 @@ def player_summary(
     return standard.player_summary(open_warehouse(spark, data_dir), player_id)
 
 
-def team_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All teams ranked by mean chances created."""
-    return standard.team_ranking(open_warehouse(spark, data_dir))
+def team_ranking(spark: SparkSession, data_dir: str, slug: str = "chances_created") -> DataFrame:
+    """All teams ranked by their mean of a metric, by default chances created."""
+    return standard.team_ranking(open_warehouse(spark, data_dir), slug)
 
 
-def teams_above_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The teams that score more per match than the overall mean."""
-    return standard.teams_above_average(open_warehouse(spark, data_dir))
+def teams_above_average(spark: SparkSession, data_dir: str, slug: str = "score") -> DataFrame:
+    """The teams whose mean of a metric, by default goals, exceeds the overall mean."""
+    return standard.teams_above_average(open_warehouse(spark, data_dir), slug)
 
 
 def fact_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,11 +69,11 @@ def fact_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_all_reports(
-    spark: SparkSession, data_dir: str, player_id: str = FEATURED_PLAYER
+    spark: SparkSession, data_dir: str, player_id: str = FEATURED_PLAYER, target: str | None = None
 ) -> DataFrame:
-    """Publish the nine reports to a new folder and count the rows of each."""
-    warehouse = open_warehouse(spark, data_dir)
-    return publish_reports(warehouse, scratch_store(spark), ReportOptions(player_id))
+    """Publish the nine reports under `target`, or in a new folder, and count the rows of each."""
+    target = target or scratch_folder(spark, "reports")
+    return publish_reports(open_warehouse(spark, data_dir), target, ReportOptions(player_id))
 
 
 def adhoc_sql(

@@ -8,8 +8,8 @@ from touchline.functions.numeric import ROUND_NUMERIC_SQL
 from touchline.schema import RELATIONAL_NAMES
 from touchline.warehouse import Warehouse
 
-# A comment or text literal, to be left alone, or else a cast to `numeric` without a scale.
-_BARE_NUMERIC = re.compile(r"(--.*|'[^']*')|::\s*numeric\b(?!\s*\()", re.IGNORECASE)
+_COMMENT_OR_QUOTED = re.compile(r"""--[^\n]*|/\*.*?\*/|`[^`]*`|(['"])(?:\\.|[^\\])*?\1""", re.S)
+_BARE_NUMERIC = re.compile(r"::\s*(numeric|decimal)\b(?!\s*\()|\bAS\s+(numeric|decimal)\s*\)", re.I)
 
 # An example over all eight tables: each league's size, its goals and its leading scorer.
 LEAGUE_OVERVIEW = """
@@ -62,8 +62,12 @@ def run_sql(warehouse: Warehouse, statement: str, **parameters) -> DataFrame:
     """Run a Spark SQL statement on the warehouse, binding `:name` markers to `parameters`.
 
     `round(x::numeric, 2)` is a habit from PostgreSQL. Spark would cut `x` to a whole number there
-    without a word, so such a cast is given twelve decimals.
+    without a word, so a cast without a scale is refused.
     """
+    if _BARE_NUMERIC.search(_COMMENT_OR_QUOTED.sub(" ", statement)):
+        raise ValueError(
+            "A cast to numeric without a scale drops all decimals in Spark. Use round_numeric(x)"
+            " for two decimals, or give a scale, as in numeric(20, 4)."
+        )
     register_views(warehouse)
-    statement = _BARE_NUMERIC.sub(lambda found: found[1] or "::decimal(38, 12)", statement)
     return warehouse.spark.sql(statement, args=parameters or None)
