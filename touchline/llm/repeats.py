@@ -31,7 +31,7 @@ _MARKS = "digest binary, start bigint, end bigint"
 _RESULT = "n_bytes bigint, spans array<struct<start bigint, end bigint>>, kept binary"
 _FINGERPRINTS = Exchange(Layout({"high": "<u8", "low": "<u8"}), answer=Layout({"recurs": "?"}))
 
-# A segment holds so many windows at most, which bounds the rounds of its suffix sort.
+# A segment holds so many windows at most, which bounds the passes of its suffix sort.
 _SEGMENT_WINDOWS = 8192
 
 

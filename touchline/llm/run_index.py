@@ -12,7 +12,7 @@ from touchline.llm.arrays import changes, eight_bytes
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order. The last symbol must occur only once.
 
-    Each round sorts the suffixes that still tie, on as many ranks of the last round as fit a key.
+    Each pass sorts the suffixes that still tie, on as many ranks of the last pass as fit a key.
     """
     rank, stride = symbols.astype(np.int64), 1
     order, tied = np.arange(len(symbols)), np.arange(len(symbols))
