@@ -3,9 +3,12 @@
 Every stage takes (spark, docs, sf_dir). All but the last return the columns that they were given.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline import build_session
 from touchline.llm import bpe
 from touchline.llm.language import fit_language_model, keep_identified
 from touchline.llm.mixing import mix_sources
@@ -68,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="the folder that holds documents.parquet")
+    parser.add_argument("target", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.source).write.parquet(args.target)
