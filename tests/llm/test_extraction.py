@@ -11,7 +11,12 @@ from hypothesis import strategies as st
 
 from tests.helpers import assert_rows, rows
 from tests.llm.corpora import stored, with_clashing_columns
-from touchline.llm.extraction import extract_main_text, main_text
+from touchline.llm.extraction import (
+    PRIOR_WEIGHTS,
+    extract_main_text,
+    fit_block_classifier,
+    main_text,
+)
 from touchline.llm.min_cut import source_side
 from touchline.llm.queries import page_texts
 from touchline.operators.frames import local_frame
@@ -39,9 +44,32 @@ LAYOUTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, sample_tables):
+    return fit_block_classifier(spark.read.parquet(f"{sample_tables}/pages.parquet"))
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_the_article_is_found_in_any_layout(layout):
-    assert main_text(LAYOUTS[layout]) == f"Flood\n{FIRST}\nAgain.\n{SECOND}"
+def test_the_article_is_found_in_any_layout(layout, fitted):
+    for weights in (PRIOR_WEIGHTS, fitted):
+        assert main_text(LAYOUTS[layout], weights) == f"Flood\n{FIRST}\nAgain.\n{SECOND}"
+
+
+def test_lists_and_tables_of_an_article_stay(fitted):
+    page = f"<article><p>{FIRST}<ul>{'<li>ab' * 30}</ul><table>{'<tr><td>1<td>2' * 30}"
+    assert main_text(page, fitted).split("\n") == [FIRST, *["ab"] * 30, *"12" * 30]
+
+
+def test_what_is_learnt_from_marked_pages_carries_over_to_unmarked_ones(spark):
+    verse = "".join(f"<div>{word}</div>" for word in "A rose is a rose".split())
+    marked = [(f"<article>{verse}</article><footer><p>{n} {CHATTER}</footer>",) for n in range(20)]
+    pages = local_frame(spark, [*marked, (None,)], "html string")
+    unmarked = f"<div>{verse * 10}</div><div><p>{CHATTER}</div>"
+    assert "rose" not in main_text(unmarked)
+    learnt = fit_block_classifier(pages)
+    assert main_text(unmarked, learnt).split() == "A rose is a rose".split() * 10
+    one_sided = local_frame(spark, [(f"<nav>{LINKS}</nav>{STORY}",)], "html string")
+    assert fit_block_classifier(one_sided) == fit_block_classifier(pages.limit(0)) == PRIOR_WEIGHTS
 
 
 def test_neighbours_keep_a_block_that_the_classifier_would_drop():

@@ -1,60 +1,67 @@
 """The main text of web pages, by minimum-cut labelling of their blocks.
 
-A linear classifier gives each block the log odds of being content. Going against the classifier
-costs those odds, and giving two close blocks different labels costs a penalty. The cheapest
-labelling of the page is a minimum cut, so a one-word paragraph stays with the article around it
-and a wordy teaser goes with its menu.
+A logistic classifier gives each block the log odds of being content, and the markup adds to them.
+Going against those odds costs as much, and giving two close blocks different labels costs a
+penalty. The cheapest labelling of the page is a minimum cut, so a one-word paragraph stays with the
+article around it and a wordy teaser goes with its menu.
 """
 
-import math
-import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import portion_udf
-from touchline.llm.html_blocks import HEADINGS, Block, Element, parse_page
+from touchline.llm.block_features import Looks, describe
+from touchline.llm.html_blocks import Block, parse_page
 from touchline.llm.min_cut import source_side
 
-# Element names, and words in classes, ids and roles, that mark the article or what surrounds it.
-_ARTICLE_TAGS = frozenset("article main".split())
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    discussion foot footer gdpr header legal login masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related replies reply respond search
-    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+# What is believed of content before any page is seen.
+PRIOR_WEIGHTS = Looks(
+    constant=-3, log_length=0.5, sentence_end=0.5, prose_tag=0.5, link_share=-5, in_fullest_box=2
 )
-_PROSE_TAGS = HEADINGS.union("blockquote p pre".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
+# What each region adds to the log odds, and the most that a block's looks can say either way.
+_REGION_ODDS = {"article": 3.5, "plain": 0.0, "beside": -5.0, "furniture": -12.0}
+_SUREST_LOOKS = 4.0
 # Capacities are whole numbers, in so many parts per unit of log odds.
 _RESOLUTION = 100
 
 
-class Weights(NamedTuple):
-    """What each feature of a block adds to its log odds of being content."""
+def fit_block_classifier(
+    pages: DataFrame, sample_pages: int = 2000, sample_blocks: int = 50_000, pull: float = 0.02
+) -> Looks:
+    """Learn how content looks from the pages whose markup sets an article off from the rest.
 
-    bias: float = -3.0
-    log_length: float = 0.5
-    sentence_end: float = 0.5
-    prose_tag: float = 0.5
-    link_share: float = -5.0
-    in_article: float = 3.5
-    beside_article: float = -4.0
-    in_fullest_box: float = 2.0
-    in_furniture: float = -14.0
+    About `sample_pages` pages are parsed, and at most `sample_blocks` blocks are collected. Pages
+    of one site look alike, so the weights feel a `pull` towards the prior, which is the result if
+    there is nothing to learn from.
+    """
+
+    def labelled_blocks(html: str) -> list[list[float]]:
+        looks, regions = describe(*parse_page(html))
+        if "plain" in regions or not {"article"} < set(regions):
+            return []
+        return [[*map(float, x), float(at == "article")] for x, at in zip(looks, regions)]
+
+    def examples(sample: pa.Array) -> pa.Array:
+        return pa.array(map(labelled_blocks, sample.to_pylist()), pa.list_(pa.list_(pa.float64())))
+
+    one_in = pages.count() // sample_pages + 1
+    drawn = pages.select(F.make_valid_utf8("html").alias("html")).dropna()
+    drawn = drawn.where(F.xxhash64("html") % one_in == 0).distinct()
+    found = portion_udf(lambda: examples, "array<array<double>>")("html").alias("found")
+    blocks = drawn.select(F.xxhash64("html").alias("page"), found)
+    blocks = blocks.select("page", F.posexplode("found").alias("place", "example"))
+    sample = blocks.orderBy(F.xxhash64("page", "place")).select("example").take(sample_blocks)
+    table = np.array(sample).reshape(-1, len(PRIOR_WEIGHTS) + 1)
+    return Looks(*_logistic_fit(table[:, :-1], table[:, -1], pull * (len(table) + 1)).tolist())
 
 
 def extract_main_text(
-    pages: DataFrame, weights: Weights = Weights(), smoothness: float = 4.0
+    pages: DataFrame, weights: Looks = PRIOR_WEIGHTS, smoothness: float = 4.0
 ) -> DataFrame:
     """Set `text`, the content blocks of `html` with one per line, and its length `n_chars`.
 
@@ -70,19 +77,19 @@ def extract_main_text(
     return pages.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def main_text(html: str, weights: Weights = Weights(), smoothness: float = 4.0) -> str:
+def main_text(html: str, weights: Looks = PRIOR_WEIGHTS, smoothness: float = 4.0) -> str:
     """The content of one page."""
     elements, blocks = parse_page(html)
-    regions = _regions(elements, blocks)
+    looks, regions = describe(elements, blocks)
+    odds = (np.reshape(looks, (-1, len(weights))) @ weights).clip(-_SUREST_LOOKS, _SUREST_LOOKS)
     terminals = [
-        round(_RESOLUTION * sum(weight * value for weight, value in zip(weights, features)))
-        for features in _features(blocks, regions)
+        round(_RESOLUTION * (x + _REGION_ODDS[at])) for x, at in zip(odds.tolist(), regions)
     ]
     is_content = source_side(terminals, _edges(blocks, regions, _RESOLUTION * smoothness))
     return "\n".join(block.text for block, chosen in zip(blocks, is_content) if chosen)
 
 
-def _edges(blocks: list[Block], regions: dict[Element, str], strength: float) -> Iterator[tuple]:
+def _edges(blocks: list[Block], regions: list[str], strength: float) -> Iterator[tuple]:
     """Tie each block to the one before it, and to the last one of its kind under the same parent.
 
     A tie is weaker the further apart the two are in the tree, and where the markup draws a border.
@@ -90,7 +97,7 @@ def _edges(blocks: list[Block], regions: dict[Element, str], strength: float) ->
     last_of_kind: dict[tuple, int] = {}
     for index, block in enumerate(blocks):
         if index:
-            border = regions[block.element] != regions[blocks[index - 1].element]
+            border = regions[index] != regions[index - 1]
             apart = (1 + max(block.distance, 2)) * (4 if border else 1)
             yield index - 1, index, round(strength / apart)
         kind = block.element.box.parent, block.element.box.tag, block.element.box.names
@@ -99,71 +106,13 @@ def _edges(blocks: list[Block], regions: dict[Element, str], strength: float) ->
         last_of_kind[kind] = index
 
 
-def _features(blocks: list[Block], regions: dict[Element, str]) -> Iterator[tuple]:
-    """For each block, the values that `Weights` apply to."""
-    in_boxes, in_articles = Counter(), 0.0
-    for block in blocks:
-        if regions[block.element] != "furniture":
-            in_boxes[_outer_box(block)] += _unlinked_length(block)
-            in_articles += _unlinked_length(block) * (regions[block.element] == "article")
-    fullest = max(in_boxes, key=in_boxes.get, default=None)
-    marked_up = in_articles > in_boxes.total() / 4
-
-    for block in blocks:
-        region = regions[block.element]
-        yield (
-            1,
-            math.log(len(block.text)),
-            block.text[-1] in ".!?…。",
-            block.element.box.tag in _PROSE_TAGS,
-            block.link_share,
-            region == "article",
-            region == "plain" and marked_up,
-            _outer_box(block) is fullest,
-            region == "furniture",
-        )
-
-
-def _unlinked_length(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
-
-
-def _outer_box(block: Block) -> Element:
-    return (block.element.box.parent or block.element).box
-
-
-def _regions(elements: list[Element], blocks: list[Block]) -> dict[Element, str]:
-    """Whether the markup puts each element in the `article`, in `furniture` or in neither."""
-    wrappers = _page_wrappers(elements, blocks)
-    regions, article_headers = {None: "plain"}, set()
-    for element in elements:
-        outer, tag = regions[element.parent], element.tag
-        words = {word.lower() for word in _NAME_WORD.findall(element.names)}
-        marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
-        if (marks == {"header"} and outer == "article") or element.parent in article_headers:
-            article_headers.add(element)
-
-        if tag in ("html", "body"):
-            regions[element] = outer
-        elif tag in HEADINGS and element in article_headers:
-            regions[element] = "article"
-        elif marks and element not in wrappers:
-            regions[element] = "furniture"
-        elif outer == "plain" and (tag in _ARTICLE_TAGS or words & _ARTICLE_WORDS):
-            regions[element] = "article"
-        else:
-            regions[element] = outer
-    return regions
-
-
-def _page_wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements around the title and most paragraphs, which are no furniture by any name."""
-    prose, titled = defaultdict(float), set()
-    for block in blocks:
-        if block.element.box.tag == "p":
-            prose[block.element.box] += _unlinked_length(block)
-    for element in reversed(elements):
-        prose[element.parent] += prose[element]
-        if element.tag in ("h1", "main") or element in titled:
-            titled.add(element.parent)
-    return {e for e in titled if e and e.tag != "header" and prose[e] > prose[None] / 2}
+def _logistic_fit(features: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
+    """Newton's method with the loss's greatest possible curvature, which always converges."""
+    weights = prior = np.array(PRIOR_WEIGHTS, float)
+    curvature = features.T @ features / 4 + penalty * np.eye(len(prior))
+    while True:
+        errors = (1 + np.tanh(features @ weights / 2)) / 2 - labels
+        step = np.linalg.solve(curvature, errors @ features + penalty * (weights - prior))
+        weights = weights - step
+        if np.abs(step).max() < 1e-6:
+            return weights

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import bpe
-from touchline.llm.extraction import extract_main_text
+from touchline.llm.extraction import extract_main_text, fit_block_classifier
 from touchline.llm.language import fit_language_model, identify_language
 from touchline.llm.mixing import mix_sources
 from touchline.llm.near_duplicates import near_duplicate_groups
@@ -68,7 +68,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every raw web page, without what surrounds it."""
     pages = spark.read.parquet(table_path(folder, "pages"))
-    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+    extracted = extract_main_text(pages, fit_block_classifier(pages))
+    return extracted.select("page_id", "url", "text", "n_chars")
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
