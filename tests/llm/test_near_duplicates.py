@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -9,7 +10,12 @@ from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, stored, with_
 from touchline.llm import near_duplicates
 from touchline.llm.arrays import bounds_of
 from touchline.llm.components import group_leaders
-from touchline.llm.near_duplicates import JoinSettings, drop_near_duplicates, near_duplicate_groups
+from touchline.llm.near_duplicates import (
+    JoinSettings,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from touchline.llm.prefix_tree import SetFamily, merge_similar
 from touchline.llm.queries import duplicate_groups
 from touchline.operators.frames import local_frame
@@ -59,6 +65,17 @@ def test_other_shingles_and_thresholds(spark):
     assert_rows(found, brute_force.duplicate_groups(texts, width=1, percent=60))
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    texts = tangled_corpus()
+    sets = [frozenset(brute_force.shingle_set(text)) for text in texts]
+    names = [sets.index(own) if own else doc_id for doc_id, own in enumerate(sets)]
+    pairs = [(a, b, len(sets[a] & sets[b])) for a, b in combinations(sorted(set(names)), 2)]
+    scored = [(a, b, common / len(sets[a] | sets[b])) for a, b, common in pairs if common]
+    links, members = similar_pairs(documents(spark, texts), JoinSettings(cell_tokens=2000))
+    assert_rows(links, [pair for pair in scored if pair[2] >= 0.75])
+    assert_rows(members, enumerate(names))
+
+
 def test_one_row_of_each_group_stays_whole(spark):
     # The first text has four shingles and the second three of them, which is just enough.
     texts = ["a b c d e f g h", "a b c d e f g", "a b c d e f", None, None, "x", "x", "X"]

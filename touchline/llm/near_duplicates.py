@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 from touchline.llm.arrays import bounds_of, changes, expand, flat_bytes, scramble
 from touchline.llm.components import follow, group_leaders
 from touchline.llm.packs import PACK_BYTES, ROW_BITS, Packs, settle, with_plain_names
-from touchline.llm.prefix_tree import SetFamily, merge_similar
+from touchline.llm.prefix_tree import SetFamily, find_similar, merge_similar
 from touchline.llm.tally import Occurrences, read_tally, tally
 from touchline.llm.words import word_fingerprints
 from touchline.sources.scratch import materialize, scratch_folder, scratch_scope
@@ -41,6 +41,7 @@ _PROFILE = pa.schema(
         "stored_at": pa.list_(pa.int64()),
     }
 )
+_PAIRS = pa.schema({"a_node": pa.int64(), "b_node": pa.int64(), "jaccard": pa.float64()})
 # A token is a shingle's class of frequency in so many bits, above the rest of its fingerprint.
 _CLASS_BITS = 6
 # Small sets weigh more than their tokens, so that one side of a cell holds about this many at most.
@@ -97,6 +98,43 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return packs.join(dropped, keep, plain.schema).toDF(*docs.columns)
 
 
+def similar_pairs(
+    docs: DataFrame, settings: JoinSettings = JoinSettings()
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and which documents have each set.
+
+    Documents with equal sets have the least of their ids as `representative`. The first table holds
+    representatives `a` <= `b` and their `jaccard`, and the second each row's `doc_id` and its own.
+    Links can number the square of a family's size, which `near_duplicate_groups` avoids.
+    """
+    packs = Packs.of(docs.select("doc_id", "text"), settings.pack_bytes)
+    profiles = _profiles(packs, docs, settings)
+    packs.discard()
+    sets = _distinct_sets(profiles, settings)
+    by_set = profiles.dropna(subset=["digest"]).groupBy("digest")
+    names = materialize(by_set.agg(F.min("doc_id").alias("name")))
+
+    def join_cell(cell: pa.Table) -> pa.Table:
+        family, stored, probes, nodes = _open_cell(cell)
+        found = [_PAIRS.empty_table()]
+        for one, others, common in find_similar(family, stored, probes, nodes, settings.percent):
+            union = family.sizes[one] + family.sizes[others] - common
+            columns = [np.full(len(others), nodes[one]), nodes[others], common / union]
+            found.append(pa.table(columns, _PAIRS))
+        return pa.concat_tables(found).combine_chunks()
+
+    cells = _filled(_unsettled_cells(sets.drop("tokens"), settings.percent), sets)
+    pairs = settle(cells.applyInArrow(join_cell, from_arrow_schema(_PAIRS)))
+    named = materialize(sets.join(names, "digest").select("node", "name"))
+    for end in ("a", "b"):
+        pairs = pairs.join(named.toDF(f"{end}_node", end), f"{end}_node")
+    members = profiles.join(names, "digest", "left")
+    return (
+        pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "jaccard").distinct(),
+        members.selectExpr("doc_id", "coalesce(name, doc_id) AS representative"),
+    )
+
+
 def shingles(rows: pa.Table, width: int) -> Occurrences:
     """Each row's different shingles, row by row."""
     words, bounds = word_fingerprints(rows["text"])
@@ -164,21 +202,24 @@ def _routes(size: int, tokens: np.ndarray, owners: np.ndarray, percent: int, whe
     }
 
 
-def _with_first_of_group(profiles: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The `address` of each row that may have a link, and the `first` row of its group."""
-    hopeful = profiles.where(F.col("digest").isNotNull())
+def _distinct_sets(profiles: DataFrame, settings: JoinSettings) -> DataFrame:
+    """One profile for each set that may have a link, as a `node` with its `load` on a cell."""
+    distinct = profiles.dropna(subset=["digest"]).dropDuplicates(["digest"])
     weight = F.greatest("shared", F.lit(settings.cell_tokens // _CELL_SETS))
-    distinct = hopeful.drop("doc_id").dropDuplicates(["digest"]).withColumnRenamed(
-        "address", "node"
-    )
-    sets = settle(distinct.withColumn("load", F.least(weight / settings.cell_tokens, F.lit(1.0))))
+    load, node = F.least(weight / settings.cell_tokens, F.lit(1.0)), F.col("address")
+    sets = distinct.withColumns({"node": node, "label": node, "load": load})
+    return settle(sets.drop("doc_id", "address"))
+
 
-    labelled = sets.drop("tokens").withColumn("label", F.col("node"))
+def _with_first_of_group(profiles: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The `address` of each row that may have a link, and the `first` row of its group."""
+    sets = _distinct_sets(profiles, settings)
+    labelled = sets.drop("tokens")
     for cells_of in (_home_cells, partial(_unsettled_cells, percent=settings.percent)):
-        cells = cells_of(labelled).join(sets.select("node", "size", "tokens"), "node")
-        leaders = group_leaders(settle(_links(cells, settings.percent)))
-        labelled = materialize(follow(labelled, "label", leaders))
+        links = _links(_filled(cells_of(labelled), sets), settings.percent)
+        labelled = materialize(follow(labelled, "label", group_leaders(settle(links))))
 
+    hopeful = profiles.where(F.col("digest").isNotNull())
     labels = labelled.select("digest", "label")
     members = hopeful.join(labels, "digest").select("label", "doc_id", "address")
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "address")).alias("first")
@@ -261,17 +302,26 @@ def _unsettled_cells(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _links(cells: DataFrame, percent: int) -> DataFrame:
+def _filled(cells: DataFrame, sets: DataFrame) -> GroupedData:
+    return cells.join(sets.select("node", "size", "tokens"), "node").groupBy("cell")
+
+
+def _open_cell(cell: pa.Table) -> tuple[SetFamily, np.ndarray, np.ndarray, np.ndarray]:
+    """A cell's sets, which of them are stored, which probe, and their labels."""
+    data, bounds = flat_bytes(cell["tokens"])
+    family = SetFamily(data.view(np.uint64), bounds // 8, cell["size"].to_numpy())
+    stored, probes = (np.flatnonzero(cell[role].to_numpy()) for role in ("stored", "probes"))
+    return family, stored, probes, cell["label"].to_numpy()
+
+
+def _links(cells: GroupedData, percent: int) -> DataFrame:
     """Pairs of labels, enough to connect all that similar sets in some cell bear."""
 
     def join_cell(cell: pa.Table) -> pa.Table:
-        data, bounds = flat_bytes(cell["tokens"])
-        family = SetFamily(data.view(np.uint64), bounds // 8, cell["size"].to_numpy())
-        stored, probes = (np.flatnonzero(cell[role].to_numpy()) for role in ("stored", "probes"))
-        labels = cell["label"].to_numpy()
+        family, stored, probes, labels = _open_cell(cell)
         merged = merge_similar(family, stored, probes, labels, percent)
         _, once = np.unique(labels, return_index=True)
         moved = once[labels[once] != merged[once]]
         return pa.table({"a": labels[moved], "b": merged[moved]})
 
-    return cells.groupBy("cell").applyInArrow(join_cell, "a bigint, b bigint")
+    return cells.applyInArrow(join_cell, "a bigint, b bigint")

@@ -5,6 +5,7 @@ sets descend together and carry their overlap with the path so far. A probe leav
 as what remains of it, or of the longest set below, cannot lift that overlap to the threshold.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -56,11 +57,20 @@ def _common_length(one: np.ndarray, other: np.ndarray) -> int:
 def merge_similar(
     family: SetFamily, stored: np.ndarray, probes: np.ndarray, labels: np.ndarray, percent: int
 ) -> np.ndarray:
-    """The labels after merging those of every stored set and probe that are `percent` alike.
+    """The labels after merging those of every stored set and probe that are `percent` alike."""
+    labels = labels.copy()
+    for member, partners, _ in find_similar(family, stored, probes, labels, percent):
+        labels[np.isin(labels, labels[partners])] = labels[member]
+    return labels
 
-    Sets whose labels are equal already are not compared.
+
+def find_similar(
+    family: SetFamily, stored: np.ndarray, probes: np.ndarray, labels: np.ndarray, percent: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each stored set that has probes `percent` like it, with those probes and their overlaps.
+
+    Sets with equal labels are not compared. Labels may be merged while the walk goes on.
     """
-    labels = labels.copy()
     # In sorted order each trie node is a range of sets, and forks lie where neighbours part.
     stored = np.array(
         sorted(stored, key=lambda member: family.path(member).astype(">u4").tobytes())
@@ -89,8 +99,7 @@ def merge_similar(
         active, overlap = active[hopeful], overlap[hopeful]
 
         if len(active) and is_leaf:
-            labels[np.isin(labels, labels[active])] = label
+            yield below[0], active, overlap
         elif len(active):
             cuts = [low, *(low + 1 + np.flatnonzero(forks[low : high - 1] == reached)), high]
             nodes += [(start, end, reached, active, overlap) for start, end in pairwise(cuts)]
-    return labels
