@@ -97,7 +97,9 @@ class Store:
 
     def files(self, name: str) -> list[str]:
         """The Parquet files that make up a table now, for other tools to read."""
-        return [path for part in self._parts(name) for path in self._files(name, part)]
+        retired = {key for keys in self._retired(name).values() for key in keys}
+        listings = [sorted(self._scan(name, [part]).inputFiles()) for part in self._parts(name)]
+        return [path for listing in listings for path in listing if _file_key(path) not in retired]
 
     def unused_folders(self) -> list[str]:
         """Folders that no table lists: replaced rows, and writes that are not committed.
@@ -189,11 +191,6 @@ class Store:
     def _retired(self, name: str) -> dict[str, list[str]]:
         return self._state["tables"][name].get("retired", {})
 
-    def _files(self, name: str, part: str) -> list[str]:
-        retired = set(self._retired(name).get(part, ()))
-        found = self._scan(name, [part]).inputFiles()
-        return sorted(path for path in found if _file_key(path) not in retired)
-
     def _scan(self, name: str, parts: Collection[str], located: bool = True) -> DataFrame:
         """The rows of some parts, each with its part as `write_id` and, if `located`, its file."""
         schema = self._schema(name).add("write_id", "string")
@@ -220,10 +217,11 @@ class Store:
         return dict(found.groupBy("write_id").agg(F.sort_array(F.collect_set(_FILE))).collect())
 
     def _without_files(self, name: str, gone: Mapping[str, list[str]]) -> dict:
-        """A table's entry with these files retired, and without the parts that this empties."""
-        before = self._retired(name)
-        emptied = {part for part in gone if len(gone[part]) == len(self._files(name, part))}
-        parts = [part for part in self._parts(name) if part not in emptied]
+        """A table's entry with these files retired, and without the parts that have no row left."""
+        listed, before = [key for keys in gone.values() for key in keys], self._retired(name)
+        spared = self._scan(name, self._parts(name)).where(~F.col(_FILE).isin(listed))
+        filled = {row.write_id for row in spared.select("write_id").distinct().collect()}
+        parts = [part for part in self._parts(name) if part in filled]
         retired = {part: [*before.get(part, ()), *gone.get(part, ())] for part in parts}
         retired = {part: keys for part, keys in retired.items() if keys}
         return self._state["tables"][name] | {"parts": parts, "retired": retired}

@@ -38,6 +38,8 @@ class BucketedTable:
             stored.append(rows.where(F.col(_BUCKET).isin(touched)).drop(_BUCKET))
 
         def rewrite(rows: DataFrame) -> Changes:
+            if stored and not touched:
+                return Changes()
             return Changes(
                 remove={self.name: local_frame(self.store.spark, zip(touched), f"{_BUCKET} int")},
                 append={self.name: rows.select("*", bucket).repartitionById(self.buckets, _BUCKET)},
