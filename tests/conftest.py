@@ -1,5 +1,6 @@
 import os
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -53,6 +54,19 @@ def empty_tables(sample_tables, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Start a check for the `name` of each of the module's selected tests, a few at a time.
+
+    Small queries spend their time on planning, which leaves most cores idle.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in tests if "name" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield lambda check: {name: pool.submit(check, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -280,17 +280,19 @@ def folder(tmp_path_factory):
     return str(root)
 
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_whole_result(spark, folder, name):
-    assert_rows(all_queries()[name](spark, folder), EXPECTED[name])
+@pytest.fixture(scope="module")
+def outcomes(spark, folder, run_ahead):
+    def check(name):
+        condition, columns, expected = EXCERPTS.get(name) or ("true", "*", EXPECTED[name])
+        result = all_queries()[name](spark, folder)
+        assert_rows(result.where(condition).select(columns.split()), expected)
+
+    return run_ahead(check)
 
 
-@pytest.mark.parametrize("name", EXCERPTS)
-def test_excerpt(spark, folder, name):
-    condition, columns, expected = EXCERPTS[name]
-    assert_rows(
-        all_queries()[name](spark, folder).where(condition).select(columns.split()), expected
-    )
+@pytest.mark.parametrize("name", [*EXPECTED, *EXCERPTS])
+def test_result(outcomes, name):
+    outcomes[name].result()
 
 
 def test_orders_and_names(spark, folder):

@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL, on the sample tables, roughened ones and empty ones."""
 
+from functools import partial
+
 import pytest
 
 from tests.helpers import assert_rows, run_duckdb, statement_for
@@ -24,28 +26,33 @@ ORDERED = {
 
 
 @pytest.fixture(scope="module")
-def sessions(spark, sample_tables, rough_tables, empty_tables):
-    """A session for each folder of tables, so that the three can be queried at the same time."""
-    return {folder: spark.newSession() for folder in (sample_tables, rough_tables, empty_tables)}
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_sql(spark, sessions, name):
-    def compare(folder):
+def outcomes(spark, sample_tables, rough_tables, empty_tables, run_ahead):
+    def compare(name, folder):
         types, expected = run_duckdb(folder, statement_for(QUERIES[name]))
-        result = QUERIES[name](sessions[folder], folder)
+        result = QUERIES[name](spark.newSession(), folder)
         assert result.dtypes == types
         assert_rows(result, expected, ordered=name in ORDERED)
 
-    in_parallel(spark, compare, sessions)
+    def check(name):
+        if name in WITH_SQL:
+            in_parallel(spark, partial(compare, name), [sample_tables, rough_tables, empty_tables])
+        else:
+            assert QUERIES[name](spark.newSession(), empty_tables).collect() == []
+
+    return run_ahead(check)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_equals_its_sql(outcomes, name):
+    outcomes[name].result()
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*WITH_SQL, "run_maintenance_cycle"}))
+def test_estimates_and_models_give_no_rows_for_no_input(outcomes, name):
+    outcomes[name].result()
 
 
 def test_upkeep_of_an_empty_warehouse_adds_only_the_feeds_metrics(spark, empty_tables):
     report = QUERIES["run_maintenance_cycle"](spark, empty_tables).collect()
     assert len(report) == 8
     assert [(r.table_name, r.lowest_new_id) for r in report if r.rows_after] == [("wh_metric", 1)]
-
-
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - {*WITH_SQL, "run_maintenance_cycle"}))
-def test_estimates_and_models_give_no_rows_for_no_input(spark, empty_tables, name):
-    assert QUERIES[name](spark, empty_tables).collect() == []
