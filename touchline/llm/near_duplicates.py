@@ -223,8 +223,8 @@ def _with_first_of_group(profiles: DataFrame, settings: JoinSettings) -> DataFra
     labels = labelled.select("digest", "label")
     members = hopeful.join(labels, "digest").select("label", "doc_id", "address")
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "address")).alias("first")
-    firsts = materialize(members.groupBy("label").agg(first).join(labels, "label"))
-    return hopeful.join(firsts, "digest").select("address", "first")
+    firsts = materialize(members.groupBy("label").agg(first))
+    return members.join(firsts, "label").select("address", "first")
 
 
 def _part(parts: str, seed: int) -> Column:
