@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from touchline.llm import gru
 from touchline.llm.arrays import bounds_of, expand, flat_bytes, portion_udf
+from touchline.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
 # The network reads a text in windows of so many bytes, and so many windows side by side.
 _WINDOW, _LANES = 128, 1024
 _TRAINING_WINDOW, _TRAINING_LANES = 48, 128
+_LOTS = 1 << 52
 
 
 @dataclass(frozen=True)
@@ -46,21 +48,7 @@ class LanguageModel(NamedTuple):
 
 def fit_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from `text` and `lang`. Rows without a language or without a letter are passed over."""
-    lot = F.xxhash64(F.lit(training.seed), "text")
-    starts = F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1))
-    excerpt = F.substring("text", (F.pmod(lot, starts) + 1).cast("int"), training.excerpt_chars)
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    # Spark applies the limit on the row number before the shuffle too, so no language fills a task.
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    sample = (
-        usable.select("lang", lot.alias("lot"), excerpt.alias("excerpt"))
-        .withColumn("turn", turn)
-        .where(F.col("turn") <= training.per_language)
-        .orderBy("turn", "lang")
-        .limit(training.sample_documents)
-        .toArrow()
-        .sort_by("lang")
-    )
+    sample = _excerpts(labelled, training).toArrow().sort_by("lang")
     if not len(sample):
         return LanguageModel([], None)
 
@@ -102,6 +90,23 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     return accepted.select(filled.alias("row")).select("row.*")
 
 
+def _excerpts(labelled: DataFrame, training: Training) -> DataFrame:
+    """`lang` and an `excerpt` of different texts, drawn by their hash and in turn by language."""
+    lot = F.pmod(F.xxhash64(F.lit(training.seed), "text"), F.lit(_LOTS))
+    starts = F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1))
+    excerpt = F.substring("text", (lot % starts + 1).cast("int"), training.excerpt_chars)
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    drawn = usable.select("lang", lot.alias("lot"), excerpt.alias("excerpt"))
+
+    # Each language is thinned to a little more than its share before its texts meet in one task.
+    highest = _LOTS * 1.5 * training.per_language / F.approx_count_distinct("lot")
+    thinned = drawn.join(materialize(drawn.groupBy("lang").agg(highest.alias("highest"))), "lang")
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
+    in_turn = thinned.where("lot <= highest").distinct().withColumn("turn", turn)
+    chosen = in_turn.where(F.col("turn") <= training.per_language).orderBy("turn", "lang")
+    return chosen.limit(training.sample_documents)
+
+
 def _windows(data: np.ndarray, firsts: np.ndarray, ends: np.ndarray, length: int):
     """Bytes (step, window) from each first position, padded from its end on; and which are real."""
     positions = firsts + np.arange(length)[:, None]
