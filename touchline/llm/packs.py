@@ -29,10 +29,13 @@ from touchline.sources.scratch import scratch_folder
 
 PACK_BYTES = 1 << 22
 ROW_BITS = 16
+# A task holds several copies of an Arrow batch outside the heap, and keeps that memory afterwards.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * PACK_BYTES)}
+
 
 _SCHEMA = "pack bigint, content binary"
 _SERIAL_BITS = 20
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = SMALL_BATCHES | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Packs are compressed already, and a row group for each lets Spark share them out among tasks.
 _PACK_FILES = {
     "compression": "none",
@@ -61,12 +64,14 @@ def settle(rows: DataFrame, folder: str | None = None, **options: str) -> DataFr
     """Write rows to the shared folder, free the shuffle files that made them, and return a scan."""
     spark = rows.sparkSession
     folder = folder or scratch_folder(spark, "table")
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    unset = [name for name in _WHILE_WRITING if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _WHILE_WRITING[name])
     try:
         files.write_parquet(rows, folder, **{"compression": "zstd"} | options)
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        for name in unset:
+            spark.conf.unset(name)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
