@@ -85,6 +85,12 @@ def test_an_edit_is_encoded_again_only_nearby(encoder, by_merging, monkeypatch):
     assert sum(appended) < 1000
 
 
+def test_a_pattern_that_loses_bytes_is_noticed(spark):
+    lossy = bpe.Vocabulary({bytes([byte]): byte for byte in range(256)}, pattern=r"\w+")
+    with pytest.raises(Exception, match="do not decode"):
+        bpe.encode(documents(spark, ["two words"]), lossy, verify=True).collect()
+
+
 def test_no_rows_and_faulty_vocabularies(spark, vocabulary):
     assert rows(bpe.encode(documents(spark, []), vocabulary)) == []
     with pytest.raises(ValueError, match="every byte"):

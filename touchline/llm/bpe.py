@@ -8,7 +8,7 @@ makes appending exact and lets an edit be re-encoded from where it starts.
 
 import base64
 from array import array
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from itertools import chain
 from math import inf
@@ -130,32 +130,39 @@ class PrefixEncoder:
         return found[::-1]
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """Set `token_ids`, packed as little-endian unsigned 32-bit numbers, and `n_tokens`.
 
     There are no special tokens, and a null text is empty. Every row stays, with its other columns.
+    With `verify`, each task decodes its ids again and fails unless that gives the texts.
     """
-    ids = portion_udf(partial(_text_encoder, vocabulary), "binary")(F.make_valid_utf8("text"))
-    n_tokens = F.expr(f"octet_length(token_ids) div {_ID_BYTES}")
-    return docs.withColumn("token_ids", ids).withColumn("n_tokens", n_tokens)
+    encoder = portion_udf(partial(_text_encoder, vocabulary, verify), "binary")
+    encoded = docs.withColumn("token_ids", encoder(F.make_valid_utf8("text")))
+    return encoded.withColumn("n_tokens", F.expr(f"octet_length(token_ids) div {_ID_BYTES}"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Set `decoded`, the bytes that `token_ids` stand for. Null is empty; an unknown id fails."""
-    tokens = pa.array(vocabulary.tokens, pa.large_binary())
+    decoder = portion_udf(partial(_id_decoder, vocabulary.tokens), "binary")
+    return encoded.withColumn("decoded", decoder("token_ids"))
+
+
+def _id_decoder(tokens: list[bytes | None]) -> Callable[[pa.Array], pa.Array]:
+    by_id = pa.array(tokens, pa.large_binary())
 
     def spell(packed: pa.Array) -> pa.Array:
         ids, bounds = flat_bytes(packed)
-        spelt = tokens.take(ids.view("<u4"))
+        spelt = by_id.take(ids.view("<u4"))
         if spelt.null_count:
             raise IndexError("The vocabulary lacks a token id.")
         data, token_bounds = flat_bytes(spelt)
         return binary_array(data, token_bounds[bounds // _ID_BYTES])
 
-    return encoded.withColumn("decoded", portion_udf(lambda: spell, "binary")("token_ids"))
+    return spell
 
 
-def _text_encoder(vocabulary: Vocabulary):
+def _text_encoder(vocabulary: Vocabulary, verify: bool) -> Callable[[pa.Array], pa.Array]:
+    spell = _id_decoder(vocabulary.tokens)
     split, encoder = regex.compile(vocabulary.pattern).findall, PrefixEncoder(vocabulary)
     known: dict[str, bytes] = {}
 
@@ -170,6 +177,9 @@ def _text_encoder(vocabulary: Vocabulary):
             encoder.truncate(shared)
             encoder.append(data[shared:])
             known[piece] = array("I", encoder.ids()).tobytes()
-        return pa.array([b"".join(map(known.__getitem__, text)) for text in pieces], pa.binary())
+        ids = pa.array([b"".join(map(known.__getitem__, text)) for text in pieces], pa.binary())
+        if verify and not spell(ids).equals(texts.cast(pa.binary()).fill_null(b"")):
+            raise ValueError("Some ids do not decode to their text; the split pattern skips bytes.")
+        return ids
 
     return encode_texts
