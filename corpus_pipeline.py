@@ -13,6 +13,7 @@ from touchline.llm import bpe
 from touchline.llm.language import fit_language_model, keep_identified
 from touchline.llm.mixing import mix_sources
 from touchline.llm.near_duplicates import drop_near_duplicates
+from touchline.llm.packs import SMALL_BATCHES
 from touchline.llm.queries import default_vocabulary, documents
 from touchline.llm.repeats import RepeatSettings, drop_repeated_passages
 from touchline.sources.scratch import materialize
@@ -21,11 +22,18 @@ from touchline.sources.scratch import materialize
 PASSAGE_BYTES = 250
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session says otherwise."""
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not mostly in one learnt language, and fill in a null `lang`.
 
     A null text or one without a letter goes, as all do if no document has a `lang` to learn from.
     """
+    _use_small_batches(spark)
     return keep_identified(docs, fit_language_model(docs))
 
 
@@ -46,14 +54,9 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and `n_tokens`, and say if they decode to it again.
-
-    A null text has no tokens.
-    """
-    vocabulary = default_vocabulary()
-    both_ways = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
-    lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return both_ways.withColumn("lossless", lossless).drop("text", "decoded")
+    """Replace each text by `token_ids` that decode to it, and `n_tokens`. A null text has none."""
+    _use_small_batches(spark)
+    return bpe.encode(docs, default_vocabulary(), verify=True).drop("text")
 
 
 STAGES = [
