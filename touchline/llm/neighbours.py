@@ -9,7 +9,6 @@ rows. A task searches one block for one batch of queries.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -56,13 +55,16 @@ def nearest_neighbours(
     Other columns are ignored, and no rows give no rows.
     """
     usable = _usable(vectors, is_query)
-    commonest = usable.groupBy(F.size("vector").alias("length")).count()
-    commonest = commonest.orderBy(F.desc("count"), "length").first()
+    by_length = usable.groupBy(F.size("vector").alias("length")).agg(
+        F.count("*").alias("rows"), F.approx_count_distinct(F.xxhash64("vector")).alias("different")
+    )
+    commonest = by_length.orderBy(F.desc("rows"), "length").first()
     found = local_frame(vectors.sparkSession, [], _FOUND)
     if commonest:
-        rows = usable.where(F.size("vector") == commonest["length"]).groupBy("vec_id")
-        rows = rows.agg(F.min("vector").alias("vector"), F.max("asks").alias("asks"))
-        found = _search(rows, k, settings)
+        rows = usable.where(F.size("vector") == commonest.length)
+        pivots = _draw_pivots(rows, commonest.different, settings)
+        once = F.min("vector").alias("vector"), F.max("asks").alias("asks")
+        found = _search(rows.groupBy("vec_id").agg(*once), pivots, k, settings)
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(nearest_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
@@ -78,10 +80,15 @@ def _usable(vectors: DataFrame, is_query: Column) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
 
-def _search(rows: DataFrame, k: int, settings: IndexSettings) -> DataFrame:
+def _draw_pivots(rows: DataFrame, different: int, settings: IndexSettings) -> np.ndarray:
+    """Directions of different vectors. Hashes thin these out first, so few reach the final sort."""
+    lot, one_in = F.xxhash64(F.lit(settings.seed), "vector"), different // (3 * settings.pivots) + 1
+    drawn = rows.where(lot % one_in == 0).select("vector").distinct().orderBy(lot)
+    return _directions(np.array([row.vector for row in drawn.take(settings.pivots)]))
+
+
+def _search(rows: DataFrame, pivots: np.ndarray, k: int, settings: IndexSettings) -> DataFrame:
     """The best `k` of every block for every query."""
-    sample = rows.select("vector").distinct().orderBy(F.xxhash64(F.lit(settings.seed), "vector"))
-    pivots = _directions(_matrix(sample.limit(settings.pivots).toArrow()["vector"]))
     prefix = min(settings.prefix, len(pivots))
 
     @F.arrow_udf("binary")
@@ -108,9 +115,8 @@ def _search(rows: DataFrame, k: int, settings: IndexSettings) -> DataFrame:
     )
     task = (F.col("block") * batches + F.col("batch")).alias("task")
     tasks = met.select(task, "vec_id", "vector", "order", "asks")
-    search = partial(_search_block, k=k, pivots=len(pivots), settings=settings)
     dealt = tasks.repartitionById(blocks * batches, "task").groupBy("task")
-    return dealt.applyInArrow(lambda table: search(table), _FOUND)
+    return dealt.applyInArrow(lambda table: _search_block(table, k, len(pivots), settings), _FOUND)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -145,7 +151,7 @@ class PivotFiles:
         self._leads = np.split((self._prefix - entries % self._prefix).astype(float), cuts)
 
     def footrule(self, order: np.ndarray) -> np.ndarray:
-        """Each row's sum of differences in place from `order`; an absent pivot comes just last.
+        """Each row's summed differences in place from `order`; an absent pivot is next in line.
 
         Two prefixes without a common pivot are furthest apart, and each common one saves twice its
         smaller lead over the absent ones.
