@@ -6,15 +6,19 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as trials
 from hypothesis import strategies as st
+from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.helpers import AS_IF_LARGE, assert_rows, rows, settings
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored, with_clashing_columns
 from touchline.llm.elias_fano import EliasFano, Level
-from touchline.llm.messages import from_varints, to_varints
+from touchline.llm.messages import VARINT, Exchange, Layout, from_varints, to_varints
+from touchline.llm.packs import Packs
 from touchline.llm.queries import document_scores
-from touchline.llm.scoring import ScoringSettings, score_documents
+from touchline.llm.saved_buckets import SavedBuckets
+from touchline.llm.scoring import ScoringSettings, save_model, score_by_model, score_documents
 from touchline.llm.trigram_model import PROBABILITIES, quantise
 
 NUMBERS = st.lists(st.integers(0, 300) | st.integers(0, 2**62), min_size=1, max_size=200)
@@ -83,3 +87,50 @@ def test_nothing_to_learn_from_and_nothing_to_score(spark):
     expected = [(1, False, 3, 0, 0, 0.0, 0.0)] * 2 + [(None, False, 1, 0, 0, 0.0, 0.0)]
     assert_rows(score_documents(docs, F.col("doc_id") > 1), expected)
     assert rows(score_documents(documents(spark, []), F.lit(True))) == []
+
+
+def assert_scored_as_held_out(found, learnt: list, texts: list) -> None:
+    trains = [True] * len(learnt) + [False] * len(texts)
+    expected = brute_force.trigram_scores(learnt + texts, trains, as_stored)[len(learnt) :]
+    assert_rows(found, [(doc_id, *scores) for doc_id, scores in enumerate(expected)])
+
+
+def test_a_saved_model_scores_another_corpus(spark, tmp_path):
+    draw, folder = random.Random(2), str(tmp_path / "model")
+    # "of the" is hot but has one successor, so most shards never saw it in training.
+    learnt = [" ".join(f"of the day {prose(draw, 2, 'ab')}" for _ in range(12)) for _ in range(60)]
+    save_model(documents(spark, learnt), folder, ScoringSettings(pack_bytes=4000))
+
+    texts = [" ".join(f"Of the {prose(draw, 2, 'abc')}" for _ in range(12)) for _ in range(90)]
+    texts += [*ODD_TEXTS, prose(draw, 4000, "ab"), learnt[0], learnt[0]]
+    with settings(spark, AS_IF_LARGE):
+        found = score_by_model(with_clashing_columns(documents(spark, texts)), folder, 1000)
+    assert_scored_as_held_out(found, learnt, texts)
+    assert rows(score_by_model(documents(spark, []), folder)) == []
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        save_model(documents(spark, ["other"]), folder)
+
+
+@pytest.mark.parametrize("learnt", [[], ["a " * 3000]], ids=["no text", "one word"])
+def test_a_saved_model_with_empty_shards(spark, tmp_path, learnt):
+    texts, folder = ["a a a b", prose(random.Random(3), 30), None], str(tmp_path / "model")
+    save_model(documents(spark, learnt), folder, ScoringSettings(pack_bytes=500))
+    assert_scored_as_held_out(score_by_model(documents(spark, texts), folder), learnt, texts)
+
+
+def test_a_saved_bucket_that_everyone_asks_is_shared_out(spark, tmp_path):
+    exchange = Exchange(Layout({"n": VARINT}), Layout({"n": VARINT, "task": VARINT}))
+    packs = Packs.of(documents(spark, ["text"] * 400), pack_bytes=20)
+    saved = SavedBuckets(str(tmp_path / "buckets"), task_questions=40)
+
+    def ask(pack):
+        return np.zeros(len(pack), np.int64), {"n": np.ones(len(pack), np.int64)}
+
+    def answer(arrays, asked):
+        return {"n": asked["n"] * arrays[0], "task": asked["n"] * TaskContext.get().partitionId()}
+
+    saved.write(packs, exchange.question, ask, lambda _, asked: [asked["n"].sum(keepdims=True)])
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        answers = exchange.answers(saved.consult(packs, exchange, ask, answer).toArrow())
+    assert answers["n"].tolist() == [400] * 400
+    assert np.bincount(answers["task"]).max() < 200

@@ -110,6 +110,16 @@ class Level(NamedTuple):
         stacked = np.array(codes, np.uint8).reshape(len(codes), len(words))
         return cls(EliasFano.of(pointers), EliasFano.of(bounds_of(steps)), stacked)
 
+    @classmethod
+    def from_arrays(cls, arrays: Sequence[np.ndarray]) -> "Level":
+        """The level that gave these `arrays`."""
+        parts = len(EliasFano._fields)
+        return cls(EliasFano(*arrays[:parts]), EliasFano(*arrays[parts:-1]), arrays[-1])
+
+    def arrays(self) -> list[np.ndarray]:
+        """All that the level consists of."""
+        return [*self.pointers, *self.words, self.codes]
+
     def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The node of each word after its context; -1 if it has none, as after context -1."""
         nodes, asked = np.full(len(words), -1), np.flatnonzero(contexts >= 0)
@@ -126,7 +136,7 @@ class Level(NamedTuple):
 
         The map is of a nameless file in `folder` that ends with it, or of no file if there is none.
         """
-        arrays = [*self.pointers, *self.words, self.codes]
+        arrays = self.arrays()
         offsets = bounds_of([-(-array.nbytes // 8) * 8 for array in arrays]).tolist()
         if folder is None:
             image = mmap.mmap(-1, offsets[-1])
@@ -137,5 +147,4 @@ class Level(NamedTuple):
         views = [np.ndarray(a.shape, a.dtype, image, offset) for a, offset in zip(arrays, offsets)]
         for view, array in zip(views, arrays):
             view[:] = array
-        parts = len(EliasFano._fields)
-        return Level(EliasFano(*views[:parts]), EliasFano(*views[parts:-1]), views[-1])
+        return Level.from_arrays(views)

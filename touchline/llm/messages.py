@@ -1,6 +1,6 @@
 """Many small records as one Spark row of packed columns."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -50,6 +50,12 @@ class Exchange(NamedTuple):
     question: Layout
     answer: Layout
 
+    def reply(self, rows: pa.Table, answer: Callable[[Fields], Fields]) -> pa.Table:
+        """A row of answers for each row of questions. `answer` is also told the asking `pack`."""
+        senders, buckets, sizes = (rows[name].to_numpy() for name in ("pack", "bucket", "size"))
+        answers = answer(self.question.read(rows) | {"pack": np.repeat(senders, sizes)})
+        return self.answer.write(senders, buckets, bounds_of(sizes), answers)
+
     def answers(self, noted: pa.Table) -> Fields:
         """The answers that a pack received, in the order in which it asked."""
         return self.answer.read(noted.sort_by("bucket"))

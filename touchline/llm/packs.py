@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.llm.arrays import bounds_of, changes, portions
-from touchline.llm.messages import Exchange, Fields
+from touchline.llm.arrays import changes, portions
+from touchline.llm.messages import Exchange, Fields, Layout
 from touchline.sources import files
 from touchline.sources.scratch import scratch_folder
 
@@ -32,12 +32,14 @@ ROW_BITS = 16
 # A task holds several copies of an Arrow batch outside the heap, and keeps that memory afterwards.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * PACK_BYTES)}
 
+# From a pack's content to the buckets of its questions, ascending, and their fields.
+Ask = Callable[[Any], tuple[np.ndarray, Fields]]
 
 _SCHEMA = "pack bigint, content binary"
 _SERIAL_BITS = 20
 _WHILE_WRITING = SMALL_BATCHES | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Packs are compressed already, and a row group for each lets Spark share them out among tasks.
-_PACK_FILES = {
+PACK_FILES = {
     "compression": "none",
     "parquet.enable.dictionary": "false",
     "parquet.block.size": str(1 << 20),
@@ -104,7 +106,7 @@ class Packs:
                     yield pa.RecordBatch.from_pylist([row])
 
         folder = scratch_folder(docs.sparkSession, "packs")
-        table = settle(docs.mapInArrow(pack, f"{_SCHEMA}, size bigint"), folder, **_PACK_FILES)
+        table = settle(docs.mapInArrow(pack, f"{_SCHEMA}, size bigint"), folder, **PACK_FILES)
         return cls(table, table.agg(F.sum("size")).first()[0] or 0, _own_folder=folder)
 
     def discard(self) -> None:
@@ -146,31 +148,29 @@ class Packs:
         def read(number: int, content: Any, noted: pa.Table) -> pa.Table:
             return pa.table({"pack": [number], "content": [freeze(change(content, noted))]})
 
-        return Packs(settle(self.join(notes, read, _SCHEMA), **_PACK_FILES), self.size, reader)
+        return Packs(settle(self.join(notes, read, _SCHEMA), **PACK_FILES), self.size, reader)
 
-    def consult(
-        self,
-        exchange: Exchange,
-        ask: Callable[[Any], tuple[np.ndarray, Fields]],
-        answer: Callable[[int, Fields], Fields],
-    ) -> DataFrame:
-        """Put every pack's questions to the buckets, and return the answers as notes for `join`.
-
-        `ask` gives the buckets of a pack's questions, ascending, and their fields. `answer` gets a
-        bucket and all its questions, with the asking `pack` as one more field.
-        """
+    def questions(self, layout: Layout, ask: Ask) -> DataFrame:
+        """One row for all that a pack asks of one bucket."""
 
         def send(number: int, content: Any) -> pa.Table:
             buckets, fields = ask(content)
             starts = np.flatnonzero(changes(buckets))
             senders, bounds = np.full(len(starts), number), np.append(starts, len(buckets))
-            return exchange.question.write(senders, buckets[starts], bounds, fields)
+            return layout.write(senders, buckets[starts], bounds, fields)
+
+        return self.map(send, layout.schema())
+
+    def consult(
+        self, exchange: Exchange, ask: Ask, answer: Callable[[int, Fields], Fields]
+    ) -> DataFrame:
+        """Put every pack's questions to the buckets, and return the answers as notes for `join`.
+
+        `answer` gets a bucket and all its questions, with the asking `pack` as one more field.
+        """
 
         def reply(rows: pa.Table) -> pa.Table:
-            senders, buckets, sizes = (rows[name].to_numpy() for name in ("pack", "bucket", "size"))
-            questions = exchange.question.read(rows) | {"pack": np.repeat(senders, sizes)}
-            answers = answer(int(buckets[0]), questions)
-            return exchange.answer.write(senders, buckets, bounds_of(sizes), answers)
+            return exchange.reply(rows, lambda asked: answer(rows["bucket"][0].as_py(), asked))
 
-        questions = self.map(send, exchange.question.schema())
-        return settle(questions.groupBy("bucket").applyInArrow(reply, exchange.answer.schema()))
+        by_bucket = self.questions(exchange.question, ask).groupBy("bucket")
+        return settle(by_bucket.applyInArrow(reply, exchange.answer.schema()))

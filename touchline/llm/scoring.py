@@ -1,14 +1,19 @@
-"""How likely each document is under a trigram model of the corpus.
+"""How likely each document is under a trigram model, of the same corpus or of another.
 
-The model is about as large as the corpus, so it is never gathered or broadcast.
+The model is about as large as its corpus, so it is never gathered or broadcast.
 
 1. Words are counted in buckets and numbered, the frequent ones first. Packs then hold numbers.
 2. Each pack sends its different trigrams to the shards of the model, with their training counts.
 3. A shard builds its Elias-Fano trie from those counts and answers with three bytes per trigram.
 4. The pack puts the answers together, token by token.
+
+`score_documents` does all of this in one job. `save_model` stops once the tries are built and keeps
+them, and `score_by_model` sends the trigrams of any later corpus to those.
 """
 
+import json
 from dataclasses import dataclass
+from functools import partial
 from math import log10
 from typing import NamedTuple
 from urllib.parse import urlsplit
@@ -19,32 +24,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.llm.messages import VARINT, Exchange, Fields, Layout, bucket_of
+from touchline.llm import numbering
+from touchline.llm.messages import VARINT, Exchange, Fields, Layout
+from touchline.llm.numbering import BOUNDARY, Numbered
 from touchline.llm.packs import PACK_BYTES, Packs
+from touchline.llm.saved_buckets import SavedBuckets
 from touchline.llm.trigram_model import (
     PROBABILITIES,
     HotPairs,
-    Paths,
     Smoothing,
+    answer_saved_shard,
     answer_shard,
-    pair_keys,
+    build_shard,
 )
-from touchline.llm.words import word_fingerprints
 from touchline.sources import files
-from touchline.sources.scratch import shared_folder
+from touchline.sources.scratch import scratch_scope, shared_folder
 
-_WORDS = Exchange(
-    question=Layout({"word": "<u8", "count": VARINT, "seen": VARINT}),
-    answer=Layout({"id": VARINT, "count": VARINT, "common": "?", "speaks_for": "?"}),
-)
 _TRIGRAMS = Exchange(
     question=Layout(dict.fromkeys(["first", "second", "third", "count", "first_count"], VARINT)),
     answer=Layout(dict.fromkeys(["bigram", "back_off", "trigram"], "u1")),
 )
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
-# The token that ends a text and is the context of the next one's first word. It sorts first.
-_BOUNDARY = 0
 # So many word pairs at most count as hot, and are sent to every task.
 _HOT_PAIRS = 1 << 20
 
@@ -57,29 +58,24 @@ class ScoringSettings:
     pack_bytes: int = PACK_BYTES
 
 
-class _Numbered(NamedTuple):
-    """A pack's `rows` without text. Its `tokens` point into its own list of `words`."""
+class _Summary(NamedTuple):
+    """What every task knows of a model: how it is dealt out, and its totals."""
 
-    rows: pa.Table
-    tokens: np.ndarray
-    bounds: np.ndarray
-    words: Fields
+    buckets: int
+    shards: int
+    train_tokens: int
+    vocabulary: int
+    hot: HotPairs
+    smoothing: Smoothing
 
-    def trigrams(
-        self, hot: HotPairs, shards: int
-    ) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-        """The different trigrams' shards, ascending, and tokens; and which is around each token."""
-        tokens = self.tokens.astype(np.int64)
-        pairs = Paths.of(np.roll(tokens, 1), tokens)
-        triples = Paths.of(
-            pairs.index, np.where(tokens == _BOUNDARY, _BOUNDARY, np.roll(tokens, -1))
-        )
-        parts = [pairs.context[triples.context], pairs.word[triples.context], triples.word]
-        shard = hot.shard_of(*[self.words["id"][part] for part in parts], shards)
-        numbers = np.arange(len(shard))
-        order, places = np.sort(shard << 32 | numbers) & 0xFFFFFFFF, np.empty_like(numbers)
-        places[order] = numbers
-        return shard[order], [part[order] for part in parts], places[triples.index]
+    def to_json(self) -> str:
+        return json.dumps(self._asdict(), default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: bytes) -> "_Summary":
+        plain = cls(**json.loads(text))
+        hot = HotPairs(*np.array(plain.hot, np.int64))
+        return plain._replace(hot=hot, smoothing=Smoothing(*plain.smoothing))
 
 
 def score_documents(
@@ -94,126 +90,110 @@ def score_documents(
     has. With nothing to learn from, both scores are 0. Repeated rows each count and are each
     returned, other columns are ignored, and no rows give no rows.
     """
-    marked = docs.select("doc_id", F.coalesce(trains, F.lit(False)).alias("trains"), "text")
+    marked = _marked(docs, trains)
     texts = Packs.of(marked, settings.pack_bytes)
-    shards = texts.size // settings.pack_bytes + 1
-    # A token takes a byte at least, so no more than `_HOT_PAIRS` pairs can be this frequent.
-    often = max(settings.pack_bytes // 32, texts.size // _HOT_PAIRS)
-    packs = _number_words(texts, buckets=shards // 2 + 1, often=often)
+    packs, model = _count(texts, settings)
     texts.discard()
+    mount = _mounted_shared_folder(docs)
 
-    train_tokens, vocabulary = _training_totals(packs)
-    hot, folder = _hot_pairs(packs, often), _mounted_shared_folder(docs)
-
-    def ask(pack: _Numbered) -> tuple[np.ndarray, Fields]:
-        shard, parts, around = pack.trigrams(hot, shards)
-        first, second, third = (pack.words["id"][part] for part in parts)
-        counts = np.bincount(around[_in_training(pack.rows, pack.bounds)], minlength=len(shard))
-        fields = {"first": first, "second": second, "third": third, "count": counts}
-        return shard, fields | {"first_count": pack.words["count"][parts[0]]}
-
-    def score(_: int, pack: _Numbered, noted: pa.Table) -> pa.Table:
-        around = pack.trigrams(hot, shards)[2]
-        found = {
-            name: PROBABILITIES[codes[around]] for name, codes in _TRIGRAMS.answers(noted).items()
-        }
-        return _scores(pack, found, settings.smoothing, outcomes=train_tokens + vocabulary + 1)
-
-    answers = packs.consult(
-        _TRIGRAMS, ask, lambda _, asked: answer_shard(asked, hot, settings.smoothing, folder)
-    )
-    scored = packs.join(
-        answers, score, StructType([*marked.drop("text").schema, *StructType.fromDDL(_SCORES)])
-    )
-    total = F.lit(train_tokens).cast("bigint").alias("train_tokens")
-    return scored.select("doc_id", "trains", "n_tokens", "n_known", total, "base_score", "score")
+    def answer(_: int, asked: Fields) -> Fields:
+        return answer_shard(asked, model.hot, model.smoothing, mount)
 
+    return _scored(marked, packs, packs.consult(_TRIGRAMS, partial(_ask, model), answer), model)
 
-def _mounted_shared_folder(docs: DataFrame) -> str | None:
-    """The shared folder as a path of the operating system. An object store cannot be mapped."""
-    spark = docs.sparkSession
-    address = urlsplit(files.absolute(spark, shared_folder(spark)))
-    return address.path if address.scheme == "file" else None
 
+def save_model(docs: DataFrame, folder: str, settings: ScoringSettings = ScoringSettings()) -> None:
+    """Learn from all rows as `score_documents` does, and keep the model in a new folder.
+
+    The summary is written last, so a model whose job died half way cannot be opened.
+    """
+    vocabulary, tries = _saved_parts(folder, settings.pack_bytes)
+    with scratch_scope(docs.sparkSession):
+        texts = Packs.of(_marked(docs, F.lit(True)), settings.pack_bytes)
+        packs, model = _count(texts, settings)
+
+        def learn(_: int, counted: Fields) -> list[np.ndarray]:
+            return build_shard(counted, model.hot, model.smoothing)
+
+        numbering.save_vocabulary(texts, model.buckets, vocabulary)
+        tries.write(packs, _TRIGRAMS.question, partial(_ask, model), learn)
+    files.publish_text(docs.sparkSession, f"{folder}/summary.json", model.to_json())
 
-def _in_training(rows: pa.Table, bounds: np.ndarray) -> np.ndarray:
-    return np.repeat(rows["trains"].to_numpy(), np.diff(bounds))
 
+def score_by_model(docs: DataFrame, folder: str, pack_bytes: int = PACK_BYTES) -> DataFrame:
+    """Score all rows by the model that `save_model` left in a folder, which does not change.
 
-def _tokenise(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The different fingerprints, each token as an index into them, and the bounds of the texts."""
-    words, bounds = word_fingerprints(rows["text"])
-    distinct, tokens = np.unique(np.insert(words, bounds[1:], _BOUNDARY), return_inverse=True)
-    return distinct, tokens, bounds + np.arange(len(bounds))
+    Each row gets what `score_documents` would give it as a held-out row, without `trains`.
+    """
+    model = _Summary.from_json(files.read_bytes(docs.sparkSession, f"{folder}/summary.json"))
+    vocabulary, tries = _saved_parts(folder, pack_bytes)
+    marked = _marked(docs, F.lit(False))
+    texts = Packs.of(marked, pack_bytes)
+    packs = numbering.number_by_vocabulary(texts, model.buckets, vocabulary)
+    texts.discard()
+    mount = _mounted_shared_folder(docs)
 
+    def answer(arrays: list[np.ndarray], asked: Fields) -> Fields:
+        return answer_saved_shard(arrays, asked, model.hot, model.smoothing, mount)
 
-def _number_words(texts: Packs, buckets: int, often: int) -> Packs:
-    """Packs of `_Numbered`. Words that training never saw all have the id 0."""
+    answers = tries.consult(packs, _TRIGRAMS, partial(_ask, model), answer)
+    return _scored(marked, packs, answers, model).drop("trains")
 
-    def ask(rows: pa.Table) -> tuple[np.ndarray, Fields]:
-        words, tokens, bounds = _tokenise(rows)
-        counts = np.bincount(tokens[_in_training(rows, bounds)], minlength=len(words))
-        return bucket_of(words, buckets), {
-            "word": words, "count": counts, "seen": np.bincount(tokens)
-        }
 
-    def answer(bucket: int, asked: Fields) -> Fields:
-        _, word = np.unique(asked["word"], return_inverse=True)
-        counts = np.bincount(word, asked["count"]).astype(np.int64)
-        ranks, speaker = np.empty_like(counts), np.empty_like(counts)
-        ranks[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
-        speaker[word] = askers = np.arange(len(word))
-        return {
-            "id": np.where(counts > 0, ranks * buckets + bucket + 1, 0)[word],
-            "count": counts[word],
-            "common": ((np.bincount(word, asked["seen"]) > often) | (counts == 0))[word],
-            "speaks_for": (speaker[word] == askers) & (counts[word] > 0),
-        }
+def _marked(docs: DataFrame, trains: Column) -> DataFrame:
+    return docs.select("doc_id", F.coalesce(trains, F.lit(False)).alias("trains"), "text")
 
-    def number(rows: pa.Table, noted: pa.Table) -> tuple:
-        _, tokens, bounds = _tokenise(rows)
-        return rows.drop_columns("text"), tokens.astype(np.uint32), bounds, _WORDS.answers(noted)
 
-    return texts.rewrite(texts.consult(_WORDS, ask, answer), number, reader=_Numbered._make)
+def _saved_parts(folder: str, pack_bytes: int) -> list[SavedBuckets]:
+    """A model's vocabulary and tries. A task answers about as many questions as a pack can ask."""
+    return [SavedBuckets(f"{folder}/{name}", pack_bytes // 4 + 1) for name in ("words", "tries")]
 
 
-def _training_totals(packs: Packs) -> tuple[int, int]:
-    """The number of training tokens, and of different ones. One pack speaks for each word."""
+def _mounted_shared_folder(docs: DataFrame) -> str | None:
+    """The shared folder as a path of the operating system. An object store cannot be mapped."""
+    spark = docs.sparkSession
+    address = urlsplit(files.absolute(spark, shared_folder(spark)))
+    return address.path if address.scheme == "file" else None
+
 
-    def count(_: int, pack: _Numbered) -> pa.Table:
-        own = pack.words["count"][pack.words["speaks_for"]]
-        return pa.table({"tokens": [int(own.sum())], "words": [len(own)]})
+def _count(texts: Packs, settings: ScoringSettings) -> tuple[Packs, _Summary]:
+    """The texts as numbers, and the summary of the model that their training rows make."""
+    shards = texts.size // settings.pack_bytes + 1
+    buckets = shards // 2 + 1
+    # A token takes a byte at least, so no more than `_HOT_PAIRS` pairs can be this frequent.
+    often = max(settings.pack_bytes // 32, texts.size // _HOT_PAIRS)
+    packs = numbering.number_words(texts, buckets, often)
+    totals, hot = numbering.training_totals(packs), numbering.hot_pairs(packs, often)
+    return packs, _Summary(buckets, shards, *totals, hot, settings.smoothing)
 
-    by_pack = packs.map(count, "tokens bigint, words bigint")
-    totals = by_pack.agg(F.sum("tokens"), F.sum("words")).first()
-    return totals[0] or 0, totals[1] or 0
 
+def _ask(model: _Summary, pack: Numbered) -> tuple[np.ndarray, Fields]:
+    shard, parts, around = pack.trigrams(model.hot, model.shards)
+    first, second, third = (pack.words["id"][part] for part in parts)
+    counts = np.bincount(around[pack.in_training()], minlength=len(shard))
+    fields = {"first": first, "second": second, "third": third, "count": counts}
+    return shard, fields | {"first_count": pack.words["count"][parts[0]]}
 
-def _hot_pairs(packs: Packs, often: int) -> HotPairs:
-    """The pairs of tokens that occur more than `often` times; both tokens then do so too."""
 
-    def count(_: int, pack: _Numbered) -> pa.Table:
-        ids, common = pack.words["id"], pack.words["common"][pack.tokens]
-        at = np.flatnonzero(common & np.roll(common, 1))
-        keys, pair = np.unique(
-            pair_keys(ids[pack.tokens[at - 1]], ids[pack.tokens[at]]), return_inverse=True
-        )
-        counts = np.bincount(pair[_in_training(pack.rows, pack.bounds)[at]], minlength=len(keys))
-        return pa.table({"key": keys, "seen": np.bincount(pair), "count": counts})
+def _scored(marked: DataFrame, packs: Packs, answers: DataFrame, model: _Summary) -> DataFrame:
+    def score(_: int, pack: Numbered, noted: pa.Table) -> pa.Table:
+        around, codes = pack.trigrams(model.hot, model.shards)[2], _TRIGRAMS.answers(noted)
+        return _scores(pack, {name: PROBABILITIES[codes[name][around]] for name in codes}, model)
 
-    pairs = packs.map(count, "key bigint, seen bigint, count bigint").groupBy("key")
-    totals = pairs.agg(F.sum("seen").alias("seen"), F.sum("count").alias("count"))
-    hot = totals.where(F.col("seen") > often).toArrow().sort_by("key")
-    return HotPairs(hot["key"].to_numpy(), hot["count"].to_numpy())
+    schema = StructType([*marked.drop("text").schema, *StructType.fromDDL(_SCORES)])
+    scored = packs.join(answers, score, schema)
+    total = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
+    return scored.select("doc_id", "trains", "n_tokens", "n_known", total, "base_score", "score")
 
 
-def _scores(pack: _Numbered, found: Fields, smoothing: Smoothing, outcomes: int) -> pa.Table:
+def _scores(pack: Numbered, found: Fields, model: _Summary) -> pa.Table:
     """A trigram around a token has that token's bigram, and the trigram of the token after it."""
     counts, before = pack.words["count"][pack.tokens], np.roll(pack.tokens, 1)
+    outcomes = model.train_tokens + model.vocabulary + 1
     alone = (counts + 1) / outcomes
-    after_one = found["bigram"] + smoothing.back_off(pack.words["count"])[before] * alone
+    after_one = found["bigram"] + model.smoothing.back_off(pack.words["count"])[before] * alone
     after_two = np.roll(found["trigram"], 1) + np.roll(found["back_off"], 1) * after_one
-    probability = np.minimum(np.where(before == _BOUNDARY, after_one, after_two), 1.0)
+    probability = np.minimum(np.where(before == BOUNDARY, after_one, after_two), 1.0)
 
     starts, lengths = pack.bounds[:-1], np.diff(pack.bounds)
     columns = {

@@ -7,6 +7,7 @@ Heaps' law. It takes only the context's own count, so its n-grams can lie in dif
 trie stores each n-gram's share c(h w) / (c(h) + m) and each context's back-off m / (c(h) + m).
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,10 @@ from touchline.llm.messages import Fields
 _DECADES, _CERTAIN, _NEVER = 14, 0, 255
 PROBABILITIES = np.append(10 ** (-_DECADES * np.linspace(0, 1, _NEVER) ** 2), 0.0)
 
+_LEVELS = 3
+# Each field of an answer: its level, its row of that level's codes, and its code if it is absent.
+_ANSWER = {"bigram": (1, 0, _NEVER), "back_off": (1, 1, _CERTAIN), "trigram": (2, 0, _NEVER)}
+
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
     """The nearest codes of probabilities above 0."""
@@ -85,12 +90,48 @@ class Paths(NamedTuple):
 
 def answer_shard(asked: Fields, hot: HotPairs, smoothing: Smoothing, folder: str | None) -> Fields:
     """Build a shard's trie from the trigrams with a training `count`, and look up all of them."""
-    paths = [Paths.of(0, asked["first"])]
+    paths = _paths(asked)
+    return _look_up(_build_trie(paths, asked, hot, smoothing), paths, folder)
+
+
+def build_shard(counted: Fields, hot: HotPairs, smoothing: Smoothing) -> list[np.ndarray]:
+    """The arrays of a shard's trie, level after level."""
+    trie = _build_trie(_paths(counted), counted, hot, smoothing)
+    return [array for level in trie for array in level.arrays()]
+
+
+def answer_saved_shard(
+    arrays: Sequence[np.ndarray],
+    asked: Fields,
+    hot: HotPairs,
+    smoothing: Smoothing,
+    folder: str | None,
+) -> Fields:
+    """Look up trigrams in what `build_shard` gave. A shard without arrays holds none."""
+    if size := len(arrays) // _LEVELS:
+        trie = [Level.from_arrays(arrays[at : at + size]) for at in range(0, len(arrays), size)]
+        found = _look_up(trie, _paths(asked), folder)
+    else:
+        count = len(asked["first"])
+        found = {name: np.full(count, code, np.uint8) for name, (*_, code) in _ANSWER.items()}
+
+    # A new third word can lead a hot pair to a shard that got none of its trigrams in training.
+    counts = hot.look_up(pair_keys(asked["first"], asked["second"]))
+    at = np.flatnonzero(counts > 0)
+    found["bigram"][at] = quantise(counts[at] / smoothing.total(asked["first_count"][at]))
+    found["back_off"][at] = quantise(smoothing.back_off(counts[at]))
+    return found
+
+
+def _paths(trigrams: Fields) -> list[Paths]:
+    paths = [Paths.of(0, trigrams["first"])]
     for word in ("second", "third"):
-        paths.append(Paths.of(paths[-1].index, asked[word]))
-    trie = [level.mapped(folder) for level in _build_trie(paths, asked, hot, smoothing)]
+        paths.append(Paths.of(paths[-1].index, trigrams[word]))
+    return paths
+
 
-    nodes = [np.zeros(1, np.int64)]
+def _look_up(trie: list[Level], paths: list[Paths], folder: str | None) -> Fields:
+    trie, nodes = [level.mapped(folder) for level in trie], [np.zeros(1, np.int64)]
     for level, path in zip(trie, paths):
         nodes.append(level.find(nodes[-1][path.context], path.word))
 
@@ -99,11 +140,7 @@ def answer_shard(asked: Fields, hot: HotPairs, smoothing: Smoothing, folder: str
         codes[found >= 0] = trie[depth].codes[field][found[found >= 0]]
         return codes[paths[depth].index]
 
-    return {
-        "bigram": read(1, 0, _NEVER),
-        "back_off": read(1, 1, _CERTAIN),
-        "trigram": read(2, 0, _NEVER),
-    }
+    return {name: read(*place) for name, place in _ANSWER.items()}
 
 
 def _build_trie(
