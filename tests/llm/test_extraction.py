@@ -24,7 +24,9 @@ from touchline.operators.frames import local_frame
 FIRST = "The river rose through the night, and by morning the lower town had to be cleared."
 SECOND = "Nobody was hurt, but the bridge will stay closed until the piers have been inspected."
 CHATTER = "I have lived here for forty years and can tell you this was bound to happen one day."
-STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>Again.</p><p>{SECOND}</p>"
+BODY = f"<p>{FIRST}</p><p>Again.</p><p>{SECOND}</p>"
+STORY = f"<h1>Flood</h1>{BODY}"
+REMARK = f"<div><p>{CHATTER}</p></div>"
 LINKS = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "Sport", "Weather"))
 
 LAYOUTS = {
@@ -41,6 +43,26 @@ LAYOUTS = {
         <div class="sidebar"><p>{CHATTER}</p></div></div></form>""",
     "titled": f"""<article><header><h1>Flood</h1><p>By a reporter</p></header><p>{FIRST}<p>Again.
         <p hidden>{CHATTER}<p>{SECOND}<footer>Filed under floods</footer></article>""",
+    "comments under a heading": f"<main>{STORY}<div><h2>3 Comments</h2>{REMARK * 3}</div></main>",
+    "nameless neighbours": f"<main>{REMARK}<article>{STORY}</article>{REMARK}</main>",
+    "outweighed": f"<div id=content><article>{STORY}</article><div>{REMARK * 20}</div></div>",
+    "nested comments": f"<article>{STORY}<div>{f'<article>{REMARK}</article>' * 3}</div></article>",
+    "nested body": f"<article><h1>Flood</h1><article>{BODY}</article></article>",
+    "teasers": f"<article>{STORY}</article><article><h3><a href=/a>More</a></h3>{REMARK}</article>",
+    "only a teaser is an article": f"<div>{STORY}</div><article><a href=/a>{CHATTER}</a></article>",
+    "notice before the title": f"{REMARK}<div>{STORY}</div>",
+    "title ahead": f"<div><h1>Flood</h1><div class=entry-content>{BODY}</div></div>",
+    "title in a header": f"<div class=post-header><h1>Flood</h1></div><div class=post>{BODY}</div>",
+    "site title": f"<div><h1><a href=/>Gazette</a></h1></div><div><h2>Flood</h2>{BODY}</div>",
+    "topic classes": f"<h1 id=legal>Flood</h1><article class='tag-social has-ads'>{BODY}</article>",
+    "wrapped and outweighed": f"<form>{STORY}</form><div id=comments>{REMARK * 9}</div>",
+    "labelled adverts": f"""<article>{STORY}<ins class=adsbygoogle>{CHATTER}</ins>
+        <div aria-label=Advertisement>{REMARK}</div><div role=alertdialog>{REMARK}</div>""",
+    "boxed paragraphs": f"""<div><ul>{LINKS}</ul></div><div><h1>Flood</h1><div><p>{FIRST}</div>
+        <div><p>Again.</div><div><p>{SECOND}</div></div>""",
+    "sections": f"""<div class=post><section><h1>Flood</h1><p>{FIRST}<p>Again.</section>
+        <section><p>{SECOND}</section></div>""",
+    "unclosed header": f"<header><ul>{LINKS}</ul><article>{STORY}</article><footer>{CHATTER}",
 }
 
 

@@ -1,26 +1,13 @@
 """What can be seen of a block of a web page: how its text looks, and what the markup says."""
 
 import math
-import re
-from collections import Counter, defaultdict
+from collections import Counter
 from typing import NamedTuple
 
 from touchline.llm.html_blocks import HEADINGS, Block, Element
+from touchline.llm.page_regions import find_furniture, place_blocks
 
-# Element names, and words in classes, ids and roles, that mark the article or what surrounds it.
-_ARTICLE_TAGS = frozenset("article main".split())
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    discussion foot footer gdpr header legal login masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related replies reply respond search
-    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
-)
 _PROSE_TAGS = HEADINGS.union("blockquote p pre".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class Looks(NamedTuple):
@@ -36,17 +23,16 @@ class Looks(NamedTuple):
 
 def describe(elements: list[Element], blocks: list[Block]) -> tuple[list[Looks], list[str]]:
     """Each block's looks, and its region: `article`, `beside` it, `furniture` or `plain`."""
-    by_element = _regions(elements, blocks)
-    regions = [by_element[block.element] for block in blocks]
-    in_boxes, in_articles = Counter(), 0.0
-    for block, region in zip(blocks, regions):
-        if region != "furniture":
-            in_boxes[_outer_box(block)] += _unlinked_length(block)
-            in_articles += _unlinked_length(block) * (region == "article")
-    if in_articles > in_boxes.total() / 4:
-        regions = ["beside" if region == "plain" else region for region in regions]
-
+    furniture, boxes = find_furniture(elements, blocks), _outer_boxes(elements, blocks)
+    free = [at for at, marked in enumerate(furniture) if not marked]
+    in_boxes = Counter()
+    for at in free:
+        in_boxes[boxes[at]] += blocks[at].prose_length
     fullest = max(in_boxes, key=in_boxes.get, default=None)
+
+    in_body = [boxes[at] is fullest for at in free]
+    placed = dict(zip(free, place_blocks(elements, [blocks[at] for at in free], in_body)))
+    regions = [placed.get(at, "furniture") for at in range(len(blocks))]
     looks = [
         Looks(
             constant=1,
@@ -54,53 +40,23 @@ def describe(elements: list[Element], blocks: list[Block]) -> tuple[list[Looks],
             sentence_end=block.text[-1] in ".!?…。",
             prose_tag=block.element.box.tag in _PROSE_TAGS,
             link_share=block.link_share,
-            in_fullest_box=_outer_box(block) is fullest,
+            in_fullest_box=box is fullest,
         )
-        for block in blocks
+        for block, box in zip(blocks, boxes)
     ]
     return looks, regions
 
 
-def _unlinked_length(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
-
-
-def _outer_box(block: Block) -> Element:
-    return (block.element.box.parent or block.element).box
-
-
-def _regions(elements: list[Element], blocks: list[Block]) -> dict[Element, str]:
-    """Whether the markup puts each element in the `article`, in `furniture` or in neither."""
-    wrappers = _page_wrappers(elements, blocks)
-    regions, article_headers = {None: "plain"}, set()
-    for element in elements:
-        outer, tag = regions[element.parent], element.tag
-        words = {word.lower() for word in _NAME_WORD.findall(element.names)}
-        marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
-        if (marks == {"header"} and outer == "article") or element.parent in article_headers:
-            article_headers.add(element)
-
-        if tag in ("html", "body"):
-            regions[element] = outer
-        elif tag in HEADINGS and element in article_headers:
-            regions[element] = "article"
-        elif marks and element not in wrappers:
-            regions[element] = "furniture"
-        elif outer == "plain" and (tag in _ARTICLE_TAGS or words & _ARTICLE_WORDS):
-            regions[element] = "article"
-        else:
-            regions[element] = outer
-    return regions
+def _outer_boxes(elements: list[Element], blocks: list[Block]) -> list[Element]:
+    """The box around each block's own. One that wraps nothing else is passed over."""
+    held = Counter(block.element.box for block in blocks)
+    for element in reversed(elements):
+        held[element.parent] += held[element]
 
+    def outer(box: Element) -> Element:
+        box = (box.parent or box).box
+        while held[box] == 1 and box.parent:
+            box = box.parent.box
+        return box
 
-def _page_wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements around the title and most paragraphs, which are no furniture by any name."""
-    prose, titled = defaultdict(float), set()
-    for block in blocks:
-        if block.element.box.tag == "p":
-            prose[block.element.box] += _unlinked_length(block)
-    for element in reversed(elements):
-        prose[element.parent] += prose[element]
-        if element.tag in ("h1", "main") or element in titled:
-            titled.add(element.parent)
-    return {e for e in titled if e and e.tag != "header" and prose[e] > prose[None] / 2}
+    return [outer(block.element.box) for block in blocks]

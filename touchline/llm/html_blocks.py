@@ -53,6 +53,9 @@ class Element:
             self.names = " ".join(
                 given[k] for k in ("class", "id", "role", "itemprop") if k in given
             )
+            # A label of one word says what an element is, and a longer one what it is about.
+            if given.get("aria-label", "").isalpha():
+                self.names += f" {given['aria-label']}"
             self.hidden |= "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
             self.linked |= tag == "a" and "href" in given
 
@@ -65,6 +68,16 @@ class Block(NamedTuple):
     element: Element
     distance: int
 
+    @property
+    def is_heading(self) -> bool:
+        """Whether the text is a heading of any level."""
+        return self.element.box.tag in HEADINGS
+
+    @property
+    def prose_length(self) -> int:
+        """The number of characters outside links; a heading has none."""
+        return 0 if self.is_heading else round(len(self.text) * (1 - self.link_share))
+
 
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """All elements, parents first, and the blocks of text in page order."""
