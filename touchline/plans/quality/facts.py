@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.lookups import literal_array
 from touchline.functions.numeric import is_finite
 from touchline.operators.frames import union_all
 from touchline.operators.keyed import first_per_key
@@ -39,8 +38,11 @@ def reconcile(
     )
 
 
-def metric_coverage(warehouse: Warehouse) -> DataFrame:
-    """For every season and metric, the matches that have data for it; 0 where none has."""
+def metric_coverage(warehouse: Warehouse, block_metrics: int = 1000) -> DataFrame:
+    """For every season and metric, the matches that have data for it; 0 where none has.
+
+    The catalog meets the seasons in blocks of about `block_metrics`, so it may have any size.
+    """
     sightings = union_all(
         warehouse[table].select(
             "event_id", "statistic_id", F.lit(table is TEAM_STAT).alias("of_team")
@@ -59,12 +61,16 @@ def metric_coverage(warehouse: Warehouse) -> DataFrame:
             F.count("*").alias("with_either"),
         )
     )
-    every_metric = literal_array(warehouse.slugs_by_id(), "bigint")
+    blocks = warehouse.metric.count() // block_metrics + 1
+    block = F.pmod(F.xxhash64("statistic_id"), F.lit(blocks)).alias("block")
+    catalog = warehouse.metric.groupBy(block).agg(F.collect_set("statistic_id").alias("ids"))
     expected = (
         warehouse.match.where(F.col("season_id").isNotNull())
         .groupBy("season_id")
         .agg(F.count("*").alias("match_count"))
-        .withColumn("statistic_id", F.explode(every_metric))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .join(materialize(catalog), "block")
+        .select("season_id", "match_count", F.explode("ids").alias("statistic_id"))
     )
     complete = expected.join(covered, ["season_id", "statistic_id"], "left").fillna(0)
     return warehouse.with_slug(complete).select(
