@@ -51,9 +51,10 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     n_tokens = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint") + 1
     own = docs.drop("n_tokens", "epoch", "progress")
     counted = own.select(
-        F.struct("source").alias("key"), "doc_id", n_tokens.alias(
-            "n_tokens"
-        ), F.struct("*").alias("row")
+        F.struct("source").alias("key"),
+        "doc_id",
+        n_tokens.alias("n_tokens"),
+        F.struct("*").alias("row"),
     )
     sizes = materialize(counted.drop("row"))
     plan = _plan_last_epoch(sizes, source_quotas(sizes, recipe), recipe)

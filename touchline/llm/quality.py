@@ -99,9 +99,10 @@ def assess_quality(
 
 
 def fit_label_model(
-    patterns: Mapping[
-        tuple[int, ...], int
-    ], rules: int, tolerance: float = 1e-7, limit: int = 20_000
+    patterns: Mapping[tuple[int, ...], int],
+    rules: int,
+    tolerance: float = 1e-7,
+    limit: int = 20_000,
 ) -> LabelModel:
     """Expectation-maximisation over the number of documents with each pattern of votes."""
 
