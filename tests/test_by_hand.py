@@ -169,6 +169,10 @@ EXPECTED = {
         ("B", date(2024, 2, 1), 1, 1484 - 32 * (0.5 - FAVOURED)),
     ],
     "reconcile_team_and_players": [("m1", "A", "score", 2.0, 3.0, 2, -1.0)],
+    "adhoc_sql": [
+        ("L1", "One", "Spain", 1, 3, inf, "Ana", "Alba", 5.0),
+        ("L2", "One", None, 1, 3, 12.0, None, None, None),
+    ],
     "season_metric_coverage": [
         ("S1", "score", 3, 3, 3, 1.0),
         ("S1", "shots_total", 3, 2, 0, 2 / 3),
