@@ -58,6 +58,11 @@ LAYOUTS = {
     "wrapped and outweighed": f"<form>{STORY}</form><div id=comments>{REMARK * 9}</div>",
     "labelled adverts": f"""<article>{STORY}<ins class=adsbygoogle>{CHATTER}</ins>
         <div aria-label=Advertisement>{REMARK}</div><div role=alertdialog>{REMARK}</div>""",
+    "advert in a paragraph": f"""<article><h1>Flood</h1><p>{FIRST}<span class=ad300x250>Buy
+        <b>now</b></span><p><span class=adSlot>Sale</span>Again.<p>{SECOND}</article>""",
+    "generated names": f"""<article><h1>Flood</h1><p id=4ad1>{FIRST}<p><i class=x7ad>Again.</i>
+        <p class=css-1nav3>{SECOND}<div class=col2Sidebar>{REMARK}</div></article>""",
+    "anchored title": f"<article><h1><span id=Advertising>Flood</span></h1>{BODY}</article>",
     "boxed paragraphs": f"""<div><ul>{LINKS}</ul></div><div><h1>Flood</h1><div><p>{FIRST}</div>
         <div><p>Again.</div><div><p>{SECOND}</div></div>""",
     "sections": f"""<div class=post><section><h1>Flood</h1><p>{FIRST}<p>Again.</section>
@@ -106,6 +111,11 @@ def test_markup_goes_and_references_are_decoded_once():
     assert main_text(page) == "Fish &amp; chips! 1 < 2 é\nCut"
 
 
+def test_a_reference_may_have_any_number_of_digits():
+    page = f"<article><p>&#{'0' * 5000}65;&#{'1' * 5000};&#x{'f' * 5000};&#000;&#128512"
+    assert main_text(page) == "A\ufffd\ufffd\ufffd\U0001f600"
+
+
 def test_the_cut_is_the_cheapest_labelling():
     draw = random.Random(1)
     for _ in range(300):

@@ -37,13 +37,26 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+# Eight digits already name no character, and Python refuses to read a number of thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
+# Words in classes, ids and roles that mark an advert.
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts".split())
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes such as `has-comments` or `tag-legal` describe an element without saying what it is, and
+# the letters in a generated name such as `css-1ad3` spell words by chance.
+_MISLEADING_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*|[0-9][a-z0-9]*")
 
 
 class Element:
-    """A node of the tree. `names` holds its class, id and role, and `box` is the block it is in."""
+    """A node of the tree. `box` is the block that it is in.
+
+    `names` holds its class, id and role, and `words` what those say it is. An element is
+    `in_advert` if it is, or lies in, an advert within the running text of its box.
+    """
 
     def __init__(self, tag: str, attribute_text: str, parent: "Element | None"):
-        self.tag, self.parent, self.names = tag, parent, ""
+        self.tag, self.parent, self.names, self.words = tag, parent, "", frozenset()
         self.box = self if tag in _BLOCKS else parent.box
         self.depth = parent.depth + (tag in _BLOCKS) if parent else 0
         self.hidden = tag in _UNSEEN or bool(parent and parent.hidden)
@@ -58,6 +71,11 @@ class Element:
                 self.names += f" {given['aria-label']}"
             self.hidden |= "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
             self.linked |= tag == "a" and "href" in given
+        # Names on the whole page describe its layout, and those in a heading repeat its text.
+        if self.names and tag not in ("html", "body") and self.box.tag not in HEADINGS:
+            telling = _MISLEADING_NAME.sub(" ", self.names)
+            self.words = frozenset(word.lower() for word in _NAME_WORD.findall(telling))
+        self.in_advert = tag not in _BLOCKS and bool(parent.in_advert or self.words & ADVERT_WORDS)
 
 
 class Block(NamedTuple):
@@ -102,6 +120,10 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     return page.elements, page.blocks
 
 
+def _decode_references(text: str) -> str:
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+
+
 class _Page:
     def __init__(self):
         self.current = Element("html", "", None)
@@ -111,8 +133,8 @@ class _Page:
         self._last_depth = self._shallowest = 0
 
     def add_text(self, text: str) -> None:
-        if text and not self.current.hidden:
-            self._runs.append((unescape(text), self.current))
+        if text and not (self.current.hidden or self.current.in_advert):
+            self._runs.append((_decode_references(text), self.current))
 
     def open(self, tag: str, attribute_text: str) -> None:
         if tag in _BLOCKS:

@@ -4,23 +4,19 @@ import re
 from collections import Counter
 from collections.abc import Collection
 
-from touchline.llm.html_blocks import HEADINGS, Block, Element
+from touchline.llm.html_blocks import ADVERT_WORDS, HEADINGS, Block, Element
 
 # Element names, and words in classes, ids and roles, that mark the article or what surrounds it.
 _ARTICLE_TAGS = frozenset("article main".split())
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner
-    breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
-    copyright dialog disclaimer discussion foot footer gdpr header legal login masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo recommended related replies
-    reply respond search share sharing side sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+_FURNITURE_WORDS = ADVERT_WORDS.union(
+    """alert alertdialog aside banner breadcrumb breadcrumbs comment comments complementary consent
+    contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr header legal
+    login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    recommended related replies reply respond search share sharing side sidebar signup social
+    sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Classes such as `has-comments` or `tag-legal` describe an element without saying what it is.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 # Headings that open an appendix to the article.
 _APPENDIX_HEADING = re.compile(
     r"(?:\d+ |readers?'? )?(?:comments|replies)(?: \(\d+\))?:?|\d+ (?:comment|responses?)"
@@ -73,12 +69,8 @@ def place_blocks(elements: list[Element], blocks: list[Block], in_body: list[boo
 
 
 def _marks(element: Element, tags: frozenset[str], words: frozenset[str]) -> set[str]:
-    """Which of the tags and words an element bears. A heading's names only repeat its text."""
-    found = {element.tag} & tags
-    if element.names and element.tag not in ("html", "body") and element.tag not in HEADINGS:
-        names = _DESCRIPTIVE_NAME.sub("", element.names)
-        found |= {word.lower() for word in _NAME_WORD.findall(names)} & words
-    return found
+    """Which of the tags and words an element bears."""
+    return ({element.tag} & tags) | (element.words & words)
 
 
 def _is_called_article(element: Element) -> bool:
