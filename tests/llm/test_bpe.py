@@ -85,6 +85,13 @@ def test_an_edit_is_encoded_again_only_nearby(encoder, by_merging, monkeypatch):
     assert sum(appended) < 1000
 
 
+def test_long_pieces_are_forgotten_sooner_than_short_ones(vocabulary, by_merging):
+    pieces = bpe.PieceEncoder(vocabulary, capacity=20)
+    for text, remembered in [("a b a b", 3), ("東京" * 200, 0), ("a b", 2)]:
+        assert pieces.encode([text]) == [packed(by_merging(text))]
+        assert len(pieces.known) == remembered
+
+
 def test_a_pattern_that_loses_bytes_is_noticed(spark):
     lossy = bpe.Vocabulary({bytes([byte]): byte for byte in range(256)}, pattern=r"\w+")
     with pytest.raises(Exception, match="do not decode"):

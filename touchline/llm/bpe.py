@@ -27,6 +27,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _ID_BYTES = 4
 # A task forgets its encoded pieces and checked pairs at this many, to bound its memory.
 _REMEMBERED = 400_000
+# A remembered piece counts once more for every so many bytes of it.
+_PIECE_BYTES = 32
 
 
 class Vocabulary:
@@ -130,6 +132,31 @@ class PrefixEncoder:
         return found[::-1]
 
 
+class PieceEncoder:
+    """Encodes texts piece by piece, and remembers pieces up to a `capacity` between calls."""
+
+    def __init__(self, vocabulary: Vocabulary, capacity: int = _REMEMBERED):
+        self._split = regex.compile(vocabulary.pattern).findall
+        self._table, self._capacity, self._load = PrefixEncoder(vocabulary), capacity, 0
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The packed ids of each text."""
+        pieces, table, known = [self._split(text or "") for text in texts], self._table, self.known
+        # In sorted order, each new piece takes over most of the table of the one before.
+        for piece in sorted(set(chain.from_iterable(pieces)).difference(known)):
+            data = piece.encode()
+            shared = len(commonprefix((table.data, data)))
+            table.truncate(shared)
+            table.append(data[shared:])
+            known[piece] = array("I", table.ids()).tobytes()
+            self._load += 1 + len(data) // _PIECE_BYTES
+        packed = [b"".join(map(known.__getitem__, text)) for text in pieces]
+        if self._load > self._capacity:
+            self.known, self._load = {}, 0
+        return packed
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """Set `token_ids`, packed as little-endian unsigned 32-bit numbers, and `n_tokens`.
 
@@ -162,22 +189,10 @@ def _id_decoder(tokens: list[bytes | None]) -> Callable[[pa.Array], pa.Array]:
 
 
 def _text_encoder(vocabulary: Vocabulary, verify: bool) -> Callable[[pa.Array], pa.Array]:
-    spell = _id_decoder(vocabulary.tokens)
-    split, encoder = regex.compile(vocabulary.pattern).findall, PrefixEncoder(vocabulary)
-    known: dict[str, bytes] = {}
+    spell, encoder = _id_decoder(vocabulary.tokens), PieceEncoder(vocabulary)
 
     def encode_texts(texts: pa.Array) -> pa.Array:
-        pieces = [split(text or "") for text in texts.to_pylist()]
-        if len(known) > _REMEMBERED:
-            known.clear()
-        # In sorted order, each new piece takes over most of the table of the one before.
-        for piece in sorted(set(chain.from_iterable(pieces)).difference(known)):
-            data = piece.encode()
-            shared = len(commonprefix((encoder.data, data)))
-            encoder.truncate(shared)
-            encoder.append(data[shared:])
-            known[piece] = array("I", encoder.ids()).tobytes()
-        ids = pa.array([b"".join(map(known.__getitem__, text)) for text in pieces], pa.binary())
+        ids = pa.array(encoder.encode(texts.to_pylist()), pa.binary())
         if verify and not spell(ids).equals(texts.cast(pa.binary()).fill_null(b"")):
             raise ValueError("Some ids do not decode to their text; the split pattern skips bytes.")
         return ids
