@@ -46,6 +46,12 @@ def test_recall_across_blocks_with_copies_and_uneven_lengths(spark):
     assert recall(nearest_neighbours(table, F.expr(EVERY_TWENTIETH), 20, small), vectors) >= 0.9
 
 
+def test_batches_grow_once_there_are_tasks_enough():
+    sizes = IndexSettings(block_rows=1000, batch_queries=10, wanted_tasks=100)
+    grids = [sizes.grid(count, count // 20) for count in (0, 2000, 10_000, 1_000_000)]
+    assert grids == [(1, 1), (2, 10), (10, 10), (1000, 50)]
+
+
 def test_the_files_give_the_footrule_distance():
     draw = np.random.default_rng(2)
     orders = np.array([draw.permutation(12)[:4] for _ in range(50)], np.uint16)

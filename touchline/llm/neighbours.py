@@ -28,6 +28,9 @@ class IndexSettings:
 
     In every task, `trial_queries` are also answered by brute force. They show how deep into the
     footrule ranking one has to look to find the share `recall` of the true neighbours.
+
+    A batch of queries is as large as a block, or as small as `batch_queries` where it takes that
+    to get `wanted_tasks` tasks.
     """
 
     pivots: int = 1024
@@ -37,12 +40,19 @@ class IndexSettings:
     least_depth_per_neighbour: int = 10
     block_rows: int = 16_384
     batch_queries: int = 1024
+    wanted_tasks: int = 4096
     seed: int = 0
 
     def __post_init__(self):
         if not 1 <= self.prefix <= self.pivots <= 1 << 16:
             raise ValueError("The prefix lies between 1 and the pivots, of which 65,536 fit.")
 
+    def grid(self, rows: int, queries: int) -> tuple[int, int]:
+        """The numbers of blocks and batches. Each batch costs one more shuffle of the index."""
+        blocks = max(-(-rows // self.block_rows), 1)
+        fewest, most = -(-queries // self.block_rows), -(-queries // self.batch_queries)
+        return blocks, max(min(-(-self.wanted_tasks // blocks), most), fewest, 1)
+
 
 def nearest_neighbours(
     vectors: DataFrame, is_query: Column, k: int = 20, settings: IndexSettings = IndexSettings()
@@ -99,8 +109,7 @@ def _search(rows: DataFrame, pivots: np.ndarray, k: int, settings: IndexSettings
     index, measured = materialize_measured(
         rows.withColumn("order", permutation("vector")), queries=F.count_if("asks")
     )
-    blocks = max(-(-measured["count"] // settings.block_rows), 1)
-    batches = max(-(-measured["queries"] // settings.batch_queries), 1)
+    blocks, batches = settings.grid(measured["count"], measured["queries"])
 
     def one_of(count: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
