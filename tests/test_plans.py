@@ -11,6 +11,7 @@ from touchline.operators.keyed import all_but_first, first_per_key, split_repeat
 from touchline.operators.ordered import with_rank
 from touchline.operators.overlap import frequent_pairs
 from touchline.plans.loading.bundles import MatchSet, held_metrics
+from touchline.plans.maintenance.extracts import write_extracts
 from touchline.plans.reports import standard
 from touchline.queries import all_queries
 
@@ -135,3 +136,23 @@ def test_stored_facts_are_filtered_by_few_matches_but_reduced_for_many(
     with settings(spark, large):
         held = MatchSet(stored.match).keep(held_metrics(stored.player_stat, PLAYER_FEED, [1, 5]))
         assert re.findall("Join|Aggregate", plan_of(held))[-1] == first_step
+
+
+@pytest.fixture
+def plans_of_job(spark, plans_run_by):
+    """The same for a job that returns no rows."""
+
+    def run(job, *arguments) -> str:
+        def build():
+            job(*arguments)
+            return spark.range(0)
+
+        return plans_run_by(build)
+
+    return run
+
+
+def test_extracts_broadcast_nothing_and_place_each_fact_once(loaded, plans_of_job, tmp_path):
+    plans = plans_of_job(write_extracts, loaded.warehouse(), str(tmp_path / "leagues"))
+    assert "Broadcast" not in plans
+    assert len(re.findall(r"Join \[event_id#", plans)) == 2

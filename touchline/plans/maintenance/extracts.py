@@ -11,6 +11,8 @@ from touchline.sources.scratch import materialize, scratch_scope
 from touchline.warehouse import Warehouse
 
 _EXTRACT = "extract"
+# Up to so many leagues, a file per task and league costs less than a second shuffle of the facts.
+_FEW_LEAGUES = 64
 
 
 def write_extracts(warehouse: Warehouse, target: str) -> None:
@@ -18,29 +20,40 @@ def write_extracts(warehouse: Warehouse, target: str) -> None:
 
     A league takes its seasons, their matches and those matches' facts, and then every team, player
     and metric that these refer to. Rows that no stored league reaches are left out.
+
+    No join is a broadcast: ids and folder names pack so well that millions of them look small.
     """
-    with scratch_scope(warehouse.spark):
-        rows = {LEAGUE: warehouse.league.withColumn(_EXTRACT, _folder_name(F.col("league_id")))}
-        owners = {SEASON: LEAGUE, MATCH: SEASON} | dict.fromkeys(FACT_TABLES, MATCH)
-        for table, owner in owners.items():
-            placed = materialize(rows[owner].select(owner.primary_key, _EXTRACT))
-            rows[table] = warehouse[table].join(placed, owner.primary_key)
-
-        for shared in (TEAM, PLAYER, METRIC):
-            mentions = union_all(
-                rows[table].select(F.col(field.name).alias(shared.primary_key), _EXTRACT)
-                for table in owners
-                for field in table.foreign_keys
-                if field.parent is shared
-            )
-            rows[shared] = warehouse[shared].join(mentions.distinct(), shared.primary_key)
-
-        def publish(table: Table) -> None:
-            chosen = rows[table].select(*table.columns, _EXTRACT)
+    spark = warehouse.spark
+    few_leagues = warehouse.league.count() <= _FEW_LEAGUES
+    rows = {LEAGUE: warehouse.league.withColumn(_EXTRACT, _folder_name(F.col("league_id")))}
+    owners = {SEASON: LEAGUE, MATCH: SEASON} | dict.fromkeys(FACT_TABLES, MATCH)
+
+    def publish(table: Table, chosen: DataFrame) -> None:
+        chosen = chosen.select(*table.columns, _EXTRACT)
+        if not (few_leagues and table in FACT_TABLES):
             # Rebalancing gathers a small league in one file and splits a large one.
-            publish_parquet(chosen.hint("rebalance", _EXTRACT), f"{target}/{table}", [_EXTRACT])
-
-        in_parallel(warehouse.spark, publish, TABLES)
+            chosen = chosen.hint("rebalance", _EXTRACT)
+        publish_parquet(chosen, f"{target}/{table}", [_EXTRACT])
+
+    def referred_to(shared: Table) -> DataFrame:
+        mentions = union_all(
+            _read(spark, target, table).select(F.col(field.name).alias("key"), _EXTRACT)
+            for table in owners
+            for field in table.foreign_keys
+            if field.parent is shared
+        )
+        wanted = mentions.distinct().withColumnRenamed("key", shared.primary_key)
+        return wanted.join(warehouse[shared].hint("shuffle_hash"), shared.primary_key)
+
+    with scratch_scope(spark):
+        placed = {}
+        for table, owner in owners.items():
+            if owner not in placed:
+                keys = rows[owner].select(owner.primary_key, _EXTRACT)
+                placed[owner] = materialize(keys).hint("shuffle_hash")
+            rows[table] = warehouse[table].join(placed[owner], owner.primary_key)
+        in_parallel(spark, lambda table: publish(table, rows[table]), rows)
+    in_parallel(spark, lambda table: publish(table, referred_to(table)), (TEAM, PLAYER, METRIC))
 
 
 def open_extract(spark: SparkSession, target: str, league_id: str) -> Warehouse:
