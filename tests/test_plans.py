@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import AS_IF_LARGE, settings
 from touchline.feeds import PLAYER_FEED
@@ -10,10 +11,11 @@ from touchline.operators.graph import connected_components
 from touchline.operators.keyed import all_but_first, first_per_key, split_repeated
 from touchline.operators.ordered import with_rank
 from touchline.operators.overlap import frequent_pairs
-from touchline.plans.loading.bundles import MatchSet, held_metrics
+from touchline.plans.loading.bundles import MatchSet, held_metrics, numbered_bundles
 from touchline.plans.maintenance.extracts import write_extracts
 from touchline.plans.reports import standard
 from touchline.queries import all_queries
+from touchline.schema import TEAM_STAT
 
 PURE_SQL_QUERIES = [
     "check_foreign_keys",
@@ -156,3 +158,18 @@ def test_extracts_broadcast_nothing_and_place_each_fact_once(loaded, plans_of_jo
     plans = plans_of_job(write_extracts, loaded.warehouse(), str(tmp_path / "leagues"))
     assert "Broadcast" not in plans
     assert len(re.findall(r"Join \[event_id#", plans)) == 2
+
+
+def test_bundles_are_worked_out_once_and_empty_ones_take_no_id(spark):
+    built = spark.sparkContext.accumulator(0)
+
+    @F.udf("map<bigint, double>")
+    def numbers(line):
+        built.add(1)
+        return {1: 1.0, 2: 2.0} if line % 2 else {}
+
+    ids = F.col("id").cast("string").alias("event_id"), F.lit("A").alias("team_id")
+    bundles = spark.range(4, numPartitions=1).select(*ids, numbers("id").alias("numbers"))
+    numbered, size = numbered_bundles(bundles, TEAM_STAT, after=10)
+    found = dict(numbered.select("event_id", "stat_record_id").collect())
+    assert (found, size, built.value) == ({"1": [11, 12], "3": [13, 14]}, 4, 4)
