@@ -173,3 +173,10 @@ def test_bundles_are_worked_out_once_and_empty_ones_take_no_id(spark):
     numbered, size = numbered_bundles(bundles, TEAM_STAT, after=10)
     found = dict(numbered.select("event_id", "stat_record_id").collect())
     assert (found, size, built.value) == ({"1": [11, 12], "3": [13, 14]}, 4, 4)
+
+
+def test_a_removal_runs_no_pattern_over_the_rows_that_stay(spark, loaded, plans_of_job):
+    staying = loaded.read(TEAM_STAT.name).where("event_id != 'm1'").collect()
+    gone = {TEAM_STAT.name: spark.sql("SELECT 'm1' AS event_id")}
+    assert "regexp" not in plans_of_job(lambda: loaded.commit(remove=gone))
+    assert sorted(loaded.read(TEAM_STAT.name).collect()) == sorted(staying)
