@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import AS_IF_LARGE, settings
+from tests.helpers import AS_IF_LARGE, settings, warehouse
 from touchline.feeds import PLAYER_FEED
 from touchline.operators.graph import connected_components
-from touchline.operators.keyed import all_but_first, first_per_key, split_repeated
+from touchline.operators.keyed import all_but_first, first_per_key, flag_repeats, split_repeated
 from touchline.operators.ordered import with_rank
 from touchline.operators.overlap import frequent_pairs
 from touchline.plans.loading.bundles import MatchSet, held_metrics, numbered_bundles
+from touchline.plans.maintenance.dump import write_dump
 from touchline.plans.maintenance.extracts import write_extracts
 from touchline.plans.reports import standard
 from touchline.queries import all_queries
@@ -180,3 +181,18 @@ def test_a_removal_runs_no_pattern_over_the_rows_that_stay(spark, loaded, plans_
     gone = {TEAM_STAT.name: spark.sql("SELECT 'm1' AS event_id")}
     assert "regexp" not in plans_of_job(lambda: loaded.commit(remove=gone))
     assert sorted(loaded.read(TEAM_STAT.name).collect()) == sorted(staying)
+
+
+def test_a_dump_does_not_join_its_facts_to_the_orphans(spark, plans_of_job, tmp_path):
+    stored = warehouse(spark, team_stat=[(1, None, None, None, 1.0), (2, "gone", None, None, 2.0)])
+    assert "Join [stat_record_id#" not in plans_of_job(write_dump, stored, str(tmp_path))
+    written = [path.read_text() for path in (tmp_path / "team_statistics").glob("*.csv")]
+    assert [line for text in written for line in text.splitlines()[1:]] == ["1,,,,1.0"]
+
+
+def test_a_sieve_flags_every_repeat_and_keeps_every_row(spark):
+    lines = spark.range(1040).selectExpr("string(id % 1000) AS key", "id % 1000 < 40 AS repeats")
+    flagged = flag_repeats(lines, ["key"], coarse=True, sieve_words=8).collect()
+    assert len(flagged) == 1040
+    assert all(row.may_repeat for row in flagged if row.repeats)
+    assert 80 < sum(row.may_repeat for row in flagged) < 200

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from touchline.operators.frames import in_parallel, union_labelled
 from touchline.operators.keyed import absent_from, all_but_first
-from touchline.plans.quality.constraints import column_faults, dangles, suspect_rows
-from touchline.schema import RELATIONAL_NAMES, TABLES, Field, Table
+from touchline.plans.quality.constraints import column_faults, dangles, sift_rows
+from touchline.schema import PARENT_TABLES, RELATIONAL_NAMES, TABLES, Field, Table
 from touchline.sources import files, wide_csv
 from touchline.sources.published import publish_csv, publish_parquet
-from touchline.sources.scratch import materialize_counted, scratch_scope
+from touchline.sources.scratch import materialize, materialize_counted, scratch_scope
 from touchline.warehouse import Warehouse
 
 # Why a row is rejected, in the order in which rows are judged, and how the report counts it.
@@ -30,16 +30,18 @@ _SQL_TYPES = {"long": "BIGINT", "double": "DOUBLE PRECISION"}
 def write_dump(warehouse: Warehouse, target: str) -> DataFrame:
     """Write the dump in place of an earlier one. Per table: its rows, rejected and read back.
 
-    A row that refers to a rejected one is rejected too.
+    A row that refers to a rejected one is rejected too. Rows that are above suspicion go straight
+    from the scan to the files.
     """
     spark, accepted = warehouse.spark, {}
 
     def dump(table: Table) -> DataFrame:
-        rejected = _rejected(warehouse[table], table, Warehouse.from_frames(spark, accepted))
-        sound = absent_from(warehouse[table], rejected, [table.primary_key])
+        clean, suspects = sift_rows(warehouse[table], table, Warehouse.from_frames(spark, accepted))
+        cleared, rejected = _judge(suspects, table)
+        sound = clean.unionByName(cleared)
         publish_parquet(rejected, f"{target}/rejected/{RELATIONAL_NAMES[table]}")
         publish_csv(sound, f"{target}/{RELATIONAL_NAMES[table]}")
-        return sound
+        return materialize(sound.select(table.primary_key)) if table in PARENT_TABLES else sound
 
     with scratch_scope(spark):
         while waiting := [table for table in TABLES if table not in accepted]:
@@ -76,16 +78,17 @@ def table_definitions() -> str:
     return "\n".join(map(definition, TABLES))
 
 
-def _rejected(rows: DataFrame, table: Table, parents: Warehouse) -> DataFrame:
+def _judge(suspects: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """The suspect rows that prove sound, and the others with their `reason`."""
     reasons = [F.when(broken, fault) for (fault, _), broken in column_faults(table).items()]
     reasons += [F.when(dangles(field), "missing_parent") for field in table.foreign_keys]
-    suspects = suspect_rows(rows, table, parents)
     judged = suspects.select(*table.columns, F.coalesce(*reasons).alias("reason"))
-    rejected = judged.where(F.isnotnull("reason"))
+    cleared, rejected = judged.where(F.isnull("reason")), judged.where(F.isnotnull("reason"))
     if table.unique:
-        repeats = all_but_first(judged.where(F.isnull("reason")), table.unique, table.primary_key)
+        repeats = materialize_counted(all_but_first(cleared, table.unique, table.primary_key)).rows
+        cleared = absent_from(cleared, repeats, [table.primary_key])
         rejected = rejected.union(repeats.withColumn("reason", F.lit("repeated_key")))
-    return materialize_counted(rejected).rows
+    return cleared.drop("reason"), rejected
 
 
 def _report(warehouse: Warehouse, target: str) -> DataFrame:
