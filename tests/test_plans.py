@@ -11,6 +11,7 @@ from touchline.operators.graph import connected_components
 from touchline.operators.keyed import all_but_first, first_per_key, flag_repeats, split_repeated
 from touchline.operators.ordered import with_rank
 from touchline.operators.overlap import frequent_pairs
+from touchline.plans.loading.audit import is_sound
 from touchline.plans.loading.bundles import MatchSet, held_metrics, numbered_bundles
 from touchline.plans.maintenance.dump import write_dump
 from touchline.plans.maintenance.extracts import write_extracts
@@ -196,3 +197,14 @@ def test_a_sieve_flags_every_repeat_and_keeps_every_row(spark):
     assert len(flagged) == 1040
     assert all(row.may_repeat for row in flagged if row.repeats)
     assert 80 < sum(row.may_repeat for row in flagged) < 200
+
+
+def test_the_audit_of_bundles_interprets_no_lambda(spark, loaded, plans_of_job):
+    bundles = spark.range(3).selectExpr(
+        "array(id) AS stat_record_id",
+        "string(id) AS event_id",
+        "'A' AS team_id",
+        "array(id) AS statistic_id",
+        "array(double(id)) AS value",
+    )
+    assert "lambdafunction" not in plans_of_job(is_sound, {TEAM_STAT: bundles}, loaded.warehouse())
