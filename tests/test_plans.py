@@ -12,7 +12,7 @@ from touchline.operators.keyed import all_but_first, first_per_key, flag_repeats
 from touchline.operators.ordered import with_rank
 from touchline.operators.overlap import frequent_pairs
 from touchline.plans.loading.audit import is_sound
-from touchline.plans.loading.bundles import MatchSet, held_metrics, numbered_bundles
+from touchline.plans.loading.bundles import MatchSet, held_metrics, numbered_bundles, without_held
 from touchline.plans.maintenance.dump import write_dump
 from touchline.plans.maintenance.extracts import write_extracts
 from touchline.plans.reports import standard
@@ -208,3 +208,15 @@ def test_the_audit_of_bundles_interprets_no_lambda(spark, loaded, plans_of_job):
         "array(double(id)) AS value",
     )
     assert "lambdafunction" not in plans_of_job(is_sound, {TEAM_STAT: bundles}, loaded.warehouse())
+
+
+def test_stored_metrics_are_gathered_without_a_sort_whatever_their_ids(spark, plan_of):
+    old, new = [-(2**63), -1, 0, 63, 64, 2**40], [-64, 1, 127, 128, 2**63 - 1]
+    stored = warehouse(spark, player_stat=[(1, "m", "p", "A", number, 1.0) for number in old])
+    held = held_metrics(stored.player_stat, PLAYER_FEED, old + new)
+    assert not re.search("ObjectHashAggregate|Sort", plan_of(held))
+    offered = spark.createDataFrame(
+        [("m", "p", dict.fromkeys(sorted(old + new), 2.0))],
+        "event_id string, player_id string, numbers map<bigint, double>",
+    )
+    assert sorted(without_held(offered, held, PLAYER_FEED).first().numbers) == new
