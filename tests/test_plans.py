@@ -11,6 +11,7 @@ from touchline.operators.graph import connected_components
 from touchline.operators.keyed import all_but_first, first_per_key, flag_repeats, split_repeated
 from touchline.operators.ordered import with_rank
 from touchline.operators.overlap import frequent_pairs
+from touchline.operators.spelling import like_spellings
 from touchline.plans.loading.audit import is_sound
 from touchline.plans.loading.bundles import MatchSet, held_metrics, numbered_bundles, without_held
 from touchline.plans.maintenance.dump import write_dump
@@ -220,3 +221,11 @@ def test_stored_metrics_are_gathered_without_a_sort_whatever_their_ids(spark, pl
         "event_id string, player_id string, numbers map<bigint, double>",
     )
     assert sorted(without_held(offered, held, PLAYER_FEED).first().numbers) == new
+
+
+def test_the_pieces_of_names_are_never_broadcast(spark, plans_run_by):
+    known = spark.range(50).selectExpr("id % 2 AS team", "md5(string(id)) AS text")
+    sought = known.selectExpr("team", "concat('é', substr(text, 1, 20), substr(text, 23)) sought")
+    found = like_spellings(known, sought, ["team"], 0.85)
+    assert "Broadcast" not in plans_run_by(lambda: found)
+    assert found.count() == 50
