@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import AS_IF_LARGE, settings, warehouse
+from tests.helpers import AS_IF_LARGE, feed, settings, warehouse
+from tests.samples import PLAYER_CSV
 from touchline.feeds import PLAYER_FEED
 from touchline.operators.graph import connected_components
 from touchline.operators.keyed import all_but_first, first_per_key, flag_repeats, split_repeated
@@ -16,6 +17,7 @@ from touchline.plans.loading.audit import is_sound
 from touchline.plans.loading.bundles import MatchSet, held_metrics, numbered_bundles, without_held
 from touchline.plans.maintenance.dump import write_dump
 from touchline.plans.maintenance.extracts import write_extracts
+from touchline.plans.quality.identities import resolve_players
 from touchline.plans.reports import standard
 from touchline.queries import all_queries
 from touchline.schema import TEAM_STAT
@@ -229,3 +231,10 @@ def test_the_pieces_of_names_are_never_broadcast(spark, plans_run_by):
     found = like_spellings(known, sought, ["team"], 0.85)
     assert "Broadcast" not in plans_run_by(lambda: found)
     assert found.count() == 50
+
+
+def test_players_are_resolved_without_a_shuffle_of_all_line_ups(spark, loaded, plans_run_by):
+    sheet = feed(spark, PLAYER_CSV).withColumn("sent_at", F.timestamp_seconds("line_id"))
+    plans = plans_run_by(lambda: resolve_players(loaded.warehouse(), sheet))
+    assert re.search(r"hashpartitioning\(player_id#\d+, team_id#", plans)
+    assert not re.search(r"hashpartitioning\(player_id#\d+, event_id#\d+, team_id#", plans)
