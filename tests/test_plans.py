@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import AS_IF_LARGE, feed, settings, warehouse
-from tests.samples import PLAYER_CSV
+from tests.samples import PLAYER_CSV, PLAYER_HEADER, TEAM_HEADER
 from touchline.feeds import PLAYER_FEED
 from touchline.operators.graph import connected_components
 from touchline.operators.keyed import all_but_first, first_per_key, flag_repeats, split_repeated
@@ -21,6 +21,7 @@ from touchline.plans.quality.identities import resolve_players
 from touchline.plans.reports import standard
 from touchline.queries import all_queries
 from touchline.schema import TEAM_STAT
+from touchline.streaming.loading import WAITING_ROWS, load_job
 
 PURE_SQL_QUERIES = [
     "check_foreign_keys",
@@ -238,3 +239,12 @@ def test_players_are_resolved_without_a_shuffle_of_all_line_ups(spark, loaded, p
     plans = plans_run_by(lambda: resolve_players(loaded.warehouse(), sheet))
     assert re.search(r"hashpartitioning\(player_id#\d+, team_id#", plans)
     assert not re.search(r"hashpartitioning\(player_id#\d+, event_id#\d+, team_id#", plans)
+
+
+def test_rows_that_must_wait_are_not_looked_up_among_all_matches(spark, loaded):
+    teams = feed(spark, f"{TEAM_HEADER},score")
+    players = feed(spark, f"{PLAYER_HEADER},score\nm1,A,Alba,p1,P,1\nlater,A,Alba,p1,P,2")
+    job = load_job(loaded, teams, players)
+    waiting = job.changes(job.rows).append[WAITING_ROWS]
+    assert [row.event_id for row in waiting.collect()] == ["later"]
+    assert not any("wh_match" in path for path in waiting.inputFiles())

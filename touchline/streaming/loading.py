@@ -58,18 +58,20 @@ def load_job(
             batch.where(F.col(kind.name).isNotNull()).select(f"{kind.name}.*") for kind in FEEDS
         )
         stored = store.warehouse()
+        held_back = [waiting.read()] if WAITING_ROWS in store else []
+        named = union_all(rows.select("event_id") for rows in [arrived, *held_back]).distinct()
         known = stored.match.select("event_id").union(team_rows.select("event_id").distinct())
-        early = absent_from(arrived.dropna(subset=list(PLAYER_FEED.key)), known, ["event_id"])
-        released = []
-        if WAITING_ROWS in store:
-            released.append(materialize(of_known_matches(waiting.read(), known)))
+        # Few matches are missing at a time, so rows are sorted out by those and not by all others.
+        missing = materialize(absent_from(named, known.hint("shuffle_hash"), ["event_id"]))
+        early = materialize(of_known_matches(arrived.dropna(subset=list(PLAYER_FEED.key)), missing))
+        released = [materialize(absent_from(rows, missing, ["event_id"])) for rows in held_back]
 
         player_rows = union_all([arrived, *released])
         new = new_rows(stored, *map(Intake.from_rows, (team_rows, player_rows)), labels)
         _commit_parents(store, new, _cells_stated(team_rows))
 
         earlier, rewrite = waiting.open(union_all([early, *released]))
-        staying = [absent_from(rows, known, ["event_id"]) for rows in earlier]
+        staying = [of_known_matches(rows, missing) for rows in earlier]
         return Changes(append=new.to_append(FACT_TABLES)) | rewrite(union_all([early, *staying]))
 
     return StreamJob(store, "load", both, load)
