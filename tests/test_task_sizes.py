@@ -4,8 +4,9 @@ import uuid
 
 import pytest
 
-from tests.helpers import settings
+from tests.helpers import assert_rows, settings
 from touchline import Warehouse
+from touchline.plans.analytics.teams import for_and_against
 from touchline.schema import MATCH, METRIC, PLAYER, PLAYER_STAT, TEAM, TEAM_STAT
 from touchline.session import TASK_BYTES, small_tasks
 
@@ -74,3 +75,9 @@ def test_facts_are_written_in_shares(league, store, largest_read):
     store.commit(append={PLAYER_STAT.name: league.player_stat})
     assert largest_read() < FACTS / 2
     assert store.read(PLAYER_STAT.name).count() == FACTS
+
+
+def test_opponents_are_paired_in_shares(league, largest_read):
+    goals, matches = for_and_against(league).where("slug = 'score'").drop("slug"), FACTS // 4
+    assert_rows(goals, [("0", matches, 1.0, 2.0, 0), ("1", matches, 2.0, 1.0, matches)])
+    assert largest_read() < FACTS / 2

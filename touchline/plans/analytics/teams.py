@@ -9,6 +9,8 @@ from touchline.operators.correlation import pairwise_correlations
 from touchline.operators.ordered import with_rank
 from touchline.plans.analytics.results import from_both_sides
 from touchline.schema import LEAGUE, TEAM_STAT
+from touchline.session import small_tasks
+from touchline.sources.scratch import materialize
 from touchline.warehouse import Warehouse
 
 
@@ -49,10 +51,12 @@ def for_and_against(warehouse: Warehouse) -> DataFrame:
         own_record = F.when(F.col("team_id") == F.col(f"{side}_team_id"), F.col("stat_record_id"))
         return F.min_by("value", own_record).alias(f"{side}_value")
 
+    # Matches pack so well that Spark would broadcast millions of them, and each of them twice.
+    line_ups = fixtures.withColumn("team_id", F.explode(F.array(sides))).hint("shuffle_hash")
     # Joining on the team as well drops the facts of other teams and spreads a hot match.
     paired = (
         _finite_facts(warehouse)
-        .join(fixtures.withColumn("team_id", F.explode(F.array(sides))), ["event_id", "team_id"])
+        .join(line_ups, ["event_id", "team_id"])
         .groupBy("event_id", "statistic_id", *sides)
         .agg(first_value("home"), first_value("away"))
         .dropna()
@@ -67,9 +71,9 @@ def for_and_against(warehouse: Warehouse) -> DataFrame:
             F.count_if(F.col("value_for") > F.col("value_against")).alias("matches_ahead"),
         )
     )
-    return warehouse.with_slug(means).select(
-        "team_id", "slug", "match_count", "avg_for", "avg_against", "matches_ahead"
-    )
+    with small_tasks(warehouse.spark):
+        means = materialize(warehouse.with_slug(means))
+    return means.select("team_id", "slug", "match_count", "avg_for", "avg_against", "matches_ahead")
 
 
 def home_advantage_by_league(warehouse: Warehouse) -> DataFrame:
