@@ -7,6 +7,7 @@ import pytest
 from tests.helpers import assert_rows, settings
 from touchline import Warehouse
 from touchline.plans.analytics.teams import for_and_against
+from touchline.plans.maintenance.repair import faulty_facts
 from touchline.schema import MATCH, METRIC, PLAYER, PLAYER_STAT, TEAM, TEAM_STAT
 from touchline.session import TASK_BYTES, small_tasks
 
@@ -81,3 +82,8 @@ def test_opponents_are_paired_in_shares(league, largest_read):
     goals, matches = for_and_against(league).where("slug = 'score'").drop("slug"), FACTS // 4
     assert_rows(goals, [("0", matches, 1.0, 2.0, 0), ("1", matches, 2.0, 1.0, matches)])
     assert largest_read() < FACTS / 2
+
+
+def test_facts_are_searched_for_faults_in_shares(league, largest_read):
+    assert_rows(faulty_facts(league, PLAYER_STAT), [])
+    assert largest_read() < FACTS / 2
