@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import assert_rows, settings
 from touchline import Warehouse
+from touchline.plans.analytics.players import per_90_percentiles
 from touchline.plans.analytics.teams import for_and_against
 from touchline.plans.maintenance.repair import faulty_facts
 from touchline.schema import MATCH, METRIC, PLAYER, PLAYER_STAT, TEAM, TEAM_STAT
@@ -87,3 +88,9 @@ def test_opponents_are_paired_in_shares(league, largest_read):
 def test_facts_are_searched_for_faults_in_shares(league, largest_read):
     assert_rows(faulty_facts(league, PLAYER_STAT), [])
     assert largest_read() < FACTS / 2
+
+
+def test_rates_are_summed_in_shares(league, largest_read):
+    rates = per_90_percentiles(league).select("slug", "player_id", "total", "per_90", "percentile")
+    assert_rows(rates, [("score", "0", FACTS / 4, 90.0, 1.0), ("score", "1", FACTS / 2, 90.0, 1.0)])
+    assert largest_read() < FACTS / 2

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.cells import column
@@ -10,6 +10,7 @@ from touchline.functions.numeric import is_finite
 from touchline.operators.keyed import top_per_group
 from touchline.operators.ordered import with_rank
 from touchline.schema import PLAYER, PLAYER_STAT
+from touchline.session import small_tasks
 from touchline.warehouse import Warehouse
 
 SCOUTING_SLUGS = ("score", "assists", "shots_total", "chances_created", "tackles")
@@ -41,21 +42,24 @@ def per_90_percentiles(
     Only the minutes of matches that have the metric count, so a gap is never taken for a zero.
     """
     sheet = warehouse.sheet(PLAYER_STAT, ["minutes_played", *slugs])
-    played = warehouse.with_season(sheet.where(F.col("minutes_played") > 0)).select(
-        "season_id",
-        "player_id",
-        "minutes_played",
-        F.posexplode(F.array([column(slug) for slug in slugs])).alias("index", "value"),
-    )
+    played = warehouse.with_season(sheet.where(F.col("minutes_played") > 0).hint("merge"))
+
+    def sums(value: Column) -> Column:
+        return F.struct(F.sum(F.when(value.isNotNull(), F.col("minutes_played"))), F.sum(value))
+
+    # All metrics of a player are summed in one row, and become rows of their own afterwards.
+    per_slug = F.array([sums(column(slug)) for slug in slugs])
     group = ["season_id", "index"]
     rates = (
-        played.where(F.col("value").isNotNull())
-        .groupBy(*group, "player_id")
-        .agg(F.sum("minutes_played").alias("minutes_played"), F.sum("value").alias("total"))
+        played.groupBy("season_id", "player_id")
+        .agg(per_slug.cast("array<struct<minutes_played double, total double>>").alias("sums"))
+        .select("season_id", "player_id", F.posexplode("sums").alias("index", "own"))
+        .select(*group, "player_id", "own.*")
         .where(F.col("minutes_played") >= min_minutes)
         .withColumn("per_90", 90 * F.col("total") / F.col("minutes_played"))
     )
-    ranked = with_rank(rates, group, ["per_90"], "rank", totals={"count": F.count("*")})
+    with small_tasks(warehouse.spark):
+        ranked = with_rank(rates, group, ["per_90"], "rank", totals={"count": F.count("*")})
     return ranked.select(
         "season_id",
         F.lit(list(slugs))[F.col("index")].alias("slug"),
