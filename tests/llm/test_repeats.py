@@ -12,7 +12,7 @@ from tests.helpers import AS_IF_LARGE, assert_rows, rows, settings
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, stored, with_clashing_columns
 from touchline.llm.arrays import bounds_of
-from touchline.llm.queries import repeat_digests
+from touchline.llm.queries import repeat_digests, texts_without_repeats
 from touchline.llm.repeats import RepeatSettings, cut_repeats, drop_repeated_passages
 from touchline.llm.run_index import RunLengthIndex
 
@@ -54,6 +54,17 @@ def test_the_sample_corpus_equals_brute_force(spark, sample_tables):
     assert_rows(repeat_digests(spark, sample_tables), expected)
 
 
+def test_the_remaining_text_comes_with_its_digest(spark, tmp_path):
+    # The two accented letters have the same first byte, so the cut splits them.
+    passage = prose(random.Random(1), 200)
+    texts = [f"1{passage}é", f"2{passage}è", "left alone", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    left = [b"1\xa9", b"2\xa8", b"left alone", b""]
+    expected = [(sha256(kept).hexdigest(), kept.decode(errors="replace")) for kept in left]
+    found = texts_without_repeats(spark, str(tmp_path)).orderBy("doc_id")
+    assert_rows(found.select("kept_sha256", "text"), expected, ordered=True)
+
+
 @pytest.mark.parametrize("window", [16, 100, 400])
 def test_no_match_is_lost_between_small_shards(spark, window):
     draw = random.Random(window)

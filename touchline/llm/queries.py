@@ -90,8 +90,11 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(documents(spark, folder))
 
 
-def repeat_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest."""
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes or more, and the `text` that is left.
+
+    The digest is that of the exact bytes. In `text`, U+FFFD marks a character that a cut split.
+    """
     lengths = F.transform("spans", lambda span: span["end"] - span["start"])
     return cut_repeats(documents(spark, folder).select("doc_id", "text")).select(
         "doc_id",
@@ -99,9 +102,15 @@ def repeat_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.aggregate(lengths, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
+def repeat_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts and digests of `texts_without_repeats` alone, for comparing runs."""
+    return texts_without_repeats(spark, folder).drop("text")
+
+
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log probability under a trigram model. A seventh are `held_out` from it."""
     scored = score_documents(documents(spark, folder), trains=_fold(7) != 2)
