@@ -51,6 +51,24 @@ def cut_repeats(texts, window):
     return results
 
 
+def repeated_words(texts, window):
+    """For every text the ranges of its words that lie in a recurring sequence of `window` words."""
+    sequences = [
+        [tuple(found[at : at + window]) for at in range(len(found) - window + 1)]
+        for found in map(words, texts)
+    ]
+    seen = Counter(sequence for own in sequences for sequence in own)
+    results = []
+    for own in sequences:
+        spans = []
+        for at, sequence in enumerate(own):
+            if seen[sequence] > 1:
+                start = spans.pop()[0] if spans and spans[-1][1] >= at else at
+                spans.append((start, at + window))
+        results.append(spans)
+    return results
+
+
 def trigram_scores(texts, trains, rounded=lambda probability: probability):
     """(tokens, known tokens, training tokens, word score, trigram score) for every text."""
     streams = [[None, *words(text), None] for text in texts]

@@ -16,6 +16,7 @@ PER_DOCUMENT = [
     queries.token_digests,
     queries.duplicate_groups,
     queries.repeat_digests,
+    queries.texts_without_repeats,
     queries.document_scores,
     queries.quality_verdicts,
     queries.document_languages,

@@ -65,6 +65,38 @@ def test_the_remaining_text_comes_with_its_digest(spark, tmp_path):
     assert_rows(found.select("kept_sha256", "text"), expected, ordered=True)
 
 
+def test_passages_of_over_fifty_words_are_counted_even_if_too_short_to_cut(spark, tmp_path):
+    enough, too_few = (" ".join(f"{size}-{at}" for at in range(size)) for size in (51, 50))
+    rewrapped = enough.replace(" ", "\r\n")
+    texts = [f"one {enough} two", f"three {rewrapped}", f"four {too_few}", f"{too_few} five", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = texts_without_repeats(spark, str(tmp_path)).orderBy("doc_id")
+    expected = [(words, 0, text or "") for words, text in zip([51, 51, 0, 0, 0], texts)]
+    assert_rows(found.select("n_passage_words", "n_removed", "text"), expected, ordered=True)
+
+
+@pytest.mark.parametrize("min_words", [2, 51])
+def test_repeated_words_equal_brute_force_and_leave_the_cuts_alone(spark, min_words):
+    draw = random.Random(min_words)
+    texts = [*ODD_TEXTS, "z " * min_words, "y " * (min_words + 1), "a b " * 3000]
+    # Among so many different neighbours, some have fingerprints that begin or end alike.
+    for length in (min_words - 1, min_words):
+        passage = prose(draw, length)
+        texts += [f"{prose(draw, 1)} {passage} {prose(draw, 1)}" for _ in range(100)]
+    long = prose(draw, 3000)
+    texts += [long, edited(draw, long, 30), edited(draw, long, 30).upper()]
+    draw.shuffle(texts)
+
+    small = RepeatSettings(shard_bytes=4000, pack_bytes=50_000)
+    docs = with_clashing_columns(documents(spark, texts))
+    with settings(spark, AS_IF_LARGE):
+        found = sorted(cut_repeats(docs, small, min_words=min_words).collect())
+    passages = [list(map(tuple, row.word_spans)) for row in found]
+    assert passages == brute_force.repeated_words(texts, min_words)
+    cuts = [(list(map(tuple, row.spans)), row.kept) for row in found]
+    assert cuts == brute_force.cut_repeats(texts, 400)
+
+
 @pytest.mark.parametrize("window", [16, 100, 400])
 def test_no_match_is_lost_between_small_shards(spark, window):
     draw = random.Random(window)
@@ -105,3 +137,9 @@ def test_texts_stay_valid_and_emptied_documents_go(spark):
 def test_no_bytes(spark, texts):
     found = cut_repeats(documents(spark, texts)).select("n_bytes", "spans", "kept")
     assert rows(found) == [(0, [], b"")] * len(texts)
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", " " * 500]])
+def test_no_words(spark, texts):
+    found = cut_repeats(documents(spark, texts), min_words=51).select("word_spans")
+    assert rows(found) == [([],)] * len(texts)

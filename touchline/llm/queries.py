@@ -90,25 +90,38 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(documents(spark, folder))
 
 
+def _covered(spans: str) -> Column:
+    lengths = F.transform(spans, lambda span: span["end"] - span["start"])
+    return F.aggregate(lengths, F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+
+def _cut_summary() -> list[Column]:
+    return [
+        F.col("n_bytes"),
+        _covered("spans").alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    ]
+
+
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in repeats of 400 bytes or more, and the `text` that is left.
 
     The digest is that of the exact bytes. In `text`, U+FFFD marks a character that a cut split.
+    `n_passage_words` counts the input's words in repeated passages of over 50 words, cut or not.
     """
-    lengths = F.transform("spans", lambda span: span["end"] - span["start"])
-    return cut_repeats(documents(spark, folder).select("doc_id", "text")).select(
+    return cut_repeats(documents(spark, folder).select("doc_id", "text"), min_words=51).select(
         "doc_id",
-        "n_bytes",
-        F.aggregate(lengths, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n_removed"),
-        F.size("spans").cast("bigint").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
+        *_cut_summary(),
         F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
+        _covered("word_spans").alias("n_passage_words"),
     )
 
 
 def repeat_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """The counts and digests of `texts_without_repeats` alone, for comparing runs."""
-    return texts_without_repeats(spark, folder).drop("text")
+    """The byte counts and digests of `texts_without_repeats` alone, for comparing runs."""
+    cut = cut_repeats(documents(spark, folder).select("doc_id", "text"))
+    return cut.select("doc_id", *_cut_summary())
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,11 @@
 3. An owner with too many segments, such as that of a notice on every page, is spread over several
    shards. These then compare the fingerprints of their different windows, so no match is lost.
 4. The marks go back to every place where their segment stands, and are cut out.
+
+Passages of so many words are found by the same steps, with each word spelt as its fingerprint.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +26,19 @@ from touchline.llm.messages import Exchange, Fields, Layout, bucket_of
 from touchline.llm.packs import PACK_BYTES, Packs, freeze, settle, with_plain_names
 from touchline.llm.run_index import RunLengthIndex
 from touchline.llm.tally import tally
+from touchline.llm.words import word_fingerprints
 from touchline.sources.scratch import materialize, scratch_folder, scratch_scope
 
 _SEGMENTS = "pack bigint, row bigint, offset bigint, owner bigint, digest binary, bytes binary"
 _MARKS = "digest binary, start bigint, end bigint"
-_RESULT = "n_bytes bigint, spans array<struct<start bigint, end bigint>>, kept binary"
+_SPANS = "array<struct<start bigint, end bigint>>"
+_RESULT = f"n_bytes bigint, spans {_SPANS}, kept binary"
 _FINGERPRINTS = Exchange(Layout({"high": "<u8", "low": "<u8"}), answer=Layout({"recurs": "?"}))
 
 # A segment holds so many windows at most, which bounds the passes of its suffix sort.
 _SEGMENT_WINDOWS = 8192
+# The size of a word's fingerprint.
+_WORD_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -49,7 +55,10 @@ class RepeatSettings:
 
 
 def cut_repeats(
-    docs: DataFrame, settings: RepeatSettings = RepeatSettings(), whole_characters: bool = False
+    docs: DataFrame,
+    settings: RepeatSettings = RepeatSettings(),
+    whole_characters: bool = False,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Replace `text` by its `n_bytes`, the removed `spans` of its UTF-8 bytes and those `kept`.
 
@@ -57,25 +66,31 @@ def cut_repeats(
     same text or another; no occurrence is spared. `whole_characters` widens a cut that would split
     a character. A null text is empty, and repeated rows are copies of each other. Every row stays,
     with the other columns that do not bear the name of a new one.
+
+    `min_words`, two or more, adds `word_spans`: the ranges of a text's words, numbered from 0, that
+    lie in a sequence of so many words that also starts anywhere else. Its length in bytes, its
+    white space and the case of A-Z do not matter. These ranges have no bearing on what is cut.
     """
-    added = StructType.fromDDL(_RESULT)
+    added = StructType.fromDDL(f"{_RESULT}, word_spans {_SPANS}" if min_words else _RESULT)
     docs = docs.drop(*added.names)
     plain = with_plain_names(docs, "text")
     packs = Packs.of(plain, settings.pack_bytes)
-    lasting = scratch_folder(docs.sparkSession, "cuts")
-    with scratch_scope(docs.sparkSession):
-        segments = _segments(packs, settings)
-        marked = segments.join(_marks(segments, settings), "digest")
-        placed = "offset + start AS start", "offset + end AS end"
-        cuts = settle(marked.selectExpr("pack", "row", *placed), lasting)
+    repeats = _repeated_bytes(packs, settings).withColumn("in_words", F.lit(False))
+    if min_words:
+        passages = _repeated_words(packs, settings, min_words)
+        repeats = repeats.union(passages.withColumn("in_words", F.lit(True)))
 
     def cut(_: int, rows: pa.Table, noted: pa.Table) -> pa.Table:
+        in_words = noted["in_words"].to_numpy()
+        columns = _cut(rows["text"], noted.filter(~in_words), whole_characters)
+        if min_words:
+            columns.append(_span_lists(*_merged(*_in_order(noted.filter(in_words))), len(rows)))
         result = rows.drop_columns("text")
-        for name, values in zip(added.names, _cut(rows["text"], noted, whole_characters)):
+        for name, values in zip(added.names, columns):
             result = result.append_column(name, values)
         return result
 
-    result = packs.join(cuts, cut, StructType([*plain.drop("text").schema, *added]))
+    result = packs.join(repeats, cut, StructType([*plain.drop("text").schema, *added]))
     return result.toDF(*docs.drop("text").columns, *added.names)
 
 
@@ -97,6 +112,30 @@ def drop_repeated_passages(
     return kept.select(plain.columns).toDF(*docs.columns)
 
 
+def _repeated_bytes(packs: Packs, settings: RepeatSettings) -> DataFrame:
+    """The ranges that recurring windows cover, by `pack` and `row`. Ranges may overlap."""
+    spark = packs.table.sparkSession
+    lasting = scratch_folder(spark, "cuts")
+    with scratch_scope(spark):
+        segments = _segments(packs, settings)
+        marked = segments.join(_marks(segments, settings), "digest")
+        placed = "offset + start AS start", "offset + end AS end"
+        return settle(marked.selectExpr("pack", "row", *placed), lasting)
+
+
+def _repeated_words(packs: Packs, settings: RepeatSettings, min_words: int) -> DataFrame:
+    """Like `_repeated_bytes`, with windows and ranges counted in words."""
+
+    def respell(rows: pa.Table) -> pa.Table:
+        return pa.table({"text": binary_array(*word_fingerprints(rows["text"]))})
+
+    in_bytes = replace(settings, min_bytes=min_words * _WORD_BYTES)
+    found = _repeated_bytes(replace(packs, reader=respell), in_bytes)
+    # By chance a match may reach a little into the fingerprints on either side, so round inwards.
+    start, end = f"(start + {_WORD_BYTES - 1}) DIV {_WORD_BYTES}", f"end DIV {_WORD_BYTES}"
+    return found.selectExpr("pack", "row", f"{start} AS start", f"{end} AS end")
+
+
 def _segments(packs: Packs, settings: RepeatSettings) -> DataFrame:
     """Every window that may recur, in exactly one segment."""
     window = settings.min_bytes
@@ -225,11 +264,23 @@ def _ranges(
     )
 
 
+def _in_order(ranges: pa.Table) -> tuple[np.ndarray, ...]:
+    """The rows, starts and ends of a pack's ranges, sorted by row and start."""
+    ranges = ranges.sort_by([("row", "ascending"), ("start", "ascending")])
+    return tuple(ranges[name].to_numpy() for name in ("row", "start", "end"))
+
+
+def _span_lists(row: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: int) -> pa.ListArray:
+    """Sorted ranges as one list for each of so many rows."""
+    bounds = bounds_of(np.bincount(row, minlength=rows)).astype(np.int32)
+    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    return pa.ListArray.from_arrays(bounds, spans)
+
+
 def _cut(texts: pa.ChunkedArray, cuts: pa.Table, whole_characters: bool) -> list[pa.Array]:
     """The columns of `_RESULT` for the texts of a pack."""
     data, bounds = flat_bytes(texts)
-    cuts = cuts.sort_by([("row", "ascending"), ("start", "ascending")])
-    row, starts, ends = (cuts[name].to_numpy() for name in ("row", "start", "end"))
+    row, starts, ends = _in_order(cuts)
     if whole_characters:
         continues = np.append(data >> 6 == 0b10, False)
         for _ in range(3):
@@ -237,12 +288,11 @@ def _cut(texts: pa.ChunkedArray, cuts: pa.Table, whole_characters: bool) -> list
             ends = ends + continues[bounds[row] + ends]
     row, starts, ends = _merged(row, starts, ends)
 
-    span_bounds = bounds_of(np.bincount(row, minlength=len(texts)))
-    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+    spans = _span_lists(row, starts, ends, len(texts))
     between = zip([0, *(bounds[row] + ends)], [*(bounds[row] + starts), len(data)])
     kept = np.concatenate([data[start:end] for start, end in between])
     return [
         pa.array(np.diff(bounds)),
-        pa.ListArray.from_arrays(span_bounds.astype(np.int32), spans),
-        binary_array(kept, bounds - bounds_of(ends - starts)[span_bounds]),
+        spans,
+        binary_array(kept, bounds - bounds_of(ends - starts)[spans.offsets.to_numpy()]),
     ]
